@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import types as T
 
 from tallyhouse.functions.kinds import BOOL, DATE, DATETIME, EMAIL, INT, MONEY, TEXT, Kind, one_of
+from tallyhouse.schemas import BRONZE
 
 SOURCE_SYSTEM = "shop_db"
 
@@ -52,8 +53,11 @@ class Contract:
 
     def __post_init__(self) -> None:
         names = [field.name for field in self.fields]
-        if not names or len(set(names)) < len(names):
+        columns = {name.lower() for name in names}
+        if not names or len(columns) < len(names):
             raise ValueError("a contract needs at least one field, and each field once")
+        if taken := columns & {*BRONZE.names, "is_valid"}:
+            raise ValueError(f"fields become columns next to those of bronze, so none can be named {sorted(taken)}")
         for rule in self.rules:
             if unknown := set(rule.fields) - set(names):
                 raise ValueError(f"rule {rule.name} names fields outside the contract: {sorted(unknown)}")
@@ -154,3 +158,5 @@ SHIPMENTS = Entity(
 )
 
 ENTITIES = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS, SHIPMENTS)
+
+CUSTOMER_ATTRIBUTES = tuple(field.name for field in CUSTOMERS.attributes)

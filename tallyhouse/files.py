@@ -21,6 +21,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.uri.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.uri.rpartition("/")[2]
+
     def absolute_uri(self) -> str:
         return self._system.makeQualified(self._path).toString()
 

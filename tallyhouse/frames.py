@@ -68,7 +68,7 @@ def write_parquet(
     return observation.get if measures else {}
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, unique_column: str) -> DataFrame:
     """Give every core a share of an input that has too few files to split, ahead of costly per-row work.
 
     Larger inputs are returned as they are, so raw payloads are never shuffled in bulk.
@@ -82,4 +82,6 @@ def spread(rows: DataFrame) -> DataFrame:
         return rows
     size = sum(Location(spark, unquote(file)).size() for file in files)
     tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > len(files) and size < cores * _MOST_BYTES_PER_CORE else rows
+    if tasks <= len(files) or size > cores * _MOST_BYTES_PER_CORE:
+        return rows
+    return rows.repartition(tasks, unique_column)

@@ -34,10 +34,8 @@ def matches(text: str, pattern: str) -> str:
 
 def json_type(variant: str) -> str:
     """SQL for the JSON type of a variant: string, number, boolean, null, array or object."""
-    return (
-        f"CASE substr(schema_of_variant({variant}), 1, 4) WHEN 'STRI' THEN 'string' WHEN 'BOOL' THEN 'boolean'"
-        " WHEN 'VOID' THEN 'null' WHEN 'ARRA' THEN 'array' WHEN 'OBJE' THEN 'object' ELSE 'number' END"
-    )
+    names = "map('STR', 'string', 'BOO', 'boolean', 'VOI', 'null', 'ARR', 'array', 'OBJ', 'object')"
+    return f"coalesce({names}[substr(schema_of_variant({variant}), 1, 3)], 'number')"
 
 
 @dataclass(frozen=True)
@@ -71,10 +69,12 @@ class Kind:
     """The error type of any other ill-formed value."""
     json_types: tuple[str, ...] = ("string",)
     well_formed: Callable[[Slot], str] = lambda slot: f"{slot.value} IS NOT NULL"
+    text_decides: bool = False
+    """Whether only a string can have a well-formed text, so that ``well_formed`` does without the variant."""
 
     @property
-    def reads_text_only(self) -> bool:
-        """Whether reading can do without the variant, which is dearer to parse than text."""
+    def read_from_text(self) -> bool:
+        """Whether ``read`` does without the variant."""
         return self.json_types == ("string",)
 
 
@@ -110,8 +110,8 @@ def _read_date(slot: Slot) -> str:
 
 def _read_datetime(slot: Slot) -> str:
     text = slot.text
-    # The session is in UTC, and the cast is twice as fast without an offset to look up.
-    usual = f"try_cast(replace({text}, '+00:00', '') AS TIMESTAMP)"
+    # The session is in UTC, and the cast is much faster without an offset to look up.
+    usual = f"try_cast(IF(endswith({text}, '+00:00'), substring_index({text}, '+', 1), {text}) AS TIMESTAMP)"
     # The cast refuses offsets above 18 hours.
     local_time = f"try_cast(substr({text}, 1, length({text}) - 6) AS TIMESTAMP)"
     offset = f"try_cast(substr({text}, -6) AS INTERVAL HOUR TO MINUTE)"
@@ -122,14 +122,21 @@ def _always(error_type: str) -> Callable[[Slot], str]:
     return lambda slot: literal(error_type)
 
 
-INT = Kind(T.LongType(), "a whole number within 64 bits", _read_int, "int_type", _int_error, ("string", "number"))
+INT = Kind(
+    T.LongType(),
+    "a whole number within 64 bits",
+    _read_int,
+    "int_type",
+    _int_error,
+    json_types=("string", "number"),
+)
 MONEY = Kind(
     T.DecimalType(10, 2),
     "an amount of at most eight digits before the point",
     _read_money,
     "decimal_type",
     _always("decimal_parsing"),
-    ("string", "number"),
+    json_types=("string", "number"),
 )
 BOOL = Kind(
     T.BooleanType(),
@@ -137,11 +144,23 @@ BOOL = Kind(
     _read_bool,
     "bool_type",
     _always("bool_parsing"),
-    ("string", "number", "boolean"),
+    json_types=("string", "number", "boolean"),
+)
+DATE = Kind(
+    T.DateType(),
+    "a day as YYYY-MM-DD",
+    _read_date,
+    "date_type",
+    _always("date_parsing"),
+    text_decides=True,
 )
-DATE = Kind(T.DateType(), "a day as YYYY-MM-DD", _read_date, "date_type", _always("date_parsing"))
 DATETIME = Kind(
-    T.TimestampType(), "an ISO 8601 date and time", _read_datetime, "datetime_type", _always("datetime_parsing")
+    T.TimestampType(),
+    "an ISO 8601 date and time",
+    _read_datetime,
+    "datetime_type",
+    _always("datetime_parsing"),
+    text_decides=True,
 )
 TEXT = Kind(
     T.StringType(),
@@ -151,6 +170,12 @@ TEXT = Kind(
     _always("value_error"),
     well_formed=lambda slot: f"schema_of_variant({slot.json}) = 'STRING'",
 )
+EMAIL = replace(
+    TEXT,
+    expects="an email address of at most 254 characters",
+    well_formed=lambda slot: matches(slot.text, _EMAIL),
+    text_decides=True,
+)
 
 
 def text_matching(pattern: str, expects: str) -> Kind:
@@ -164,13 +189,17 @@ def text_matching(pattern: str, expects: str) -> Kind:
 
 def one_of(*members: str) -> Kind:
     """A string that is exactly one of ``members``."""
+    are_words = all(member.isidentifier() and member not in ("true", "false") for member in members)
+
+    def well_formed(slot: Slot) -> str:
+        listed = is_in(slot.text, members)
+        return listed if are_words else f"{TEXT.well_formed(slot)} AND {listed}"
+
     return replace(
         TEXT,
         expects=f"one of {', '.join(members)}",
         type_error="enum",
         form_error=_always("enum"),
-        well_formed=lambda slot: f"{TEXT.well_formed(slot)} AND {is_in(slot.text, members)}",
+        well_formed=well_formed,
+        text_decides=are_words,
     )
-
-
-EMAIL = text_matching(_EMAIL, "an email address of at most 254 characters")

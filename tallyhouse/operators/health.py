@@ -14,6 +14,7 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.entities import ENTITIES
 from tallyhouse.frames import named, union_all
@@ -21,7 +22,7 @@ from tallyhouse.functions.sql import literal
 from tallyhouse.functions.times import HOUR, MICROSECOND, MINUTE, micros_between
 from tallyhouse.operators.activity import REJECTION_RATE, source_activity, source_age
 from tallyhouse.operators.ledger import INGESTED, RECENCY, VALIDATED
-from tallyhouse.operators.skew import Scan, scan_by_key, time_block
+from tallyhouse.operators.skew import Scan, scan_by_key
 from tallyhouse.schemas import ATTEMPT_KEY, SOURCE_KEY
 
 _HEADLINE = "Pipeline checks triggered: "
@@ -112,7 +113,12 @@ def check_sources(ledger: DataFrame, checks: Sequence[SourceCheck] = DEFAULT_SOU
 
 
 def global_check(
-    name: str, measured: DataFrame, observed: str, threshold: float, fires: str = _AT_THRESHOLD, worded: str | None = None
+    name: str,
+    measured: DataFrame,
+    observed: str,
+    threshold: float,
+    fires: str = _AT_THRESHOLD,
+    worded: str | None = None,
 ) -> DataFrame:
     """Judge a one-row measurement of the whole warehouse. The arguments are as for :class:`SourceCheck`."""
     no_source = (f"CAST(NULL AS STRING) AS {column}" for column in SOURCE_KEY)
@@ -189,11 +195,11 @@ def firing_history(
     def streaks(runs: DataFrame, scan: Scan) -> DataFrame:
         # A streak is the empty runs so far, less those up to the last run that restarted the count:
         # one that extracted rows, or the source's very first.
-        block = f"coalesce({time_block('finished_at')}, {2**63 - 1})"
-        counted = scan.before(runs, RECENCY, block, _earlier=("sum", "is_empty")).selectExpr(
+        oldest_first = [F.expr(RECENCY)]
+        counted = scan.before(runs, oldest_first, _earlier=("sum", "is_empty")).selectExpr(
             "*", "coalesce(_earlier, 0) + is_empty AS _so_far", "rows_extracted > 0 OR _earlier IS NULL AS _restarts"
         )
-        restarted = scan.before(counted, RECENCY, block, _at_restart=("max", "IF(_restarts, _so_far, NULL)"))
+        restarted = scan.before(counted, oldest_first, _at_restart=("max", "IF(_restarts, _so_far, NULL)"))
         return restarted.selectExpr(*columns, "IF(_restarts, 0, _so_far - _at_restart) AS observed_value")
 
     def fired(observations: DataFrame, check: SourceCheck, limit: float) -> DataFrame:

@@ -6,11 +6,12 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.frames import named
 from tallyhouse.functions.sql import literal
 from tallyhouse.operators.silver import latest_per_key
-from tallyhouse.operators.skew import Scan, scan_by_key, time_block
+from tallyhouse.operators.skew import Aggregate, Scan, scan_by_key
 
 
 def snapshot_history(rows: DataFrame, key: str, stored: DataFrame | None = None) -> DataFrame:
@@ -27,8 +28,8 @@ def snapshot_history(rows: DataFrame, key: str, stored: DataFrame | None = None)
     def versions(rows: DataFrame, scan: Scan) -> DataFrame:
         if scan.splits_keys:
             rows = latest_per_key(rows, key, "ingested_at")
-        best_first = "ingested_at, updated_at DESC, bronze_ingestion_id DESC"
-        seen = scan.before(rows, best_first, time_block("ingested_at"), _newest=("max", "updated_at"))
+        best_first = ["ingested_at", F.desc("updated_at"), F.desc("bronze_ingestion_id")]
+        seen = scan.before(rows, best_first, _newest=("max", "updated_at"))
         opening = seen.where("_newest IS NULL OR updated_at > _newest").drop("_newest")
         return _with_validity(opening, scan)
 
@@ -108,14 +109,9 @@ def monthly_customer_base(history: DataFrame, first_month: date, last_month: dat
     )
 
 
-def _with_validity(versions: DataFrame, scan: Scan, **of_newer_versions: tuple[str, str]) -> DataFrame:
-    return scan.before(
-        versions.selectExpr("*", "updated_at AS valid_from"),
-        "updated_at DESC",
-        f"-{time_block('updated_at')}",
-        valid_to=("min", "updated_at"),
-        **of_newer_versions,
-    )
+def _with_validity(versions: DataFrame, scan: Scan, **of_newer_versions: Aggregate) -> DataFrame:
+    started = versions.selectExpr("*", "updated_at AS valid_from")
+    return scan.before(started, [F.desc("updated_at")], valid_to=("min", "updated_at"), **of_newer_versions)
 
 
 def _month_before(timestamp: str) -> str:

@@ -1,8 +1,8 @@
-"""Turning JSON payloads into typed columns. Each payload is parsed once, inside the JVM."""
+"""Turning JSON payloads into typed columns, inside the JVM."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -18,37 +18,31 @@ def read_fields(bronze: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
     Text fields read as whatever they hold, a value that is no string as its JSON text.
     """
-    rows, slots = unpack(bronze, fields, keep_json=False)
-    return sealed(rows, bronze.columns, {field.name: slot.value for field, slot in zip(fields, slots)})
+    rows, slots = unpack(spread(bronze, "ingestion_id"), fields, lambda field: not field.kind.read_from_text)
+    return sealed(rows, bronze.columns, {field.name: slot.value for field, slot in slots.items()})
 
 
-def unpack(bronze: DataFrame, fields: Sequence[Field], *, keep_json: bool) -> tuple[DataFrame, list[Slot]]:
-    """Add ``_is_object`` and the columns of one :class:`Slot` per field.
+def unpack(
+    bronze: DataFrame, fields: Sequence[Field], needs_variant: Callable[[Field], bool]
+) -> tuple[DataFrame, dict[Field, Slot]]:
+    """Add ``_body`` and the columns of one :class:`Slot` per field.
 
-    Only with ``keep_json`` does every slot hold a variant, which tells absent from null and "1" from 1.
+    A variant tells absent from null and "1" from 1, but its text costs several times what parsing the field
+    as text does. So a slot's ``json`` can be used only where ``needs_variant`` asked for it.
     """
-    slots = [Slot(f"_json{n}", f"_text{n}", f"_value{n}") for n in range(len(fields))]
-    members = ", ".join(
-        f"{quoted(field.name)}: {'STRING' if field.kind.reads_text_only and not keep_json else 'VARIANT'}"
-        for field in fields
-    )
-    pairs = list(zip(fields, slots))
+    slots = {field: Slot(f"_body.{quoted(field.name)}", f"_text{n}", f"_value{n}") for n, field in enumerate(fields)}
+    members = ", ".join(f"{quoted(field.name)}: {'VARIANT' if needs_variant(field) else 'STRING'}" for field in fields)
     rows = (
         with_body(bronze, f"STRUCT<{members}>")
-        .selectExpr(
-            "*",
-            "_body IS NOT NULL AS _is_object",
-            *(f"_body.{quoted(field.name)} AS {slot.json}" for field, slot in pairs),
-            *(f"CAST(_body.{quoted(field.name)} AS STRING) AS {slot.text}" for field, slot in pairs),
-        )
-        .selectExpr("*", *(f"{field.kind.read(slot)} AS {slot.value}" for field, slot in pairs))
+        .selectExpr("*", *(f"CAST({slot.json} AS STRING) AS {slot.text}" for slot in slots.values()))
+        .selectExpr("*", *(f"{field.kind.read(slot)} AS {slot.value}" for field, slot in slots.items()))
     )
     return rows, slots
 
 
 def with_body(bronze: DataFrame, body_type: str) -> DataFrame:
     """Add ``_body``: the payload as ``body_type``, or null if it is anything else."""
-    parsed = spread(bronze).selectExpr("*", f"{payloads.parse('payload', body_type)} AS _parsed")
+    parsed = bronze.selectExpr("*", f"{payloads.parse('payload', body_type)} AS _parsed")
     return parsed.selectExpr("*", f"{payloads.body('_parsed')} AS _body")
 
 

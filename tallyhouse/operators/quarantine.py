@@ -14,7 +14,7 @@ from tallyhouse.functions.times import DAY, HOUR, elapsed
 from tallyhouse.operators.extraction import Logs
 from tallyhouse.operators.silver import VERSION_RANK, entries_of, is_readable, typed_rows, usable_rows
 from tallyhouse.operators.skew import join_parent
-from tallyhouse.operators.validation import inspect
+from tallyhouse.operators.validation import list_errors
 from tallyhouse.schemas import RESOLUTIONS
 from tallyhouse.scratch import stage
 
@@ -68,8 +68,8 @@ def recheck_open_entries(quarantine: DataFrame, logs: Logs) -> DataFrame:
 
     def of(entity: Entity, bronze: DataFrame) -> DataFrame:
         entries = entries_of(quarantine, entity).where("status = 'open'").selectExpr("quarantine_id", "ingestion_id")
-        inspected = inspect(bronze.join(entries, "ingestion_id"), entity.contract)
-        return inspected.selectExpr("quarantine_id", "size(errors) AS error_count")
+        checked = list_errors(bronze.join(entries, "ingestion_id"), entity.contract)
+        return checked.selectExpr("quarantine_id", "size(errors) AS error_count")
 
     return union_all(of(entity, bronze) for entity, bronze in logs.items())
 

@@ -7,6 +7,7 @@ paid, summed exactly. Items are totalled before they are joined wherever the rep
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.frames import named
 from tallyhouse.functions.keys import UNKNOWN_ID, UNKNOWN_TEXT, in_calendar
@@ -67,7 +68,7 @@ def revenue_by_country(orders: DataFrame, items: DataFrame, history: DataFrame)
         .groupBy(*named(country=f"IF(version IS NULL, {literal(UNKNOWN_TEXT)}, version.country)"))
         .agg(*named(order_count="count(*)", revenue="sum(revenue)"))
     )
-    return ranked(countries, "revenue", "country NULLS LAST", "revenue_rank")
+    return ranked(countries, [F.desc("revenue"), F.asc_nulls_last("country")], "revenue_rank")
 
 
 def top_products(orders: DataFrame, items: DataFrame, products: DataFrame, count: int = 10) -> DataFrame:
@@ -98,7 +99,7 @@ def category_performance(orders: DataFrame, items: DataFrame, products: DataFram
         .groupBy(*named(category=f"IF(is_listed, category, {literal(UNKNOWN_TEXT)})"))
         .agg(*named(order_count="count(DISTINCT order_id)", units=_UNITS, revenue=_REVENUE))
     )
-    return ranked(categories, "revenue", "category NULLS LAST", "revenue_rank")
+    return ranked(categories, [F.desc("revenue"), F.asc_nulls_last("category")], "revenue_rank")
 
 
 def monthly_buyers(orders: DataFrame) -> DataFrame:

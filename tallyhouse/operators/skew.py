@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import named
 from tallyhouse.scratch import stage
 
+Order = Sequence[Column | str]
+Aggregate = tuple[str, str]
+
 HOT_KEY_ROWS = 100_000
-"""A key with more rows than this is never sorted by a single task."""
+"""A key with more rows than this is hot. No window of :func:`scan_by_key` ever holds more."""
 
 # How two partial results of an aggregate, either of which may be null, make one.
 _COMBINE = {"max": "greatest({0}, {1})", "min": "least({0}, {1})", "sum": "coalesce({0} + {1}, {0}, {1})"}
@@ -40,11 +43,6 @@ def join_children(parents: DataFrame, children: DataFrame, key: str) -> DataFram
     return join_parent(children, parents, key, "inner").unionByName(childless, allowMissingColumns=True)
 
 
-def time_block(timestamp: str) -> str:
-    """SQL that numbers consecutive spans of about 18 minutes, for :meth:`Scan.before`."""
-    return f"shiftright(unix_micros({timestamp}), 30)"
-
-
 @dataclass(frozen=True)
 class Scan:
     """Running aggregates along the rows of each key; handed out by :func:`scan_by_key`."""
@@ -52,24 +50,26 @@ class Scan:
     keys: Sequence[str]
     splits_keys: bool
 
-    def before(self, rows: DataFrame, order: str, block: str, **aggregates: tuple[str, str]) -> DataFrame:
+    def before(self, rows: DataFrame, order: Order, **aggregates: Aggregate) -> DataFrame:
         """Add, for each ``name=(function, expression)``, its max, min or sum over the key's earlier rows.
 
-        ``order`` is a SQL sort order without ties. ``block`` must never decrease along it; a hot key is cut
-        there. Each block is then scanned on its own, and receives the total of the blocks before it.
+        Hot keys are sorted across the cluster and cut into blocks of a fixed number of rows, however their
+        values are distributed. Each block is scanned on its own, and receives the total of the blocks before it.
         """
         if not self.splits_keys:
             return _running(rows, self.keys, order, aggregates)
 
-        blocks = [*self.keys, "_block"]
-        cut = stage(rows.selectExpr("*", f"{block} AS _block")).rows
-        totals = cut.groupBy(*blocks).agg(
-            *named(**{name: f"{function}({expression})" for name, (function, expression) in aggregates.items()})
-        )
-        earlier = {f"_earlier_{name}": (function, name) for name, (function, _) in aggregates.items()}
-        carried = _running(totals, self.keys, "_block", earlier).selectExpr(*blocks, *earlier)
-        combined = (f"{_COMBINE[function].format(name, carry)} AS {name}" for carry, (function, name) in earlier.items())
-        return _running(cut, blocks, order, aggregates).join(carried, blocks).selectExpr(*rows.columns, *combined)
+        block_key = [*self.keys, "_block"]
+        block_no = f"monotonically_increasing_id() DIV {HOT_KEY_ROWS} AS _block"
+        blocks = stage(rows.orderBy(*self.keys, *order).selectExpr("*", block_no)).rows
+        totals, earlier, combined = {}, {}, {}
+        for name, (function, expression) in aggregates.items():
+            totals[name] = f"{function}({expression})"
+            earlier[f"_earlier_{name}"] = (function, name)
+            combined[name] = _COMBINE[function].format(name, f"_earlier_{name}")
+        carried = _running(blocks.groupBy(*block_key).agg(*named(**totals)), self.keys, ["_block"], earlier)
+        scanned = _running(blocks, block_key, order, aggregates).join(carried.drop(*totals), block_key)
+        return scanned.select(*rows.columns, *named(**combined))
 
 
 def scan_by_key(rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, Scan], DataFrame]) -> DataFrame:
@@ -85,19 +85,18 @@ def scan_by_key(rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFra
     return compute(rows, Scan(keys, splits_keys=False))
 
 
-def ranked(rows: DataFrame, amount: str, tie_break: str, rank: str) -> DataFrame:
-    """Number all rows from 1 by descending ``amount``. Many rows are ranked in bands of similar amounts."""
+def ranked(rows: DataFrame, order: Order, rank: str) -> DataFrame:
+    """Number all rows from 1, in one task only if they are few."""
 
     def number(rows: DataFrame, scan: Scan) -> DataFrame:
-        band = f"floor(-signum({amount}) * log1p(abs({amount})) * 1000)"
-        counted = scan.before(rows, f"{amount} DESC, {tie_break}", band, _ahead=("sum", "1"))
+        counted = scan.before(rows, order, _ahead=("sum", "1"))
         return counted.selectExpr("* EXCEPT (_all, _ahead)", f"CAST(coalesce(_ahead, 0) + 1 AS INT) AS {rank}")
 
     return scan_by_key(rows.selectExpr("*", "0 AS _all"), ["_all"], number)
 
 
-def _running(rows: DataFrame, keys: Sequence[str], order: str, aggregates: dict[str, tuple[str, str]]) -> DataFrame:
-    window = f"PARTITION BY {', '.join(keys)} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return rows.selectExpr(
-        "*", *(f"{function}({value}) OVER ({window}) AS {name}" for name, (function, value) in aggregates.items())
+def _running(rows: DataFrame, keys: Sequence[str], order: Order, aggregates: Mapping[str, Aggregate]) -> DataFrame:
+    earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumns(
+        {name: F.expr(f"{function}({value})").over(earlier) for name, (function, value) in aggregates.items()}
     )

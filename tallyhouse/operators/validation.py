@@ -1,86 +1,101 @@
-"""Checking payloads against a contract: one projection, with no shuffle and no state."""
+"""Checking payloads against a contract, with no shuffle and no state.
+
+Every row gets a cheap verdict. Only the few that fail are parsed a second time, to say what is wrong.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.entities import Contract, Field, Rule
+from tallyhouse.entities import Contract, Field
+from tallyhouse.frames import spread
 from tallyhouse.functions import payloads
 from tallyhouse.functions.kinds import Slot, json_type
-from tallyhouse.functions.sql import is_in, literal, looked_up, quoted
+from tallyhouse.functions.sql import is_in, literal, quoted
 from tallyhouse.operators.parsing import sealed, unpack
 
 NOT_AN_OBJECT = "model_type"
 
-_MESSAGES = {"missing": "the key is absent", "greater_than_equal": "expected zero or more"}
-
 
-def inspect(bronze: DataFrame, contract: Contract) -> DataFrame:
-    """Add a typed column per field, ``is_valid``, ``errors`` and ``resource_pk``, the payload's id as written.
+def validate(bronze: DataFrame, contract: Contract) -> DataFrame:
+    """The rows of a bronze log that break the contract, as ``(ingestion_id, resource_pk, errors)``."""
+    return rejections(inspect(bronze, contract), contract)
 
-    ``errors`` holds one ``(type, loc, msg)`` per failing field, in the contract's order, then one per broken
-    rule. A payload that is no JSON object has the single error ``model_type``.
-    """
-    rows, slots = unpack(bronze, contract.fields, keep_json=True)
-    error_column = {field.name: f"_error{n}" for n, field in enumerate(contract.fields)}
-    computed = {"_object_error": f"IF(_is_object, NULL, {literal(NOT_AN_OBJECT)})"}
-    for field, slot in zip(contract.fields, slots):
-        computed[field.name] = slot.value
-        computed[error_column[field.name]] = _field_error(field, slot)
-
-    findings = [("_object_error", "array()", "'the payload is not a JSON object'")]
-    for field in contract.fields:
-        error = error_column[field.name]
-        findings.append((error, f"array({literal(field.name)})", _message(field, error)))
-    for rule in contract.rules:
-        findings.append((_rule_error(rule, error_column), "array()", literal(f"expected {rule.condition}")))
-    errors = ", ".join(f"named_struct('type', {kind}, 'loc', {loc}, 'msg', {msg})" for kind, loc, msg in findings)
 
-    # A filter on is_valid runs below this projection, so valid rows never pay for the last two columns.
-    return sealed(rows, bronze.columns, computed).selectExpr(
-        *map(quoted, bronze.columns),
-        *(quoted(field.name) for field in contract.fields),
-        f"coalesce({', '.join(kind for kind, _, _ in findings)}) IS NULL AS is_valid",
-        f"filter(array({errors}), error -> error.type IS NOT NULL) AS errors",
-        f"IF(_object_error IS NULL, {payloads.as_written('payload', 'id')}, NULL) AS resource_pk",
+def inspect(bronze: DataFrame, contract: Contract) -> DataFrame:
+    """Add a typed column per field, and ``is_valid``."""
+    rows, slots = unpack(
+        spread(bronze, "ingestion_id"), contract.fields, lambda field: field.nullable or not field.kind.text_decides
     )
+    values = {field.name: slot.value for field, slot in slots.items()}
+    fields_pass = " AND ".join(_passes(field, slot) for field, slot in slots.items())
+    rules_hold = "".join(f" AND ({rule.condition}) IS NOT FALSE" for rule in contract.rules)
+    judged = sealed(rows, bronze.columns, {**values, "_fields_pass": f"({fields_pass}) IS TRUE"})
+    return judged.selectExpr("* EXCEPT (_fields_pass)", f"_fields_pass{rules_hold} AS is_valid")
 
 
-def rejections(inspected: DataFrame) -> DataFrame:
-    """The failing rows of :func:`inspect` as ``(ingestion_id, resource_pk, errors)``."""
-    return inspected.where("NOT is_valid").selectExpr("ingestion_id", "resource_pk", "errors")
+def rejections(inspected: DataFrame, contract: Contract) -> DataFrame:
+    """The failing rows of :func:`inspect`, with their errors and their id as the payload spells it."""
+    explained = list_errors(inspected.where("NOT is_valid").selectExpr("ingestion_id", "payload"), contract)
+    resource_pk = f"IF(get(errors, 0).type = {literal(NOT_AN_OBJECT)}, NULL, {payloads.as_written('payload', 'id')})"
+    return explained.selectExpr("ingestion_id", f"{resource_pk} AS resource_pk", "errors")
 
 
-def validate(bronze: DataFrame, contract: Contract) -> DataFrame:
-    """The rows of a bronze log that break the contract, each with all its errors."""
-    return rejections(inspect(bronze, contract))
+def list_errors(bronze: DataFrame, contract: Contract) -> DataFrame:
+    """Add ``errors``: a ``(type, loc, msg)`` per failing field, in the contract's order, then per broken rule.
+
+    A payload that is no JSON object has the single error ``model_type``.
+    """
+    rows, slots = unpack(bronze, contract.fields, lambda field: True)
+    checked = rows.selectExpr(
+        *map(quoted, bronze.columns),
+        "_body IS NOT NULL AS _is_object",
+        *(f"{slot.value} AS {quoted(field.name)}" for field, slot in slots.items()),
+        f"array({', '.join(_error_type(field, slot) for field, slot in slots.items())}) AS _types",
+    )
+    type_of = {field.name: f"_types[{position}]" for position, field in enumerate(contract.fields)}
+    errors = [_error(type_of[field.name], [field.name], _expectation(field)) for field in contract.fields]
+    for rule in contract.rules:
+        applies = " AND ".join(f"{type_of[name]} IS NULL" for name in rule.fields)
+        broken = f"IF({applies} AND NOT ({rule.condition}), {literal(rule.name)}, NULL)"
+        errors.append(_error(broken, [], rule.condition))
+    found = f"filter(array({', '.join(errors)}), error -> error.type IS NOT NULL)"
+    no_object = f"array({_error(literal(NOT_AN_OBJECT), [], 'a JSON object')})"
+    return checked.selectExpr(*map(quoted, bronze.columns), f"IF(_is_object, {found}, {no_object}) AS errors")
 
 
 def one_row_per_error(rejected: DataFrame) -> DataFrame:
     """Flatten rejections. ``field`` is empty for an error that concerns no single field."""
-    return rejected.selectExpr("ingestion_id", "resource_pk", "inline(errors)").selectExpr(
+    # Every rejection has an error. The plain generator would have Spark work them all out again to make sure.
+    return rejected.selectExpr("ingestion_id", "resource_pk", "inline_outer(errors)").selectExpr(
         "ingestion_id", "coalesce(get(loc, 0), '') AS field", "type AS error_type", "resource_pk"
     )
 
 
-def _field_error(field: Field, slot: Slot) -> str:
+def _passes(field: Field, slot: Slot) -> str:
+    accepted = field.kind.well_formed(slot)
+    if field.non_negative:
+        # The sign is taken from the text, as -0.001 would become zero.
+        accepted += f" AND NOT (startswith({slot.text}, '-') AND {slot.text} RLIKE '^-[0.]*[1-9]')"
+    return f"(is_variant_null({slot.json}) OR {accepted})" if field.nullable else f"({accepted})"
+
+
+def _error_type(field: Field, slot: Slot) -> str:
     kind = field.kind
-    # The sign is taken from the text, as -0.001 would round to zero.
-    below_zero = f"IF({slot.text} RLIKE '^-[0.]*[1-9]', 'greater_than_equal', NULL)"
+    below_zero = f"WHEN {kind.well_formed(slot)} THEN 'greater_than_equal'" if field.non_negative else ""
     return f"""CASE
-        WHEN NOT _is_object THEN NULL
         WHEN {slot.json} IS NULL THEN 'missing'
-        WHEN {slot.text} IS NULL THEN {literal(None if field.nullable else kind.type_error)}
-        WHEN {kind.well_formed(slot)} THEN {below_zero if field.non_negative else "NULL"}
+        WHEN {_passes(field, slot)} THEN NULL
+        {below_zero}
         WHEN {is_in(json_type(slot.json), kind.json_types)} THEN {kind.form_error(slot)}
         ELSE {literal(kind.type_error)} END"""
 
 
-def _rule_error(rule: Rule, error_column: dict[str, str]) -> str:
-    earlier_errors = ", ".join(["_object_error", *(error_column[name] for name in rule.fields)])
-    return f"IF(coalesce({earlier_errors}) IS NULL AND NOT ({rule.condition}), {literal(rule.name)}, NULL)"
+def _expectation(field: Field) -> str:
+    bound = ", not below zero" if field.non_negative else ""
+    return field.kind.expects + bound + (", or null" if field.nullable else "")
 
 
-def _message(field: Field, error: str) -> str:
-    expected = literal(f"expected {field.kind.expects}{' or null' if field.nullable else ''}")
-    return f"coalesce({looked_up(error, _MESSAGES)}, {expected})"
+def _error(error_type: str, location: list[str], expectation: str) -> str:
+    loc = f"CAST(array({', '.join(map(literal, location))}) AS ARRAY<STRING>)"
+    return f"named_struct('type', {error_type}, 'loc', {loc}, 'msg', {literal(f'expected {expectation}')})"

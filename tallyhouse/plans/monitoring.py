@@ -13,6 +13,7 @@ from tallyhouse.expectations import WAREHOUSE_TESTS
 from tallyhouse.functions.sql import is_in, literal
 from tallyhouse.operators import health
 from tallyhouse.operators.quality import run_tests, tables_of
+from tallyhouse.schemas import READY, VALIDATION
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -20,6 +21,8 @@ from tallyhouse.sources.warehouse import Warehouse
 class Checked:
     results: DataFrame
     fired: int
+    unhealthy: Collection[str]
+    """The resources for which a check fired."""
 
     def raise_if_fired(self) -> None:
         if self.fired:
@@ -32,10 +35,17 @@ def run_source_checks(
     entities: Sequence[Entity] = ENTITIES,
     checks: Sequence[health.SourceCheck] = health.DEFAULT_SOURCE_CHECKS,
 ) -> Checked:
-    """Check the warehouse's sources of some entities against its run ledger."""
-    resources = is_in("resource", [entity.name for entity in entities])
-    ledger = warehouse.ledger.read().where(f"source_system = {literal(warehouse.source_system)} AND {resources}")
-    return _keep(warehouse, health.check_sources(ledger, checks), as_of)
+    """Check the sources of some entities, and signal those that pass as ready for the transforms.
+
+    The signal is the ``ready`` checkpoint, which follows the validation cursor only while no check fires.
+    """
+    cursors = {entity.name: warehouse.checkpoints.get(VALIDATION, entity.name).position or 0 for entity in entities}
+    is_checked = f"source_system = {literal(warehouse.source_system)} AND {is_in('resource', cursors)}"
+    checked = _keep(warehouse, health.check_sources(warehouse.ledger.read().where(is_checked), checks), as_of)
+    for resource, cursor in cursors.items():
+        if resource not in checked.unhealthy:
+            warehouse.checkpoints.set(READY, resource, cursor)
+    return checked
 
 
 def run_global_checks(warehouse: Warehouse, as_of: datetime, limits: health.GlobalLimits | None = None) -> Checked:
@@ -60,5 +70,9 @@ def run_declared_tests(
 
 def _keep(warehouse: Warehouse, results: DataFrame, as_of: datetime) -> Checked:
     stored = warehouse.check_results
-    draft = stored.draft(results.selectExpr("*", f"{literal(as_of)} AS checked_at"), fired="count_if(triggered)")
-    return Checked(stored.read([stored.commit(draft)]), draft.measured["fired"])
+    draft = stored.draft(
+        results.selectExpr("*", f"{literal(as_of)} AS checked_at"),
+        fired="count_if(triggered)",
+        unhealthy="collect_set(IF(triggered, resource, NULL))",
+    )
+    return Checked(stored.read([stored.commit(draft)]), **draft.measured)

@@ -20,9 +20,6 @@ from tallyhouse.sources.ledger import Outcome, Run
 from tallyhouse.sources.operational import ParquetSource, Source
 from tallyhouse.sources.warehouse import Warehouse
 
-# A cycle compacts a table of the meta layer once it has gained this many small writes.
-_APPENDS_BEFORE_COMPACTION = 500
-
 
 @dataclass(frozen=True)
 class Cycle:
@@ -69,7 +66,5 @@ def refresh(
     else:
         checked, transformed = concurrently(spark, check, update)
 
-    warehouse.quarantine.compact(_APPENDS_BEFORE_COMPACTION)
-    warehouse.checkpoints.compact(_APPENDS_BEFORE_COMPACTION)
-    warehouse.ledger.compact()
+    warehouse.compact()
     return Cycle(warehouse, ingested, checked, transformed)

@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.entities import CUSTOMERS, ENTITIES, Entity
+from tallyhouse.entities import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS, SHIPMENTS, Entity
 from tallyhouse.functions.sql import literal
 from tallyhouse.functions.times import from_micros, strictly_after, to_micros
 from tallyhouse.operators import star
@@ -17,25 +17,18 @@ from tallyhouse.plans.monitoring import run_declared_tests
 from tallyhouse.scratch import scratch_scope
 from tallyhouse.session import concurrently, for_each
 from tallyhouse.sources.silver import Merged
+from tallyhouse.sources.tables import RangedTable
 from tallyhouse.sources.warehouse import Horizon, Warehouse
 
+SILVER_TABLES = (*(f"silver_{entity.name}" for entity in ENTITIES), "customers_snapshot")
+DIMENSIONS = ("dim_customer", "dim_product", "dim_date")
+FACTS = ("fct_orders", "fct_order_items")
+ALL_TABLES = (*SILVER_TABLES, *DIMENSIONS, *FACTS)
+
 # Tables that are due together, because their sources are polled at the same pace.
 DIMENSION_TABLES = ("silver_customers", "silver_products", "customers_snapshot", "dim_customer", "dim_product")
-ORDER_TABLES = ("silver_orders", "silver_order_items", "dim_date", "fct_orders", "fct_order_items")
+ORDER_TABLES = ("silver_orders", "silver_order_items", *FACTS)
 SHIPMENT_TABLES = ("silver_shipments",)
-ALL_TABLES = (*DIMENSION_TABLES, *ORDER_TABLES, *SHIPMENT_TABLES)
-SILVER_TABLES = (*(f"silver_{entity.name}" for entity in ENTITIES), "customers_snapshot")
-
-# Each gold table's model and the silver tables that it takes.
-_GOLD: Mapping[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
-    "dim_customer": (star.dim_customer, ("customers_snapshot",)),
-    "dim_product": (star.dim_product, ("silver_products",)),
-    "fct_orders": (star.fct_orders, ("silver_orders", "silver_shipments", "customers_snapshot")),
-    "fct_order_items": (
-        star.fct_order_items,
-        ("silver_order_items", "silver_orders", "silver_products", "customers_snapshot"),
-    ),
-}
 
 
 @dataclass(frozen=True)
@@ -59,6 +52,7 @@ def transform(
 
     Bronze is read as far as it is validated, unless a ``horizon`` says otherwise. The current customers are
     published as the view ``silver_customers``; ``store_customers`` also merges them into a table behind it.
+    With a fact come any dimensions that lag behind silver, so that all its keys are found.
     """
     if unknown := set(tables) - set(ALL_TABLES):
         raise ValueError(f"no such tables: {sorted(unknown)}")
@@ -71,7 +65,8 @@ def transform(
     merges = dict(zip((entity.name for entity in merged), concurrently(warehouse.spark, *steps)))
 
     views = {"silver_customers": publish_customers(warehouse, horizon)} if "silver_customers" in tables else {}
-    gold = [name for name in tables if name not in SILVER_TABLES]
+    has_facts = any(name in tables for name in FACTS)
+    gold = [name for name in (*DIMENSIONS, *FACTS) if name in tables or (has_facts and name in DIMENSIONS)]
     for_each(warehouse.spark, gold, partial(build_gold, warehouse))
     return Transformed(merges, run_declared_tests(warehouse, tables if tested is None else tested, as_of, views))
 
@@ -90,6 +85,7 @@ def merge_new_rows(warehouse: Warehouse, entity: Entity, up_to: int) -> Merged:
 def snapshot_customers(warehouse: Warehouse, up_to: int, taken_at: datetime | None = None) -> None:
     """Extend the customer history: by a snapshot after each new landing, or by a single one ``taken_at``."""
     notes = warehouse.history.notes()
+    up_to = min(up_to, warehouse.bronze(CUSTOMERS).last_landing().last_id)
     rows = warehouse.usable_rows(CUSTOMERS, notes.get("last_id"), up_to)
     if rows is None:
         return
@@ -106,12 +102,21 @@ def publish_customers(warehouse: Warehouse, horizon: Horizon) -> DataFrame:
 
 
 def build_gold(warehouse: Warehouse, name: str) -> None:
-    """Rebuild a dimension or fact from silver. The calendar never changes and is written once."""
+    """Rebuild a dimension or fact in full, unless none of its silver tables has changed since it was built."""
     table = warehouse.gold(name)
-    if name == "dim_date":
-        if not any(table.commits()):
-            table.replace(star.dim_date(warehouse.spark))
-        return
-    model, inputs = _GOLD[name]
-    with scratch_scope():
-        table.replace(model(*map(warehouse.table, inputs)))
+    model, inputs = _gold_model(warehouse, name)
+    versions = [silver.version() for silver in inputs]
+    if table.notes().get("built_from") != versions:
+        with scratch_scope():
+            table.replace(model(*(silver.read() for silver in inputs)), built_from=versions)
+
+
+def _gold_model(warehouse: Warehouse, name: str) -> tuple[Callable[..., DataFrame], list[RangedTable]]:
+    products, orders, items, shipments = map(warehouse.silver, (PRODUCTS, ORDERS, ORDER_ITEMS, SHIPMENTS))
+    return {
+        "dim_date": (partial(star.dim_date, warehouse.spark), []),
+        "dim_customer": (star.dim_customer, [warehouse.history]),
+        "dim_product": (star.dim_product, [products]),
+        "fct_orders": (star.fct_orders, [orders, shipments, warehouse.history]),
+        "fct_order_items": (star.fct_order_items, [items, orders, products, warehouse.history]),
+    }[name]

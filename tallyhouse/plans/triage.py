@@ -6,8 +6,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.entities import ENTITIES
-from tallyhouse.operators.extraction import Logs
 from tallyhouse.operators.quarantine import recheck_open_entries, superseded_entries
 from tallyhouse.scratch import stage
 from tallyhouse.sources.warehouse import Warehouse
@@ -15,7 +13,7 @@ from tallyhouse.sources.warehouse import Warehouse
 
 def close_superseded(warehouse: Warehouse, as_of: datetime) -> int:
     """Close the open entries whose entity has since landed in a usable version, and return how many."""
-    return warehouse.quarantine.resolve(superseded_entries(warehouse.quarantine.read(), _logs(warehouse)), as_of)
+    return warehouse.quarantine.resolve(superseded_entries(warehouse.quarantine.read(), warehouse.logs()), as_of)
 
 
 def revalidate_open(warehouse: Warehouse, as_of: datetime) -> DataFrame:
@@ -23,11 +21,7 @@ def revalidate_open(warehouse: Warehouse, as_of: datetime) -> DataFrame:
 
     Returns ``(quarantine_id, error_count)`` for every entry whose payload was found and checked.
     """
-    rechecked = stage(recheck_open_entries(warehouse.quarantine.read(), _logs(warehouse))).rows
+    rechecked = stage(recheck_open_entries(warehouse.quarantine.read(), warehouse.logs())).rows
     passing = rechecked.where("error_count = 0").selectExpr("quarantine_id", "'revalidated' AS status")
     warehouse.quarantine.resolve(passing, as_of)
     return rechecked
-
-
-def _logs(warehouse: Warehouse) -> Logs:
-    return {entity: warehouse.bronze(entity).read() for entity in ENTITIES}

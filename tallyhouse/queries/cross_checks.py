@@ -17,6 +17,10 @@ def _statements() -> dict[str, str]:
     return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in sources if file.name.endswith(".sql")}
 
 
+def cross_check_names() -> list[str]:
+    return sorted(_statements())
+
+
 def cross_check_sql(name: str) -> str:
     """The file of that name as a single statement, with the files that it reads as common table expressions."""
     statements = _statements()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SHIPMENTS
 from tallyhouse.frames import literal_rows, named, union_all
@@ -25,7 +26,7 @@ from tallyhouse.sources.warehouse import Warehouse
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type-2 customer dimension. ``valid_to`` is given as text, as pandas cannot hold the year 9999."""
     dimension = _written("dim_customer", star.dim_customer(Export(spark, data_dir).customer_history()))
-    return dimension.selectExpr("* EXCEPT (valid_to)", "date_format(valid_to, 'yyyy-MM-dd HH:mm:ss.SSSSSS') AS valid_to")
+    return dimension.withColumn("valid_to", F.date_format("valid_to", "yyyy-MM-dd HH:mm:ss.SSSSSS"))
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,9 +57,9 @@ def fct_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def transform_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members of both dimensions after two runs, each one snapshot: on validated bronze, then on all of it."""
     export = Export(spark, data_dir)
-    warehouse = continued_warehouse(export, [CUSTOMERS, PRODUCTS])
+    warehouse, as_of = continued_warehouse(export, [CUSTOMERS, PRODUCTS]), export.times.warehouse_time
     for horizon in (warehouse.validated(), warehouse.landed()):
-        transform(warehouse, export.times.warehouse_time, DIMENSION_TABLES, horizon=horizon, snapshot_each_landing=False)
+        transform(warehouse, as_of, DIMENSION_TABLES, horizon=horizon, snapshot_each_landing=False)
     customers = warehouse.table("dim_customer").selectExpr(
         "'customer'", "customer_sk", "customer_id", "email", "country", "valid_from", "is_current"
     )

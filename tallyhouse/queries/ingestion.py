@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.entities import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS, SHIPMENTS, SOURCE_SYSTEM, Entity
@@ -15,7 +17,7 @@ from tallyhouse.queries.trial import continued_warehouse, empty_warehouse
 from tallyhouse.schemas import INGESTION, VALIDATION
 from tallyhouse.scratch import scratch_folder
 from tallyhouse.session import for_each
-from tallyhouse.sources.export import Export
+from tallyhouse.sources.export import Export, ExportTimes
 
 
 def ingest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,11 +87,14 @@ def ingestion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_incremental(
-    spark: SparkSession, data_dir: str, entity: Entity = SHIPMENTS, column: str = "delivered_at"
+    spark: SparkSession,
+    data_dir: str,
+    entity: Entity = SHIPMENTS,
+    column: str = "delivered_at",
+    watermark: datetime | None = ExportTimes.warehouse_time,
 ) -> DataFrame:
-    """The shipments delivered after the export's watermark, with the watermark that the next run would use."""
-    export = Export(spark, data_dir)
-    rows = export.source.changes(entity, export.times.warehouse_time, column)
+    """The rows above a watermark, or all without one, and the next watermark: by default, new deliveries."""
+    rows = Export(spark, data_dir).source.changes(entity, watermark, column)
     return rows.withColumn("next_watermark", rows.selectExpr(f"max({quoted(column)})").scalar())
 
 

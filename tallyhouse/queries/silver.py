@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SHIPMENTS, Entity
+from tallyhouse.entities import CUSTOMER_ATTRIBUTES, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SHIPMENTS, Entity
 from tallyhouse.frames import literal_rows
 from tallyhouse.operators.extraction import between_ids
 from tallyhouse.operators.history import attribute_changes, full_history, monthly_customer_base
@@ -17,8 +17,6 @@ from tallyhouse.queries.trial import continued_warehouse
 from tallyhouse.scratch import stage
 from tallyhouse.sources.export import Export
 
-CUSTOMER_ATTRIBUTES = tuple(field.name for field in CUSTOMERS.attributes)
-
 
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest typed state of every customer, over all of bronze."""

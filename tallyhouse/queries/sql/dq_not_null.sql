@@ -1,4 +1,4 @@
-SELECT table_name, column_name, 'not_null' AS rule, count(*) - count(content) AS failures
+SELECT table_name, column_name, 'not_null' AS rule, count(*) FILTER (is_real AND content IS NULL) AS failures
 FROM warehouse_cells
 WHERE CASE table_name
     WHEN 'quarantine' THEN column_name NOT IN ('source_system', 'resource', 'resource_pk', 'resolved_at')

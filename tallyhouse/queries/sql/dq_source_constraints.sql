@@ -25,4 +25,5 @@ UNION ALL SELECT 'src_order_items', 'quantity', 'positive', count(*) FROM src_or
 UNION ALL
 SELECT 'src_shipments', 'delivered_at', 'needs_shipped', count(delivered_at) FROM src_shipments WHERE shipped_at IS NULL
 UNION ALL
-SELECT 'src_shipments', 'delivered_at', 'not_before_shipped', count(*) FROM src_shipments WHERE delivered_at < shipped_at
+SELECT 'src_shipments', 'delivered_at', 'not_before_shipped', count(*) FROM src_shipments
+WHERE delivered_at < shipped_at

@@ -1,4 +1,5 @@
-SELECT bronze_table AS resource, count(r.ingestion_id) AS bronze_rows, count(*) FILTER (r.is_quarantined) AS quarantined,
+SELECT bronze_table AS resource, count(r.ingestion_id) AS bronze_rows,
+       count(*) FILTER (r.is_quarantined) AS quarantined,
        count(*) FILTER (NOT r.is_quarantined AND u.id IS NULL) AS unreadable, count(u.id) - count(c.id) AS outdated,
        count(c.id) AS silver_rows, max(c.ingestion_id) AS max_ingestion_id, max(c.updated_at) AS max_updated_at
 FROM log_cursors

@@ -7,7 +7,8 @@ WHERE order_date < (SELECT min(valid_from) FROM customers_snapshot AS v WHERE v.
 UNION ALL
 SELECT 'orders', order_id, 'no_date', NULL FROM placed_orders ANTI JOIN dim_date ON full_date = order_day
 UNION ALL
-SELECT 'order_items', order_item_id, 'no_order', order_id FROM silver_order_items ANTI JOIN silver_orders USING (order_id)
+SELECT 'order_items', order_item_id, 'no_order', order_id
+FROM silver_order_items ANTI JOIN silver_orders USING (order_id)
 UNION ALL
 SELECT 'order_items', order_item_id, 'no_product', product_id
 FROM silver_order_items ANTI JOIN silver_products USING (product_id)

@@ -13,9 +13,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, SHIPMENTS, Entity
+from tallyhouse.entities import CUSTOMER_ATTRIBUTES, CUSTOMERS, ORDER_ITEMS, ORDERS, SHIPMENTS, Entity
 from tallyhouse.operators.parsing import read_fields
-from tallyhouse.queries.silver import CUSTOMER_ATTRIBUTES
 from tallyhouse.queries.trial import continued_warehouse, empty_warehouse
 from tallyhouse.sources.export import Export
 from tallyhouse.sources.warehouse import Warehouse

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from functools import partial
@@ -27,6 +27,20 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# These only save time, and can only be set when the session starts.
+_STARTUP_SETTINGS = {
+    # A cycle generates several hundred classes; the default cache of 100 would compile each anew every time.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A configured session. Without a ``master`` it runs wherever ``spark-submit`` says."""
+    builder = SparkSession.builder.appName("tallyhouse").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    return configure((builder.master(master) if master else builder).getOrCreate())
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply :data:`SETTINGS` to a session and return it."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import types as T
 
 from tallyhouse.files import Location
@@ -44,9 +44,7 @@ class Checkpoints:
         key = [stage, self.source_system, resource]
         for commit in self._table.commits():
             if commit.replaces:
-                is_key = " AND ".join(f"{name} = {literal(value)}" for name, value in zip(CHECKPOINT_KEY, key))
-                rows = self._table.read([commit]).where(is_key)
-                values = rows.selectExpr("unix_micros(checkpoint_ts)", "checkpoint_num", "unix_micros(updated_at)").first()
+                values = _values_of(self._table.read([commit]), key)
             else:
                 values = commit.notes["values"] if commit.notes["key"] == key else None
             if values:
@@ -86,9 +84,14 @@ class Checkpoints:
 
     def compact(self, beyond_appends: int = 0) -> None:
         """Take the markers into one table if there are more than so many."""
-        if sum(not commit.replaces for commit in self._table.commits()) > beyond_appends:
+        if self._table.appends() > beyond_appends:
             self._table.replace(self.read())
 
 
+def _values_of(checkpoints: DataFrame, key: list[str]) -> Row | None:
+    row = checkpoints.where(" AND ".join(f"{name} = {literal(value)}" for name, value in zip(CHECKPOINT_KEY, key)))
+    return row.selectExpr("unix_micros(checkpoint_ts)", "checkpoint_num", "unix_micros(updated_at)").first()
+
+
 def _overlaid(older: DataFrame, newer: DataFrame) -> DataFrame:
     return older.join(newer, list(CHECKPOINT_KEY), "left_anti").unionByName(newer)

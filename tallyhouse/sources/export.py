@@ -21,7 +21,7 @@ from tallyhouse.functions.times import from_micros, in_utc
 from tallyhouse.operators.extraction import stack_logs
 from tallyhouse.operators.history import snapshot_history
 from tallyhouse.operators.silver import current_rows, usable_rows
-from tallyhouse.schemas import BRONZE, CHECKPOINTS, INGESTION, QUARANTINE, RUN_LEDGER, VALIDATION
+from tallyhouse.schemas import BRONZE, CHECKPOINTS, INGESTION, QUARANTINE, READY, RUN_LEDGER, VALIDATION
 from tallyhouse.session import concurrently, configure, for_each
 from tallyhouse.sources.operational import ParquetSource
 from tallyhouse.sources.warehouse import Warehouse
@@ -114,7 +114,8 @@ class Export:
         def adopt_log(entity: Entity, extent: LogExtent) -> None:
             warehouse.bronze(entity).adopt(self._path(f"bronze_{entity.name}"), extent.last_id, extent.last_landed)
             warehouse.checkpoints.set(INGESTION, entity.name, self.times.warehouse_time)
-            warehouse.checkpoints.set(VALIDATION, entity.name, extent.cursor)
+            for stage in (VALIDATION, READY):
+                warehouse.checkpoints.set(stage, entity.name, extent.cursor)
 
         if warehouse.folder.names():
             raise FileExistsError(f"{warehouse.folder.uri} already holds a warehouse")

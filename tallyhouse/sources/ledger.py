@@ -52,6 +52,7 @@ class RunLedger:
         self._starts = _Events(folder / "starts", START_EVENTS)
         self._ends = _Events(folder / "ends", END_EVENTS)
         self._folded = Table(folder / "attempts", RUN_LEDGER)
+        self._as_of = Table(folder / "attempts_as_of", RUN_LEDGER)
 
     @contextmanager
     def attempt(self, run: Run, stage: str, resource: str) -> Iterator[Outcome]:
@@ -83,23 +84,22 @@ class RunLedger:
         """One row per attempt, as the ledger stands now or stood at ``up_to``."""
         since = self._folded.notes().get("complete_before", "")
         starts, ends = as_events(self._folded.read())
-        return fold_events(starts.unionByName(self._starts.read(since)), ends.unionByName(self._ends.read(since)), up_to)
+        starts, ends = starts.unionByName(self._starts.read(since)), ends.unionByName(self._ends.read(since))
+        return fold_events(starts, ends, up_to)
 
-    def write_folded(self, up_to: datetime | None = None) -> DataFrame:
-        """Write :meth:`read` as a table and return it.
+    def write_as_of(self, instant: datetime) -> DataFrame:
+        """Write the ledger as it stood at some time, such as that of an incident, and return that table."""
+        self._as_of.replace(self.read(instant))
+        return self._as_of.read()
 
-        Folded in full, it spares later reads the older events. The last hours' are still read again, in case
-        some were being written meanwhile.
-        """
-        complete_before = _hour(now() - 2 * HOUR) if up_to is None else ""
-        self._folded.replace(self.read(up_to), complete_before=complete_before)
-        return self._folded.read()
+    def compact(self, beyond_hours: float = 12) -> None:
+        """Write the folded ledger if events older than so many hours are still being read one by one.
 
-    def compact(self, beyond_hours: int = 12) -> None:
-        """Call :meth:`write_folded` if events older than so many hours are still read one by one."""
+        The events of the last two hours go on being read, in case some were being written meanwhile.
+        """
         unfolded = self._starts.names(self._folded.notes().get("complete_before", ""))
         if unfolded and unfolded[0] < _hour(now() - beyond_hours * HOUR):
-            self.write_folded()
+            self._folded.replace(self.read(), complete_before=_hour(now() - 2 * HOUR))
 
 
 class _Events:

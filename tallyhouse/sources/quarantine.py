@@ -58,8 +58,8 @@ class Quarantine:
         existing = self.read_log(entity, after).selectExpr("ingestion_id", "true AS has_entry").distinct()
         first_id = (self.last_entry_id() // _LANE_COUNT + 1) * _LANE_COUNT + _LANES.get(entity.name, _LANE_COUNT - 1)
         entries = (
-            rejected.join(existing, "ingestion_id", "left")
-            .hint("rebalance", "ingestion_id")
+            rejected.dropDuplicates(["ingestion_id"])
+            .join(existing, "ingestion_id", "left")
             .select(
                 "*",
                 *named(
@@ -102,7 +102,7 @@ class Quarantine:
 
     def compact(self, beyond_appends: int = 0) -> None:
         """Rewrite the table in few files if it consists of more than so many appends."""
-        if sum(not commit.replaces for commit in self._table.commits()) > beyond_appends:
+        if self._table.appends() > beyond_appends:
             self._rewrite(self.read().repartitionByRange("bronze_table", "ingestion_id"))
 
     def _rewrite(self, entries: DataFrame, **measures: str) -> dict[str, int]:

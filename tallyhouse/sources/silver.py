@@ -58,20 +58,19 @@ class SilverTable(RangedTable):
         """
         before = Merged() if from_scratch else self.state()
         measures = measures or {}
+        counts = {
+            "total_rows": f"{before.total_rows} + count_if(outcome = 'insert')",
+            "max_ingestion_id": f"greatest(max(bronze_ingestion_id), {literal(before.max_ingestion_id)})",
+            "offered": "coalesce(sum(offered), 0)",
+            "inserted": "count_if(outcome = 'insert')",
+            "updated": "count_if(outcome = 'update')",
+            "stale": "count_if(outcome = 'stale')",
+        }
         with scratch_scope():
             incoming, ranges = (incoming, set()) if from_scratch else self.touched_by(incoming)
-            draft = self.draft(
-                merge(self.read_ranges(ranges), incoming, self.key, watch),
-                max_ingestion_id=f"greatest(max(bronze_ingestion_id), {literal(before.max_ingestion_id)})",
-                offered="coalesce(sum(offered), 0)",
-                inserted="count_if(outcome = 'insert')",
-                updated="count_if(outcome = 'update')",
-                stale="count_if(outcome = 'stale')",
-                **measures,
-            )
-        counts = {name: draft.measured[name] for name in ("max_ingestion_id", "offered", "inserted", "updated", "stale")}
+            draft = self.draft(merge(self.read_ranges(ranges), incoming, self.key, watch), **counts, **measures)
         measured = {name: draft.measured[name] for name in measures}
-        merged = Merged(before.total_rows + counts["inserted"], **counts, measured=measured)
+        merged = Merged(**{name: draft.measured[name] for name in counts}, measured=measured)
 
         state = {"total_rows": merged.total_rows, "max_ingestion_id": merged.max_ingestion_id}
         state |= notes(merged) if notes else {}

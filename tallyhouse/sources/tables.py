@@ -9,6 +9,7 @@ One job at a time may replace a table. Appends may overlap with each other, but
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
 from typing import Any
@@ -22,12 +23,14 @@ from tallyhouse.functions.sql import is_in
 from tallyhouse.scratch import stage
 
 _MARKER = "_committed.json"
+_WRITE_NAME = re.compile(r"\d{10}-[0-9a-f]+")
 
 
 @dataclass(frozen=True)
 class Commit:
     """What a marker says."""
 
+    name: str
     parts: list[str]
     """Folders of Parquet files: relative to the table, or absolute if they were adopted."""
     replaces: bool
@@ -44,10 +47,6 @@ class Draft:
     schema: StructType
     measured: dict[str, Any]
 
-    @property
-    def name(self) -> str:
-        return self.folder.uri.rpartition("/")[2]
-
     def discard(self) -> None:
         self.folder.remove()
 
@@ -68,7 +67,7 @@ class _MarkedFolders:
                 marker = self.folder / name / _MARKER
                 if not marker.exists():
                     continue
-                self._markers[name] = Commit(**marker.read_json())
+                self._markers[name] = Commit(name, **marker.read_json())
             yield self._markers[name]
             if self._markers[name].replaces:
                 return
@@ -77,15 +76,27 @@ class _MarkedFolders:
         """The notes of the newest write."""
         return next((commit.notes for commit in self.commits()), {})
 
+    def version(self) -> str | None:
+        """The name of the newest write."""
+        return next((commit.name for commit in self.commits()), None)
+
     def read(self, commits: Iterable[Commit] | None = None) -> DataFrame:
         """The table's rows as of now, or only those of some of its :meth:`commits`."""
         chosen = self.commits() if commits is None else commits
-        return self._read_parts([part for commit in chosen for part in commit.parts])
+        return self.read_parts([part for commit in chosen for part in commit.parts])
 
-    def _read_parts(self, parts: Iterable[str]) -> DataFrame:
+    def read_parts(self, parts: Iterable[str]) -> DataFrame:
         paths = [part if ":" in part else (self.folder / part).uri for part in parts]
         return read_parquet(self.spark, paths, self.schema or self._written_schema())
 
+    def superseded(self) -> list[str]:
+        """The folders that later writes have replaced in full. They can be deleted once no reader is left."""
+        live = list(self.commits())
+        if not live or not live[-1].replaces:
+            return []
+        used = {part.partition("/")[0] for commit in live for part in commit.parts}
+        return [(self.folder / name).uri for name in self._write_names() if name < live[-1].name and name not in used]
+
     def _written_schema(self) -> StructType:
         for commit in self.commits():
             if commit.schema:
@@ -93,15 +104,18 @@ class _MarkedFolders:
         raise FileNotFoundError(f"no table has been written to {self.folder.uri}")
 
     def _write_names(self) -> list[str]:
-        return [name for name in self.folder.names() if name.partition("-")[0].isdigit()]
+        return [name for name in self.folder.names() if _WRITE_NAME.fullmatch(name)]
 
     def _new_folder(self) -> NewFolder:
         last = max((int(name.partition("-")[0]) for name in self._write_names()), default=0)
         return self.folder.new_folder(f"{last + 1:010}")
 
-    def _mark(self, folder: Location, commit: Commit) -> Commit:
-        (folder / _MARKER).write_json(vars(commit))
-        return commit
+    def _mark(
+        self, folder: Location, parts: list[str], replaces: bool, schema: StructType | None, notes: dict[str, Any]
+    ) -> Commit:
+        marker = {"parts": parts, "replaces": replaces, "schema": schema and schema.jsonValue(), "notes": notes}
+        (folder / _MARKER).write_json(marker)
+        return Commit(folder.name, **marker)
 
 
 class Table(_MarkedFolders):
@@ -120,15 +134,28 @@ class Table(_MarkedFolders):
         return Draft(folder, schema, write_parquet(rows, folder, measures, keep=keep, columns=schema.names))
 
     def commit(self, draft: Draft, replaces: bool = False, **notes: Any) -> Commit:
-        return self._mark(draft.folder, Commit([draft.name], replaces, draft.schema.jsonValue(), notes))
+        return self._mark(draft.folder, [draft.folder.name], replaces, draft.schema, notes)
 
     def adopt(self, files: Location, **notes: Any) -> None:
         """Make existing Parquet files the table's content, without copying or ever changing them."""
-        self._mark(self._new_folder(), Commit([files.absolute_uri()], True, None, notes))
+        self._mark(self._new_folder(), [files.absolute_uri()], True, None, notes)
+
+    def note(self, **notes: Any) -> None:
+        """Commit notes without rows."""
+        self._mark(self._new_folder(), [], False, None, notes)
+
+    def appends(self) -> int:
+        """How many writes have been added since the table was last replaced. Each costs a reader one marker."""
+        return sum(not commit.replaces for commit in self.commits())
+
+    def relist(self, parts: Iterable[str], **notes: Any) -> None:
+        """Put all of the table's parts in a single marker. No rows are moved."""
+        self._mark(self._new_folder(), list(parts), True, self.schema or self._written_schema(), notes)
 
-    def note(self, replaces: bool = False, **notes: Any) -> None:
-        """Commit notes without rows. With ``replaces`` that empties the table."""
-        self._mark(self._new_folder(), Commit([], replaces, None, notes))
+    def compact(self, beyond_appends: int = 0) -> None:
+        """Rewrite the table in few files if it consists of more than so many appends."""
+        if self.appends() > beyond_appends:
+            self.replace(self.read().hint("rebalance"))
 
 
 def id_range(key: str) -> str:
@@ -161,7 +188,7 @@ class RangedTable(_MarkedFolders):
         return {int(part.rpartition("=")[2]): part for commit in self.commits() for part in commit.parts}
 
     def read_ranges(self, ranges: Collection[int]) -> DataFrame:
-        return self._read_parts(part for first_id, part in self.ranges().items() if first_id in ranges)
+        return self.read_parts(part for first_id, part in self.ranges().items() if first_id in ranges)
 
     def touched_by(self, rows: DataFrame) -> tuple[DataFrame, set[int]]:
         """The stored ranges that rows may change, and the rows, staged if it took a pass over them to tell."""
@@ -190,5 +217,5 @@ class RangedTable(_MarkedFolders):
             folder, schema = self._new_folder(), self.schema or self._written_schema()
         else:
             folder, schema = draft.folder, draft.schema
-            parts |= {first_id: f"{draft.name}/id_range={first_id}" for first_id in draft.measured["ranges"]}
-        self._mark(folder, Commit(list(parts.values()), True, schema.jsonValue(), notes))
+            parts |= {first_id: f"{draft.folder.name}/id_range={first_id}" for first_id in draft.measured["ranges"]}
+        self._mark(folder, list(parts.values()), True, schema, notes)

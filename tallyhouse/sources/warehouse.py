@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.entities import CUSTOMERS, ENTITIES, SOURCE_SYSTEM, Entity
 from tallyhouse.files import Location
+from tallyhouse.operators.extraction import Logs
 from tallyhouse.operators.silver import latest_per_key, usable_rows
-from tallyhouse.schemas import CHECK_RESULTS, TEST_RESULTS, VALIDATION
+from tallyhouse.schemas import CHECK_RESULTS, READY, TEST_RESULTS, VALIDATION
 from tallyhouse.session import configure
 from tallyhouse.sources.bronze import BronzeLog
 from tallyhouse.sources.checkpoints import Checkpoints
@@ -40,6 +41,9 @@ class Warehouse:
     def bronze(self, entity: Entity) -> BronzeLog:
         return BronzeLog(self.folder / "bronze" / entity.name)
 
+    def logs(self) -> Logs:
+        return {entity: self.bronze(entity).read() for entity in ENTITIES}
+
     def silver(self, entity: Entity) -> SilverTable:
         return SilverTable(self.folder / "silver" / entity.name, entity)
 
@@ -48,7 +52,11 @@ class Warehouse:
 
     def validated(self) -> Horizon:
         """How far validation has come."""
-        return {entity.name: self.checkpoints.get(VALIDATION, entity.name).position or 0 for entity in ENTITIES}
+        return self._horizon(VALIDATION)
+
+    def ready(self) -> Horizon:
+        """How far validation had come when each source last passed its health checks."""
+        return self._horizon(READY)
 
     def landed(self) -> Horizon:
         """Everything in the logs, validated or not."""
@@ -88,7 +96,23 @@ class Warehouse:
         }
         return readers.get(name, self.gold(name).read)()
 
+    def compact(self, beyond_appends: int = 500) -> None:
+        """Fold the many small writes of frequent runs into few. No other job may write meanwhile."""
+        logs = map(self.bronze, ENTITIES)
+        for table in (*logs, self.quarantine, self.checkpoints, self.test_results, self.check_results):
+            table.compact(beyond_appends)
+        self.ledger.compact()
+
+    def superseded_folders(self) -> list[str]:
+        """What a retention job may delete. The library itself never deletes what an earlier run wrote."""
+        streams = (f"streams/{name}" for name in (self.folder / "streams").names())
+        parents = [self.folder / path for path in ("bronze", "silver", "gold", "meta", "meta/run_ledger", *streams)]
+        return [path for parent in parents for name in parent.names() for path in Table(parent / name).superseded()]
+
     def publish(self, *names: str) -> None:
         """Register tables, as they stand now, as temporary views for Spark SQL."""
         for name in names:
             self.table(name).createOrReplaceTempView(name)
+
+    def _horizon(self, stage: str) -> Horizon:
+        return {entity.name: self.checkpoints.get(stage, entity.name).position or 0 for entity in ENTITIES}

@@ -37,11 +37,11 @@ def start_validation(
 
 def quarantine_invalid(inspected: DataFrame, warehouse: Warehouse, entity: Entity) -> DataFrame:
     """Quarantine the invalid rows of an inspected batch, and return the batch, which need not be parsed again."""
-    findings = ("IF(is_valid, NULL, errors) AS errors", "IF(is_valid, NULL, resource_pk) AS resource_pk")
     batch = stage(
-        inspected.selectExpr("* EXCEPT (payload, errors, resource_pk)", *findings),
+        inspected.selectExpr("* EXCEPT (payload)", "IF(is_valid, NULL, payload) AS payload"),
         first_invalid="min(IF(is_valid, NULL, ingestion_id))",
     )
     if (first_invalid := batch.measured["first_invalid"]) is not None:
-        warehouse.quarantine.add(rejections(batch.rows), entity, now(), after=first_invalid - 1)
+        rejected = rejections(batch.rows, entity.contract)
+        warehouse.quarantine.add(rejected, entity, now(), after=first_invalid - 1)
     return batch.rows

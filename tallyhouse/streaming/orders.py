@@ -7,6 +7,7 @@ are merged into tables, and the result is worked out again for just the ranges o
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -74,23 +75,23 @@ def _start_joined(
     }
 
     def apply(batch: DataFrame, batch_name: str) -> None:
+        first_ids = dict(batch.groupBy("bronze_table").min("ingestion_id").collect())
+
         def merge(entity: Entity) -> list[int]:
             # Merging a replayed batch would find nothing changed, so the ranges are committed with the rows.
             table = tables[entity]
             if table.notes().get("batch") != batch_name:
                 rows = batch.where(f"bronze_table = {literal(entity.name)}")
-                after = rows.selectExpr("min(ingestion_id) - 1").collect()[0][0]
-                if after is None:
-                    return []
                 table.merge(
-                    usable_rows(rows, warehouse.quarantine.read_log(entity, after), entity),
+                    usable_rows(rows, warehouse.quarantine.read_log(entity, first_ids[entity.name] - 1), entity),
                     watch=["order_id"],
                     measures=changed_ranges,
-                    notes=lambda merged: {"batch": batch_name, "changed": sum(merged.measured.values(), [])},
+                    notes=lambda merged: {"batch": batch_name, "changed": [*chain(*merged.measured.values())]},
                 )
             return table.notes()["changed"]
 
-        ranges = {first_id for changed in for_each(batch.sparkSession, tables, merge) for first_id in changed}
+        arrived = [entity for entity in tables if entity.name in first_ids]
+        ranges = set(chain(*for_each(batch.sparkSession, arrived, merge)))
         orders, children = tables.values()
         update(orders.read_ranges(ranges), children.read().where(in_ranges("order_id", ranges)), ranges)
 

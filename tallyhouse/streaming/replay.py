@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from itertools import pairwise
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -12,19 +12,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.files import Location
 from tallyhouse.frames import spread
 from tallyhouse.functions.sql import literal
-from tallyhouse.session import for_each
+from tallyhouse.session import concurrently
 from tallyhouse.streaming.runner import read_stream
 
 
 def time_slices(rows: DataFrame, column: str, cuts: Sequence[datetime]) -> list[DataFrame]:
     """Cut a table into consecutive spans of a timestamp that is never null. Each row is in exactly one."""
-    bounds = pairwise([None, *sorted(cuts), None])
-    return [
-        rows.where(f"{column} >= {literal(start)}" if start else "true").where(
-            f"{column} < {literal(end)}" if end else "true"
-        )
-        for start, end in bounds
-    ]
+    starts = ["true", *(f"{column} >= {literal(cut)}" for cut in sorted(cuts))]
+    ends = [*(f"{column} < {literal(cut)}" for cut in sorted(cuts)), "true"]
+    return [rows.where(f"{start} AND {end}") for start, end in zip(starts, ends)]
 
 
 def replay(inbox: Location, start_job: Callable[..., StreamingQuery], *tables: Sequence[DataFrame]) -> None:
@@ -33,9 +29,13 @@ def replay(inbox: Location, start_job: Callable[..., StreamingQuery], *tables: S
     ``start_job`` gets one stream per table. It is started anew for each slice and resumes from its checkpoint.
     """
     spark = inbox.spark
+    folders = [inbox / f"table-{table_no}" for table_no in range(len(tables))]
     for slice_no, slices in enumerate(zip(*tables, strict=True)):
-        folders = [inbox / f"table-{table_no}" for table_no in range(len(slices))]
-        deliveries = [(rows, (folder / f"slice-{slice_no}").uri) for rows, folder in zip(slices, folders)]
-        for_each(spark, deliveries, lambda delivery: spread(delivery[0]).write.parquet(delivery[1]))
+        deliveries = (partial(_deliver, rows, folder / f"slice-{slice_no}") for rows, folder in zip(slices, folders))
+        concurrently(spark, *deliveries)
         streams = (read_stream(spark, folder.uri, rows.schema) for rows, folder in zip(slices, folders))
         start_job(*streams).awaitTermination()
+
+
+def _deliver(rows: DataFrame, folder: Location) -> None:
+    spread(rows, rows.columns[0]).write.parquet(folder.uri)
