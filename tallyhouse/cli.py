@@ -18,11 +18,12 @@ from tallyhouse.operators.health import ChecksFired, GlobalLimits
 from tallyhouse.plans import monitoring, rebuild, transform, triage, validation
 from tallyhouse.plans.ingestion import ingest
 from tallyhouse.plans.refresh import refresh
+from tallyhouse.plans.repair import repair
 from tallyhouse.plans.reporting import REPORTS
 from tallyhouse.session import build_session
 from tallyhouse.sources.export import Export
 from tallyhouse.sources.ledger import Run
-from tallyhouse.sources.operational import DatabaseSource, ParquetSource, Source
+from tallyhouse.sources.operational import ChangesUpTo, DatabaseSource, ParquetSource, Source
 from tallyhouse.sources.warehouse import Warehouse
 
 CHECK_FIRED = 3
@@ -63,6 +64,12 @@ def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> None:
     result.checked.raise_if_fired()
 
 
+def _repair(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Fetch again the rows of one entity that extraction by watermark has missed."""
+    findings = repair(warehouse, _source(warehouse, args), _entity(args), args.as_of)
+    findings.groupBy("finding", "repaired").count().orderBy("finding", "repaired").show()
+
+
 def _catch_up(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Validate one entity's backlog month by month."""
     for step in validation.catch_up(warehouse, _entity(args), args.as_of):
@@ -108,8 +115,8 @@ def _adopt(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Fold small writes together, and list the folders that no table uses any more."""
-    warehouse.compact(beyond_appends=1)
+    """Fold markers and ledger events together, and list the folders that no table uses any more."""
+    warehouse.compact(beyond_markers=1)
     for folder in warehouse.superseded_folders():
         print(folder)
 
@@ -123,6 +130,7 @@ def _parser() -> argparse.ArgumentParser:
     source = argparse.ArgumentParser(add_help=False)
     source.add_argument("--source", required=True, help="a folder of Parquet tables, or a JDBC URL")
     source.add_argument("--jdbc-options", type=Path, help="a JSON file of JDBC options, such as user and password")
+    source.add_argument("--defer-future", action="store_true", help="leave rows dated after the clock for later")
     source.add_argument("--run-id", help="the scheduler's id of this run")
     source.add_argument("--try-number", type=int, default=1)
 
@@ -136,6 +144,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("refresh", _refresh, source).add_argument("--stop-on-alert", action="store_true")
     add("ingest", _ingest, entity, source)
+    add("repair", _repair, entity, source)
     add("catch-up", _catch_up, entity)
     update = add("transform", _transform)
     update.add_argument("group", choices=_GROUPS)
@@ -167,10 +176,12 @@ def _run(args: argparse.Namespace) -> Run:
 
 
 def _source(warehouse: Warehouse, args: argparse.Namespace) -> Source:
-    if not args.source.startswith("jdbc:"):
-        return ParquetSource(warehouse.spark, args.source)
-    options = json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {}
-    return DatabaseSource(warehouse.spark, args.source, options)
+    if args.source.startswith("jdbc:"):
+        options = json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {}
+        source = DatabaseSource(warehouse.spark, args.source, options)
+    else:
+        source = ParquetSource(warehouse.spark, args.source)
+    return ChangesUpTo(source, args.as_of) if args.defer_future else source
 
 
 def _show_transformed(transformed: transform.Transformed) -> None:

@@ -6,9 +6,10 @@ import json
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -88,3 +89,12 @@ class NewFolder(Location):
     def remove_on_exit(self) -> None:
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
+
+
+def input_sizes(rows: DataFrame, most_files: int) -> list[int] | None:
+    """The sizes of the files behind a frame, or None if there are more than so many."""
+    # DataFrame.inputFiles would fetch every name from the JVM one by one before they could be counted.
+    files = rows._jdf.inputFiles()
+    if len(files) > most_files:
+        return None
+    return [Location(rows.sparkSession, unquote(file)).size() for file in files]

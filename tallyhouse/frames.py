@@ -5,18 +5,18 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.files import Location
+from tallyhouse.files import Location, input_sizes
 from tallyhouse.functions.sql import literal, quoted
 
 # Compressed bytes of JSON that are worth a task of their own, and the most that is worth moving per core.
 _LEAST_BYTES_PER_TASK = 256 << 10
 _MOST_BYTES_PER_CORE = 32 << 20
+_FEW_FILES = 32
 
 
 def named(**expressions: str) -> list[Column]:
@@ -43,6 +43,17 @@ def literal_rows(
     return spark.sql(f"SELECT {columns} FROM VALUES {values} WHERE {literal(bool(rows))}")
 
 
+def numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Add unique numbers from 0, with gaps, and without a shuffle. They count only once they are written.
+
+    Every task numbers its rows in a span of its own, so a retry cannot repeat a number. Spark's own spans are
+    2**33 wide, which frequent writes by many tasks would run out of; they serve only where 2**24 does not do.
+    """
+    task, row = f"({name} DIV {2**33})", f"({name} % {2**33})"
+    packed = f"IF({task} < {2**20} AND {row} < {2**24}, {task} * {2**24} + {row}, {2**44} + {name})"
+    return rows.selectExpr("*", f"monotonically_increasing_id() AS {name}").withColumn(name, F.expr(packed))
+
+
 def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
     """Read Parquet files with a declared schema. No paths give no rows."""
     return spark.read.schema(schema).parquet(*paths) if paths else literal_rows(spark, [], schema)
@@ -75,13 +86,9 @@ def spread(rows: DataFrame, unique_column: str) -> DataFrame:
     """
     if rows.isStreaming:
         return rows
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = rows.inputFiles()
-    if len(files) >= cores:
-        return rows
-    size = sum(Location(spark, unquote(file)).size() for file in files)
-    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
-    if tasks <= len(files) or size > cores * _MOST_BYTES_PER_CORE:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    sizes = input_sizes(rows, most_files=min(cores - 1, _FEW_FILES))
+    if not sizes or sum(sizes) > cores * _MOST_BYTES_PER_CORE:
         return rows
-    return rows.repartition(tasks, unique_column)
+    tasks = min(cores, sum(sizes) // _LEAST_BYTES_PER_TASK)
+    return rows.repartition(tasks, unique_column) if tasks > len(sizes) else rows

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tallyhouse.entities import Entity
-from tallyhouse.frames import union_all
+from tallyhouse.frames import numbered, union_all
 from tallyhouse.functions import payloads
 from tallyhouse.functions.sql import literal, quoted
 from tallyhouse.schemas import BRONZE
@@ -25,13 +25,9 @@ def extract(table: DataFrame, watermark: datetime | int | None = None, column: s
 
 
 def to_bronze(rows: DataFrame, after_id: int, ingested_at: datetime, watermark_column: str) -> DataFrame:
-    """One bronze row per source row, with all its columns in the payload, plus the row's ``watermark``.
-
-    The ids lie above ``after_id`` and have gaps. They need no shuffle, and stay unique when a task is retried,
-    because every task numbers its rows within a span of its own. They count only once they are written.
-    """
-    return rows.selectExpr(
-        f"{after_id}L + 1 + monotonically_increasing_id() AS ingestion_id",
+    """One bronze row per source row, with all its columns in the payload, plus the row's ``watermark``."""
+    return numbered(rows, "_row_no").selectExpr(
+        f"{after_id}L + 1 + _row_no AS ingestion_id",
         f"{literal(ingested_at)} AS ingested_at",
         f"{payloads.encode(rows.schema)} AS payload",
         f"CAST({quoted(watermark_column)} AS TIMESTAMP) AS watermark",

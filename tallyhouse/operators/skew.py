@@ -25,10 +25,11 @@ def join_parent(children: DataFrame, parents: DataFrame, on: str | Sequence[str]
     """Join many children to at most one parent each, on a key that may be hot among the children.
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle. Parents that were just
-    aggregated by the key would skip theirs, so their key is recomputed, unchanged, to ask for one.
+    aggregated by the key would skip theirs, so their key passes through a generator, unchanged. Unlike another
+    expression, that also keeps the join's filters out of the parents' plan, which other joins can then reuse.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    return children.join(parents.withColumns({key: F.expr(f"least({key}, {key})") for key in keys}), keys, how)
+    return children.join(parents.withColumn(keys[0], F.expr(f"explode(array({keys[0]}))")), keys, how)
 
 
 def join_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:

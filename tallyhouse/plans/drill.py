@@ -4,20 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from contextlib import suppress
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from datetime import datetime
 from typing import NoReturn
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.entities import Entity
-from tallyhouse.functions.sql import literal, quoted
+from tallyhouse.functions.sql import literal
 from tallyhouse.operators.progress import Position
 from tallyhouse.plans.ingestion import land_changes
 from tallyhouse.schemas import INGESTION
 from tallyhouse.sources.checkpoints import Checkpoints
 from tallyhouse.sources.ledger import Run
-from tallyhouse.sources.operational import Source
+from tallyhouse.sources.operational import ChangesUpTo, Source
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -25,15 +25,6 @@ class DrillStop(Exception):
     """The stop that the drill brings about."""
 
 
-@dataclass(frozen=True)
-class DrillRun:
-    resource: str
-    run_no: int
-    rows_landed: int
-    total_rows: int
-    watermark: datetime | None
-
-
 def restart_drill(
     spark: SparkSession,
     source: Source,
@@ -42,15 +33,16 @@ def restart_drill(
     cutoffs: Sequence[datetime | None],
     stopped_run: int,
     as_of: datetime,
-) -> list[DrillRun]:
+) -> DataFrame:
     """Ingest once per cutoff, seeing the source's changes up to it, or all of them for None.
 
     Run number ``stopped_run`` is stopped between landing and checkpoint, and retried. Every attempt opens the
-    warehouse anew, so it knows only what is stored. The result is counted from the log as it is at the end.
+    warehouse anew, so it knows only what is stored. The result, a row per run, is counted from the final log.
     """
-    last_ids, watermarks = [], []
+    reports, earlier_id = [], 0
     for run_no, cutoff in enumerate(cutoffs, start=1):
-        run, visible = Run(dag_id="restart_drill"), _UpTo(source, cutoff)
+        run = Run(dag_id="restart_drill")
+        visible = source if cutoff is None else ChangesUpTo(source, cutoff)
         if run_no == stopped_run:
             failing = Warehouse(spark, warehouse_dir)
             failing.checkpoints = _StopsBeforeWriting(failing.checkpoints.folder, failing.source_system)
@@ -59,25 +51,18 @@ def restart_drill(
             run = replace(run, try_number=2)
         warehouse = Warehouse(spark, warehouse_dir)
         land_changes(warehouse, visible, entity, as_of, run)
-        last_ids.append(warehouse.bronze(entity).last_landing().last_id)
-        watermarks.append(warehouse.checkpoints.get(INGESTION, entity.name).position)
 
+        last_id = warehouse.bronze(entity).last_landing().last_id
+        watermark = warehouse.checkpoints.get(INGESTION, entity.name).position
+        reports.append(
+            f"""struct({literal(entity.name)} AS resource, {run_no} AS run_no,
+                       count_if(ingestion_id > {earlier_id} AND ingestion_id <= {last_id}) AS rows_landed,
+                       count_if(ingestion_id <= {last_id}) AS total_rows,
+                       CAST({literal(watermark)} AS TIMESTAMP) AS watermark)"""
+        )
+        earlier_id = last_id
     log = Warehouse(spark, warehouse_dir).bronze(entity).read()
-    totals = [0, *log.selectExpr(*(f"count_if(ingestion_id <= {last_id})" for last_id in last_ids)).collect()[0]]
-    return [
-        DrillRun(entity.name, run_no, totals[run_no] - totals[run_no - 1], totals[run_no], watermark)
-        for run_no, watermark in enumerate(watermarks, start=1)
-    ]
-
-
-@dataclass(frozen=True)
-class _UpTo:
-    source: Source
-    cutoff: datetime | None
-
-    def changes(self, entity: Entity, watermark: datetime | None = None, column: str = "updated_at") -> DataFrame:
-        rows = self.source.changes(entity, watermark, column)
-        return rows if self.cutoff is None else rows.where(f"{quoted(column)} <= {literal(self.cutoff)}")
+    return log.selectExpr(f"array({', '.join(reports)}) AS runs").selectExpr("inline(runs)")
 
 
 class _StopsBeforeWriting(Checkpoints):

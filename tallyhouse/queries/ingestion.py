@@ -7,12 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.entities import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS, SHIPMENTS, SOURCE_SYSTEM, Entity
-from tallyhouse.frames import literal_rows
+from tallyhouse.frames import union_all
 from tallyhouse.functions.sql import literal, quoted
+from tallyhouse.operators.audits import future_dated
 from tallyhouse.operators.parsing import read_fields
 from tallyhouse.operators.progress import pending_rows, reached_checkpoints
-from tallyhouse.plans.drill import DrillRun, restart_drill
+from tallyhouse.plans.drill import restart_drill
 from tallyhouse.plans.ingestion import ingest
+from tallyhouse.plans.repair import repair
 from tallyhouse.queries.trial import continued_warehouse, empty_warehouse
 from tallyhouse.schemas import INGESTION, VALIDATION
 from tallyhouse.scratch import scratch_folder
@@ -76,14 +78,10 @@ def ingestion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark).uri
     cutoffs = [export.times.validated_before, export.times.warehouse_time, None, None]
 
-    def drill(entity: Entity) -> list[DrillRun]:
+    def drill(entity: Entity) -> DataFrame:
         return restart_drill(spark, export.source, folder, entity, cutoffs, 2, export.times.source_time)
 
-    return literal_rows(
-        spark,
-        [vars(run) for runs in for_each(spark, ENTITIES, drill) for run in runs],
-        "resource STRING, run_no INT, rows_landed BIGINT, total_rows BIGINT, watermark TIMESTAMP",
-    )
+    return union_all(for_each(spark, ENTITIES, drill))
 
 
 def extract_incremental(
@@ -113,3 +111,17 @@ def checkpoint_pending(spark: SparkSession, data_dir: str, never_ingested: Entit
     )
     sources = {entity: export.source.changes(entity) for entity in ENTITIES}
     return pending_rows(checkpoints, SOURCE_SYSTEM, sources, export.logs())
+
+
+def future_dated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source rows that would take the watermark past the clock, and so hide later changes."""
+    export = Export(spark, data_dir)
+    clock = export.times.source_time
+    return union_all(future_dated(export.source.changes(entity), entity, clock) for entity in ENTITIES)
+
+
+def source_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land and merge again what the watermark has missed, and list each disagreement with whether it is mended."""
+    export = Export(spark, data_dir)
+    warehouse, clock = continued_warehouse(export), export.times.source_time
+    return union_all(for_each(spark, ENTITIES, lambda entity: repair(warehouse, export.source, entity, clock)))

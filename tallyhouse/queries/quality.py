@@ -11,6 +11,8 @@ from tallyhouse.operators import audits, star
 from tallyhouse.operators.quality import grain, run_tests, tables_of
 from tallyhouse.plans.transform import transform
 from tallyhouse.queries.trial import continued_warehouse
+from tallyhouse.scratch import stage
+from tallyhouse.session import concurrently
 from tallyhouse.sources.export import Export
 
 
@@ -54,12 +56,17 @@ def dq_fact_grain(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_fact_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why rows are dropped from the facts, get an unknown member or have no date key."""
     export = Export(spark, data_dir)
+    orders, history = concurrently(
+        spark,
+        lambda: stage(export.current(ORDERS, "customer_id", "order_date")).rows,
+        lambda: export.customer_history("customer_id"),
+    )
     return audits.unmatched_rows(
-        export.current(ORDERS, "customer_id", "order_date"),
+        orders,
         export.current(ORDER_ITEMS, "order_id", "product_id"),
         export.current(SHIPMENTS, "order_id"),
         export.current(PRODUCTS, "product_id"),
-        export.customer_history("customer_id"),
+        history,
     )
 
 

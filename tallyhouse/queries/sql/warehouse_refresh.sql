@@ -1,7 +1,5 @@
 WITH enlarged AS (
-    SELECT * FROM usable_rows JOIN log_cursors USING (bronze_table)
-    WHERE ingestion_id <= cursor_id
-       OR (bronze_table, ingestion_id) NOT IN (SELECT (bronze_table, ingestion_id) FROM invalid_rows)
+    SELECT * FROM validated_rows
     UNION ALL BY NAME
     SELECT *, resource AS bronze_table, 9223372036854775807 AS ingestion_id, 'infinity'::TIMESTAMPTZ AS ingested_at
     FROM valid_source_rows

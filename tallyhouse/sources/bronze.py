@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
 from itertools import takewhile
@@ -31,17 +30,17 @@ class Landing:
 class BronzeLog:
     def __init__(self, folder: Location) -> None:
         self.folder = folder
-        self._table = Table(folder, BRONZE)
+        self.table = Table(folder, BRONZE)
 
     def last_landing(self) -> Landing:
-        landing = self._table.notes().get("landing", {})
-        times = {name: from_micros(landing.get(name)) for name in ("ingested_at", "watermark")}
-        return Landing(**landing | times)
+        notes = self.table.notes()
+        times = {name: from_micros(notes.get(name)) for name in ("ingested_at", "watermark")}
+        return Landing(**notes | times)
 
     def read(self, after: int | None = None, up_to: int | None = None) -> DataFrame:
         """The rows with an id above ``after`` and at most ``up_to``. Earlier landings are not even opened."""
-        newer = takewhile(lambda landing: after is None or landing[1] > after, self._landings())
-        return between_ids(self._table.read_parts(part for part, _ in newer), after, up_to)
+        newer = takewhile(lambda commit: after is None or commit.notes["last_id"] > after, self.table.commits())
+        return between_ids(self.table.read(newer), after, up_to)
 
     def land(
         self, rows: DataFrame, clock: datetime, origin: str | None = None, watermark_column: str = "updated_at"
@@ -49,7 +48,7 @@ class BronzeLog:
         """Append source rows, valid or not, as one landing after all earlier ones. No rows make no landing."""
         previous = self.last_landing()
         ingested_at = strictly_after(previous.ingested_at, clock)
-        draft = self._table.draft(
+        draft = self.table.draft(
             to_bronze(rows, max(previous.last_id, 0), ingested_at, watermark_column),
             last_id="max(ingestion_id)",
             row_count="count(*)",
@@ -58,22 +57,9 @@ class BronzeLog:
         if not draft.measured["row_count"]:
             draft.discard()
             return None
-        landing = {**draft.measured, "ingested_at": to_micros(ingested_at), "origin": origin}
-        self._table.commit(draft, landing=landing, last_ids=[landing["last_id"]])
+        self.table.commit(draft, **draft.measured, ingested_at=to_micros(ingested_at), origin=origin)
         return self.last_landing()
 
     def adopt(self, files: Location, last_id: int, ingested_at: datetime | None) -> None:
         """Continue an existing log whose greatest id and landing time are known."""
-        landing = {"last_id": last_id, "ingested_at": to_micros(ingested_at)}
-        self._table.adopt(files, landing=landing, last_ids=[last_id])
-
-    def compact(self, beyond_appends: int = 0) -> None:
-        """List all landings in one marker if more than so many have their own. No landing may run meanwhile."""
-        if self._table.appends() > beyond_appends:
-            parts, last_ids = zip(*self._landings())
-            self._table.relist(parts, landing=self._table.notes()["landing"], last_ids=last_ids)
-
-    def _landings(self) -> Iterator[tuple[str, int]]:
-        """The part and the greatest id of each landing, newest first."""
-        for commit in self._table.commits():
-            yield from zip(commit.parts, commit.notes["last_ids"], strict=True)
+        self.table.adopt(files, last_id=last_id, ingested_at=to_micros(ingested_at))

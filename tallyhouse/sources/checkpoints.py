@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import types as T
@@ -14,7 +15,7 @@ from tallyhouse.functions.sql import literal
 from tallyhouse.functions.times import from_micros, now, to_micros
 from tallyhouse.operators.progress import Position, stored_position
 from tallyhouse.schemas import CHECKPOINT_KEY, CHECKPOINTS
-from tallyhouse.scratch import stage
+from tallyhouse.scratch import scratch_scope, stage
 from tallyhouse.sources.tables import Table
 
 
@@ -30,41 +31,43 @@ class Checkpoint:
 class Checkpoints:
     """The last write wins, even with a lower position.
 
-    A job's own checkpoint is a single row, so it is kept in a marker and costs no Spark job to write or read.
-    :meth:`upsert` writes any number of them as Parquet and takes those markers in.
+    A job's own checkpoint is a single row, so it is kept in a marker of its own. It costs no Spark job to write
+    or read, and jobs on different sources do not get in each other's way. :meth:`upsert` writes any number of
+    checkpoints as a Parquet table, which takes in the single ones as they are then.
     """
 
     def __init__(self, folder: Location, source_system: str) -> None:
         self.folder = folder
         self.source_system = source_system
-        self._table = Table(folder, CHECKPOINTS)
+        self._bulk = Table(folder / "bulk", CHECKPOINTS)
 
     def get(self, stage: str, resource: str) -> Checkpoint:
         """Raises if the stored position is not of the type that the stage uses."""
         key = [stage, self.source_system, resource]
-        for commit in self._table.commits():
-            if commit.replaces:
-                values = _values_of(self._table.read([commit]), key)
-            else:
-                values = commit.notes["values"] if commit.notes["key"] == key else None
-            if values:
-                micros, number, revision = values
-                return Checkpoint(stored_position(stage, micros, number), revision)
-        return Checkpoint()
+        single = self._single(key).notes()
+        is_current = single.get("bulk_version") == self._bulk.version()
+        values = single.get("values") if is_current else _values_of(self._bulk.read(), key)
+        if values is None:
+            return Checkpoint()
+        micros, number, revision = values
+        return Checkpoint(stored_position(stage, micros, number), revision)
 
     def set(self, stage: str, resource: str, position: Position) -> Checkpoint:
         if isinstance(position, bool) or not isinstance(position, Position):
             raise TypeError(f"a checkpoint is a timestamp or an integer, not {position!r}")
-        revision = to_micros(now())
-        values = [to_micros(position), None] if isinstance(position, datetime) else [None, position]
-        self._table.note(key=[stage, self.source_system, resource], values=[*values, revision])
+        key, revision = [stage, self.source_system, resource], to_micros(now())
+        micros, number = (to_micros(position), None) if isinstance(position, datetime) else (None, position)
+        self._single(key).clear(key=key, values=[micros, number, revision], bulk_version=self._bulk.version())
         return Checkpoint(position, revision)
 
     def read(self) -> DataFrame:
-        commits = list(self._table.commits())
-        newest = {tuple(c.notes["key"]): c.notes["values"] for c in reversed(commits) if not c.replaces}
-        rows = [(*key, from_micros(micros), number, from_micros(at)) for key, (micros, number, at) in newest.items()]
-        return _overlaid(self._table.read(commits), literal_rows(self._table.spark, rows, CHECKPOINTS))
+        newer = []
+        for name in self.folder.names():
+            single = Table(self.folder / name).notes()
+            if "key" in single and single["bulk_version"] == self._bulk.version():
+                micros, number, revision = single["values"]
+                newer.append((*single["key"], from_micros(micros), number, from_micros(revision)))
+        return _overlaid(self._bulk.read(), literal_rows(self.folder.spark, newer, CHECKPOINTS))
 
     def upsert(self, checkpoints: DataFrame) -> None:
         """Store rows of a key and exactly one of ``checkpoint_ts`` and ``checkpoint_num``; other keys stay."""
@@ -80,12 +83,11 @@ class Checkpoints:
                 updated_at=f"IF({is_single}, {literal(now())}, {refusal})",
             )
         )
-        self._table.replace(_overlaid(self.read(), stage(checked).rows))
+        with scratch_scope():
+            self._bulk.replace(_overlaid(self.read(), stage(checked).rows))
 
-    def compact(self, beyond_appends: int = 0) -> None:
-        """Take the markers into one table if there are more than so many."""
-        if self._table.appends() > beyond_appends:
-            self._table.replace(self.read())
+    def _single(self, key: list[str]) -> Table:
+        return Table(self.folder / "+".join(quote(part, safe="") for part in key), CHECKPOINTS)
 
 
 def _values_of(checkpoints: DataFrame, key: list[str]) -> Row | None:

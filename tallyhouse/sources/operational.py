@@ -33,6 +33,20 @@ class ParquetSource:
         return extract(self.spark.read.schema(entity.source_schema).parquet(path), watermark, column)
 
 
+@dataclass(frozen=True)
+class ChangesUpTo:
+    """Another source, without the rows that it dates after ``cutoff``; they wait until that time has come.
+
+    With the clock as the cutoff, a row that is dated years ahead by mistake cannot take the watermark with it.
+    """
+
+    source: Source
+    cutoff: datetime
+
+    def changes(self, entity: Entity, watermark: datetime | None = None, column: str = "updated_at") -> DataFrame:
+        return _not_after(self.source.changes(entity, watermark, column), column, self.cutoff)
+
+
 @dataclass(frozen=True)
 class DatabaseSource:
     """A database that all executors can reach over JDBC, read through several connections at once.
@@ -58,7 +72,7 @@ class DatabaseSource:
         rows = extract(split.option("numPartitions", self.connections).load(), watermark, column)
         # The connections share no snapshot. Were a row that changed during the read to raise the watermark,
         # it would hide changes in the id ranges that had been read by then; so it waits for the next run.
-        return rows.where(f"{quoted(column)} <= {literal(from_micros(newest))} OR {quoted(column)} IS NULL")
+        return _not_after(rows, column, from_micros(newest))
 
     def _extent(self, table: str, watermark: datetime | None, column: str) -> tuple[int | None, ...]:
         """Have the database find the id span and the newest change of the rows to read."""
@@ -76,3 +90,7 @@ class DatabaseSource:
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(url=self.url, fetchsize="10000").options(**self.options)
+
+
+def _not_after(rows: DataFrame, column: str, cutoff: datetime | None) -> DataFrame:
+    return rows.where(f"{quoted(column)} <= {literal(cutoff)} OR {quoted(column)} IS NULL")

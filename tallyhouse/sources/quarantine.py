@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.entities import ENTITIES, Entity
 from tallyhouse.files import Location
-from tallyhouse.frames import named, read_parquet
+from tallyhouse.frames import named, numbered, read_parquet
 from tallyhouse.functions.sql import literal
 from tallyhouse.operators.extraction import between_ids
 from tallyhouse.operators.quarantine import apply_resolutions
 from tallyhouse.operators.silver import entries_of
 from tallyhouse.schemas import QUARANTINE
+from tallyhouse.scratch import scratch_scope
 from tallyhouse.sources.tables import Commit, Table
 
 # Each log draws entry ids from a residue class of its own, so the logs can be validated at the same time.
@@ -31,24 +32,25 @@ class Added:
 class Quarantine:
     def __init__(self, folder: Location, source_system: str) -> None:
         self.source_system = source_system
-        self._table = Table(folder, QUARANTINE)
+        self.table = Table(folder, QUARANTINE)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self.table.read()
 
     def read_log(self, entity: Entity, after: int | None = None) -> DataFrame:
         """The entries for one log's rows above an ingestion id. Appends without such entries are not opened."""
 
         def may_have_some(commit: Commit) -> bool:
             notes = commit.notes
-            is_newer = commit.replaces or after is None or notes["last_ingestion_id"] > after
-            return is_newer and notes.get("bronze_table", entity.name) == entity.name
+            if "bronze_table" not in notes:
+                return True
+            return notes["bronze_table"] == entity.name and (after is None or notes["last_ingestion_id"] > after)
 
-        return between_ids(entries_of(self._table.read(filter(may_have_some, self._table.commits())), entity), after)
+        return between_ids(entries_of(self.table.read(filter(may_have_some, self.table.commits())), entity), after)
 
     def last_entry_id(self) -> int:
         """No entry has a greater id, and every later one will."""
-        return max([0, *(commit.notes["last_entry_id"] or 0 for commit in self._table.commits())])
+        return max([0, *(commit.notes["last_entry_id"] or 0 for commit in self.table.commits())])
 
     def add(self, rejected: DataFrame, entity: Entity, at: datetime, after: int | None = None) -> Added:
         """Open an entry for each rejection that has none yet, so adding the same rows again changes nothing.
@@ -57,23 +59,20 @@ class Quarantine:
         """
         existing = self.read_log(entity, after).selectExpr("ingestion_id", "true AS has_entry").distinct()
         first_id = (self.last_entry_id() // _LANE_COUNT + 1) * _LANE_COUNT + _LANES.get(entity.name, _LANE_COUNT - 1)
-        entries = (
-            rejected.dropDuplicates(["ingestion_id"])
-            .join(existing, "ingestion_id", "left")
-            .select(
-                "*",
-                *named(
-                    quarantine_id=f"{first_id}L + {_LANE_COUNT} * monotonically_increasing_id()",
-                    source_system=literal(self.source_system),
-                    resource=literal(entity.name),
-                    bronze_table=literal(entity.name),
-                    status="'open'",
-                    quarantined_at=literal(at),
-                    resolved_at="CAST(NULL AS TIMESTAMP)",
-                ),
-            )
+        offered = rejected.dropDuplicates(["ingestion_id"]).join(existing, "ingestion_id", "left")
+        entries = numbered(offered.hint("rebalance", "ingestion_id"), "_row_no").select(
+            "*",
+            *named(
+                quarantine_id=f"{first_id}L + {_LANE_COUNT} * _row_no",
+                source_system=literal(self.source_system),
+                resource=literal(entity.name),
+                bronze_table=literal(entity.name),
+                status="'open'",
+                quarantined_at=literal(at),
+                resolved_at="CAST(NULL AS TIMESTAMP)",
+            ),
         )
-        draft = self._table.draft(
+        draft = self.table.draft(
             entries,
             keep="has_entry IS NULL",
             rejected="count(*)",
@@ -82,7 +81,7 @@ class Quarantine:
             last_ingestion_id="max(ingestion_id)",
         )
         if draft.measured["added"]:
-            self._table.commit(draft, **draft.measured, bronze_table=entity.name)
+            self.table.commit(draft, **draft.measured, bronze_table=entity.name)
         else:
             draft.discard()
         return Added(draft.measured["rejected"], draft.measured["added"])
@@ -93,20 +92,12 @@ class Quarantine:
         This rewrites the table, so no validation may run meanwhile. A closed entry still keeps its row out of
         silver.
         """
-        return self._rewrite(apply_resolutions(self.read(), resolutions, at), closed="count_if(changed)")["closed"]
+        with scratch_scope():
+            draft = self.table.draft(apply_resolutions(self.read(), resolutions, at), closed="count_if(changed)")
+        self.table.commit(draft, replaces=True, last_entry_id=self.last_entry_id())
+        return draft.measured["closed"]
 
     def adopt(self, files: Location) -> None:
         """Continue an existing quarantine."""
         entries = read_parquet(files.spark, [files.uri], QUARANTINE)
-        self._table.adopt(files, last_entry_id=entries.selectExpr("max(quarantine_id)").first()[0])
-
-    def compact(self, beyond_appends: int = 0) -> None:
-        """Rewrite the table in few files if it consists of more than so many appends."""
-        if self._table.appends() > beyond_appends:
-            self._rewrite(self.read().repartitionByRange("bronze_table", "ingestion_id"))
-
-    def _rewrite(self, entries: DataFrame, **measures: str) -> dict[str, int]:
-        last_entry_id = self.last_entry_id()
-        draft = self._table.draft(entries, **measures)
-        self._table.commit(draft, replaces=True, last_entry_id=last_entry_id)
-        return draft.measured
+        self.table.adopt(files, last_entry_id=entries.selectExpr("max(quarantine_id)").first()[0])

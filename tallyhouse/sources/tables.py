@@ -4,7 +4,8 @@ Overwriting a Parquet folder deletes it first, and Spark refuses to overwrite wh
 goes to a new numbered folder, and counts once a small marker file has been put there. Readers see the table
 either before a write or after it, and files are never changed or deleted under them.
 
-One job at a time may replace a table. Appends may overlap with each other, but not with a replacement.
+One job at a time may replace a table. Appends may overlap with each other, but not with a replacement
+or a compaction.
 """
 
 from __future__ import annotations
@@ -28,12 +29,11 @@ _WRITE_NAME = re.compile(r"\d{10}-[0-9a-f]+")
 
 @dataclass(frozen=True)
 class Commit:
-    """What a marker says."""
+    """A write that counts."""
 
     name: str
     parts: list[str]
     """Folders of Parquet files: relative to the table, or absolute if they were adopted."""
-    replaces: bool
     schema: dict[str, Any] | None
     notes: dict[str, Any]
     """Whatever the writer needs to know next time. Being in the marker, it is stored together with the rows."""
@@ -51,6 +51,13 @@ class Draft:
         self.folder.remove()
 
 
+@dataclass(frozen=True)
+class _Marker:
+    name: str
+    commits: list[Commit]
+    is_whole_table: bool
+
+
 class _MarkedFolders:
     """The reading side of a table. Without a ``schema`` it takes that of the rows written to it."""
 
@@ -58,19 +65,11 @@ class _MarkedFolders:
         self.spark = folder.spark
         self.folder = folder
         self.schema = schema
-        self._markers: dict[str, Commit] = {}
+        self._known_markers: dict[str, _Marker] = {}
 
     def commits(self) -> Iterator[Commit]:
         """The writes that make up the table, newest first."""
-        for name in reversed(self._write_names()):
-            if name not in self._markers:
-                marker = self.folder / name / _MARKER
-                if not marker.exists():
-                    continue
-                self._markers[name] = Commit(name, **marker.read_json())
-            yield self._markers[name]
-            if self._markers[name].replaces:
-                return
+        return (commit for marker in self._markers() for commit in marker.commits)
 
     def notes(self) -> dict[str, Any]:
         """The notes of the newest write."""
@@ -83,24 +82,36 @@ class _MarkedFolders:
     def read(self, commits: Iterable[Commit] | None = None) -> DataFrame:
         """The table's rows as of now, or only those of some of its :meth:`commits`."""
         chosen = self.commits() if commits is None else commits
-        return self.read_parts([part for commit in chosen for part in commit.parts])
-
-    def read_parts(self, parts: Iterable[str]) -> DataFrame:
-        paths = [part if ":" in part else (self.folder / part).uri for part in parts]
-        return read_parquet(self.spark, paths, self.schema or self._written_schema())
+        return self._read_parts(part for commit in chosen for part in commit.parts)
 
     def superseded(self) -> list[str]:
         """The folders that later writes have replaced in full. They can be deleted once no reader is left."""
-        live = list(self.commits())
-        if not live or not live[-1].replaces:
-            return []
-        used = {part.partition("/")[0] for commit in live for part in commit.parts}
-        return [(self.folder / name).uri for name in self._write_names() if name < live[-1].name and name not in used]
+        since = next((marker.name for marker in self._markers() if marker.is_whole_table), "")
+        used = {path.partition("/")[0] for commit in self.commits() for path in commit.parts}
+        return [(self.folder / name).uri for name in self._write_names() if name < since and name not in used]
+
+    def _markers(self) -> Iterator[_Marker]:
+        for name in reversed(self._write_names()):
+            if name not in self._known_markers:
+                file = self.folder / name / _MARKER
+                if not file.exists():
+                    continue
+                content = file.read_json()
+                commits = [Commit(**commit) for commit in content["commits"]]
+                self._known_markers[name] = _Marker(name, commits, content["is_whole_table"])
+            yield self._known_markers[name]
+            if self._known_markers[name].is_whole_table:
+                return
+
+    def _read_parts(self, parts: Iterable[str]) -> DataFrame:
+        paths = [part if ":" in part else (self.folder / part).uri for part in parts]
+        return read_parquet(self.spark, paths, self._schema())
 
-    def _written_schema(self) -> StructType:
+    def _schema(self) -> StructType:
+        if self.schema:
+            return self.schema
         for commit in self.commits():
-            if commit.schema:
-                return StructType.fromJson(commit.schema)
+            return StructType.fromJson(commit.schema)
         raise FileNotFoundError(f"no table has been written to {self.folder.uri}")
 
     def _write_names(self) -> list[str]:
@@ -110,22 +121,25 @@ class _MarkedFolders:
         last = max((int(name.partition("-")[0]) for name in self._write_names()), default=0)
         return self.folder.new_folder(f"{last + 1:010}")
 
-    def _mark(
-        self, folder: Location, parts: list[str], replaces: bool, schema: StructType | None, notes: dict[str, Any]
-    ) -> Commit:
-        marker = {"parts": parts, "replaces": replaces, "schema": schema and schema.jsonValue(), "notes": notes}
-        (folder / _MARKER).write_json(marker)
-        return Commit(folder.name, **marker)
+    def _commit(self, draft: Draft | None, parts: list[str], replaces: bool, notes: dict[str, Any]) -> Commit:
+        folder, schema = (draft.folder, draft.schema) if draft else (self._new_folder(), self._schema())
+        commit = Commit(folder.name, parts, None if self.schema else schema.jsonValue(), notes)
+        _write_marker(folder, [commit], replaces)
+        return commit
+
+
+def _write_marker(folder: Location, commits: Iterable[Commit], is_whole_table: bool) -> None:
+    (folder / _MARKER).write_json({"is_whole_table": is_whole_table, "commits": list(map(vars, commits))})
 
 
 class Table(_MarkedFolders):
     """A table that is appended to or replaced as a whole."""
 
-    def append(self, rows: DataFrame, **notes: Any) -> None:
-        self.commit(self.draft(rows), **notes)
+    def append(self, rows: DataFrame, **notes: Any) -> Commit:
+        return self.commit(self.draft(rows), **notes)
 
-    def replace(self, rows: DataFrame, **notes: Any) -> None:
-        self.commit(self.draft(rows), replaces=True, **notes)
+    def replace(self, rows: DataFrame, **notes: Any) -> Commit:
+        return self.commit(self.draft(rows), replaces=True, **notes)
 
     def draft(self, rows: DataFrame, keep: str = "true", **measures: str) -> Draft:
         """Take SQL aggregates of all rows and write those to ``keep``. The caller then commits or discards."""
@@ -134,28 +148,20 @@ class Table(_MarkedFolders):
         return Draft(folder, schema, write_parquet(rows, folder, measures, keep=keep, columns=schema.names))
 
     def commit(self, draft: Draft, replaces: bool = False, **notes: Any) -> Commit:
-        return self._mark(draft.folder, [draft.folder.name], replaces, draft.schema, notes)
+        return self._commit(draft, [draft.folder.name], replaces, notes)
 
     def adopt(self, files: Location, **notes: Any) -> None:
         """Make existing Parquet files the table's content, without copying or ever changing them."""
-        self._mark(self._new_folder(), [files.absolute_uri()], True, None, notes)
-
-    def note(self, **notes: Any) -> None:
-        """Commit notes without rows."""
-        self._mark(self._new_folder(), [], False, None, notes)
-
-    def appends(self) -> int:
-        """How many writes have been added since the table was last replaced. Each costs a reader one marker."""
-        return sum(not commit.replaces for commit in self.commits())
+        self._commit(None, [files.absolute_uri()], True, notes)
 
-    def relist(self, parts: Iterable[str], **notes: Any) -> None:
-        """Put all of the table's parts in a single marker. No rows are moved."""
-        self._mark(self._new_folder(), list(parts), True, self.schema or self._written_schema(), notes)
+    def clear(self, **notes: Any) -> None:
+        """Leave the table with notes and no rows."""
+        self._commit(None, [], True, notes)
 
-    def compact(self, beyond_appends: int = 0) -> None:
-        """Rewrite the table in few files if it consists of more than so many appends."""
-        if self.appends() > beyond_appends:
-            self.replace(self.read().hint("rebalance"))
+    def compact(self, beyond_markers: int = 1) -> None:
+        """Copy all markers into one if a reader has more than so many to open. No rows are moved."""
+        if len(list(self._markers())) > beyond_markers:
+            _write_marker(self._new_folder(), self.commits(), is_whole_table=True)
 
 
 def id_range(key: str) -> str:
@@ -188,7 +194,7 @@ class RangedTable(_MarkedFolders):
         return {int(part.rpartition("=")[2]): part for commit in self.commits() for part in commit.parts}
 
     def read_ranges(self, ranges: Collection[int]) -> DataFrame:
-        return self.read_parts(part for first_id, part in self.ranges().items() if first_id in ranges)
+        return self._read_parts(part for first_id, part in self.ranges().items() if first_id in ranges)
 
     def touched_by(self, rows: DataFrame) -> tuple[DataFrame, set[int]]:
         """The stored ranges that rows may change, and the rows, staged if it took a pass over them to tell."""
@@ -213,9 +219,6 @@ class RangedTable(_MarkedFolders):
     def commit_ranges(self, draft: Draft | None, rewritten: Collection[int] = (), **notes: Any) -> None:
         """Put a draft in the place of the ``rewritten`` ranges. Without a draft only the notes change."""
         parts = {first_id: part for first_id, part in self.ranges().items() if first_id not in rewritten}
-        if draft is None:
-            folder, schema = self._new_folder(), self.schema or self._written_schema()
-        else:
-            folder, schema = draft.folder, draft.schema
+        if draft:
             parts |= {first_id: f"{draft.folder.name}/id_range={first_id}" for first_id in draft.measured["ranges"]}
-        self._mark(folder, list(parts.values()), True, schema, notes)
+        self._commit(draft, list(parts.values()), True, notes)

@@ -96,17 +96,18 @@ class Warehouse:
         }
         return readers.get(name, self.gold(name).read)()
 
-    def compact(self, beyond_appends: int = 500) -> None:
-        """Fold the many small writes of frequent runs into few. No other job may write meanwhile."""
-        logs = map(self.bronze, ENTITIES)
-        for table in (*logs, self.quarantine, self.checkpoints, self.test_results, self.check_results):
-            table.compact(beyond_appends)
+    def compact(self, beyond_markers: int = 50) -> None:
+        """Spare readers the many small markers and events of frequent runs. No other job may write meanwhile."""
+        logs = (self.bronze(entity).table for entity in ENTITIES)
+        for table in (*logs, self.quarantine.table, self.test_results, self.check_results):
+            table.compact(beyond_markers)
         self.ledger.compact()
 
     def superseded_folders(self) -> list[str]:
         """What a retention job may delete. The library itself never deletes what an earlier run wrote."""
         streams = (f"streams/{name}" for name in (self.folder / "streams").names())
-        parents = [self.folder / path for path in ("bronze", "silver", "gold", "meta", "meta/run_ledger", *streams)]
+        layers = ("bronze", "silver", "gold", "meta", "meta/checkpoints", "meta/run_ledger", *streams)
+        parents = [self.folder / layer for layer in layers]
         return [path for parent in parents for name in parent.names() for path in Table(parent / name).superseded()]
 
     def publish(self, *names: str) -> None:

@@ -8,18 +8,22 @@ from functools import partial
 from unittest.mock import patch
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql.functions import lit, udf
 
 from tallyhouse.entities import ENTITIES, ORDERS, SHIPMENTS
 from tallyhouse.operators.parsing import read_fields
 from tallyhouse.operators.progress import pending_rows
 from tallyhouse.plans.drill import restart_drill
 from tallyhouse.plans.ingestion import ingest, land_changes
+from tallyhouse.plans.repair import repair
 from tallyhouse.plans.validation import Validated, catch_up, validate_new_rows
 from tallyhouse.queries import ingestion as queries
 from tallyhouse.queries.cross_checks import cross_check_sql
 from tallyhouse.schemas import CHECKPOINTS, INGESTION, VALIDATION
 from tallyhouse.sources.checkpoints import Checkpoints
 from tallyhouse.sources.ledger import Run
+from tallyhouse.sources.operational import ChangesUpTo
 from tests.support import Shop, Stop, day, frame, record, rows, run_in_duckdb, stop_at_call
 
 NOW = day(25)
@@ -64,7 +68,7 @@ def test_reading_above_an_id_opens_no_earlier_landing(warehouse, shop):
         assert not earlier_files & set(log.read(first.last_id).inputFiles())
         assert log.read(second.last_id).count() == 0
         assert log.read(up_to=first.last_id).count() == 2
-        log.compact()
+        log.table.compact()
 
 
 def test_the_watermark_can_follow_a_column_that_is_not_always_set(spark, warehouse):
@@ -93,7 +97,7 @@ def test_a_stop_between_landing_and_checkpoint_loses_and_repeats_nothing(warehou
 
 def test_the_drill_really_stops_a_run(spark, warehouse, shop):
     runs = restart_drill(spark, shop, warehouse.folder.uri, ORDERS, [day(2), None, None], 2, NOW)
-    assert [(run.rows_landed, run.watermark) for run in runs] == [(1, day(2)), (1, day(3)), (0, day(3))]
+    assert rows(runs, "run_no", "rows_landed", "watermark") == [(1, 1, day(2)), (2, 1, day(3)), (3, 0, day(3))]
     attempts = rows(warehouse.ledger.read(), "status", "try_number")
     assert attempts == [("failed", 1), *[("success", 1)] * 2, ("success", 2)]
 
@@ -105,6 +109,40 @@ def test_a_watermark_that_is_set_back_extracts_again(warehouse, shop):
     assert landed_versions(warehouse) == [(2, day(3))] * 2
 
 
+def test_a_deferred_future_row_does_not_hide_later_changes(warehouse, shop):
+    shop.put(ORDERS, record(ORDERS, 3, day(1, month=12)))
+    assert land_changes(warehouse, ChangesUpTo(shop, NOW), ORDERS, NOW).watermark == day(3)
+    shop.put(ORDERS, record(ORDERS, 1, day(26)))
+    assert land_changes(warehouse, ChangesUpTo(shop, day(27)), ORDERS, day(27)).rows_loaded == 1
+
+
+def test_a_repair_fetches_what_the_watermark_missed_once(warehouse, shop):
+    land_changes(warehouse, shop, ORDERS, NOW)
+    del shop.tables[ORDERS][2]
+    shop.put(ORDERS, record(ORDERS, 1, day(2), status="shipped"), record(ORDERS, 3), record(ORDERS, 4, status="lost"))
+    beyond_repair = [(2, "deleted", False), (4, "missing", False)]
+    for expected in ([(1, "differs", True), (3, "missing", True), *beyond_repair], beyond_repair):
+        assert rows(repair(warehouse, shop, ORDERS, NOW), "entity_id", "finding", "repaired") == sorted(expected)
+        assert warehouse.bronze(ORDERS).read().count() == 4
+    assert rows(warehouse.table("silver_orders").where("order_id = 1"), "status") == [("shipped",)]
+    assert warehouse.checkpoints.get(INGESTION, "orders").position == day(3)
+
+
+def test_a_retried_task_neither_repeats_rows_nor_inflates_the_counts(spark, warehouse):
+    @udf("bigint")
+    def fails_at_first(key):
+        if key % 500 == 499 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor is lost")
+        return key
+
+    flaky = spark.range(2000, numPartitions=4).select(fails_at_first("id").alias("id"), lit(NOW).alias("updated_at"))
+    log = warehouse.bronze(ORDERS)
+    landing = log.land(flaky, NOW)
+    written = rows(log.read(), "count(DISTINCT payload)", "count(DISTINCT ingestion_id)", "max(ingestion_id)")
+    assert written == [(2000, 2000, landing.last_id)]
+    assert landing.row_count == log.read().count() == 2000
+
+
 def test_each_stage_refuses_the_other_stages_kind_of_checkpoint(warehouse, shop):
     warehouse.checkpoints.set(INGESTION, "orders", 5)
     warehouse.checkpoints.set(VALIDATION, "orders", day(1))
@@ -171,7 +209,7 @@ def test_the_last_write_of_a_checkpoint_wins_alone_or_in_bulk(spark, warehouse):
         assert checkpoints.get(VALIDATION, "products").position == 0
         stored = rows(checkpoints.read(), "resource", "checkpoint_num")
         assert stored == [("orders", None), ("orders", 100), ("products", 0)]
-        checkpoints.compact()
+        checkpoints.upsert(frame(spark, [], CHECKPOINTS))
 
 
 @pytest.mark.parametrize(

@@ -86,7 +86,7 @@ def test_stops_at_every_stage_and_an_idle_run_end_in_the_same_tables(spark, tmp_
     assert contents(warehouse) == contents(second_cycle.warehouse)
 
     built = warehouse.gold("fct_orders").version()
-    warehouse.compact(beyond_appends=0)
+    warehouse.compact(beyond_markers=1)
     assert contents(refresh(spark, shop, folder, day(10)).warehouse) == contents(second_cycle.warehouse)
     assert warehouse.gold("fct_orders").version() == built
 

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from tallyhouse.entities import ENTITIES, ORDERS
+from tallyhouse.frames import numbered
 from tallyhouse.operators import skew
 from tallyhouse.operators.validation import inspect
 from tallyhouse.queries import health, ingestion, quality, quarantine, reports, validation
@@ -67,6 +68,20 @@ def test_a_payload_is_parsed_once_and_only_for_the_fields_asked_for(spark, odd_e
     assert "Exchange" not in plan[plan.index("from_json") : plan.index("FileScan")]
 
 
+@pytest.mark.parametrize(
+    ("query", "logs"), [(reports.order_status_lookup, 3), (quality.dq_fact_grain, 3), (reports.top_products, 3)]
+)
+def test_a_log_that_several_joins_need_is_still_parsed_once(spark, odd_export, as_if_large, query, logs):
+    assert final_plan(query(spark, odd_export)).count("from_json") == logs
+
+
+def test_row_numbers_stay_unique_and_close_together(spark):
+    many_tasks = numbered(spark.range(1000, numPartitions=50), "n")
+    assert rows(many_tasks, "count(DISTINCT n)", f"max(n) < {50 * 2**24}") == [(1000, True)]
+    huge_tasks = numbered(spark.range(2 * (2**24 + 3), numPartitions=2), "n")
+    assert rows(huge_tasks.where(f"n % {2**24} < 3"), "count(*)", "count(DISTINCT n)") == [(12, 12)]
+
+
 def test_cursors_and_watermarks_reach_the_scan(spark, odd_export):
     assert "GreaterThan(ingestion_id" in final_plan(validation.validate_orders(spark, odd_export))
     assert "GreaterThan(delivered_at" in final_plan(ingestion.extract_incremental(spark, odd_export))

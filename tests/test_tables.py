@@ -64,6 +64,17 @@ def test_adopted_files_are_neither_changed_nor_offered_for_deletion(spark, folde
     assert [str(Path(path).parent) for path in table.superseded()] == [folder.uri] * 2
 
 
+def test_compaction_changes_neither_rows_nor_notes(spark, folder):
+    for value in (1, 2, 3):
+        Table(folder).append(ids(spark, value), cursor=value)
+        Table(folder).compact()
+    table = Table(folder)
+    assert [commit.notes["cursor"] for commit in table.commits()] == [3, 2, 1]
+    assert rows(table.read()) == [(1,), (2,), (3,)]
+    [earlier_summary] = table.superseded()
+    assert not list(Path(earlier_summary).glob("*.parquet"))
+
+
 def test_ranges_are_contiguous_and_few(spark):
     samples = {sign * (factor << power) // 64 for sign in (1, -1) for power in range(62) for factor in range(64, 128)}
     placed = rows(ids(spark, *samples, 2**63 - 1, -(2**63)), "id", id_range("id"))
