@@ -24,9 +24,9 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS {quoted(name)}") for name, expression in expressions.items()]
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+def union_all(frames: Iterable[DataFrame], pad_with_nulls: bool = False) -> DataFrame:
     """Stack frames by column name."""
-    return reduce(lambda upper, lower: upper.unionByName(lower), frames)
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=pad_with_nulls), frames)
 
 
 def literal_rows(

@@ -25,6 +25,7 @@ from tallyhouse.operators.ledger import INGESTED, RECENCY, VALIDATED
 from tallyhouse.operators.skew import Scan, scan_by_key
 from tallyhouse.schemas import ATTEMPT_KEY, SOURCE_KEY
 
+# The opening words of every alert message.
 _HEADLINE = "Pipeline checks triggered: "
 _AT_THRESHOLD = "observed_value >= threshold"
 _DETAILS_IN_EXCEPTION = 50
@@ -92,24 +93,23 @@ def freshness_check(as_of: datetime) -> SourceCheck:
 
 def check_sources(ledger: DataFrame, checks: Sequence[SourceCheck] = DEFAULT_SOURCE_CHECKS) -> DataFrame:
     """One row per source and check, fired or not, followed by the columns that the check's measure gave."""
+    if not checks:
+        raise ValueError("no checks are configured")
     by_measure = defaultdict(list)
     for check in checks:
         by_measure[check.measure].append(check)
 
-    results = None
-    for measure, sharing in by_measure.items():
-        measured = measure(ledger)
+    def results_of(measured: DataFrame, sharing: list[SourceCheck]) -> DataFrame:
         readings = ", ".join(_reading(check.name, check.observed, _threshold(check), check.worded) for check in sharing)
         fires = " ".join(f"WHEN {number} THEN {check.fires}" for number, check in enumerate(sharing))
-        judged = _judge(
+        return _evaluate(
             measured.selectExpr("*", f"posexplode(array({readings})) AS (_check, _reading)"),
             f"CASE _check {fires} END",
             [column for column in measured.columns if column not in SOURCE_KEY],
         )
-        results = judged if results is None else results.unionByName(judged, allowMissingColumns=True)
-    if results is None:
-        raise ValueError("no checks are configured")
-    return results
+
+    results = (results_of(measure(ledger), sharing) for measure, sharing in by_measure.items())
+    return union_all(results, pad_with_nulls=True)
 
 
 def global_check(
@@ -120,10 +120,10 @@ def global_check(
     fires: str = _AT_THRESHOLD,
     worded: str | None = None,
 ) -> DataFrame:
-    """Judge a one-row measurement of the whole warehouse. The arguments are as for :class:`SourceCheck`."""
+    """Check a one-row measurement of the whole warehouse. The arguments are as for :class:`SourceCheck`."""
     no_source = (f"CAST(NULL AS STRING) AS {column}" for column in SOURCE_KEY)
     reading = _reading(name, observed, literal(threshold), worded)
-    return _judge(measured.selectExpr("*", *no_source, f"{reading} AS _reading"), fires, [])
+    return _evaluate(measured.selectExpr("*", *no_source, f"{reading} AS _reading"), fires, [])
 
 
 def stuck_runs(ledger: DataFrame, as_of: datetime, minutes: float = GlobalLimits.stuck_minutes) -> DataFrame:
@@ -232,7 +232,7 @@ def _reading(name: str, observed: str, threshold: str, worded: str | None) -> st
     )
 
 
-def _judge(readings: DataFrame, fires: str, measurements: Sequence[str]) -> DataFrame:
+def _evaluate(readings: DataFrame, fires: str, measurements: Sequence[str]) -> DataFrame:
     def plain(number: str) -> str:
         return f"coalesce(format_number({number}, IF({number} % 1 = 0, '0', '0.00')), 'none')"
 

@@ -128,7 +128,7 @@ def blocked_entities(quarantine: DataFrame, logs: Logs) -> DataFrame:
 
 
 def daily_backlog(quarantine: DataFrame, last_day: date) -> DataFrame:
-    """The size and age of each log's open quarantine at the end of every day, judged by the two times alone.
+    """The size and age of each log's open quarantine at the end of every day, going by the two times alone.
 
     Entries are counted per day first, so the windows hold one row per calendar day. The oldest entry open on a
     day is the oldest of all that close later: were that one not open yet, none would be.

@@ -30,8 +30,8 @@ def inspect(bronze: DataFrame, contract: Contract) -> DataFrame:
     values = {field.name: slot.value for field, slot in slots.items()}
     fields_pass = " AND ".join(_passes(field, slot) for field, slot in slots.items())
     rules_hold = "".join(f" AND ({rule.condition}) IS NOT FALSE" for rule in contract.rules)
-    judged = sealed(rows, bronze.columns, {**values, "_fields_pass": f"({fields_pass}) IS TRUE"})
-    return judged.selectExpr("* EXCEPT (_fields_pass)", f"_fields_pass{rules_hold} AS is_valid")
+    typed = sealed(rows, bronze.columns, {**values, "_fields_pass": f"({fields_pass}) IS TRUE"})
+    return typed.selectExpr("* EXCEPT (_fields_pass)", f"_fields_pass{rules_hold} AS is_valid")
 
 
 def rejections(inspected: DataFrame, contract: Contract) -> DataFrame:

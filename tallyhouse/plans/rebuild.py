@@ -56,12 +56,14 @@ def backfill_orders(warehouse: Warehouse, horizon: Horizon | None = None) -> lis
     """Replay the order log into an empty silver table, one quarter of landings per merge.
 
     Each merge commits the report so far together with its rows, so after a stop the next call goes on with the
-    first unfinished quarter and still returns every step.
+    first unfinished quarter and still returns every step. What lands after the first call is left to the
+    ordinary merges.
     """
     table = warehouse.silver(ORDERS)
     if table.state().total_rows and "backfill" not in table.notes():
         raise ValueError("silver orders is neither empty nor being backfilled")
-    bronze = warehouse.bronze(ORDERS).read(up_to=(horizon or warehouse.validated())[ORDERS.name])
+    up_to = table.notes().get("up_to", (horizon or warehouse.validated())[ORDERS.name])
+    bronze = warehouse.bronze(ORDERS).read(up_to=up_to)
     per_quarter = bronze.groupBy(*named(start="trunc(ingested_at, 'quarter')"))
     quarters = per_quarter.agg(*named(row_count="count(*)", first_id="min(ingestion_id)")).collect()
 
@@ -73,7 +75,7 @@ def backfill_orders(warehouse: Warehouse, horizon: Horizon | None = None) -> lis
             pending = (done[-1].pending_count if done else 0) + merged.measured["newly_pending"]
             counts = merged.inserted, merged.updated, merged.stale, merged.total_rows, pending
             rows = map(astuple, [*done, BackfillStep(start, rows_read, *counts)])
-            return {"backfill": [[day.isoformat(), *rest] for day, *rest in rows]}
+            return {"backfill": [[day.isoformat(), *rest] for day, *rest in rows], "up_to": up_to}
 
         first_day = literal(start)
         rows = bronze.where(f"ingested_at >= {first_day} AND ingested_at < add_months({first_day}, 3)")

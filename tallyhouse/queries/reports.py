@@ -85,7 +85,7 @@ def monthly_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each carrier's typical and worst delivery times, to judge the delay limit."""
+    """Each carrier's typical and worst delivery times, to set the delay limit by."""
     return fulfilment.delivery_percentiles(Export(spark, data_dir).current(SHIPMENTS, *_TRANSIT))
 
 

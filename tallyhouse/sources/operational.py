@@ -81,7 +81,7 @@ class DatabaseSource:
         if watermark is not None:
             # The database reads this literal in its own zone; a day's margin covers every zone.
             query += f" WHERE {changed} > {{ts '{in_utc(watermark) - DAY:%Y-%m-%d %H:%M:%S}'}}"
-        extent = self._reader().option("query", query).load()
+        extent = self._reader().option("query", query).load().toDF("first_id", "last_id", "newest")
         return tuple(extent.selectExpr("bigint(first_id)", "bigint(last_id)", "unix_micros(timestamp(newest))").first())
 
     def _identifier(self, name: str) -> str:

@@ -14,17 +14,21 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyhouse.files import Location
+from tallyhouse.schemas import BRONZE
 from tallyhouse.scratch import scratch_scope
 from tallyhouse.session import configure
+from tallyhouse.sources.bronze import BronzeLog
 from tallyhouse.sources.warehouse import Warehouse
 
 
-def read_stream(spark: SparkSession, folder: str, schema: StructType, batch_bytes: int | None = None) -> DataFrame:
-    """The Parquet files that appear anywhere under a folder, at most about ``batch_bytes`` of them per batch."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    if batch_bytes is not None:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(folder)
+def read_stream(spark: SparkSession, folder: str, schema: StructType, **options: str) -> DataFrame:
+    """The Parquet files that appear anywhere under a folder. The option ``maxBytesPerTrigger`` bounds a batch."""
+    return spark.readStream.schema(schema).options(recursiveFileLookup="true", **options).parquet(folder)
+
+
+def follow_log(log: BronzeLog, **options: str) -> DataFrame:
+    """A bronze log as a stream. The only files that ever vanish from it are the empty ones of idle runs."""
+    return read_stream(log.folder.spark, log.folder.uri, BRONZE, ignoreMissingFiles="true", **options)
 
 
 def stream_folder(warehouse: Warehouse, name: str) -> Location:

@@ -118,7 +118,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("field", CASES, ids=lambda field: field.name)
-def test_each_kind_reads_judges_and_explains_alike(spark, field):
+def test_each_kind_reads_validates_and_explains_alike(spark, field):
     cases = [*CASES[field], (None, None, "missing")]
     bronze = bronze_of(spark, *(f'{{"{field.name}": {text}}}' if text else "{}" for text, _, _ in cases))
     contract = Contract((field,))

@@ -9,6 +9,7 @@ import pytest
 from tallyhouse.operators import point_in_time, skew
 from tallyhouse.queries import gold, health, ingestion, quality, quarantine, reports, silver, streams, validation
 from tallyhouse.queries.cross_checks import cross_check_names, cross_check_sql
+from tallyhouse.session import for_each
 from tests.support import assert_same_table, run_in_duckdb
 
 QUERIES = {
@@ -46,13 +47,8 @@ def check(spark, export, name):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_the_shop(spark, shop_export, name):
-    check(spark, shop_export, name)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_odd_rows(spark, odd_export, name):
-    check(spark, odd_export, name)
+def test_on_the_shop_and_on_odd_rows(spark, shop_export, odd_export, name):
+    for_each(spark, [shop_export, odd_export], lambda export: check(spark, export, name))
 
 
 @pytest.mark.parametrize("name", ORDERED_BY_KEY)

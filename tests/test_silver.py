@@ -124,6 +124,9 @@ def test_a_backfill_resumes_with_the_first_unfinished_quarter(warehouse):
         (4, 0, 0, 1, 2),
         (10, 0, 1, 0, 1),
     ]
-    merge_new_rows(warehouse, ORDERS, land(warehouse, ORDERS, record(ORDERS, 3)))
+    land(warehouse, ORDERS, record(ORDERS, 3), at=day(2, month=10))
+    up_to = land(warehouse, ORDERS, record(ORDERS, 4), at=day(2).replace(year=2027))
+    assert backfill_orders(warehouse, warehouse.landed()) == steps
+    assert merge_new_rows(warehouse, ORDERS, up_to).inserted == 2
     with pytest.raises(ValueError):
         backfill_orders(warehouse, warehouse.landed())

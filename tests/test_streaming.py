@@ -152,10 +152,21 @@ def test_a_late_run_cuts_a_streak_and_attempts_are_counted_once(warehouse, feed)
 def test_a_running_stream_follows_the_warehouses_own_log(spark, warehouse):
     log = warehouse.bronze(ORDERS)
     log.land(Shop(spark).put(ORDERS, record(ORDERS, 1)).changes(ORDERS), day(2))
-    query = start_latest_state(runner.read_stream(spark, log.folder.uri, BRONZE), warehouse, ORDERS, every="1 second")
+    query = start_latest_state(runner.follow_log(log), warehouse, ORDERS, every="1 second")
     try:
         log.land(Shop(spark).put(ORDERS, record(ORDERS, 2)).changes(ORDERS), day(3))
         query.processAllAvailable()
     finally:
         query.stop()
     assert rows(warehouse.silver(ORDERS).read(), "order_id") == [(1,), (2,)]
+
+
+def test_following_a_log_survives_an_idle_run_that_discards_its_file(spark, warehouse):
+    log = warehouse.bronze(ORDERS)
+    log.land(Shop(spark).put(ORDERS, record(ORDERS, 1)).changes(ORDERS), day(2))
+    idle_run = log.table.draft(log.read().limit(0))
+    with stop_before_commit("silver/orders"):
+        start_latest_state(runner.follow_log(log), warehouse, ORDERS).awaitTermination()
+    idle_run.discard()
+    start_latest_state(runner.follow_log(log), warehouse, ORDERS).awaitTermination()
+    assert rows(warehouse.silver(ORDERS).read(), "order_id") == [(1,)]
