@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from decimal import Decimal
 from typing import Any
 
@@ -143,6 +144,25 @@ def fct_order_items(items: DataFrame, orders: DataFrame, products: DataFrame, hi
     )
 
 
+MODELS: Mapping[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
+    "dim_customer": (dim_customer, ("customers_snapshot",)),
+    "dim_product": (dim_product, ("silver_products",)),
+    "dim_date": (dim_date, ()),
+    "fct_orders": (fct_orders, ("silver_orders", "silver_shipments", "customers_snapshot")),
+    "fct_order_items": (
+        fct_order_items,
+        ("silver_order_items", "silver_orders", "silver_products", "customers_snapshot"),
+    ),
+}
+"""Each gold table's function, and the silver tables that it takes."""
+
+
+def build(spark: SparkSession, name: str, silver: Callable[[str], DataFrame]) -> DataFrame:
+    """A gold table by name, given the silver tables by name."""
+    model, inputs = MODELS[name]
+    return model(*map(silver, inputs)) if inputs else model(spark)
+
+
 def order_totals(order_facts: DataFrame, item_facts: DataFrame) -> DataFrame:
     """One row per order of the two facts, with its number of rows in each and the amount of its items."""
     orders = order_facts.groupBy("order_id").agg(

@@ -65,7 +65,7 @@ def run_declared_tests(
     views = views or {}
     frames = {name: views[name] if name in views else warehouse.table(name) for name in tables_of(tests)}
     results = run_tests(frames, tests).selectExpr("*", f"{literal(as_of)} AS tested_at")
-    return stored.read([stored.commit(stored.draft(results))])
+    return stored.read([stored.append(results)])
 
 
 def _keep(warehouse: Warehouse, results: DataFrame, as_of: datetime) -> Checked:

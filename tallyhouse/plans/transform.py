@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.entities import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS, SHIPMENTS, Entity
+from tallyhouse.entities import CUSTOMERS, ENTITIES, Entity
 from tallyhouse.functions.sql import literal
 from tallyhouse.functions.times import from_micros, strictly_after, to_micros
 from tallyhouse.operators import star
@@ -17,7 +17,6 @@ from tallyhouse.plans.monitoring import run_declared_tests
 from tallyhouse.scratch import scratch_scope
 from tallyhouse.session import concurrently, for_each
 from tallyhouse.sources.silver import Merged
-from tallyhouse.sources.tables import RangedTable
 from tallyhouse.sources.warehouse import Horizon, Warehouse
 
 SILVER_TABLES = (*(f"silver_{entity.name}" for entity in ENTITIES), "customers_snapshot")
@@ -104,19 +103,9 @@ def publish_customers(warehouse: Warehouse, horizon: Horizon) -> DataFrame:
 def build_gold(warehouse: Warehouse, name: str) -> None:
     """Rebuild a dimension or fact in full, unless none of its silver tables has changed since it was built."""
     table = warehouse.gold(name)
-    model, inputs = _gold_model(warehouse, name)
-    versions = [silver.version() for silver in inputs]
+    silver = dict(zip(SILVER_TABLES, [*map(warehouse.silver, ENTITIES), warehouse.history]))
+    _, inputs = star.MODELS[name]
+    versions = [silver[source].version() for source in inputs]
     if table.notes().get("built_from") != versions:
         with scratch_scope():
-            table.replace(model(*(silver.read() for silver in inputs)), built_from=versions)
-
-
-def _gold_model(warehouse: Warehouse, name: str) -> tuple[Callable[..., DataFrame], list[RangedTable]]:
-    products, orders, items, shipments = map(warehouse.silver, (PRODUCTS, ORDERS, ORDER_ITEMS, SHIPMENTS))
-    return {
-        "dim_date": (partial(star.dim_date, warehouse.spark), []),
-        "dim_customer": (star.dim_customer, [warehouse.history]),
-        "dim_product": (star.dim_product, [products]),
-        "fct_orders": (star.fct_orders, [orders, shipments, warehouse.history]),
-        "fct_order_items": (star.fct_order_items, [items, orders, products, warehouse.history]),
-    }[name]
+            table.replace(star.build(warehouse.spark, name, warehouse.table), built_from=versions)

@@ -1,4 +1,4 @@
-"""Closing quarantine entries in bulk. No validation may run on the warehouse meanwhile."""
+"""Closing quarantine entries in bulk."""
 
 from __future__ import annotations
 

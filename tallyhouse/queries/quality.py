@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.entities import ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS, SHIPMENTS
 from tallyhouse.expectations import META_TESTS, SOURCE_TESTS, WAREHOUSE_TESTS
 from tallyhouse.frames import union_all
 from tallyhouse.operators import audits, star
-from tallyhouse.operators.quality import grain, run_tests, tables_of
-from tallyhouse.plans.transform import transform
-from tallyhouse.queries.trial import continued_warehouse
-from tallyhouse.scratch import stage
-from tallyhouse.session import concurrently
+from tallyhouse.operators.quality import grain, run_tests
+from tallyhouse.scratch import Staged, stage
+from tallyhouse.session import concurrently, for_each
 from tallyhouse.sources.export import Export
 
 
@@ -101,8 +101,17 @@ def landing_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _warehouse_tests(export: Export, rule: str) -> DataFrame:
-    """Build the warehouse from all of bronze, and run the declared tests of one rule on its tables."""
-    warehouse = continued_warehouse(export)
-    transform(warehouse, export.times.warehouse_time, horizon=warehouse.landed(), tested=(), store_customers=True)
-    tests = [test for test in WAREHOUSE_TESTS if test.rule == rule]
-    return run_tests({name: warehouse.table(name) for name in tables_of(tests)}, tests)
+    """Run the declared tests of one rule. Silver is written once; of gold only the tested columns are computed."""
+    spark = export.spark
+    *current, history = concurrently(
+        spark, *(partial(stage, export.current(entity)) for entity in ENTITIES), partial(_staged_history, export)
+    )
+    tables = {"quarantine": export.quarantine(), "customers_snapshot": history.rows}
+    for entity, silver in zip(ENTITIES, current):
+        tables |= {f"bronze_{entity.name}": export.bronze(entity), f"silver_{entity.name}": silver.rows}
+    tables |= zip(star.MODELS, for_each(spark, star.MODELS, partial(star.build, spark, silver=tables.get)))
+    return run_tests(tables, [test for test in WAREHOUSE_TESTS if test.rule == rule])
+
+
+def _staged_history(export: Export) -> Staged:
+    return stage(export.customer_history())

@@ -89,12 +89,13 @@ class Quarantine:
     def resolve(self, resolutions: DataFrame, at: datetime) -> int:
         """Close the entries named by ``(quarantine_id, status)`` rows and return how many there were.
 
-        This rewrites the table, so no validation may run meanwhile. A closed entry still keeps its row out of
-        silver.
+        A closed entry still keeps its row out of silver.
         """
+        read = list(self.table.commits())
         with scratch_scope():
-            draft = self.table.draft(apply_resolutions(self.read(), resolutions, at), closed="count_if(changed)")
-        self.table.commit(draft, replaces=True, last_entry_id=self.last_entry_id())
+            resolved = apply_resolutions(self.table.read(read), resolutions, at)
+            draft = self.table.draft(resolved, closed="count_if(changed)")
+        self.table.commit_instead_of(read, draft, last_entry_id=self.last_entry_id())
         return draft.measured["closed"]
 
     def adopt(self, files: Location) -> None:

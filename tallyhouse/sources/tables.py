@@ -4,14 +4,13 @@ Overwriting a Parquet folder deletes it first, and Spark refuses to overwrite wh
 goes to a new numbered folder, and counts once a small marker file has been put there. Readers see the table
 either before a write or after it, and files are never changed or deleted under them.
 
-One job at a time may replace a table. Appends may overlap with each other, but not with a replacement
-or a compaction.
+Appends may overlap with each other. There are no locks, so any other write should have the table to itself.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -27,6 +26,10 @@ _MARKER = "_committed.json"
 _WRITE_NAME = re.compile(r"\d{10}-[0-9a-f]+")
 
 
+class WriteConflict(Exception):
+    """Another job rewrote the table meanwhile. This write does not count, and can be tried again."""
+
+
 @dataclass(frozen=True)
 class Commit:
     """A write that counts."""
@@ -121,7 +124,7 @@ class _MarkedFolders:
         last = max((int(name.partition("-")[0]) for name in self._write_names()), default=0)
         return self.folder.new_folder(f"{last + 1:010}")
 
-    def _commit(self, draft: Draft | None, parts: list[str], replaces: bool, notes: dict[str, Any]) -> Commit:
+    def _commit(self, draft: Draft | None, parts: list[str], notes: dict[str, Any], *, replaces: bool) -> Commit:
         folder, schema = (draft.folder, draft.schema) if draft else (self._new_folder(), self._schema())
         commit = Commit(folder.name, parts, None if self.schema else schema.jsonValue(), notes)
         _write_marker(folder, [commit], replaces)
@@ -138,8 +141,9 @@ class Table(_MarkedFolders):
     def append(self, rows: DataFrame, **notes: Any) -> Commit:
         return self.commit(self.draft(rows), **notes)
 
-    def replace(self, rows: DataFrame, **notes: Any) -> Commit:
-        return self.commit(self.draft(rows), replaces=True, **notes)
+    def replace(self, rows: DataFrame, **notes: Any) -> None:
+        draft = self.draft(rows)
+        self._commit(draft, [draft.folder.name], notes, replaces=True)
 
     def draft(self, rows: DataFrame, keep: str = "true", **measures: str) -> Draft:
         """Take SQL aggregates of all rows and write those to ``keep``. The caller then commits or discards."""
@@ -147,21 +151,35 @@ class Table(_MarkedFolders):
         schema = self.schema or rows.schema
         return Draft(folder, schema, write_parquet(rows, folder, measures, keep=keep, columns=schema.names))
 
-    def commit(self, draft: Draft, replaces: bool = False, **notes: Any) -> Commit:
-        return self._commit(draft, [draft.folder.name], replaces, notes)
+    def commit(self, draft: Draft, **notes: Any) -> Commit:
+        """Append a draft."""
+        commit = self._commit(draft, [draft.folder.name], notes, replaces=False)
+        if all(live.name != commit.name for live in self.commits()):
+            raise WriteConflict(f"{self.folder.uri} was rewritten while rows were being appended")
+        return commit
+
+    def commit_instead_of(self, read: Sequence[Commit], draft: Draft, **notes: Any) -> None:
+        """Put a draft in the place of the commits that it was made from. What was appended since stays."""
+        since = {commit.name: commit for commit in self.commits()}
+        for commit in read:
+            if since.pop(commit.name, None) is None:
+                raise WriteConflict(f"{self.folder.uri} was rewritten by two jobs at once")
+        rewritten = Commit(draft.folder.name, [draft.folder.name], draft.schema.jsonValue(), notes)
+        _write_marker(self._new_folder(), [*since.values(), rewritten], is_whole_table=True)
 
     def adopt(self, files: Location, **notes: Any) -> None:
         """Make existing Parquet files the table's content, without copying or ever changing them."""
-        self._commit(None, [files.absolute_uri()], True, notes)
+        self._commit(None, [files.absolute_uri()], notes, replaces=True)
 
     def clear(self, **notes: Any) -> None:
         """Leave the table with notes and no rows."""
-        self._commit(None, [], True, notes)
+        self._commit(None, [], notes, replaces=True)
 
     def compact(self, beyond_markers: int = 1) -> None:
         """Copy all markers into one if a reader has more than so many to open. No rows are moved."""
         if len(list(self._markers())) > beyond_markers:
-            _write_marker(self._new_folder(), self.commits(), is_whole_table=True)
+            commits = list(self.commits())
+            _write_marker(self._new_folder(), commits, is_whole_table=True)
 
 
 def id_range(key: str) -> str:
@@ -221,4 +239,4 @@ class RangedTable(_MarkedFolders):
         parts = {first_id: part for first_id, part in self.ranges().items() if first_id not in rewritten}
         if draft:
             parts |= {first_id: f"{draft.folder.name}/id_range={first_id}" for first_id in draft.measured["ranges"]}
-        self._commit(draft, list(parts.values()), True, notes)
+        self._commit(draft, list(parts.values()), notes, replaces=True)

@@ -97,7 +97,7 @@ class Warehouse:
         return readers.get(name, self.gold(name).read)()
 
     def compact(self, beyond_markers: int = 50) -> None:
-        """Spare readers the many small markers and events of frequent runs. No other job may write meanwhile."""
+        """Spare readers the many small markers and events of frequent runs."""
         logs = (self.bronze(entity).table for entity in ENTITIES)
         for table in (*logs, self.quarantine.table, self.test_results, self.check_results):
             table.compact(beyond_markers)

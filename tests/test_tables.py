@@ -10,7 +10,7 @@ import pytest
 from tallyhouse.files import Location
 from tallyhouse.scratch import scratch_folder, scratch_scope, stage
 from tallyhouse.session import concurrently
-from tallyhouse.sources.tables import RangedTable, Table, id_range, in_ranges
+from tallyhouse.sources.tables import RangedTable, Table, WriteConflict, id_range, in_ranges
 from tests.support import Stop, frame, rows
 
 
@@ -75,6 +75,20 @@ def test_compaction_changes_neither_rows_nor_notes(spark, folder):
     assert not list(Path(earlier_summary).glob("*.parquet"))
 
 
+def test_a_rewrite_keeps_finished_appends_and_fails_those_that_it_overtakes(spark, folder):
+    table = Table(folder)
+    read = [table.append(ids(spark, 1))]
+    overtaken, rewrite, rival = (table.draft(ids(spark, value)) for value in (2, 10, 11))
+    table.append(ids(spark, 3))
+    table.commit_instead_of(read, rewrite)
+    with pytest.raises(WriteConflict):
+        table.commit(overtaken)
+    with pytest.raises(WriteConflict):
+        table.commit_instead_of(read, rival)
+    assert rows(Table(folder).read()) == [(3,), (10,)]
+    assert rewrite.folder.uri not in table.superseded()
+
+
 def test_ranges_are_contiguous_and_few(spark):
     samples = {sign * (factor << power) // 64 for sign in (1, -1) for power in range(62) for factor in range(64, 128)}
     placed = rows(ids(spark, *samples, 2**63 - 1, -(2**63)), "id", id_range("id"))
