@@ -14,6 +14,8 @@ from tallyhouse.functions.sql import literal, quoted
 from tallyhouse.functions.times import DAY, from_micros, in_utc
 from tallyhouse.operators.extraction import extract
 
+_HISTOGRAM_BINS = 4096
+
 
 class Source(Protocol):
     def changes(self, entity: Entity, watermark: datetime | None = None, column: str = "updated_at") -> DataFrame:
@@ -63,33 +65,46 @@ class DatabaseSource:
     identifier_quote: str = '"'
 
     def changes(self, entity: Entity, watermark: datetime | None = None, column: str = "updated_at") -> DataFrame:
-        table = self.table_name.format(entity=entity.name)
-        first_id, last_id, newest = self._extent(table, watermark, column)
-        reader = self._reader().option("dbtable", table)
-        if first_id is None:
-            return reader.load().where("false")
-        split = reader.options(partitionColumn="id", lowerBound=first_id, upperBound=last_id)
-        rows = extract(split.option("numPartitions", self.connections).load(), watermark, column)
-        # The connections share no snapshot. Were a row that changed during the read to raise the watermark,
-        # it would hide changes in the id ranges that had been read by then; so it waits for the next run.
-        return _not_after(rows, column, from_micros(newest))
-
-    def _extent(self, table: str, watermark: datetime | None, column: str) -> tuple[int | None, ...]:
-        """Have the database find the id span and the newest change of the rows to read."""
-        key, changed = self._identifier("id"), self._identifier(column)
-        query = f"SELECT MIN({key}) AS first_id, MAX({key}) AS last_id, MAX({changed}) AS newest FROM {table}"
+        table, key, changed = self.table_name.format(entity=entity.name), self._name("id"), self._name(column)
+        candidates = table
         if watermark is not None:
             # The database reads this literal in its own zone; a day's margin covers every zone.
-            query += f" WHERE {changed} > {{ts '{in_utc(watermark) - DAY:%Y-%m-%d %H:%M:%S}'}}"
-        extent = self._reader().option("query", query).load().toDF("first_id", "last_id", "newest")
-        return tuple(extent.selectExpr("bigint(first_id)", "bigint(last_id)", "unix_micros(timestamp(newest))").first())
+            candidates += f" WHERE {changed} > {{ts '{in_utc(watermark) - DAY:%Y-%m-%d %H:%M:%S}'}}"
+        extent = self._query(candidates, first_id=f"MIN({key})", last_id=f"MAX({key})", newest=f"MAX({changed})")
+        first_id, last_id, newest = extent.selectExpr("first_id", "last_id", "unix_micros(timestamp(newest))").first()
 
-    def _identifier(self, name: str) -> str:
+        cuts = [] if first_id is None else self._cuts(candidates, int(last_id - first_id))
+        lower, upper = ["1 = 1", *(f"{key} >= {cut}" for cut in cuts)], [*(f"{key} < {cut}" for cut in cuts), "1 = 1"]
+        rows = self._reader().jdbc(self.url, table, predicates=[" AND ".join(span) for span in zip(lower, upper)])
+        # The connections share no snapshot. Were a row that changed during the read to raise the watermark,
+        # it would hide changes in the id spans that had been read by then; so it waits for the next run.
+        return _not_after(extract(rows, watermark, column), column, from_micros(newest))
+
+    def _cuts(self, candidates: str, id_span: int) -> list[int]:
+        """Ids that give each connection about as many rows. Equal spans would not: mostly recent ids change."""
+        key = self._name("id")
+        binned = f"(SELECT {key}, FLOOR({key} / {id_span // _HISTOGRAM_BINS + 1}) AS bin_no FROM {candidates}) binned"
+        bins = sorted(self._query(f"{binned} GROUP BY bin_no", first_id=f"MIN({key})", total="COUNT(*)").collect())
+        share = sum(int(total) for _, total in bins) / self.connections
+        cuts, rows_before = [], 0
+        for first_id, total in bins:
+            if rows_before >= share * (len(cuts) + 1):
+                cuts.append(int(first_id))
+            rows_before += int(total)
+        return cuts
+
+    def _query(self, from_clause: str, **aggregates: str) -> DataFrame:
+        """Have the database itself compute some aggregates."""
+        selected = ", ".join(f"{expression} AS {name}" for name, expression in aggregates.items())
+        reader = self._reader().format("jdbc").options(url=self.url, query=f"SELECT {selected} FROM {from_clause}")
+        return reader.load().toDF(*aggregates)
+
+    def _name(self, column: str) -> str:
         quote = self.identifier_quote
-        return quote + name.replace(quote, quote * 2) + quote
+        return quote + column.replace(quote, quote * 2) + quote
 
     def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("jdbc").options(url=self.url, fetchsize="10000").options(**self.options)
+        return self.spark.read.options(**{"fetchsize": "10000", **self.options})
 
 
 def _not_after(rows: DataFrame, column: str, cutoff: datetime | None) -> DataFrame:

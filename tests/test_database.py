@@ -33,6 +33,12 @@ def test_a_full_read_is_split_over_connections_and_loses_nothing(database):
     assert read.rdd.getNumPartitions() == 3
 
 
+def test_changes_that_crowd_at_the_newest_ids_are_still_split_evenly(database):
+    insert(database, ORDER_ITEMS, *(record(ORDER_ITEMS, key, day(9)) for key in (1, *range(3001, 3030))))
+    per_connection = database.changes(ORDER_ITEMS, day(5)).selectExpr("spark_partition_id() AS task").groupBy("task")
+    assert rows(per_connection.count(), "count") == [(10,)] * 3
+
+
 def test_the_watermark_is_strict_and_applied_by_the_database(database):
     just_after = day(2).replace(microsecond=1)
     insert(database, SHIPMENTS, *(record(SHIPMENTS, key, at) for key, at in enumerate([day(1), day(2), just_after])))
