@@ -54,10 +54,14 @@ class Location:
 
     def write_json(self, record: dict[str, Any]) -> None:
         """Create a one-line JSON file that readers see either whole or not at all."""
+        self.write_bytes(json.dumps(record).encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file under a hidden name, and then give it its own."""
         hidden = Location(self.spark, f"{self.uri.rpartition('/')[0]}/.{uuid4().hex}.tmp")
         stream = self._system.create(hidden._path, False)
         try:
-            stream.write(bytearray(json.dumps(record).encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if not self._system.rename(hidden._path, self._path):
