@@ -16,19 +16,19 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Mapping
+from itertools import compress
 
 import numpy as np
 
 Configuration = tuple[tuple[int, int], ...]
 """Pairs of a length and how many items of it share the bin, longest first."""
 
-_SOLVES = 6
+_SOLVES = 3
 _PRICINGS = 12
 _STEPS_PER_PRICING = 25
-_PRICE_STEP = 0.05
-# Of two fillings of equal worth, this makes the knapsack prefer the one with fewer, longer items.
-_LONG_ITEM_BONUS = 1.01
-_NEGLIGIBLE_USE = 1e-3
+_FINAL_STEPS = 300
+_PRICE_STEP = 0.02
+_NEGLIGIBLE_SHARE = 1e-3
 _BINS_TO_REOPEN = (0, 8, 32, 128, 512)
 
 
@@ -49,37 +49,51 @@ def plan_bins(histogram: Mapping[int, int], capacity: int) -> dict[Configuration
 
 def solve_relaxation(demand: np.ndarray) -> dict[Configuration, float]:
     """Fractional uses that nearly cover ``demand[length]`` items of each length, in bins of ``len(demand) - 1``."""
-    capacity = len(demand) - 1
-    prices = np.where(demand > 0, np.arange(capacity + 1) / capacity, 0)
+    capacity, random = len(demand) - 1, np.random.default_rng(0)
+    prices, covered = np.where(demand > 0, np.arange(capacity + 1) / capacity, 0), np.zeros(capacity + 1)
     uses: dict[Configuration, float] = {}
-    for pricing in range(_PRICINGS):
-        for configuration in best_configurations(prices**_LONG_ITEM_BONUS):
-            most = min(demand[length] / count for length, count in configuration)
-            uses[configuration] = max(uses.get(configuration, 0), most * (0.1 if pricing else 0.5))
+    # From a twentieth of a bin down to the worth of half a unit of length.
+    temperatures = np.geomspace(0.05, min(0.5 / capacity, 0.001), _PRICINGS)
+    for temperature in temperatures:
+        wanted = np.maximum(demand - covered, 0) + 0.02 * demand
+        for configuration in best_configurations(prices, wanted / wanted.sum(), temperature, random):
+            most = min(wanted[length] / count for length, count in configuration)
+            uses[configuration] = max(uses.get(configuration, 0), 0.3 * most)
         entries = [(column, *item) for column, configuration in enumerate(uses) for item in configuration]
         columns, lengths, counts = np.array(entries).T.copy()
         amounts = np.array(list(uses.values()))
-        for _ in range(_STEPS_PER_PRICING * (8 if pricing == _PRICINGS - 1 else 1)):
+        for _ in range(_FINAL_STEPS if temperature == temperatures[-1] else _STEPS_PER_PRICING):
             covered = np.bincount(lengths, amounts[columns] * counts, capacity + 1)
             shortage = np.clip(demand / np.maximum(covered, 1e-12), 0.5, 2)
             amounts *= np.bincount(columns, (prices * shortage)[lengths] * counts)
             prices *= shortage**_PRICE_STEP
-        uses = {column: use for column, use in zip(uses, amounts.tolist(), strict=True) if use > _NEGLIGIBLE_USE}
+        matters = np.bincount(columns, amounts[columns] * counts / demand[lengths]) > _NEGLIGIBLE_SHARE
+        uses = dict(compress(zip(uses, amounts.tolist(), strict=True), matters))
     return uses
 
 
-def best_configurations(prices: np.ndarray) -> list[Configuration]:
-    """For each length with a price, the most valuable bin that contains it, all from one knapsack table."""
-    capacity = len(prices) - 1
-    # The best worth within each amount of room, and one item of that filling; 0 if nothing fits.
-    worth, item = np.zeros(capacity + 1), [0] * (capacity + 1)
-    offers = np.where(prices > 0, prices, -np.inf)
-    for room in range(1, capacity + 1):
+def best_configurations(
+    prices: np.ndarray, wanted: np.ndarray, temperature: float, random: np.random.Generator
+) -> list[Configuration]:
+    """For each ``wanted`` length, a most valuable bin that contains it, all from one knapsack table.
+
+    Very many fillings are worth almost the same, and a strict maximum would fill every bin with the one length
+    that is priced a hair too high. So fillings within about ``temperature`` of each other count as tied, and one
+    is drawn by the shares in which their lengths are wanted. Near zero, this is the exact knapsack.
+    """
+    capacity, lengths = len(prices) - 1, np.flatnonzero(wanted)
+    offers = np.full(capacity + 1, -np.inf)
+    offers[lengths] = prices[lengths] / temperature + np.log(wanted[lengths])
+    # The worth of each amount of room, and one item of its filling; 0 if nothing fits.
+    worth, item, draws = np.zeros(capacity + 1), [0] * (capacity + 1), 1 - random.random(capacity + 1)
+    # Ties go against fillings that leave a gap.
+    worth[: lengths[0]] = -np.minimum(3 * np.arange(lengths[0]), 9)
+    for room in range(lengths[0], capacity + 1):
         options = offers[1 : room + 1] + worth[room - 1 :: -1]
-        if options[best := int(options.argmax())] > 0:
-            worth[room], item[room] = options[best], best + 1
+        odds = np.exp(options - (best := options.max())).cumsum()
+        worth[room], item[room] = best + np.log(odds[-1]), int(odds.searchsorted(draws[room] * odds[-1])) + 1
     found = []
-    for length in np.flatnonzero(prices).tolist():
+    for length in lengths.tolist():
         content, room = {length: 1}, capacity - length
         while added := item[room]:
             content[added] = content.get(added, 0) + 1
