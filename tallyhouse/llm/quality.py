@@ -100,19 +100,22 @@ def fit(
 
     ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad. A document that has both counts as bad.
     Null labels are ignored, and so are documents that fail the base rules, since no score can save them. With
-    fewer than 16 good ones the forest grows on the corpus at large, and with fewer than 16 there, not at all.
-    The threshold makes the fewest mistakes, a lost good document weighing ``cost_of_losing_good`` kept bad ones.
+    fewer than 16 good ones the forest grows on the least anomalous three quarters of a sample of the corpus, and
+    with fewer than 16 documents there, not at all. The threshold makes the fewest mistakes, a lost good document
+    weighing as much as ``cost_of_losing_good`` kept bad ones.
     """
     eligible = statistics.where(f"NOT ({BASE_RULES_FAIL})").select("doc_id", *COUNTS)
     verdicts = labels.dropna(subset="quality").groupBy("doc_id").agg(*named(good="min(CAST(quality AS INT)) > 0"))
     with scratch_scope():
         labelled = stage(join_parent(eligible, verdicts, "doc_id", "inner"), good="count_if(good)")
         examples, count = labelled.rows.where("good"), labelled.measured["good"]
-        if count < _FEWEST_EXAMPLES:
-            examples, count = eligible, eligible.count()
-        if count < _FEWEST_EXAMPLES:
+        if count >= _FEWEST_EXAMPLES:
+            points = _sample(examples, count, sample_rows, seed)
+        elif (count := eligible.count()) >= _FEWEST_EXAMPLES:
+            points = _most_usual(_sample(eligible, count, sample_rows, seed), seed)
+        else:
             return QualityModel(None)
-        forest = IsolationForest.grow(_sample(examples, count, sample_rows, seed), seed=seed)
+        forest = IsolationForest.grow(points, seed=seed)
         scored = judge(labelled.rows, QualityModel(forest))
         bins = scored.groupBy("good", F.floor(scored.anomaly_score * _SCORE_BINS)).count()
         histogram = np.zeros((2, _SCORE_BINS + 1))
@@ -144,6 +147,12 @@ def _sample(examples: DataFrame, count: int, sample_rows: int, seed: int) -> np.
     return np.array([row.shares for row in drawn.collect()])
 
 
+def _most_usual(points: np.ndarray, seed: int) -> np.ndarray:
+    """Junk comes in clusters, whose members would shield one another in a forest that had grown on them."""
+    scores = IsolationForest.grow(points, seed=seed).scores(points)
+    return points[scores <= np.quantile(scores, 0.75)]
+
+
 def _cheapest_threshold(bad: np.ndarray, good: np.ndarray) -> float:
     """The middle of the cheapest cuts through two histograms of scores; if one is empty, the nearest to the default."""
     costs = np.concatenate([[0], np.cumsum(bad - good)])
