@@ -27,38 +27,39 @@ from tallyhouse.scratch import Staged
 Partitions = list[list[int]]
 
 BITS = 64
-PROBE_COST = 100
-"""Shuffling one probe costs about as much as verifying this many candidates."""
 
 _HISTOGRAM_BITS = 16
 _PAIRS_IN_MEMORY = 1 << 19
 
 
-def hamming_links(fingerprints: Staged, max_distance: int, slice_rows: int = 1024) -> DataFrame:
+def hamming_links(
+    fingerprints: Staged, max_distance: int, slice_rows: int = 1024, probe_cost: float = 100
+) -> DataFrame:
     """Links (``node``, ``parent``) that connect just what pairs within ``max_distance`` bits would connect.
 
     ``fingerprints`` has distinct values in its column ``node``. The submitting process sees only sums over them of
-    a fixed size: a table of 64 × 64 bit pairs, and histograms of 16-bit values.
+    a fixed size: a table of 64 × 64 bit pairs, and histograms of 16-bit values. ``probe_cost`` is how many
+    candidates can be verified for the price of shuffling one probe.
     """
     if not 0 <= max_distance < BITS:
         raise ValueError(f"the distance must lie between 0 and {BITS - 1}")
     nodes, count = fingerprints.rows.select("node"), fingerprints.row_count
     together = _summed(nodes, _bit_pair_counts, (BITS, BITS))
-    partitions = group_correlated_bits(together, count, partition_count(count, max_distance))
+    partitions = group_correlated_bits(together, count, partition_count(count, max_distance, probe_cost))
     halves = sum(len(_halves(bits)) for bits in partitions)
     histograms = _summed(nodes, partial(_histograms, partitions), (halves, 1 << _HISTOGRAM_BITS))
-    planner = ProbePlanner(partitions, histograms, max_distance)
+    planner = ProbePlanner(partitions, histograms, max_distance, probe_cost)
     entries = map_batches(nodes, planner.entries, "bucket long, node long, indexed boolean, probes boolean")
     tiles = deal_into_tiles(entries, count * len(partitions), slice_rows)
     return map_batches(tiles, lambda batches: contracted(_verified(max_distance, batches)), LINKS)
 
 
-def partition_count(fingerprints: int, max_distance: int) -> int:
+def partition_count(fingerprints: int, max_distance: int, probe_cost: float) -> int:
     """The cheapest number of partitions for evenly spread fingerprints. A larger corpus gets fewer, wider ones."""
 
     def cost(partitions: int) -> float:
         shares = zip(_even_shares(BITS, partitions), _even_shares(max_distance + 1, partitions), strict=True)
-        return sum(_ball_size(width, units - 1) * (PROBE_COST + fingerprints / 2**width) for width, units in shares)
+        return sum(_ball_size(width, units - 1) * (probe_cost + fingerprints / 2**width) for width, units in shares)
 
     return min(range(2, max(max_distance, 1) + 2), key=cost)
 
@@ -107,6 +108,7 @@ class ProbePlanner:
     partitions: Partitions
     histograms: np.ndarray
     max_distance: int
+    probe_cost: float
 
     def entries(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         neighbours = _neighbour_counts(self.histograms, self.max_distance)
@@ -131,7 +133,7 @@ class ProbePlanner:
             for other in others:
                 at = np.stack([(at[: far + 1] * other[far::-1]).sum(axis=0) / total for far in range(levels)])
             probes = np.array([_ball_size(len(bits), threshold) for threshold in range(levels)], float)
-            cost[1:] = at.cumsum(axis=0) + PROBE_COST * probes[:, None]
+            cost[1:] = at.cumsum(axis=0) + self.probe_cost * probes[:, None]
         return costs
 
 
