@@ -28,15 +28,19 @@ from tallyhouse.schemas import ATTEMPT_KEY, SOURCE_KEY
 # The opening words of every alert message.
 _HEADLINE = "Pipeline checks triggered: "
 _AT_THRESHOLD = "observed_value >= threshold"
-_DETAILS_IN_EXCEPTION = 50
 
 
 class ChecksFired(Exception):
-    """Raised once, after all checks have run. ``fired`` holds every fired check; the message names the first few."""
+    """Raised once, after all checks have run.
+
+    The message accounts for every fired check: in full where a check fired once, and else by the number of its
+    sources. ``fired`` holds all their rows, and ``alerts`` the full message for each source.
+    """
 
     def __init__(self, message: str, fired: DataFrame) -> None:
         super().__init__(message)
         self.fired = fired
+        self.alerts = alerts(fired)
 
 
 @dataclass(frozen=True)
@@ -180,10 +184,9 @@ def alerts(results: DataFrame) -> DataFrame:
 def raise_if_fired(results: DataFrame) -> None:
     """Raise :class:`ChecksFired` if any of the results is triggered."""
     fired = results.where("triggered")
-    details = [row.detail for row in fired.select("detail").orderBy("detail").take(_DETAILS_IN_EXCEPTION + 1)]
-    if details:
-        more = "; and more" if len(details) > _DETAILS_IN_EXCEPTION else ""
-        raise ChecksFired(_HEADLINE + "; ".join(details[:_DETAILS_IN_EXCEPTION]) + more, fired)
+    finding = "IF(count(*) = 1, min(detail), concat(name, ' for ', count(*), ' sources'))"
+    if findings := sorted(fired.groupBy("name").agg(*named(finding=finding)).collect()):
+        raise ChecksFired(_HEADLINE + "; ".join(row.finding for row in findings), fired)
 
 
 def firing_history(

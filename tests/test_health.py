@@ -150,3 +150,15 @@ def test_compaction_keeps_every_attempt_and_lets_a_running_one_end(spark, wareho
         assert rows(ledger.read(), "run_id", "status") == [("run-1", "success"), ("slow", "running")]
     assert rows(ledger.read(), "status") == [("success",)] * 2
     assert rows(ledger.write_as_of(day(1, 1)), "run_id", "status") == [("run-1", "running")]
+
+
+def test_the_signal_accounts_for_every_one_of_many_fired_checks(spark):
+    counts = {"rows_inspected": 10, "rows_rejected": 1}
+    rejecting = (attempt(1, "validation", resource=f"table-{number}", **counts) for number in range(300))
+    with pytest.raises(ChecksFired) as raised:
+        health.raise_if_fired(health.check_sources(ledger_of(spark, *rejecting, *runs_of("orders", 1, 0, 0, 0))))
+    assert str(raised.value) == (
+        "Pipeline checks triggered: consecutive_zero_row_runs for orders from shop_db: observed=3, threshold=3; "
+        "rejection_rate_percentage for 300 sources"
+    )
+    assert rows(raised.value.alerts, "count(DISTINCT message)", "sum(fired)") == [(301, 301)]
