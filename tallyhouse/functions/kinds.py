@@ -10,6 +10,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import types as T
 
+from tallyhouse.functions.payloads import SPELLED_NUMBER_MARK, is_spelled_number
 from tallyhouse.functions.sql import is_in, literal
 
 # Spark's casts take far more than these forms ('2026' as a timestamp, ' 7' as a number), so they guard them.
@@ -21,6 +22,14 @@ _MAILBOX_WORD = r"[A-Za-z0-9!#$%&'*+\-/=?^_`{|}~]++"
 _HOST_LABEL = r"[A-Za-z0-9]++(?:-++[A-Za-z0-9]++)*+"
 _EMAIL = rf"(?!.{{255}}){_MAILBOX_WORD}(?:\.{_MAILBOX_WORD})*+@{_HOST_LABEL}(?:\.{_HOST_LABEL})++"
 
+# JSON numbers. An exponent of five digits or more would stall the cast to a decimal.
+_EXPONENT = r"(?:[eE][+-]?0*+\d{0,4})?"
+_CASTABLE = r"[-\d.]++" + _EXPONENT
+_UP_TO_19_DIGITS = r"-?[0.]*+(?:\d\.?){1,19}+[0.]*+" + _EXPONENT
+_POWER_OF_TEN = r"[0.]*+1[0.]*+" + _EXPONENT
+_ZERO = r"-?[0.]++(?:[eE].*)?"
+_ZERO_OR_MINUTE = rf"(?:{_ZERO}|.*[eE]-0*+\d{{5,}})"
+
 # The spellings of true and false, in any case.
 _TRUE = "(?i:true|t|yes|y|on|1)"
 _FALSE = "(?i:false|f|no|n|off|0)"
@@ -35,7 +44,8 @@ def matches(text: str, pattern: str) -> str:
 def json_type(variant: str) -> str:
     """SQL for the JSON type of a variant: string, number, boolean, null, array or object."""
     names = "map('STR', 'string', 'BOO', 'boolean', 'VOI', 'null', 'ARR', 'array', 'OBJ', 'object')"
-    return f"coalesce({names}[substr(schema_of_variant({variant}), 1, 3)], 'number')"
+    named = f"coalesce({names}[substr(schema_of_variant({variant}), 1, 3)], 'number')"
+    return f"IF({is_spelled_number(f'CAST({variant} AS STRING)')}, 'number', {named})"
 
 
 @dataclass(frozen=True)
@@ -44,15 +54,17 @@ class Slot:
 
     json: str
     """The value as a variant; SQL null if the key is absent."""
+    raw: str
+    """The value as the parser gave it, cast to a string."""
     text: str
     """A string's content, or the JSON text of another value; null for a JSON null."""
     value: str
     """The typed value; null if it is unreadable."""
 
     @property
-    def floating(self) -> str:
-        """SQL for a number written with an exponent, which a variant holds as a double; null for all else."""
-        return f"CASE WHEN schema_of_variant({self.json}) = 'DOUBLE' THEN try_cast({self.text} AS DOUBLE) END"
+    def is_spelled(self) -> str:
+        """SQL that tells whether the value is a number that is written with a fraction or an exponent."""
+        return is_spelled_number(self.raw)
 
 
 @dataclass(frozen=True)
@@ -72,36 +84,57 @@ class Kind:
     text_decides: bool = False
     """Whether only a string can have a well-formed text, so that ``well_formed`` does without the variant."""
 
+    @property
+    def is_text(self) -> bool:
+        """Whether any value is readable, an array or an object as its JSON text."""
+        return isinstance(self.data_type, T.StringType)
+
     @property
     def read_from_text(self) -> bool:
         """Whether ``read`` does without the variant."""
         return self.json_types == ("string",)
 
 
+def _is_whole(number: str) -> str:
+    """SQL that tells, without rounding, whether a JSON number's last non-zero digit stands before the point."""
+    mantissa = f"substring_index(upper({number}), 'E', 1)"
+    significant = f"trim(TRAILING '-0' FROM replace({mantissa}, '.'))"
+    exponent = f"coalesce(try_cast(split_part(upper({number}), 'E', 2) AS DOUBLE), 0)"
+    before_point = f"length(substring_index({mantissa}, '.', 1)) + {exponent}"
+    return f"length({significant}) <= greatest({before_point}, 0)"
+
+
+def _spelled_as(slot: Slot, pattern: str) -> str:
+    return matches(slot.raw, SPELLED_NUMBER_MARK + pattern)
+
+
 def _read_int(slot: Slot) -> str:
-    # A variant drops trailing zeros, so the number 7.0 has the text 7 while the string "7.0" keeps its own.
-    return (
-        f"CASE WHEN {matches(slot.text, _DIGITS)} THEN try_cast({slot.text} AS BIGINT)"
-        f" WHEN {slot.floating} % 1 = 0 THEN try_cast(try_cast({slot.text} AS DECIMAL(19)) AS BIGINT) END"
-    )
+    # A whole number within 64 bits has at most 19 significant digits, and the cast rounds none of those.
+    unrounded = f"CAST(try_cast({slot.text} AS DECIMAL(38, 19)) AS STRING)"
+    return f"""try_cast(CASE
+        WHEN {matches(slot.text, _DIGITS)} THEN {slot.text}
+        WHEN {_spelled_as(slot, _ZERO)} THEN '0'
+        WHEN {_spelled_as(slot, _UP_TO_19_DIGITS)} THEN regexp_extract({unrounded}, '^(-?[1-9][0-9]*)[.]0*$', 1)
+        END AS BIGINT)"""
 
 
 def _int_error(slot: Slot) -> str:
-    is_number = f"{json_type(slot.json)} = 'number'"
-    has_fraction = f"coalesce(rint({slot.floating}) <> {slot.floating}, contains({slot.text}, '.'))"
-    return f"IF({is_number} AND {has_fraction}, 'int_from_float', 'int_parsing')"
+    return f"IF({slot.is_spelled} AND NOT {_is_whole(slot.text)}, 'int_from_float', 'int_parsing')"
 
 
 def _read_money(slot: Slot) -> str:
-    is_numeric = f"{matches(slot.text, _DIGITS_WITH_FRACTION)} OR {slot.floating} IS NOT NULL"
-    return f"CASE WHEN {is_numeric} THEN try_cast({slot.text} AS DECIMAL(10, 2)) END"
+    return f"""try_cast(CASE
+        WHEN {matches(slot.text, _DIGITS_WITH_FRACTION)} THEN {slot.text}
+        WHEN {_spelled_as(slot, _ZERO_OR_MINUTE)} THEN '0'
+        WHEN {_spelled_as(slot, _CASTABLE)} THEN {slot.text}
+        END AS DECIMAL(10, 2))"""
 
 
 def _read_bool(slot: Slot) -> str:
-    return (
-        f"CASE WHEN {matches(slot.text, _TRUE)} THEN true WHEN {matches(slot.text, _FALSE)} THEN false"
-        f" WHEN {slot.floating} = 1 THEN true WHEN {slot.floating} = 0 THEN false END"
-    )
+    return f"""CASE
+        WHEN {matches(slot.text, _TRUE)} THEN true
+        WHEN {matches(slot.text, _FALSE)} OR {_spelled_as(slot, _ZERO)} THEN false
+        WHEN {_spelled_as(slot, _POWER_OF_TEN)} AND try_cast({slot.text} AS DOUBLE) = 1 THEN true END"""
 
 
 def _read_date(slot: Slot) -> str:
@@ -168,7 +201,7 @@ TEXT = Kind(
     lambda slot: slot.text,
     "string_type",
     _always("value_error"),
-    well_formed=lambda slot: f"schema_of_variant({slot.json}) = 'STRING'",
+    well_formed=lambda slot: f"schema_of_variant({slot.json}) = 'STRING' AND NOT {slot.is_spelled}",
 )
 EMAIL = replace(
     TEXT,

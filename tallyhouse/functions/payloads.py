@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import types as T
 
 from tallyhouse.functions.sql import literal, quoted
@@ -12,7 +14,15 @@ _READ_OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
 }
-_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
+
+# No payload can know this word, so none can imitate the envelope or a spelled number.
+_SECRET_WORD = f"x{uuid4().hex[:12]}"
+SPELLED_NUMBER_MARK = f"{_SECRET_WORD}="
+
+# Parsers respell some numbers (7.50, 1e3, -0) or round them to doubles. These patterns find the next such number.
+_MAY_HAVE_RESPELLED = r"[:,\[](?<!\d:)\s*+(?:-?\d++[.eE]|-0)"
+_BEFORE_RESPELLED = r'''\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!-0)-?\d++(?![.eE]))*+)'''
+_RESPELLED = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)"
 
 
 def encode(schema: T.StructType) -> str:
@@ -25,27 +35,43 @@ def parse(payload: str, body_type: str) -> str:
     """SQL that parses a payload as ``body_type``; hand the result to :func:`body`.
 
     ``from_json`` alone cannot tell an empty object from a value that is no object, and it ignores whatever
-    follows the first value. Parsed inside an envelope, a payload counts only if it is exactly one value and
-    the parser gets to the envelope's end.
+    follows the first value. Parsed inside an envelope, a payload counts only if it is exactly one value, between
+    two keys that it cannot have written itself.
+
+    Numbers that the parser would respell are first turned into marked strings. See :func:`is_spelled_number` and
+    :func:`text_of`.
     """
-    envelope = f"""concat('{{"body":[', {payload}, '],"ended":true}}')"""
-    schema = f"body ARRAY<{body_type}>, ended BOOLEAN, broken STRING"
+    pattern, replacement = literal(_BEFORE_RESPELLED + _RESPELLED), literal(f'$1"{SPELLED_NUMBER_MARK}$2"')
+    marked = f"regexp_replace({payload}, {pattern}, {replacement})"
+    kept = f"IF({payload} RLIKE {literal(_MAY_HAVE_RESPELLED)}, {marked}, {payload})"
+    envelope = f"""concat('{{"held":{{"{_SECRET_WORD}":', {kept}, ',"{_SECRET_WORD}.":null}}}}')"""
+    schema = f"held MAP<STRING, {body_type}>, broken STRING"
     return f"from_json({envelope}, {literal(schema)}, {_options(_READ_OPTIONS)})"
 
 
 def body(parsed: str) -> str:
     """SQL for the value that :func:`parse` found; null if the payload is cut off or of another type."""
-    is_whole = f"{parsed}.broken IS NULL AND {parsed}.ended AND size({parsed}.body) = 1"
-    return f"CASE WHEN {is_whole} THEN get({parsed}.body, 0) END"
+    is_whole = f"{parsed}.broken IS NULL AND map_keys({parsed}.held) = array('{_SECRET_WORD}', '{_SECRET_WORD}.')"
+    return f"CASE WHEN {is_whole} THEN get(map_values({parsed}.held), 0) END"
 
 
-def as_written(payload: str, key: str) -> str:
-    """SQL for a top-level value of a JSON object as its writer spelled it, without quotes.
+def is_spelled_number(raw: str) -> str:
+    """SQL that tells whether a parsed value, cast to a string, was a number with a fraction or an exponent, or -0."""
+    return f"startswith({raw}, '{SPELLED_NUMBER_MARK}')"
 
-    Parsers respell numbers (``7.50``, ``50000866.0``), so numbers are put in quotes first.
-    """
-    all_quoted = f"""regexp_replace({payload}, {literal(_STRING_OR_NUMBER)}, '"$1$2"')"""
-    return f"from_json({all_quoted}, {literal(f'{quoted(key)} STRING')}).{quoted(key)}"
+
+def text_of(raw: str, nested: bool = True) -> str:
+    """SQL for a parsed value, cast to a string, as its writer spelled it; with ``nested``, also inside containers."""
+    if not nested:
+        return f"replace({raw}, '{SPELLED_NUMBER_MARK}')"
+    marked = literal(f'"?{SPELLED_NUMBER_MARK}([^"]*+)"?')
+    return f"IF(contains({raw}, '{SPELLED_NUMBER_MARK}'), regexp_replace({raw}, {marked}, '$1'), {raw})"
+
+
+def as_written(payload: str, key: str) -> str:
+    """SQL for a top-level value of a JSON object as its writer spelled it, a string without its quotes."""
+    value = f"({body('parsed')}).{quoted(key)}"
+    return f"transform(array({parse(payload, f'STRUCT<{quoted(key)}: STRING>')}), parsed -> {text_of(value)})[0]"
 
 
 def _encodable(field: T.StructField) -> str:

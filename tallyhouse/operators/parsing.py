@@ -30,11 +30,16 @@ def unpack(
     A variant tells absent from null and "1" from 1, but its text costs several times what parsing the field
     as text does. So a slot's ``json`` can be used only where ``needs_variant`` asked for it.
     """
-    slots = {field: Slot(f"_body.{quoted(field.name)}", f"_text{n}", f"_value{n}") for n, field in enumerate(fields)}
+    slots = {
+        field: Slot(f"_body.{quoted(field.name)}", f"_raw{number}", f"_text{number}", f"_value{number}")
+        for number, field in enumerate(fields)
+    }
     members = ", ".join(f"{quoted(field.name)}: {'VARIANT' if needs_variant(field) else 'STRING'}" for field in fields)
+    texts = {slot.text: payloads.text_of(slot.raw, field.kind.is_text) for field, slot in slots.items()}
     rows = (
         with_body(bronze, f"STRUCT<{members}>")
-        .selectExpr("*", *(f"CAST({slot.json} AS STRING) AS {slot.text}" for slot in slots.values()))
+        .selectExpr("*", *(f"CAST({slot.json} AS STRING) AS {slot.raw}" for slot in slots.values()))
+        .selectExpr("*", *(f"{text} AS {name}" for name, text in texts.items()))
         .selectExpr("*", *(f"{field.kind.read(slot)} AS {slot.value}" for field, slot in slots.items()))
     )
     return rows, slots

@@ -37,8 +37,7 @@ def inspect(bronze: DataFrame, contract: Contract) -> DataFrame:
 def rejections(inspected: DataFrame, contract: Contract) -> DataFrame:
     """The failing rows of :func:`inspect`, with their errors and their id as the payload spells it."""
     explained = list_errors(inspected.where("NOT is_valid").selectExpr("ingestion_id", "payload"), contract)
-    resource_pk = f"IF(get(errors, 0).type = {literal(NOT_AN_OBJECT)}, NULL, {payloads.as_written('payload', 'id')})"
-    return explained.selectExpr("ingestion_id", f"{resource_pk} AS resource_pk", "errors")
+    return explained.selectExpr("ingestion_id", f"{payloads.as_written('payload', 'id')} AS resource_pk", "errors")
 
 
 def list_errors(bronze: DataFrame, contract: Contract) -> DataFrame:
