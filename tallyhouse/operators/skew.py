@@ -80,8 +80,10 @@ def scan_by_key(rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFra
     if staged.row_count > HOT_KEY_ROWS:
         hot_keys = stage(rows.groupBy(*keys).count().where(f"count > {HOT_KEY_ROWS}").drop("count"))
         if hot_keys.row_count:
-            ordinary = compute(rows.join(hot_keys.rows, list(keys), "left_anti"), Scan(keys, splits_keys=False))
-            hot = compute(rows.join(hot_keys.rows, list(keys), "left_semi"), Scan(keys, splits_keys=True))
+            listed = hot_keys.rows.toDF(*(f"_hot_{key}" for key in keys))
+            is_hot = F.expr(" AND ".join(f"{key} <=> _hot_{key}" for key in keys))
+            ordinary = compute(rows.join(listed, is_hot, "left_anti"), Scan(keys, splits_keys=False))
+            hot = compute(rows.join(listed, is_hot, "left_semi"), Scan(keys, splits_keys=True))
             return ordinary.unionByName(hot)
     return compute(rows, Scan(keys, splits_keys=False))
 
