@@ -1,6 +1,6 @@
 """The command line: one subcommand per job, for a scheduler to call.
 
-The exit status is 0 on success and 3 if a health check fired.
+The exit status is 0 on success, 3 if a health check fired, and with --fail-on-tests 1 if a data test failed.
 """
 
 from __future__ import annotations
@@ -12,49 +12,50 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from pathlib import Path
 
-from tallyhouse.entities import ENTITIES, Entity
+from pyspark.sql import DataFrame
+
+from tallyhouse.entities import CUSTOMERS, ENTITIES, Entity
 from tallyhouse.functions.times import in_utc, now
 from tallyhouse.operators.health import ChecksFired, GlobalLimits
 from tallyhouse.plans import monitoring, rebuild, transform, triage, validation
+from tallyhouse.plans.gate import GROUPS, consult_gate
 from tallyhouse.plans.ingestion import ingest
 from tallyhouse.plans.refresh import refresh
+from tallyhouse.plans.release import release_revalidated
 from tallyhouse.plans.repair import repair
 from tallyhouse.plans.reporting import REPORTS
 from tallyhouse.session import build_session
+from tallyhouse.sources.catalog import Schemas, publish_to
 from tallyhouse.sources.export import Export
 from tallyhouse.sources.ledger import Run
 from tallyhouse.sources.operational import ChangesUpTo, DatabaseSource, ParquetSource, Source
 from tallyhouse.sources.warehouse import Warehouse
 
+TEST_FAILED = 1
 CHECK_FIRED = 3
 
 _ENTITIES = {entity.name: entity for entity in ENTITIES}
-_GROUPS = {
-    "dimensions": transform.DIMENSION_TABLES,
-    "orders": transform.ORDER_TABLES,
-    "shipments": transform.SHIPMENT_TABLES,
-    "all": transform.ALL_TABLES,
-}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
-        args.command(Warehouse(build_session(), args.warehouse), args)
-    except ChecksFired as alert:
-        print(alert, file=sys.stderr)
+        return args.command(Warehouse(build_session(), args.warehouse), args) or 0
+    except ChecksFired as fired:
+        for alert in fired.alerts.toLocalIterator():
+            print(alert.message, file=sys.stderr)
         return CHECK_FIRED
-    return 0
 
 
-def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> None:
+def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> int:
     """Run one whole cycle; on an empty warehouse, the initial load."""
-    source, folder = _source(warehouse, args), warehouse.folder.uri
-    cycle = refresh(warehouse.spark, source, folder, args.as_of, run=_run(args), stop_on_alert=args.stop_on_alert)
+    options = {"run": _run(args), "stop_on_alert": args.stop_on_alert, "test_everything": args.test_everything}
+    cycle = refresh(warehouse.spark, _source(warehouse, args), warehouse.folder.uri, args.as_of, **options)
     for name, (landed, validated) in cycle.ingested.items():
         print(f"{name}: {landed.rows_loaded} landed, {validated.rows_rejected} rejected")
-    _show_transformed(cycle.transformed)
+    status = _show_transformed(cycle.transformed, args)
     cycle.checked.raise_if_fired()
+    return status
 
 
 def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -76,24 +77,47 @@ def _catch_up(warehouse: Warehouse, args: argparse.Namespace) -> None:
         print(f"{step.landing_month:%Y-%m}: {step.validated.rows_rejected} rejected, {step.rows_left} left")
 
 
-def _transform(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Update and test a group of silver and gold tables, with the rows of sources that are ready."""
-    horizon = warehouse.validated() if args.ignore_checks else warehouse.ready()
-    _show_transformed(transform.transform(warehouse, args.as_of, _GROUPS[args.group], horizon=horizon))
+def _transform(warehouse: Warehouse, args: argparse.Namespace) -> int:
+    """Update and test a group of silver and gold tables, if its sources are ready."""
+    groups = list(GROUPS) if args.group == "all" else [args.group]
+    if args.ignore_checks:
+        tables, horizon = [table for name in groups for table in GROUPS[name].tables], warehouse.validated()
+    else:
+        gate = consult_gate(warehouse, groups)
+        tables, horizon = gate.tables, gate.horizon
+        for name in gate.held:
+            print(f"{name}: held until its sources are healthy")
+    return _show_transformed(transform.transform(warehouse, args.as_of, tables, horizon=horizon), args)
 
 
 def _full_refresh(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Rebuild silver from validated bronze."""
-    for rebuilt in rebuild.full_refresh(warehouse):
+    """Rebuild silver from validated bronze, and account for every bronze row."""
+    for rebuilt in rebuild.full_refresh(warehouse, entities=[_ENTITIES[name] for name in args.entities]):
         print(f"{rebuilt.resource}: {rebuilt.silver_rows} rows from {rebuilt.bronze_rows} in bronze")
 
 
+def _rebuild(warehouse: Warehouse, args: argparse.Namespace) -> int:
+    """Rebuild chosen silver and gold tables from scratch, and test them."""
+    return _show_tests(rebuild.rebuild_tables(warehouse, args.tables, args.as_of), args)
+
+
 def _triage(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Close the quarantine entries that now pass or have been superseded."""
     revalidated = triage.revalidate_open(warehouse, args.as_of).where("error_count = 0").count()
     print(f"{revalidated} revalidated, {triage.close_superseded(warehouse, args.as_of)} superseded")
 
 
+def _release(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Bring one entity's revalidated rows back into silver."""
+    release_revalidated(warehouse, _entity(args), args.as_of).groupBy("outcome").count().orderBy("outcome").show()
+
+
+def _publish(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Give silver and gold names in the catalog, which every later build keeps current."""
+    transform.merge_new_rows(warehouse, CUSTOMERS, warehouse.history.notes().get("last_id", 0))
+    publish_to(warehouse, Schemas(args.silver_schema, args.gold_schema))
+
+
 def _check(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Check for stuck runs and for a quarantine that is too large or too old."""
     limits = GlobalLimits(args.stuck_minutes, args.open_entries, args.open_hours)
@@ -115,10 +139,10 @@ def _adopt(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Fold markers and ledger events together, and list the folders that no table uses any more."""
-    warehouse.compact(beyond_markers=1)
-    for folder in warehouse.superseded_folders():
-        print(folder)
+    """Fold the run ledger's events into a table, and list the files and folders that no table uses any more."""
+    warehouse.ledger.compact()
+    for path in warehouse.superseded_paths():
+        print(path)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -133,6 +157,8 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--defer-future", action="store_true", help="leave rows dated after the clock for later")
     source.add_argument("--run-id", help="the scheduler's id of this run")
     source.add_argument("--try-number", type=int, default=1)
+    tests = argparse.ArgumentParser(add_help=False)
+    tests.add_argument("--fail-on-tests", action="store_true", help="exit with 1 if a data test failed")
 
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -142,15 +168,22 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    add("refresh", _refresh, source).add_argument("--stop-on-alert", action="store_true")
+    cycle = add("refresh", _refresh, source, tests)
+    cycle.add_argument("--stop-on-alert", action="store_true", help="leave silver and gold alone if a check fires")
+    cycle.add_argument("--test-everything", action="store_true", help="also test the rows of earlier cycles")
     add("ingest", _ingest, entity, source)
     add("repair", _repair, entity, source)
     add("catch-up", _catch_up, entity)
-    update = add("transform", _transform)
-    update.add_argument("group", choices=_GROUPS)
+    update = add("transform", _transform, tests)
+    update.add_argument("group", choices=[*GROUPS, "all"])
     update.add_argument("--ignore-checks", action="store_true", help="also take rows that a fired check holds back")
-    add("full-refresh", _full_refresh)
+    add("full-refresh", _full_refresh).add_argument("--entities", nargs="+", choices=_ENTITIES, default=_ENTITIES)
+    add("rebuild", _rebuild, tests).add_argument("tables", nargs="+", choices=transform.ALL_TABLES)
     add("triage", _triage)
+    add("release", _release, entity)
+    publish = add("publish", _publish)
+    publish.add_argument("--silver-schema", default=Schemas.silver)
+    publish.add_argument("--gold-schema", default=Schemas.gold)
     check = add("check", _check)
     check.add_argument("--stuck-minutes", type=float, default=GlobalLimits.stuck_minutes)
     check.add_argument("--open-entries", type=int, default=GlobalLimits.open_entries)
@@ -184,8 +217,14 @@ def _source(warehouse: Warehouse, args: argparse.Namespace) -> Source:
     return ChangesUpTo(source, args.as_of) if args.defer_future else source
 
 
-def _show_transformed(transformed: transform.Transformed) -> None:
+def _show_transformed(transformed: transform.Transformed, args: argparse.Namespace) -> int:
     for name, merged in transformed.merges.items():
         print(f"silver_{name}: {merged.inserted} inserted, {merged.updated} updated, {merged.total_rows} in all")
-    for test in sorted(transformed.test_results.where("failures > 0").collect()):
+    return _show_tests(transformed.test_results, args)
+
+
+def _show_tests(results: DataFrame, args: argparse.Namespace) -> int:
+    """Print the tests that found something, and return the exit status."""
+    for test in sorted(results.where("failures > 0").collect()):
         print(f"test failed: {test.table_name}.{test.column_name} {test.rule} ({test.failures})")
+    return TEST_FAILED if args.fail_on_tests and not monitoring.failed_tests(results).isEmpty() else 0

@@ -24,13 +24,17 @@ def extract(table: DataFrame, watermark: datetime | int | None = None, column: s
     return table if watermark is None else table.where(f"{quoted(column)} > {literal(watermark)}")
 
 
-def to_bronze(rows: DataFrame, after_id: int, ingested_at: datetime, watermark_column: str) -> DataFrame:
-    """One bronze row per source row, with all its columns in the payload, plus the row's ``watermark``."""
-    return numbered(rows, "_row_no").selectExpr(
-        f"{after_id}L + 1 + _row_no AS ingestion_id",
-        f"{literal(ingested_at)} AS ingested_at",
-        f"{payloads.encode(rows.schema)} AS payload",
-        f"CAST({quoted(watermark_column)} AS TIMESTAMP) AS watermark",
+def as_payloads(rows: DataFrame, watermark_column: str = "updated_at") -> DataFrame:
+    """Each source row as a ``payload`` with all its columns, and its ``watermark``."""
+    return rows.selectExpr(
+        f"{payloads.encode(rows.schema)} AS payload", f"CAST({quoted(watermark_column)} AS TIMESTAMP) AS watermark"
+    )
+
+
+def to_bronze(encoded: DataFrame, after_id: int, ingested_at: datetime) -> DataFrame:
+    """Make bronze rows of payloads, with ids above ``after_id``. Further columns stay."""
+    return numbered(encoded, "_row_no").selectExpr(
+        f"{after_id}L + 1 + _row_no AS ingestion_id", f"{literal(ingested_at)} AS ingested_at", "* EXCEPT (_row_no)"
     )
 
 

@@ -7,12 +7,14 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.frames import literal_rows, named
-from tallyhouse.functions.sql import literal, percentiles
+from tallyhouse.frames import named, union_all
+from tallyhouse.functions.sql import is_in, literal, percentiles
 from tallyhouse.functions.times import HOUR, MICROSECOND, elapsed, micros_between
 from tallyhouse.operators.skew import join_children, join_parent
+from tallyhouse.scratch import Staged, stage
 
 DELIVERY_LIMIT = timedelta(days=7)
+_MOST_LISTED_IDS = 1000
 
 Ids = DataFrame | Iterable[int]
 """A few ids as Python numbers, or any number of them as a DataFrame of one column."""
@@ -84,11 +86,14 @@ def order_status(
 ) -> DataFrame:
     """One row per order and shipment, or one for an order without any, with the customer's present email.
 
-    Given ids, only the orders that either set names are returned.
+    Given ids, only the orders that either set names are returned, and only their shipments and customers are read.
     """
-    orders = _looked_up(orders, order_id=order_ids, customer_id=customer_ids).selectExpr(
-        "order_id", "customer_id", "status", "order_date", "updated_at AS order_updated_at"
-    )
+    if order_ids is not None or customer_ids is not None:
+        orders = _looked_up(orders, order_id=order_ids, customer_id=customer_ids)
+        found = stage(orders.select("order_id", "customer_id"))
+        shipments = _with_ids(shipments, "order_id", _ids_in(found, "order_id"))
+        customers = _with_ids(customers, "customer_id", _ids_in(found, "customer_id"))
+    orders = orders.selectExpr("order_id", "customer_id", "status", "order_date", "updated_at AS order_updated_at")
     shipped = shipments.groupBy("order_id").agg(*named(shipped="count(shipped_at)"))
     orders = orders.join(shipped, "order_id", "left")
     rows = join_children(orders, shipments, "order_id")
@@ -108,12 +113,17 @@ def order_status(
 
 
 def _looked_up(orders: DataFrame, **ids_by_column: Ids | None) -> DataFrame:
-    flags = []
-    for column, ids in ids_by_column.items():
-        if ids is None:
-            continue
-        if not isinstance(ids, DataFrame):
-            ids = literal_rows(orders.sparkSession, [(value,) for value in ids], "id BIGINT")
-        flags.append(f"_has_{column}")
-        orders = join_parent(orders, ids.toDF(column).distinct().selectExpr("*", f"true AS {flags[-1]}"), column)
-    return orders.where(" OR ".join(flags)) if flags else orders
+    matches = [_with_ids(orders, column, ids) for column, ids in ids_by_column.items() if ids is not None]
+    return union_all(matches).distinct() if len(matches) > 1 else matches[0]
+
+
+def _with_ids(rows: DataFrame, column: str, ids: Ids) -> DataFrame:
+    """Listed ids reach the scan as a filter. A frame of them takes a semi join."""
+    if isinstance(ids, DataFrame):
+        return join_parent(rows, ids.toDF(column).distinct(), column, "left_semi")
+    return rows.where(is_in(column, ids))
+
+
+def _ids_in(found: Staged, column: str) -> Ids:
+    ids = found.rows.select(column).dropna()
+    return ids if found.row_count > _MOST_LISTED_IDS else sorted({value for (value,) in ids.collect()})

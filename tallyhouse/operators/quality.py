@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tallyhouse.frames import literal_rows, named, union_all
-from tallyhouse.functions.sql import is_in, literal, looked_up
+from tallyhouse.functions.sql import is_in, literal, looked_up, quoted
 
 
 @dataclass(frozen=True)
@@ -49,6 +49,8 @@ class Relationship:
 DataTest = RowTest | Unique | Relationship
 Tables = Mapping[str, DataFrame]
 
+_VALUE = ("number", "text")
+
 
 def not_null(table: str, columns: Iterable[str]) -> list[RowTest]:
     return [RowTest(table, column, "not_null", f"{column} IS NULL") for column in columns]
@@ -110,6 +112,31 @@ def grain(table_name: str, rows: DataFrame, key: str) -> DataFrame:
     )
 
 
+def column_profile(rows: DataFrame) -> DataFrame:
+    """``(column_name, data_type, row_count, null_count)`` for every column, in one pass."""
+    columns = ", ".join(
+        f"struct({literal(name)} AS column_name, {literal(data_type)} AS data_type, count(*) AS row_count,"
+        f" count_if({quoted(name)} IS NULL) AS null_count)"
+        for name, data_type in rows.dtypes
+    )
+    return rows.selectExpr(f"array({columns}) AS profile").selectExpr("inline(profile)")
+
+
+def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row: ``rows_before``, ``rows_after``, and ``rows_dropped``, the earlier rows that no later row equals."""
+    both = before.selectExpr("*", "true AS _is_earlier").unionByName(after.selectExpr("*", "false AS _is_earlier"))
+    copies = named(_earlier="count_if(_is_earlier)", _later="count_if(NOT _is_earlier)")
+    return (
+        both.groupBy(*before.columns)
+        .agg(*copies)
+        .selectExpr(
+            "coalesce(sum(_earlier), 0) AS rows_before",
+            "coalesce(sum(_later), 0) AS rows_after",
+            "coalesce(sum(IF(_later = 0, _earlier, 0)), 0) AS rows_dropped",
+        )
+    )
+
+
 def _failing_rows(tables: Tables, by_table: Mapping[str, Mapping[int, RowTest]]) -> DataFrame:
     def of(table: DataFrame, tests: Mapping[int, RowTest]) -> DataFrame:
         # The filter reaches the scan, where Parquet statistics rule out most files without reading them.
@@ -121,31 +148,43 @@ def _failing_rows(tables: Tables, by_table: Mapping[str, Mapping[int, RowTest]])
 
 
 def _repeated_values(tables: Tables, by_table: Mapping[str, Mapping[int, Unique]]) -> DataFrame:
-    def value(test: Unique) -> str:
+    def value(test: Unique) -> tuple[str, bool]:
         key = f"to_json(struct({test.column}))" if "," in test.column else test.column
-        return f"IF({test.where}, {key}, NULL)"
+        return f"IF({test.where}, {key}, NULL)", _is_integer(tables[test.table], test.column)
 
     values = union_all(
         _tagged_values(tables[name], {number: value(test) for number, test in tests.items()})
         for name, tests in by_table.items()
     )
-    return values.groupBy("tag", "value").count().where("count > 1").selectExpr("tag AS test", "1L AS failures")
+    return values.groupBy("tag", *_VALUE).count().where("count > 1").selectExpr("tag AS test", "1L AS failures")
 
 
 def _orphans(tables: Tables, by_table: Mapping[str, Mapping[int, Relationship]]) -> DataFrame:
-    parent_of = {n: (test.parent, test.parent_column) for tests in by_table.values() for n, test in tests.items()}
+    def parent(test: Relationship) -> tuple[str, str, bool]:
+        sides = (test.table, test.column), (test.parent, test.parent_column)
+        return test.parent, test.parent_column, all(_is_integer(tables[name], column) for name, column in sides)
+
+    parent_of = {number: parent(test) for tests in by_table.values() for number, test in tests.items()}
     parents = sorted(set(parent_of.values()))
-    known = union_all(_tagged_values(tables[name], {n: column}) for n, (name, column) in enumerate(parents))
+    known = union_all(_tagged_values(tables[name], {n: tuple(key)}) for n, (name, *key) in enumerate(parents))
     values = union_all(
-        _tagged_values(tables[name], {number: test.column for number, test in tests.items()})
+        _tagged_values(tables[name], {number: (test.column, parent_of[number][2]) for number, test in tests.items()})
         for name, tests in by_table.items()
     )
     parent_tag = looked_up("tag", {number: parents.index(parent) for number, parent in parent_of.items()})
     # Counting each value first leaves one row of a hot key for the join.
-    used = values.groupBy("tag", "value").count().selectExpr("tag AS test", f"{parent_tag} AS tag", "value", "count")
-    return used.join(known, ["tag", "value"], "left_anti").selectExpr("test", "count AS failures")
+    used = values.groupBy("tag", *_VALUE).count().selectExpr("tag AS test", f"{parent_tag} AS tag", *_VALUE, "count")
+    return used.join(known, ["tag", *_VALUE], "left_anti").selectExpr("test", "count AS failures")
 
 
-def _tagged_values(table: DataFrame, expressions: Mapping[int, str]) -> DataFrame:
-    pairs = ", ".join(f"{tag}, CAST({expression} AS STRING)" for tag, expression in expressions.items())
-    return table.selectExpr(f"stack({len(expressions)}, {pairs}) AS (tag, value)").where("value IS NOT NULL")
+def _is_integer(table: DataFrame, column: str) -> bool:
+    return dict(table.dtypes).get(column) in ("int", "bigint")
+
+
+def _tagged_values(table: DataFrame, values: Mapping[int, tuple[str, bool]]) -> DataFrame:
+    """The non-null values of some expressions, each marked as an integer or not, as a ``number`` or a ``text``."""
+    rows = ", ".join(
+        f"{tag}, CAST({value} AS BIGINT), ''" if is_integer else f"{tag}, 0L, CAST({value} AS STRING)"
+        for tag, (value, is_integer) in values.items()
+    )
+    return table.selectExpr(f"stack({len(values)}, {rows}) AS (tag, {', '.join(_VALUE)})").dropna()

@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.entities import Entity
 from tallyhouse.frames import named, union_all
+from tallyhouse.functions.ranges import id_range, near_spans
 from tallyhouse.functions.sql import is_in, literal
 from tallyhouse.functions.times import DAY, HOUR, elapsed
 from tallyhouse.operators.extraction import Logs
 from tallyhouse.operators.silver import VERSION_RANK, entries_of, is_readable, typed_rows, usable_rows
 from tallyhouse.operators.skew import join_parent
-from tallyhouse.operators.validation import list_errors
+from tallyhouse.operators.validation import inspect, list_errors
 from tallyhouse.schemas import RESOLUTIONS
 from tallyhouse.scratch import stage
+from tallyhouse.session import for_each
 
 
 def apply_resolutions(quarantine: DataFrame, resolutions: DataFrame, resolved_at: datetime) -> DataFrame:
@@ -68,10 +70,43 @@ def recheck_open_entries(quarantine: DataFrame, logs: Logs) -> DataFrame:
 
     def of(entity: Entity, bronze: DataFrame) -> DataFrame:
         entries = entries_of(quarantine, entity).where("status = 'open'").selectExpr("quarantine_id", "ingestion_id")
-        checked = list_errors(bronze.join(entries, "ingestion_id"), entity.contract)
+        checked = list_errors(entered_rows(bronze, entries), entity.contract)
         return checked.selectExpr("quarantine_id", "size(errors) AS error_count")
 
-    return union_all(of(entity, bronze) for entity, bronze in logs.items())
+    return union_all(for_each(quarantine.sparkSession, logs.items(), lambda log: of(*log)))
+
+
+def entered_rows(bronze: DataFrame, entries: DataFrame) -> DataFrame:
+    """Join entries to their rows in a log, of which only the spans of ids that have entries are read."""
+    entries = stage(entries).rows
+    per_range = entries.groupBy(*named(id_range=id_range("ingestion_id")))
+    spans = per_range.agg(*named(first="min(ingestion_id)", last="max(ingestion_id)")).drop("id_range").collect()
+    return bronze.where(near_spans("ingestion_id", spans)).join(entries, "ingestion_id")
+
+
+def release_outcomes(revalidated: DataFrame, current: DataFrame, entity: Entity) -> DataFrame:
+    """The ``ingestion_id``, ``payload``, ``entity_id`` and ``outcome`` of bronze rows whose entries were revalidated.
+
+    The outcome is the first that applies of ``invalid``, ``outdated`` (by the ``current`` row of its id, or by
+    another of these rows), ``inserted`` and ``updated``. So at most one row per id is fit to be released.
+    """
+    rows = stage(
+        inspect(revalidated, entity.contract).selectExpr(
+            "ingestion_id AS bronze_ingestion_id", "payload", "id AS entity_id", "updated_at", "is_valid"
+        )
+    ).rows
+    best = rows.where("is_valid").groupBy("entity_id").agg(*named(_best=f"max({VERSION_RANK})"))
+    rivals = current.selectExpr(f"{entity.key} AS entity_id", f"{VERSION_RANK} AS _current")
+    ranks = best.join(rivals.join(rows, "entity_id", "left_semi"), "entity_id", "left")
+    return join_parent(rows, ranks, "entity_id").selectExpr(
+        "bronze_ingestion_id AS ingestion_id",
+        "payload",
+        "entity_id",
+        f"""CASE WHEN NOT is_valid THEN 'invalid'
+                 WHEN {VERSION_RANK} < greatest(_best, _current) THEN 'outdated'
+                 WHEN _current IS NULL THEN 'inserted'
+                 ELSE 'updated' END AS outcome""",
+    )
 
 
 def error_profile(quarantine: DataFrame) -> DataFrame:

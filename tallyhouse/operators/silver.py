@@ -19,6 +19,7 @@ from tallyhouse.operators.skew import join_parent
 from tallyhouse.scratch import stage
 
 VERSION_RANK = "struct(updated_at, bronze_ingestion_id)"
+WINS = "outcome IN ('insert', 'update')"
 
 
 def typed_rows(bronze: DataFrame, entity: Entity, columns: Collection[str] | None = None) -> DataFrame:
@@ -56,11 +57,14 @@ def usable_rows(
     return flagged.where("quarantined IS NULL").drop("quarantined")
 
 
-def latest_per_key(rows: DataFrame, *keys: str) -> DataFrame:
-    """The highest ranking row of each key. Every task reduces its own rows first, so a hot key costs nothing."""
+def latest_per_key(rows: DataFrame, *keys: str, **aggregates: str) -> DataFrame:
+    """The highest ranking row of each key, and any SQL ``aggregates`` over all its rows.
+
+    Every task reduces its own rows first, so a hot key costs nothing.
+    """
     others = ", ".join(column for column in rows.columns if column not in keys)
-    latest = rows.groupBy(*keys).agg(*named(_latest=f"max_by(struct({others}), {VERSION_RANK})"))
-    return latest.selectExpr(*(column if column in keys else f"_latest.{column}" for column in rows.columns))
+    latest = rows.groupBy(*keys).agg(*named(_latest=f"max_by(struct({others}), {VERSION_RANK})", **aggregates))
+    return latest.selectExpr(*(name if name in keys else f"_latest.{name}" for name in rows.columns), *aggregates)
 
 
 def current_rows(
@@ -70,31 +74,25 @@ def current_rows(
     return latest_per_key(usable_rows(bronze, quarantine, entity, columns).drop("ingested_at"), entity.key)
 
 
-def merge(stored: DataFrame, incoming: DataFrame, key: str, watch: Sequence[str] = ()) -> DataFrame:
-    """Upsert usable rows into stored ones: the higher ranking version wins and nothing is deleted.
+def best_offers(incoming: DataFrame, key: str) -> DataFrame:
+    """A batch of usable rows reduced to the best of each key, with the number of rows ``offered`` for it."""
+    return latest_per_key(incoming, key, offered="count(*)")
+
 
-    The order in which rows are offered does not matter, nor does offering one twice. Besides the stored columns
-    the result has ``offered``, the number of incoming rows for the key; ``outcome``, one of ``insert``,
-    ``update``, ``stale`` and ``kept``; and the stored value of each ``watch`` column as ``previous_<column>``.
+def judge_offers(offers: DataFrame, stored: DataFrame | None, key: str, watch: Sequence[str] = ()) -> DataFrame:
+    """Add to :func:`best_offers` the ``outcome`` against the stored row: ``insert``, ``update`` or ``stale``.
+
+    Of stored rows only the key, the version and the ``watch`` columns are read; those are added as
+    ``previous_<column>``.
     """
-    columns = stored.columns
-    others = ", ".join(column for column in columns if column != key)
-    both = stored.selectExpr("*", "true AS _stored").unionByName(incoming.selectExpr(*columns, "false AS _stored"))
-    previous = {f"previous_{column}": f"max(IF(_stored, {column}, NULL))" for column in watch}
-    merged = both.groupBy(key).agg(
-        *named(
-            _winner=f"max_by(struct({others}, _stored), struct(updated_at, bronze_ingestion_id, _stored))",
-            _known="bool_or(_stored)",
-            offered="count_if(NOT _stored)",
-            **previous,
-        )
-    )
-    return merged.selectExpr(
-        *(column if column == key else f"_winner.{column}" for column in columns),
-        "offered",
-        """CASE WHEN offered = 0 THEN 'kept' WHEN NOT _known THEN 'insert'
-                WHEN _winner._stored THEN 'stale' ELSE 'update' END AS outcome""",
-        *previous,
+    if stored is None:
+        unset = (f"IF(false, {column}, NULL) AS previous_{column}" for column in watch)
+        return offers.selectExpr("*", *unset, "'insert' AS outcome")
+    rivals = stored.selectExpr(key, f"{VERSION_RANK} AS _stored", *(f"{name} AS previous_{name}" for name in watch))
+    return offers.join(rivals, key, "left").selectExpr(
+        "* EXCEPT (_stored)",
+        f"CASE WHEN _stored IS NULL THEN 'insert' WHEN {VERSION_RANK} > _stored THEN 'update' ELSE 'stale' END"
+        " AS outcome",
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -12,9 +12,10 @@ from tallyhouse.entities import ENTITIES, Entity
 from tallyhouse.expectations import WAREHOUSE_TESTS
 from tallyhouse.functions.sql import is_in, literal
 from tallyhouse.operators import health
-from tallyhouse.operators.quality import run_tests, tables_of
-from tallyhouse.schemas import READY, VALIDATION
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.operators.quality import DataTest, RowTest, Tables, run_tests, tables_of
+from tallyhouse.operators.star import MODELS
+from tallyhouse.schemas import VALIDATION
+from tallyhouse.sources.warehouse import Horizon, Warehouse
 
 
 @dataclass(frozen=True)
@@ -35,16 +36,12 @@ def run_source_checks(
     entities: Sequence[Entity] = ENTITIES,
     checks: Sequence[health.SourceCheck] = health.DEFAULT_SOURCE_CHECKS,
 ) -> Checked:
-    """Check the sources of some entities, and signal those that pass as ready for the transforms.
-
-    The signal is the ``ready`` checkpoint, which follows the validation cursor only while no check fires.
-    """
+    """Check the sources of some entities, and signal to the transforms which are ready: those for which none fires."""
     cursors = {entity.name: warehouse.checkpoints.get(VALIDATION, entity.name).position or 0 for entity in entities}
     is_checked = f"source_system = {literal(warehouse.source_system)} AND {is_in('resource', cursors)}"
     checked = _keep(warehouse, health.check_sources(warehouse.ledger.read().where(is_checked), checks), as_of)
-    for resource, cursor in cursors.items():
-        if resource not in checked.unhealthy:
-            warehouse.checkpoints.set(READY, resource, cursor)
+    for entity in entities:
+        warehouse.signal(entity, entity.name not in checked.unhealthy, cursors[entity.name])
     return checked
 
 
@@ -55,14 +52,43 @@ def run_global_checks(warehouse: Warehouse, as_of: datetime, limits: health.Glob
 
 
 def run_declared_tests(
-    warehouse: Warehouse, tables: Collection[str], as_of: datetime, views: Mapping[str, DataFrame] | None = None
+    warehouse: Warehouse, tables: Collection[str], as_of: datetime, views: Tables | None = None
 ) -> DataFrame:
     """Run the data tests declared on some tables. Failures are reported; they stop nothing and remove no rows."""
-    tests = [test for test in WAREHOUSE_TESTS if test.table in tables]
+    return _test(warehouse, [test for test in WAREHOUSE_TESTS if test.table in tables], as_of, views or {})
+
+
+def run_cycle_tests(warehouse: Warehouse, horizon: Horizon, as_of: datetime, everything: bool = False) -> DataFrame:
+    """Test gold in full, and of bronze and silver only the rows that have come since the last such run.
+
+    New ingestion ids lie above all earlier ones, so it is enough that they are unique among themselves. Tests that
+    need a whole silver table or the quarantine run only the first time, or with ``everything``.
+    """
+    tests, new_rows = WAREHOUSE_TESTS, {}
+    if (tested := warehouse.tested.notes()) and not everything:
+        for entity in ENTITIES:
+            after, silver = tested[entity.name], f"silver_{entity.name}"
+            new_rows[f"bronze_{entity.name}"] = warehouse.bronze(entity).read(after, horizon[entity.name])
+            new_rows[silver] = warehouse.table(silver).where(f"bronze_ingestion_id > {after}")
+        tests = [test for test in tests if test.table in MODELS or _holds_for_new_rows(test)]
+    results = _test(warehouse, tests, as_of, new_rows)
+    warehouse.tested.write(**horizon)
+    return results
+
+
+def failed_tests(results: DataFrame) -> DataFrame:
+    """The results that count against a run. An orphan in silver is only a warning: its parent may not be due yet."""
+    return results.where(f"failures > 0 AND (rule <> 'relationships' OR {is_in('table_name', MODELS)})")
+
+
+def _holds_for_new_rows(test: DataTest) -> bool:
+    return test.table.startswith("bronze_") or (test.table.startswith("silver_") and isinstance(test, RowTest))
+
+
+def _test(warehouse: Warehouse, tests: Sequence[DataTest], as_of: datetime, views: Tables) -> DataFrame:
     stored = warehouse.test_results
     if not tests:
         return stored.read([])
-    views = views or {}
     frames = {name: views[name] if name in views else warehouse.table(name) for name in tables_of(tests)}
     results = run_tests(frames, tests).selectExpr("*", f"{literal(as_of)} AS tested_at")
     return stored.read([stored.append(results)])

@@ -1,17 +1,30 @@
-"""Rebuilding silver from bronze: at once, or quarter by quarter."""
+"""Rebuilding tables from bronze: at once, or quarter by quarter."""
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
 from dataclasses import astuple, dataclass
 from datetime import date, datetime
+from functools import partial
+
+from pyspark.sql import DataFrame
 
 from tallyhouse.entities import CUSTOMERS, ENTITIES, ORDERS, Entity
 from tallyhouse.frames import named
 from tallyhouse.functions.sql import literal
 from tallyhouse.functions.times import from_micros
-from tallyhouse.operators.silver import merge, usable_rows
-from tallyhouse.plans.transform import publish_customers
+from tallyhouse.operators.silver import WINS, best_offers, usable_rows
+from tallyhouse.plans.monitoring import run_declared_tests
+from tallyhouse.plans.transform import (
+    DIMENSIONS,
+    FACTS,
+    build_gold,
+    refuse_unknown,
+    register_customers,
+    snapshot_customers,
+)
 from tallyhouse.session import concurrently, for_each
+from tallyhouse.sources.catalog import published_schemas, republish
 from tallyhouse.sources.silver import Merged
 from tallyhouse.sources.warehouse import Horizon, Warehouse
 
@@ -41,17 +54,41 @@ class BackfillStep:
     pending_count: int
 
 
-def full_refresh(warehouse: Warehouse, horizon: Horizon | None = None) -> list[Rebuilt]:
-    """Replace all silver tables by what bronze and today's quarantine give. The customer history is kept.
+def full_refresh(
+    warehouse: Warehouse, horizon: Horizon | None = None, entities: Sequence[Entity] = ENTITIES
+) -> list[Rebuilt]:
+    """Replace the entities' silver tables by what bronze and today's quarantine give. The customer history is kept.
 
     This is how a row that was quarantined after it had been merged leaves silver.
     """
     horizon = horizon or warehouse.validated()
-    rebuilt = for_each(warehouse.spark, ENTITIES, lambda entity: _rebuild(warehouse, entity, horizon[entity.name]))
-    publish_customers(warehouse, horizon)
+    rebuilt = for_each(warehouse.spark, entities, lambda entity: _rebuild(warehouse, entity, horizon[entity.name]))
+    if CUSTOMERS in entities:
+        register_customers(warehouse, horizon)
+    republish(warehouse, [f"silver_{entity.name}" for entity in entities])
     return rebuilt
 
 
+def rebuild_tables(
+    warehouse: Warehouse, tables: Collection[str], as_of: datetime, horizon: Horizon | None = None
+) -> DataFrame:
+    """Rebuild just the named silver and gold tables from scratch, silver first, and return their test results.
+
+    Nothing of their content is kept; the customer history becomes one snapshot per landing. Unknown names are
+    refused before anything is written. Incremental runs can go on from the result.
+    """
+    refuse_unknown(tables)
+    horizon = horizon or warehouse.validated()
+    full_refresh(warehouse, horizon, [entity for entity in ENTITIES if f"silver_{entity.name}" in tables])
+    if "customers_snapshot" in tables:
+        snapshot_customers(warehouse, horizon[CUSTOMERS.name], from_scratch=True)
+    gold = [name for name in (*DIMENSIONS, *FACTS) if name in tables]
+    for_each(warehouse.spark, gold, partial(build_gold, warehouse, force=True))
+    republish(warehouse, tables)
+    views = {"silver_customers": warehouse.customers_view(horizon)}
+    return run_declared_tests(warehouse, tables, as_of, views)
+
+
 def backfill_orders(warehouse: Warehouse, horizon: Horizon | None = None) -> list[BackfillStep]:
     """Replay the order log into an empty silver table, one quarter of landings per merge.
 
@@ -77,12 +114,13 @@ def backfill_orders(warehouse: Warehouse, horizon: Horizon | None = None) -> lis
             rows = map(astuple, [*done, BackfillStep(start, rows_read, *counts)])
             return {"backfill": [[day.isoformat(), *rest] for day, *rest in rows], "up_to": up_to}
 
+        gained, lost = (f"count_if({WINS} AND {column} = 'processing')" for column in ("status", "previous_status"))
         first_day = literal(start)
         rows = bronze.where(f"ingested_at >= {first_day} AND ingested_at < add_months({first_day}, 3)")
         table.merge(
             usable_rows(rows, warehouse.quarantine.read_log(ORDERS, first_id - 1), ORDERS),
             watch=["status"],
-            measures={"newly_pending": "count_if(status = 'processing') - count_if(previous_status = 'processing')"},
+            measures={"newly_pending": f"{gained} - {lost}"},
             notes=report,
         )
 
@@ -109,11 +147,12 @@ def _rebuild(warehouse: Warehouse, entity: Entity, up_to: int) -> Rebuilt:
     def reset_view() -> tuple:
         # With nothing stored behind it, the view covers all of bronze.
         table.commit_ranges(None, table.ranges())
-        current = merge(table.read(), usable, entity.key)
+        current = best_offers(usable, entity.key)
         return current.selectExpr("nvl(sum(offered), 0)", "count(*)", "max(bronze_ingestion_id)", newest).collect()[0]
 
+    is_view = entity is CUSTOMERS and not published_schemas(warehouse)
     (bronze_rows, quarantined), (usable_count, silver_rows, max_id, max_micros) = concurrently(
-        warehouse.spark, count_log, reset_view if entity is CUSTOMERS else write_table
+        warehouse.spark, count_log, reset_view if is_view else write_table
     )
     unreadable, outdated = bronze_rows - quarantined - usable_count, usable_count - silver_rows
     return Rebuilt(

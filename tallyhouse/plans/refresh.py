@@ -9,10 +9,8 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from tallyhouse.entities import ENTITIES, Entity
-from tallyhouse.expectations import WAREHOUSE_TESTS
-from tallyhouse.operators.quality import tables_of
 from tallyhouse.plans.ingestion import land_changes
-from tallyhouse.plans.monitoring import Checked, run_source_checks
+from tallyhouse.plans.monitoring import Checked, run_cycle_tests, run_source_checks
 from tallyhouse.plans.transform import Transformed, transform
 from tallyhouse.plans.validation import Validated, validate_new_rows
 from tallyhouse.session import concurrently, for_each
@@ -38,12 +36,14 @@ def refresh(
     *,
     run: Run | None = None,
     stop_on_alert: bool = False,
+    test_everything: bool = False,
 ) -> Cycle:
-    """Land and validate the changes of all entities, check their sources, then update and test every table.
+    """Land and validate the changes of all entities, check their sources, then update every table and test.
 
     ``source`` may be a folder of Parquet tables. On an empty warehouse this is the initial load. Every step
     starts from stored state, so running it again after a stop anywhere gives the same tables. With
-    ``stop_on_alert``, a fired check raises ``ChecksFired`` before silver is touched.
+    ``stop_on_alert``, a fired check raises ``ChecksFired`` before silver is touched. After the initial load,
+    rows that an earlier cycle has tested in bronze and silver are tested again only with ``test_everything``.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     tables = ParquetSource(spark, source) if isinstance(source, str) else source
@@ -56,7 +56,9 @@ def refresh(
         return run_source_checks(warehouse, as_of)
 
     def update() -> Transformed:
-        return transform(warehouse, as_of, tested=tables_of(WAREHOUSE_TESTS), store_customers=True)
+        horizon = warehouse.validated()
+        merges = transform(warehouse, as_of, horizon=horizon, tested=(), store_customers=True).merges
+        return Transformed(merges, run_cycle_tests(warehouse, horizon, as_of, test_everything))
 
     ingested = dict(zip((entity.name for entity in ENTITIES), for_each(spark, ENTITIES, ingest)))
     if stop_on_alert:
@@ -65,6 +67,4 @@ def refresh(
         transformed = update()
     else:
         checked, transformed = concurrently(spark, check, update)
-
-    warehouse.compact()
     return Cycle(warehouse, ingested, checked, transformed)

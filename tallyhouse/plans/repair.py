@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.entities import Entity
 from tallyhouse.operators.audits import reconcile
-from tallyhouse.operators.extraction import to_bronze
+from tallyhouse.operators.extraction import as_payloads, to_bronze
 from tallyhouse.operators.validation import inspect
+from tallyhouse.plans.ingestion import finish_pending_landing
 from tallyhouse.plans.transform import merge_new_rows
 from tallyhouse.plans.validation import validate_new_rows
-from tallyhouse.schemas import INGESTION
 from tallyhouse.scratch import stage
 from tallyhouse.sources.operational import Source
 from tallyhouse.sources.warehouse import Warehouse
@@ -25,7 +25,7 @@ def repair(warehouse: Warehouse, source: Source, entity: Entity, as_of: datetime
     as do those that are newer in silver. Invalid rows are not landed, since every repair would only quarantine
     them once more. The watermark does not move, and a second repair finds nothing to do.
     """
-    watermark = warehouse.checkpoints.get(INGESTION, entity.name).position
+    watermark = finish_pending_landing(warehouse, entity).position
     if watermark is None:
         raise ValueError(f"{entity.name} has never been ingested")
     log, silver = warehouse.bronze(entity), warehouse.silver(entity)
@@ -40,7 +40,7 @@ def repair(warehouse: Warehouse, source: Source, entity: Entity, as_of: datetime
     findings = stage(reconcile(rows, silver.read(), entity, watermark)).rows
     behind = findings.where("finding IN ('missing', 'stale', 'differs')").selectExpr("entity_id AS id")
     missed = stage(rows.join(behind, "id", "left_semi")).rows
-    valid = inspect(to_bronze(missed, 0, as_of, "updated_at"), entity.contract).where("is_valid")
+    valid = inspect(to_bronze(as_payloads(missed), 0, as_of), entity.contract).where("is_valid")
     if log.land(missed.join(valid, "id", "left_semi"), as_of, origin="repair"):
         bring_silver_up_to_date()
 

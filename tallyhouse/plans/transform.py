@@ -16,6 +16,7 @@ from tallyhouse.operators import star
 from tallyhouse.plans.monitoring import run_declared_tests
 from tallyhouse.scratch import scratch_scope
 from tallyhouse.session import concurrently, for_each
+from tallyhouse.sources.catalog import published_schemas, republish
 from tallyhouse.sources.silver import Merged
 from tallyhouse.sources.warehouse import Horizon, Warehouse
 
@@ -50,12 +51,13 @@ def transform(
     """Bring some tables up to date, silver first, and test them, or else the ``tested`` ones.
 
     Bronze is read as far as it is validated, unless a ``horizon`` says otherwise. The current customers are
-    published as the view ``silver_customers``; ``store_customers`` also merges them into a table behind it.
-    With a fact come any dimensions that lag behind silver, so that all its keys are found.
+    registered as the view ``silver_customers``; ``store_customers`` also merges them into a table behind it, as a
+    warehouse that is published in a catalog always does. With a fact come any dimensions that lag behind silver,
+    so that all its keys are found.
     """
-    if unknown := set(tables) - set(ALL_TABLES):
-        raise ValueError(f"no such tables: {sorted(unknown)}")
+    refuse_unknown(tables)
     horizon = horizon or warehouse.validated()
+    store_customers = store_customers or published_schemas(warehouse) is not None
     merged = [e for e in ENTITIES if f"silver_{e.name}" in tables and (store_customers or e is not CUSTOMERS)]
     steps = [partial(merge_new_rows, warehouse, entity, horizon[entity.name]) for entity in merged]
     if "customers_snapshot" in tables:
@@ -63,27 +65,40 @@ def transform(
         steps.append(partial(snapshot_customers, warehouse, horizon[CUSTOMERS.name], taken_at))
     merges = dict(zip((entity.name for entity in merged), concurrently(warehouse.spark, *steps)))
 
-    views = {"silver_customers": publish_customers(warehouse, horizon)} if "silver_customers" in tables else {}
+    views = {"silver_customers": register_customers(warehouse, horizon)} if "silver_customers" in tables else {}
     has_facts = any(name in tables for name in FACTS)
     gold = [name for name in (*DIMENSIONS, *FACTS) if name in tables or (has_facts and name in DIMENSIONS)]
     for_each(warehouse.spark, gold, partial(build_gold, warehouse))
+    republish(warehouse, {*tables, *gold})
     return Transformed(merges, run_declared_tests(warehouse, tables if tested is None else tested, as_of, views))
 
 
+def refuse_unknown(tables: Collection[str]) -> None:
+    if unknown := set(tables) - set(ALL_TABLES):
+        raise ValueError(f"no such tables: {sorted(unknown)}")
+
+
 def merge_new_rows(warehouse: Warehouse, entity: Entity, up_to: int) -> Merged:
     """Merge the bronze rows above the silver table's greatest ``bronze_ingestion_id``.
 
-    The table is its own checkpoint, so the two cannot disagree after a stop.
+    The table is its own checkpoint, so the two cannot disagree after a stop. The stored customers only stand in
+    for their view, so they also give up rows that have been quarantined since.
     """
-    table = warehouse.silver(entity)
+    table, notes = warehouse.silver(entity), None
+    if entity is CUSTOMERS:
+        notes = partial(_entries_seen, warehouse.quarantine.last_entry_id(entity))
+        if warehouse.withdrawn_customers() is not None:
+            return table.merge(warehouse.customers_view({entity.name: up_to}), from_scratch=True, notes=notes)
     state = table.state()
     rows = warehouse.usable_rows(entity, state.max_ingestion_id, up_to)
-    return state if rows is None else table.merge(rows)
+    return state if rows is None else table.merge(rows, notes=notes)
 
 
-def snapshot_customers(warehouse: Warehouse, up_to: int, taken_at: datetime | None = None) -> None:
+def snapshot_customers(
+    warehouse: Warehouse, up_to: int, taken_at: datetime | None = None, from_scratch: bool = False
+) -> None:
     """Extend the customer history: by a snapshot after each new landing, or by a single one ``taken_at``."""
-    notes = warehouse.history.notes()
+    notes = {} if from_scratch else warehouse.history.notes()
     up_to = min(up_to, warehouse.bronze(CUSTOMERS).last_landing().last_id)
     rows = warehouse.usable_rows(CUSTOMERS, notes.get("last_id"), up_to)
     if rows is None:
@@ -91,21 +106,25 @@ def snapshot_customers(warehouse: Warehouse, up_to: int, taken_at: datetime | No
     if taken_at is not None:
         taken_at = strictly_after(from_micros(notes.get("taken_at")), taken_at)
         rows = rows.selectExpr("* EXCEPT (ingested_at)", f"{literal(taken_at)} AS ingested_at")
-    warehouse.history.extend(rows, last_id=up_to, taken_at=to_micros(taken_at))
+    warehouse.history.extend(rows, from_scratch=from_scratch, last_id=up_to, taken_at=to_micros(taken_at))
 
 
-def publish_customers(warehouse: Warehouse, horizon: Horizon) -> DataFrame:
+def register_customers(warehouse: Warehouse, horizon: Horizon) -> DataFrame:
     customers = warehouse.customers_view(horizon)
     customers.createOrReplaceTempView("silver_customers")
     return customers
 
 
-def build_gold(warehouse: Warehouse, name: str) -> None:
-    """Rebuild a dimension or fact in full, unless none of its silver tables has changed since it was built."""
+def build_gold(warehouse: Warehouse, name: str, force: bool = False) -> None:
+    """Rebuild a dimension or fact in full, if any of its silver tables has changed since it was built."""
     table = warehouse.gold(name)
-    silver = dict(zip(SILVER_TABLES, [*map(warehouse.silver, ENTITIES), warehouse.history]))
     _, inputs = star.MODELS[name]
-    versions = [silver[source].version() for source in inputs]
-    if table.notes().get("built_from") != versions:
+    # Parts are named after their writes, so the greatest tells when a table's rows last changed.
+    versions = [max(warehouse.stored(source).parts(), default=None) for source in inputs]
+    if force or table.notes().get("built_from") != versions:
         with scratch_scope():
             table.replace(star.build(warehouse.spark, name, warehouse.table), built_from=versions)
+
+
+def _entries_seen(last_entry_id: int, _merged: Merged) -> dict[str, int]:
+    return {"last_entry_id": last_entry_id}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,10 +17,10 @@ from tallyhouse.plans.drill import restart_drill
 from tallyhouse.plans.ingestion import ingest
 from tallyhouse.plans.repair import repair
 from tallyhouse.queries.trial import continued_warehouse, empty_warehouse
-from tallyhouse.schemas import INGESTION, VALIDATION
+from tallyhouse.schemas import INGESTION
 from tallyhouse.scratch import scratch_folder
 from tallyhouse.session import for_each
-from tallyhouse.sources.export import Export, ExportTimes
+from tallyhouse.sources.export import Export
 
 
 def ingest_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,11 +51,9 @@ def ingest_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_entity(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     """The rows that one ingestion run lands, read back from bronze, with their verdict and the new watermark."""
     export = Export(spark, data_dir)
-    warehouse = continued_warehouse(export, [entity], quarantine=False)
+    warehouse = continued_warehouse(export, [entity])
     log = warehouse.bronze(entity)
     earlier = log.last_landing().last_id
-    # The log's backlog is left to the validation jobs; this run answers for its own rows.
-    warehouse.checkpoints.set(VALIDATION, entity.name, earlier)
     ingest(warehouse, export.source, entity, export.times.source_time)
 
     entries = warehouse.quarantine.read_log(entity, earlier).selectExpr("ingestion_id", "true AS has_entry")
@@ -89,10 +88,11 @@ def extract_incremental(
     data_dir: str,
     entity: Entity = SHIPMENTS,
     column: str = "delivered_at",
-    watermark: datetime | None = ExportTimes.warehouse_time,
+    watermark: datetime | Literal["stored"] | None = "stored",
 ) -> DataFrame:
     """The rows above a watermark, or all without one, and the next watermark: by default, new deliveries."""
-    rows = Export(spark, data_dir).source.changes(entity, watermark, column)
+    export = Export(spark, data_dir)
+    rows = export.source.changes(entity, export.times.warehouse_time if watermark == "stored" else watermark, column)
     return rows.withColumn("next_watermark", rows.selectExpr(f"max({quoted(column)})").scalar())
 
 

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.entities import ENTITIES
+from tallyhouse.entities import ENTITIES, Entity
+from tallyhouse.frames import union_all
+from tallyhouse.functions.sql import literal
 from tallyhouse.functions.times import DAY
 from tallyhouse.operators.quarantine import blocked_entities, daily_backlog, error_profile
+from tallyhouse.plans.release import release_revalidated
 from tallyhouse.plans.triage import close_superseded, revalidate_open
 from tallyhouse.plans.validation import validate_from_start
 from tallyhouse.queries.trial import continued_warehouse
@@ -56,6 +59,28 @@ def quarantine_revalidate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revalidate the open entries, bring the rows that deserve it back into silver, and say what became of each."""
+    export = Export(spark, data_dir)
+    warehouse, as_of = continued_warehouse(export), export.times.warehouse_time
+    revalidate_open(warehouse, as_of)
+
+    def release(entity: Entity) -> DataFrame:
+        outcomes = release_revalidated(warehouse, entity, as_of, validate=False)
+        return outcomes.selectExpr("*", f"{literal(entity.name)} AS bronze_table")
+
+    outcomes = union_all(for_each(spark, ENTITIES, release))
+    entries = warehouse.quarantine.read().where("status = 'revalidated'")
+    return entries.join(outcomes, ["bronze_table", "ingestion_id"], "left").selectExpr(
+        "quarantine_id",
+        "bronze_table",
+        "ingestion_id",
+        "entity_id",
+        "coalesce(outcome, 'no_row') AS outcome",
+        "silver_updated_at",
+    )
+
+
 def quarantine_error_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields and error types fill the quarantine, for triage."""
     return error_profile(Export(spark, data_dir).quarantine())

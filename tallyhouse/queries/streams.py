@@ -1,17 +1,16 @@
 """The streaming jobs, fed with an export's tables.
 
-Each table is replayed in three slices of time, and the job restarts from its checkpoint for each. Where the
-order of arrival does not matter, slices arrive out of order, as they may from a live feed.
+Each table is replayed in three slices of time, and the job restarts from its checkpoint for each. Bronze logs
+are followed just as live ones are. Other tables arrive as files, newest first, as they may from a live feed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from datetime import timedelta
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.entities import CUSTOMER_ATTRIBUTES, CUSTOMERS, ORDER_ITEMS, ORDERS, SHIPMENTS, Entity
 from tallyhouse.operators.parsing import read_fields
@@ -21,7 +20,7 @@ from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.bronze import start_landing, start_validation
 from tallyhouse.streaming.health import start_source_health
 from tallyhouse.streaming.orders import start_daily_revenue, start_order_tracking
-from tallyhouse.streaming.replay import replay, time_slices
+from tallyhouse.streaming.replay import StartJob, replay_logs, replay_table
 from tallyhouse.streaming.silver import start_customer_history, start_latest_state
 
 # How long before the export's time a table is cut. The ledger keeps only recent runs.
@@ -32,8 +31,8 @@ _LEDGER_CUTS = (timedelta(days=3), timedelta(hours=3))
 def stream_landing(spark: SparkSession, data_dir: str, entity: Entity = ORDER_ITEMS) -> DataFrame:
     """The bronze log that landing a stream of source rows gives, exactly once across restarts."""
     export, warehouse = Export(spark, data_dir), empty_warehouse(spark)
-    rows = _slices(export, export.source.changes(entity), "updated_at", _TABLE_CUTS)
-    _replay(warehouse, partial(start_landing, entity=entity), rows[::-1])
+    job, cuts = partial(start_landing, warehouse=warehouse, entity=entity), _cuts(export, _TABLE_CUTS)
+    replay_table(export.source.changes(entity), "updated_at", cuts, warehouse.folder / "inbox", job)
     landed = read_fields(warehouse.bronze(entity).read(), entity.fields)
     return landed.selectExpr(*entity.source_schema.names, "ingestion_id", "ingested_at", "payload")
 
@@ -43,7 +42,7 @@ def stream_validation(spark: SparkSession, data_dir: str, entity: Entity = ORDER
     export = Export(spark, data_dir)
     warehouse = continued_warehouse(export, entities=())
     last_existing = warehouse.quarantine.last_entry_id()
-    _replay(warehouse, partial(start_validation, entity=entity), _log_slices(export, entity)[::-1])
+    _follow(export, warehouse, partial(start_validation, entity=entity), entity)
     error_list = "array_join(transform(errors, e -> concat(coalesce(get(e.loc, 0), ''), ':', e.type)), ',')"
     added = warehouse.quarantine.read().where(f"quarantine_id > {last_existing}")
     return added.selectExpr("ingestion_id", "resource_pk", f"{error_list} AS error_list", "status")
@@ -52,14 +51,14 @@ def stream_validation(spark: SparkSession, data_dir: str, entity: Entity = ORDER
 def stream_latest_state(spark: SparkSession, data_dir: str, entity: Entity = ORDERS) -> DataFrame:
     """A silver table kept current from the bronze stream, each batch validated before it is merged."""
     export, warehouse = Export(spark, data_dir), empty_warehouse(spark)
-    _replay(warehouse, partial(start_latest_state, entity=entity), _log_slices(export, entity)[::-1])
+    _follow(export, warehouse, partial(start_latest_state, entity=entity), entity)
     return warehouse.silver(entity).read()
 
 
 def stream_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type-2 customer history kept current from the bronze stream."""
     export, warehouse = Export(spark, data_dir), empty_warehouse(spark)
-    _replay(warehouse, start_customer_history, _log_slices(export, CUSTOMERS))
+    _follow(export, warehouse, start_customer_history, CUSTOMERS)
     history = warehouse.history.read()
     return history.selectExpr("customer_id", "valid_from", "valid_to", "bronze_ingestion_id", *CUSTOMER_ATTRIBUTES)
 
@@ -68,7 +67,7 @@ def stream_order_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's status and shipment progress, kept current from the order and shipment streams."""
     export = Export(spark, data_dir)
     warehouse = continued_warehouse(export, entities=())
-    _replay(warehouse, start_order_tracking, _log_slices(export, ORDERS), _log_slices(export, SHIPMENTS)[::-1])
+    _follow(export, warehouse, start_order_tracking, ORDERS, SHIPMENTS)
     return warehouse.table("order_tracking")
 
 
@@ -76,24 +75,21 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per day, kept current from the order and item streams."""
     export = Export(spark, data_dir)
     warehouse = continued_warehouse(export, entities=())
-    _replay(warehouse, start_daily_revenue, _log_slices(export, ORDERS), _log_slices(export, ORDER_ITEMS)[::-1])
+    _follow(export, warehouse, start_daily_revenue, ORDERS, ORDER_ITEMS)
     return warehouse.table("daily_revenue")
 
 
 def stream_source_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's health and ready signal, kept current from the stream of ledger rows."""
     export, warehouse = Export(spark, data_dir), empty_warehouse(spark)
-    _replay(warehouse, start_source_health, _slices(export, export.run_ledger(), "started_at", _LEDGER_CUTS)[::-1])
+    job, cuts = partial(start_source_health, warehouse=warehouse), _cuts(export, _LEDGER_CUTS)
+    replay_table(export.run_ledger(), "started_at", cuts, warehouse.folder / "inbox", job)
     return warehouse.table("source_health")
 
 
-def _slices(export: Export, rows: DataFrame, column: str, ages: Sequence[timedelta]) -> list[DataFrame]:
-    return time_slices(rows, column, [export.times.warehouse_time - age for age in ages])
+def _cuts(export: Export, ages: Sequence[timedelta]) -> list[datetime]:
+    return [export.times.warehouse_time - age for age in ages]
 
 
-def _log_slices(export: Export, entity: Entity) -> list[DataFrame]:
-    return _slices(export, export.bronze(entity), "ingested_at", _TABLE_CUTS)
-
-
-def _replay(warehouse: Warehouse, start_job: Callable[..., StreamingQuery], *tables: Sequence[DataFrame]) -> None:
-    replay(warehouse.folder / "inbox", partial(start_job, warehouse=warehouse), *tables)
+def _follow(export: Export, warehouse: Warehouse, start_job: StartJob, *entities: Entity) -> None:
+    replay_logs(export, warehouse, entities, _cuts(export, _TABLE_CUTS), partial(start_job, warehouse=warehouse))

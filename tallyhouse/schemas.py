@@ -6,7 +6,6 @@ from pyspark.sql import types as T
 
 INGESTION = "ingestion"
 VALIDATION = "validation"
-READY = "ready"
 
 RUN_STATUSES = ("running", "success", "failed")
 RESOLUTIONS = ("revalidated", "superseded", "wont_fix")

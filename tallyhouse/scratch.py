@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,7 +66,10 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
+    # In local mode there is only this machine, and nothing needs the folder once the application has ended.
+    folder = Location(spark, Path(tempfile.gettempdir()).as_uri()).new_folder("tallyhouse")
+    folder.remove_on_exit()
+    context.setCheckpointDir(folder.uri)
     return context.getCheckpointDir()

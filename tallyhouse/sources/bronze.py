@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.files import Location
 from tallyhouse.functions.times import from_micros, strictly_after, to_micros
-from tallyhouse.operators.extraction import between_ids, to_bronze
+from tallyhouse.operators.extraction import as_payloads, between_ids, to_bronze
 from tallyhouse.schemas import BRONZE
 from tallyhouse.sources.tables import Table
 
@@ -25,6 +25,8 @@ class Landing:
     watermark: datetime | None = None
     origin: str | None = None
     """Names the piece of work that landed the rows, so that its retry can tell that they are there."""
+    after_id: int | None = None
+    """The last id of the landing before, if there was one."""
 
 
 class BronzeLog:
@@ -39,17 +41,29 @@ class BronzeLog:
 
     def read(self, after: int | None = None, up_to: int | None = None) -> DataFrame:
         """The rows with an id above ``after`` and at most ``up_to``. Earlier landings are not even opened."""
-        newer = takewhile(lambda commit: after is None or commit.notes["last_id"] > after, self.table.commits())
-        return between_ids(self.table.read(newer), after, up_to)
+        newer = list(takewhile(lambda commit: after is None or commit.notes["last_id"] > after, self.table.commits()))
+        committed = between_ids(self.table.read(newer), up_to=newer[0].notes["last_id"] if newer else None)
+        return between_ids(committed, after, up_to)
 
     def land(
         self, rows: DataFrame, clock: datetime, origin: str | None = None, watermark_column: str = "updated_at"
     ) -> Landing | None:
         """Append source rows, valid or not, as one landing after all earlier ones. No rows make no landing."""
+        return self._append(as_payloads(rows, watermark_column), clock, origin)
+
+    def land_again(self, bronze: DataFrame, clock: datetime, origin: str) -> Landing | None:
+        """Append the payloads of bronze rows once more, unchanged, under new ids."""
+        return self._append(bronze.selectExpr("payload", "CAST(NULL AS TIMESTAMP) AS watermark"), clock, origin)
+
+    def adopt(self, files: Location, last_id: int, ingested_at: datetime | None = None) -> None:
+        """Continue an existing log, of which the rows up to ``last_id`` count. A later call may raise that id."""
+        self.table.adopt(files, after_id=self._last_id(), last_id=last_id, ingested_at=to_micros(ingested_at))
+
+    def _append(self, payloads: DataFrame, clock: datetime, origin: str | None) -> Landing | None:
         previous = self.last_landing()
         ingested_at = strictly_after(previous.ingested_at, clock)
         draft = self.table.draft(
-            to_bronze(rows, max(previous.last_id, 0), ingested_at, watermark_column),
+            to_bronze(payloads, max(previous.last_id, 0), ingested_at),
             last_id="max(ingestion_id)",
             row_count="count(*)",
             watermark="unix_micros(max(watermark))",
@@ -57,9 +71,9 @@ class BronzeLog:
         if not draft.measured["row_count"]:
             draft.discard()
             return None
-        self.table.commit(draft, **draft.measured, ingested_at=to_micros(ingested_at), origin=origin)
+        notes = {"after_id": self._last_id(), "ingested_at": to_micros(ingested_at), "origin": origin}
+        self.table.commit(draft, **draft.measured, **notes)
         return self.last_landing()
 
-    def adopt(self, files: Location, last_id: int, ingested_at: datetime | None) -> None:
-        """Continue an existing log whose greatest id and landing time are known."""
-        self.table.adopt(files, last_id=last_id, ingested_at=to_micros(ingested_at))
+    def _last_id(self) -> int | None:
+        return self.table.notes().get("last_id")

@@ -16,7 +16,7 @@ from tallyhouse.functions.times import from_micros, now, to_micros
 from tallyhouse.operators.progress import Position, stored_position
 from tallyhouse.schemas import CHECKPOINT_KEY, CHECKPOINTS
 from tallyhouse.scratch import scratch_scope, stage
-from tallyhouse.sources.tables import Table
+from tallyhouse.sources.tables import Record, Table
 
 
 @dataclass(frozen=True)
@@ -57,13 +57,13 @@ class Checkpoints:
             raise TypeError(f"a checkpoint is a timestamp or an integer, not {position!r}")
         key, revision = [stage, self.source_system, resource], to_micros(now())
         micros, number = (to_micros(position), None) if isinstance(position, datetime) else (None, position)
-        self._single(key).clear(key=key, values=[micros, number, revision], bulk_version=self._bulk.version())
+        self._single(key).write(key=key, values=[micros, number, revision], bulk_version=self._bulk.version())
         return Checkpoint(position, revision)
 
     def read(self) -> DataFrame:
         newer = []
         for name in self.folder.names():
-            single = Table(self.folder / name).notes()
+            single = Record(self.folder / name).notes()
             if "key" in single and single["bulk_version"] == self._bulk.version():
                 micros, number, revision = single["values"]
                 newer.append((*single["key"], from_micros(micros), number, from_micros(revision)))
@@ -86,8 +86,8 @@ class Checkpoints:
         with scratch_scope():
             self._bulk.replace(_overlaid(self.read(), stage(checked).rows))
 
-    def _single(self, key: list[str]) -> Table:
-        return Table(self.folder / "+".join(quote(part, safe="") for part in key), CHECKPOINTS)
+    def _single(self, key: list[str]) -> Record:
+        return Record(self.folder / "+".join(quote(part, safe="") for part in key))
 
 
 def _values_of(checkpoints: DataFrame, key: list[str]) -> Row | None:

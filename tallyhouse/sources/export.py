@@ -6,7 +6,7 @@ The folder holds ``src_<entity>.parquet``, ``bronze_<entity>.parquet``, ``quaran
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -21,7 +21,7 @@ from tallyhouse.functions.times import from_micros, in_utc
 from tallyhouse.operators.extraction import stack_logs
 from tallyhouse.operators.history import snapshot_history
 from tallyhouse.operators.silver import current_rows, usable_rows
-from tallyhouse.schemas import BRONZE, CHECKPOINTS, INGESTION, QUARANTINE, READY, RUN_LEDGER, VALIDATION
+from tallyhouse.schemas import BRONZE, CHECKPOINTS, INGESTION, QUARANTINE, RUN_LEDGER, VALIDATION
 from tallyhouse.session import concurrently, configure, for_each
 from tallyhouse.sources.operational import ParquetSource
 from tallyhouse.sources.warehouse import Warehouse
@@ -114,8 +114,8 @@ class Export:
         def adopt_log(entity: Entity, extent: LogExtent) -> None:
             warehouse.bronze(entity).adopt(self._path(f"bronze_{entity.name}"), extent.last_id, extent.last_landed)
             warehouse.checkpoints.set(INGESTION, entity.name, self.times.warehouse_time)
-            for stage in (VALIDATION, READY):
-                warehouse.checkpoints.set(stage, entity.name, extent.cursor)
+            warehouse.checkpoints.set(VALIDATION, entity.name, extent.cursor)
+            warehouse.signal(entity, ready=True, cursor=extent.cursor)
 
         if warehouse.folder.names():
             raise FileExistsError(f"{warehouse.folder.uri} already holds a warehouse")
@@ -123,6 +123,21 @@ class Export:
         if quarantine:
             tasks.append(lambda: warehouse.quarantine.adopt(self._path("quarantine")))
         concurrently(self.spark, *tasks)
+        warehouse.tested.write(**warehouse.validated())
+
+    def last_ids_before(self, cuts: Sequence[datetime], entities: Sequence[Entity]) -> list[dict[Entity, int]]:
+        """Each log's greatest id landed before each cut, and then its greatest of all. Logs with none are left out."""
+        ids = [f"max(IF(ingested_at < {literal(cut)}, ingestion_id, NULL))" for cut in sorted(cuts)]
+        per_log = stack_logs(self.logs(entities)).groupBy("bronze_table")
+        found = dict(per_log.agg(*named(ids=f"array({', '.join([*ids, 'max(ingestion_id)'])})")).collect())
+        logs = {entity: found[entity.name] for entity in entities if entity.name in found}
+        steps = range(len(cuts) + 1)
+        return [{entity: last[step] for entity, last in logs.items() if last[step] is not None} for step in steps]
+
+    def reveal(self, warehouse: Warehouse, last_ids: Mapping[Entity, int]) -> None:
+        """Let a warehouse's logs hold the exported rows up to some ids, as if they had just landed."""
+        for entity, last_id in last_ids.items():
+            warehouse.bronze(entity).adopt(self._path(f"bronze_{entity.name}"), last_id)
 
     def _path(self, table: str) -> Location:
         return self.folder / f"{table}.parquet"

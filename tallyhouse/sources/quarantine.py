@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -39,18 +40,26 @@ class Quarantine:
 
     def read_log(self, entity: Entity, after: int | None = None) -> DataFrame:
         """The entries for one log's rows above an ingestion id. Appends without such entries are not opened."""
-
-        def may_have_some(commit: Commit) -> bool:
-            notes = commit.notes
-            if "bronze_table" not in notes:
-                return True
-            return notes["bronze_table"] == entity.name and (after is None or notes["last_ingestion_id"] > after)
-
-        return between_ids(entries_of(self.table.read(filter(may_have_some, self.table.commits())), entity), after)
-
-    def last_entry_id(self) -> int:
-        """No entry has a greater id, and every later one will."""
-        return max([0, *(commit.notes["last_entry_id"] or 0 for commit in self.table.commits())])
+        commits = self._commits_of(entity)
+        if after is not None:
+            commits = [commit for commit in commits if commit.notes.get("last_ingestion_id", after + 1) > after]
+        return between_ids(entries_of(self.table.read(commits), entity), after)
+
+    def entered_late(self, entity: Entity, after_entry: int, up_to: int) -> DataFrame | None:
+        """A log's entries since ``after_entry`` for rows up to an ingestion id, or None if there surely are none."""
+        commits = [
+            commit
+            for commit in self._commits_of(entity)
+            if _last_entry_id([commit]) > after_entry and commit.notes.get("first_ingestion_id", up_to) <= up_to
+        ]
+        if not commits:
+            return None
+        entries = entries_of(self.table.read(commits), entity)
+        return between_ids(entries.where(f"quarantine_id > {after_entry}"), up_to=up_to)
+
+    def last_entry_id(self, entity: Entity | None = None) -> int:
+        """No entry, or none of the entity's log, has a greater id, and every later one will."""
+        return _last_entry_id(self._commits_of(entity) if entity else self.table.commits())
 
     def add(self, rejected: DataFrame, entity: Entity, at: datetime, after: int | None = None) -> Added:
         """Open an entry for each rejection that has none yet, so adding the same rows again changes nothing.
@@ -78,6 +87,7 @@ class Quarantine:
             rejected="count(*)",
             added="count_if(has_entry IS NULL)",
             last_entry_id="max(quarantine_id)",
+            first_ingestion_id="min(ingestion_id)",
             last_ingestion_id="max(ingestion_id)",
         )
         if draft.measured["added"]:
@@ -89,16 +99,25 @@ class Quarantine:
     def resolve(self, resolutions: DataFrame, at: datetime) -> int:
         """Close the entries named by ``(quarantine_id, status)`` rows and return how many there were.
 
-        A closed entry still keeps its row out of silver.
+        A closed entry still keeps its row out of silver. Entries that are added meanwhile stay as they are.
         """
         read = list(self.table.commits())
         with scratch_scope():
             resolved = apply_resolutions(self.table.read(read), resolutions, at)
             draft = self.table.draft(resolved, closed="count_if(changed)")
-        self.table.commit_instead_of(read, draft, last_entry_id=self.last_entry_id())
+        self.table.commit(draft, replacing=read, last_entry_id=_last_entry_id(read))
         return draft.measured["closed"]
 
     def adopt(self, files: Location) -> None:
         """Continue an existing quarantine."""
         entries = read_parquet(files.spark, [files.uri], QUARANTINE)
         self.table.adopt(files, last_entry_id=entries.selectExpr("max(quarantine_id)").first()[0])
+
+    def _commits_of(self, entity: Entity) -> list[Commit]:
+        """The appends for one log, and the writes that hold entries of all."""
+        commits = self.table.commits()
+        return [commit for commit in commits if commit.notes.get("bronze_table", entity.name) == entity.name]
+
+
+def _last_entry_id(commits: Iterable[Commit]) -> int:
+    return max([0, *(commit.notes["last_entry_id"] or 0 for commit in commits)])

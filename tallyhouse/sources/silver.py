@@ -11,10 +11,11 @@ from pyspark.sql import types as T
 
 from tallyhouse.entities import Entity
 from tallyhouse.files import Location
+from tallyhouse.functions.ranges import in_ranges
 from tallyhouse.functions.sql import literal
 from tallyhouse.operators.history import snapshot_history
-from tallyhouse.operators.silver import merge
-from tallyhouse.scratch import scratch_scope
+from tallyhouse.operators.silver import WINS, best_offers, judge_offers
+from tallyhouse.scratch import scratch_scope, stage
 from tallyhouse.sources.tables import RangedTable
 
 
@@ -51,35 +52,49 @@ class SilverTable(RangedTable):
         measures: Mapping[str, str] | None = None,
         notes: Callable[[Merged], dict[str, Any]] | None = None,
     ) -> Merged:
-        """Upsert usable rows, rewriting only the id ranges that they fall into.
+        """Upsert usable rows: the higher ranking version wins, in whatever order and however often it is offered.
 
-        ``measures`` are SQL aggregates over the output of :func:`~tallyhouse.operators.silver.merge`. What
-        ``notes`` makes of the result is committed together with the rows.
+        The batch is reduced to a row per key and compared with the stored keys and versions. Only the id ranges
+        in which a row wins are rewritten. ``measures`` are SQL aggregates over the output of
+        :func:`~tallyhouse.operators.silver.judge_offers`. What ``notes`` makes of the result is committed
+        together with the rows.
         """
-        before = Merged() if from_scratch else self.state()
+        before, stored = (Merged(), ()) if from_scratch else (self.state(), self.ranges())
         measures = measures or {}
+        newest_winner = f"max(IF({WINS}, bronze_ingestion_id, NULL))"
         counts = {
             "total_rows": f"{before.total_rows} + count_if(outcome = 'insert')",
-            "max_ingestion_id": f"greatest(max(bronze_ingestion_id), {literal(before.max_ingestion_id)})",
+            "max_ingestion_id": f"greatest({newest_winner}, {literal(before.max_ingestion_id)})",
             "offered": "coalesce(sum(offered), 0)",
             "inserted": "count_if(outcome = 'insert')",
             "updated": "count_if(outcome = 'update')",
             "stale": "count_if(outcome = 'stale')",
         }
+
+        def result_of(found: Mapping[str, Any]) -> tuple[Merged, dict[str, Any]]:
+            merged = Merged(**{name: found[name] for name in counts}, measured={name: found[name] for name in measures})
+            state = {"total_rows": merged.total_rows, "max_ingestion_id": merged.max_ingestion_id}
+            return merged, state | (notes(merged) if notes else {})
+
+        offers = best_offers(incoming.select(*self.schema.names), self.key)
+        if not stored:
+            draft = self.draft(judge_offers(offers, None, self.key, watch), **counts, **measures)
+            merged, state = result_of(draft.measured)
+            self.commit_ranges(draft, self.ranges(), **state)
+            return merged
+
         with scratch_scope():
-            incoming, ranges = (incoming, set()) if from_scratch else self.touched_by(incoming)
-            draft = self.draft(merge(self.read_ranges(ranges), incoming, self.key, watch), **counts, **measures)
-        measured = {name: draft.measured[name] for name in measures}
-        merged = Merged(**{name: draft.measured[name] for name in counts}, measured=measured)
-
-        state = {"total_rows": merged.total_rows, "max_ingestion_id": merged.max_ingestion_id}
-        state |= notes(merged) if notes else {}
-        if from_scratch or merged.inserted or merged.updated:
-            self.commit_ranges(draft, self.ranges() if from_scratch else ranges, **state)
-        else:
-            draft.discard()
-            if notes:
-                self.commit_ranges(None, **state)
+            rivals = self.read()
+            if len(stored) > 1:
+                staged = stage(offers, ranges=self.ranges_where())
+                offers = staged.rows
+                rivals = self.read_ranges(staged.measured["ranges"]).join(offers, self.key, "left_semi")
+            outcomes = judge_offers(offers, rivals, self.key, watch)
+            judged = stage(outcomes, ranges=self.ranges_where(WINS), **counts, **measures)
+            merged, state = result_of(judged.measured)
+            if judged.measured["ranges"] or notes:
+                winners = judged.rows.where(WINS)
+                self.replace_keys(winners, winners, judged.measured["ranges"], **state)
         return merged
 
 
@@ -90,9 +105,17 @@ class HistoryTable(RangedTable):
         times = [T.StructField(name, T.TimestampType()) for name in ("ingested_at", "valid_from", "valid_to")]
         super().__init__(folder, entity.key, T.StructType([*entity.silver_schema, *times]))
 
-    def extend(self, rows: DataFrame, **notes: Any) -> None:
-        """Take a snapshot at each ``ingested_at`` of the usable rows. Taking one again changes nothing."""
+    def extend(self, rows: DataFrame, *, from_scratch: bool = False, **notes: Any) -> None:
+        """Take a snapshot at each ``ingested_at`` of the usable rows. Taking one again changes nothing.
+
+        Only the versions of the rows' own keys are sorted again, and only ranges that gain one are rewritten.
+        """
         with scratch_scope():
-            rows, ranges = self.touched_by(rows)
-            draft = self.draft(snapshot_history(rows, self.key, self.read_ranges(ranges)))
-        self.commit_ranges(draft, ranges, **notes)
+            if from_scratch or not self.ranges():
+                self.replace(snapshot_history(rows, self.key), **notes)
+                return
+            offered = stage(rows.selectExpr("*", "true AS _is_new"), ranges=self.ranges_where())
+            earlier = self.read_ranges(offered.measured["ranges"]).join(offered.rows, self.key, "left_semi")
+            versions = snapshot_history(offered.rows, self.key, earlier.selectExpr("*", "false AS _is_new"))
+            (ranges,) = versions.selectExpr(self.ranges_where("_is_new")).first()
+            self.replace_keys(versions.where(in_ranges(self.key, ranges)), offered.rows, ranges, **notes)

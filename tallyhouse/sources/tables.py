@@ -1,10 +1,10 @@
 """Parquet tables that a stopped job cannot leave half written.
 
 Overwriting a Parquet folder deletes it first, and Spark refuses to overwrite what it is reading. So every write
-goes to a new numbered folder, and counts once a small marker file has been put there. Readers see the table
-either before a write or after it, and files are never changed or deleted under them.
+goes to a new numbered folder, and counts once a small marker of the same name has been put in ``commits``. Readers
+see the table either before a write or after it, and files are never changed or deleted under them.
 
-Appends may overlap with each other. There are no locks, so any other write should have the table to itself.
+There are no locks. Appends may overlap with anything that names what it replaces; any other two writes may not.
 """
 
 from __future__ import annotations
@@ -19,20 +19,14 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.files import Location, NewFolder
 from tallyhouse.frames import read_parquet, write_parquet
-from tallyhouse.functions.sql import is_in
-from tallyhouse.scratch import stage
+from tallyhouse.functions.ranges import id_range
 
-_MARKER = "_committed.json"
 _WRITE_NAME = re.compile(r"\d{10}-[0-9a-f]+")
 
 
-class WriteConflict(Exception):
-    """Another job rewrote the table meanwhile. This write does not count, and can be tried again."""
-
-
 @dataclass(frozen=True)
 class Commit:
-    """A write that counts."""
+    """A write that counts: the content of its marker."""
 
     name: str
     parts: list[str]
@@ -40,6 +34,9 @@ class Commit:
     schema: dict[str, Any] | None
     notes: dict[str, Any]
     """Whatever the writer needs to know next time. Being in the marker, it is stored together with the rows."""
+    is_whole_table: bool
+    replaces: list[str]
+    """The names of the earlier commits whose rows this one stands for."""
 
 
 @dataclass(frozen=True)
@@ -54,25 +51,28 @@ class Draft:
         self.folder.remove()
 
 
-@dataclass(frozen=True)
-class _Marker:
-    name: str
-    commits: list[Commit]
-    is_whole_table: bool
-
-
-class _MarkedFolders:
+class StoredTable:
     """The reading side of a table. Without a ``schema`` it takes that of the rows written to it."""
 
     def __init__(self, folder: Location, schema: StructType | None = None) -> None:
         self.spark = folder.spark
         self.folder = folder
+        self.markers = folder / "commits"
         self.schema = schema
-        self._known_markers: dict[str, _Marker] = {}
+        self._opened: dict[str, Commit] = {}
 
     def commits(self) -> Iterator[Commit]:
         """The writes that make up the table, newest first."""
-        return (commit for marker in self._markers() for commit in marker.commits)
+        replaced: set[str] = set()
+        for name in reversed(self._committed_names()):
+            if name in replaced:
+                continue
+            if name not in self._opened:
+                self._opened[name] = Commit(**self._marker(name).read_json())
+            yield (commit := self._opened[name])
+            if commit.is_whole_table:
+                return
+            replaced.update(commit.replaces)
 
     def notes(self) -> dict[str, Any]:
         """The notes of the newest write."""
@@ -84,58 +84,61 @@ class _MarkedFolders:
 
     def read(self, commits: Iterable[Commit] | None = None) -> DataFrame:
         """The table's rows as of now, or only those of some of its :meth:`commits`."""
-        chosen = self.commits() if commits is None else commits
-        return self._read_parts(part for commit in chosen for part in commit.parts)
+        return self._read_parts(self.parts(commits))
+
+    def parts(self, commits: Iterable[Commit] | None = None) -> list[str]:
+        """The parts that hold those rows. They change when the rows do, but not with the notes."""
+        return sorted({part for commit in (self.commits() if commits is None else commits) for part in commit.parts})
 
     def superseded(self) -> list[str]:
-        """The folders that later writes have replaced in full. They can be deleted once no reader is left."""
-        since = next((marker.name for marker in self._markers() if marker.is_whole_table), "")
-        used = {path.partition("/")[0] for commit in self.commits() for path in commit.parts}
-        return [(self.folder / name).uri for name in self._write_names() if name < since and name not in used]
-
-    def _markers(self) -> Iterator[_Marker]:
-        for name in reversed(self._write_names()):
-            if name not in self._known_markers:
-                file = self.folder / name / _MARKER
-                if not file.exists():
-                    continue
-                content = file.read_json()
-                commits = [Commit(**commit) for commit in content["commits"]]
-                self._known_markers[name] = _Marker(name, commits, content["is_whole_table"])
-            yield self._known_markers[name]
-            if self._known_markers[name].is_whole_table:
-                return
+        """The folders and markers that later writes have replaced. They can be deleted once no reader is left."""
+        live = list(self.commits())
+        since = next((commit.name for commit in live if commit.is_whole_table), "")
+        replaced = {name for commit in live for name in commit.replaces}
+        used = {part.partition("/")[0] for part in self.parts(live)}
+        written = set(filter(_WRITE_NAME.fullmatch, self.folder.names()))
+        unused = [(name, self.folder / name) for name in sorted(written - used)]
+        unused += [(name, self._marker(name)) for name in self._committed_names()]
+        return [location.uri for name, location in unused if name < since or name in replaced]
 
     def _read_parts(self, parts: Iterable[str]) -> DataFrame:
         paths = [part if ":" in part else (self.folder / part).uri for part in parts]
         return read_parquet(self.spark, paths, self._schema())
 
     def _schema(self) -> StructType:
-        if self.schema:
+        if self.schema is not None:
             return self.schema
         for commit in self.commits():
             return StructType.fromJson(commit.schema)
         raise FileNotFoundError(f"no table has been written to {self.folder.uri}")
 
-    def _write_names(self) -> list[str]:
-        return [name for name in self.folder.names() if _WRITE_NAME.fullmatch(name)]
+    def _marker(self, name: str) -> Location:
+        return self.markers / f"{name}.json"
+
+    def _committed_names(self) -> list[str]:
+        return list(filter(_WRITE_NAME.fullmatch, (name.removesuffix(".json") for name in self.markers.names())))
 
     def _new_folder(self) -> NewFolder:
-        last = max((int(name.partition("-")[0]) for name in self._write_names()), default=0)
+        last = max((int(name.partition("-")[0]) for name in self._committed_names()), default=0)
         return self.folder.new_folder(f"{last + 1:010}")
 
-    def _commit(self, draft: Draft | None, parts: list[str], notes: dict[str, Any], *, replaces: bool) -> Commit:
+    def _commit(
+        self,
+        draft: Draft | None,
+        parts: list[str],
+        notes: dict[str, Any],
+        *,
+        is_whole_table: bool = False,
+        replaces: Iterable[str] = (),
+    ) -> Commit:
         folder, schema = (draft.folder, draft.schema) if draft else (self._new_folder(), self._schema())
-        commit = Commit(folder.name, parts, None if self.schema else schema.jsonValue(), notes)
-        _write_marker(folder, [commit], replaces)
+        stored_schema = schema.jsonValue() if self.schema is None else None
+        commit = Commit(folder.name, parts, stored_schema, notes, is_whole_table, sorted(replaces))
+        self._marker(commit.name).write_json(vars(commit))
         return commit
 
 
-def _write_marker(folder: Location, commits: Iterable[Commit], is_whole_table: bool) -> None:
-    (folder / _MARKER).write_json({"is_whole_table": is_whole_table, "commits": list(map(vars, commits))})
-
-
-class Table(_MarkedFolders):
+class Table(StoredTable):
     """A table that is appended to or replaced as a whole."""
 
     def append(self, rows: DataFrame, **notes: Any) -> Commit:
@@ -143,7 +146,7 @@ class Table(_MarkedFolders):
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         draft = self.draft(rows)
-        self._commit(draft, [draft.folder.name], notes, replaces=True)
+        self._commit(draft, [draft.folder.name], notes, is_whole_table=True)
 
     def draft(self, rows: DataFrame, keep: str = "true", **measures: str) -> Draft:
         """Take SQL aggregates of all rows and write those to ``keep``. The caller then commits or discards."""
@@ -151,56 +154,31 @@ class Table(_MarkedFolders):
         schema = self.schema or rows.schema
         return Draft(folder, schema, write_parquet(rows, folder, measures, keep=keep, columns=schema.names))
 
-    def commit(self, draft: Draft, **notes: Any) -> Commit:
-        """Append a draft."""
-        commit = self._commit(draft, [draft.folder.name], notes, replaces=False)
-        if all(live.name != commit.name for live in self.commits()):
-            raise WriteConflict(f"{self.folder.uri} was rewritten while rows were being appended")
-        return commit
-
-    def commit_instead_of(self, read: Sequence[Commit], draft: Draft, **notes: Any) -> None:
-        """Put a draft in the place of the commits that it was made from. What was appended since stays."""
-        since = {commit.name: commit for commit in self.commits()}
-        for commit in read:
-            if since.pop(commit.name, None) is None:
-                raise WriteConflict(f"{self.folder.uri} was rewritten by two jobs at once")
-        rewritten = Commit(draft.folder.name, [draft.folder.name], draft.schema.jsonValue(), notes)
-        _write_marker(self._new_folder(), [*since.values(), rewritten], is_whole_table=True)
+    def commit(self, draft: Draft, replacing: Sequence[Commit] = (), **notes: Any) -> Commit:
+        """Append a draft, in the place of just the commits that it was made from, if any."""
+        names = {name for commit in replacing for name in (commit.name, *commit.replaces)}
+        return self._commit(draft, [draft.folder.name], notes, replaces=names and names & {*self._committed_names()})
 
     def adopt(self, files: Location, **notes: Any) -> None:
-        """Make existing Parquet files the table's content, without copying or ever changing them."""
-        self._commit(None, [files.absolute_uri()], notes, replaces=True)
-
-    def clear(self, **notes: Any) -> None:
-        """Leave the table with notes and no rows."""
-        self._commit(None, [], notes, replaces=True)
+        """Add existing Parquet files to the table, without copying or ever changing them. They count only once."""
+        self._commit(None, [files.absolute_uri()], notes)
 
-    def compact(self, beyond_markers: int = 1) -> None:
-        """Copy all markers into one if a reader has more than so many to open. No rows are moved."""
-        if len(list(self._markers())) > beyond_markers:
-            commits = list(self.commits())
-            _write_marker(self._new_folder(), commits, is_whole_table=True)
 
+class Record(StoredTable):
+    """Notes without any rows. They cost no Spark job to write or to read."""
 
-def id_range(key: str) -> str:
-    """SQL for the first id of the range that holds an id.
+    def __init__(self, folder: Location) -> None:
+        super().__init__(folder, StructType())
 
-    Ranges span at least 2**20 ids, and each doubling of the ids is cut into at most 64 of them. That suits a
-    table of any size without tuning, and there are never more than about 2,500.
-    """
-    width = f"greatest(20, length(bin({key})) - 7)"
-    return f"shiftleft(shiftright({key}, {width}), {width})"
+    def write(self, **notes: Any) -> None:
+        self._commit(None, [], notes, is_whole_table=True)
 
 
-def in_ranges(key: str, ranges: Collection[int]) -> str:
-    """SQL that tells whether an id is in one of the ranges. Its lower bound lets a scan skip older files."""
-    return f"{key} >= {min(ranges, default=0)} AND {is_in(id_range(key), sorted(ranges))}"
+class RangedTable(StoredTable):
+    """A table partitioned by the :func:`~tallyhouse.functions.ranges.id_range` of its key.
 
-
-class RangedTable(_MarkedFolders):
-    """A table partitioned by :func:`id_range` of its key, of which a write replaces only some ranges.
-
-    Ids are handed out in order and mostly recent rows change, so a run rewrites the top few ranges.
+    A write replaces only some ranges. Ids are handed out in order and mostly recent rows change, so those are
+    usually the top few.
     """
 
     def __init__(self, folder: Location, key: str, schema: StructType | None = None) -> None:
@@ -209,25 +187,26 @@ class RangedTable(_MarkedFolders):
 
     def ranges(self) -> dict[int, str]:
         """The part that holds each range."""
-        return {int(part.rpartition("=")[2]): part for commit in self.commits() for part in commit.parts}
+        return {int(part.rpartition("=")[2]): part for part in self.parts()}
 
     def read_ranges(self, ranges: Collection[int]) -> DataFrame:
         return self._read_parts(part for first_id, part in self.ranges().items() if first_id in ranges)
 
-    def touched_by(self, rows: DataFrame) -> tuple[DataFrame, set[int]]:
-        """The stored ranges that rows may change, and the rows, staged if it took a pass over them to tell."""
-        stored = set(self.ranges())
-        if len(stored) <= 1:
-            return rows, stored
-        staged = stage(rows, ranges=f"collect_set({id_range(self.key)})")
-        return staged.rows, stored & set(staged.measured["ranges"])
+    def ranges_where(self, condition: str = "true") -> str:
+        """A SQL aggregate for the ranges that some rows fall into."""
+        return f"collect_set(IF({condition}, {id_range(self.key)}, NULL))"
 
-    def draft(self, rows: DataFrame, **measures: str) -> Draft:
+    def placed(self, rows: DataFrame, kept: DataFrame | None = None) -> DataFrame:
+        """New rows dealt out by ``id_range``, and stored rows to be ``kept``, which stay where they are read."""
+        with_range = ("*", f"{id_range(self.key)} AS id_range")
+        # Rebalancing cuts a large range into tasks of the advisory size, so files are neither huge nor tiny.
+        dealt = rows.selectExpr(*with_range).hint("rebalance", "id_range")
+        return dealt if kept is None else dealt.unionByName(kept.selectExpr(*with_range))
+
+    def draft(self, rows: DataFrame, kept: DataFrame | None = None, **measures: str) -> Draft:
         folder = self._new_folder()
         schema = self.schema or rows.schema
-        # Rebalancing cuts a large range into tasks of the advisory size, so files are neither huge nor tiny.
-        placed = rows.selectExpr("*", f"{id_range(self.key)} AS id_range").hint("rebalance", "id_range")
-        measures = {**measures, "ranges": "collect_set(id_range)"}
+        placed, measures = self.placed(rows, kept), {**measures, "ranges": "collect_set(id_range)"}
         measured = write_parquet(placed, folder, measures, columns=schema.names, partition_by=["id_range"])
         return Draft(folder, schema, measured)
 
@@ -239,4 +218,17 @@ class RangedTable(_MarkedFolders):
         parts = {first_id: part for first_id, part in self.ranges().items() if first_id not in rewritten}
         if draft:
             parts |= {first_id: f"{draft.folder.name}/id_range={first_id}" for first_id in draft.measured["ranges"]}
-        self._commit(draft, list(parts.values()), notes, replaces=True)
+        self._commit(draft, list(parts.values()), notes, is_whole_table=True)
+
+    def replace_keys(self, rows: DataFrame, keys: DataFrame, ranges: Collection[int], **notes: Any) -> None:
+        """In some ranges, put ``rows`` in the place of the stored rows that have one of the ``keys``.
+
+        The other rows are copied from file to file. They are not shuffled as long as the keys, whose size Spark
+        must be able to tell, pass its check for a broadcast. With no ranges, no file is written.
+        """
+        if ranges:
+            stored = self.read_ranges(ranges)
+            kept = stored.join(keys.select(self.key), self.key, "left_anti")
+            self.commit_ranges(self.draft(rows.select(*stored.columns), kept), ranges, **notes)
+        elif notes:
+            self.commit_ranges(None, **notes)

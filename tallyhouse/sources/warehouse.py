@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.entities import CUSTOMERS, ENTITIES, SOURCE_SYSTEM, Entity
 from tallyhouse.files import Location
+from tallyhouse.frames import union_all
 from tallyhouse.operators.extraction import Logs
 from tallyhouse.operators.silver import latest_per_key, usable_rows
-from tallyhouse.schemas import CHECK_RESULTS, READY, TEST_RESULTS, VALIDATION
+from tallyhouse.schemas import CHECK_RESULTS, TEST_RESULTS, VALIDATION
 from tallyhouse.session import configure
 from tallyhouse.sources.bronze import BronzeLog
 from tallyhouse.sources.checkpoints import Checkpoints
 from tallyhouse.sources.ledger import RunLedger
 from tallyhouse.sources.quarantine import Quarantine
 from tallyhouse.sources.silver import HistoryTable, SilverTable
-from tallyhouse.sources.tables import Table
+from tallyhouse.sources.tables import Record, StoredTable, Table
 
 Horizon = Mapping[str, int]
 """For each log, by its entity's name, the greatest ingestion id that a run may read."""
@@ -35,6 +36,7 @@ class Warehouse:
         self.checkpoints = Checkpoints(meta / "checkpoints", source_system)
         self.ledger = RunLedger(meta / "run_ledger", source_system)
         self.test_results = Table(meta / "test_results", TEST_RESULTS)
+        self.tested = Record(meta / "tested")
         self.check_results = Table(meta / "check_results", CHECK_RESULTS)
         self.history = HistoryTable(self.folder / "silver" / "customers_snapshot", CUSTOMERS)
 
@@ -50,13 +52,23 @@ class Warehouse:
     def gold(self, name: str) -> Table:
         return Table(self.folder / "gold" / name)
 
+    def stored(self, name: str) -> StoredTable:
+        """The files behind a silver or gold table."""
+        silver = {f"silver_{entity.name}": self.silver(entity) for entity in ENTITIES}
+        return {**silver, "customers_snapshot": self.history}.get(name) or self.gold(name)
+
     def validated(self) -> Horizon:
         """How far validation has come."""
-        return self._horizon(VALIDATION)
+        return {entity.name: self.checkpoints.get(VALIDATION, entity.name).position or 0 for entity in ENTITIES}
 
     def ready(self) -> Horizon:
-        """How far validation had come when each source last passed its health checks."""
-        return self._horizon(READY)
+        """For just the sources that passed their latest health checks, how far validation had come by then."""
+        signals = {entity.name: self._signal(entity).notes() for entity in ENTITIES}
+        return {name: signal["cursor"] for name, signal in signals.items() if signal.get("ready")}
+
+    def signal(self, entity: Entity, ready: bool, cursor: int) -> None:
+        """Tell the transforms whether a source was healthy when it was validated up to ``cursor``."""
+        self._signal(entity).write(ready=ready, cursor=cursor)
 
     def landed(self) -> Horizon:
         """Everything in the logs, validated or not."""
@@ -70,16 +82,31 @@ class Warehouse:
         return usable_rows(log.read(after, up_to), self.quarantine.read_log(entity, after), entity)
 
     def customers_view(self, horizon: Horizon | None = None) -> DataFrame:
-        """The current customers, worked out when they are read.
+        """The current customers under today's quarantine, worked out when they are read.
 
-        That is all of bronze, or only what has landed since if the table has been stored to save the work.
+        That takes all of bronze, unless the table has been stored to save the work. Then it takes what has landed
+        since, and the customers whose stored row has been quarantined since.
         """
+        table, key = self.silver(CUSTOMERS), CUSTOMERS.key
+        stored, stored_up_to = table.read(), table.state().max_ingestion_id
+        offers = [self.usable_rows(CUSTOMERS, stored_up_to, (horizon or self.validated())[CUSTOMERS.name])]
+        if (withdrawn := self.withdrawn_customers()) is not None:
+            stored = stored.join(withdrawn, key, "left_anti")
+            offers.append(self.usable_rows(CUSTOMERS, None, stored_up_to).join(withdrawn, key, "left_semi"))
+        parts = [rows.select(*table.schema.names) for rows in (stored, *offers) if rows is not None]
+        return latest_per_key(union_all(parts), key) if len(parts) > 1 else parts[0]
+
+    def withdrawn_customers(self) -> DataFrame | None:
+        """The ids of the stored customers whose row has been quarantined since it was merged, or None if none."""
         table = self.silver(CUSTOMERS)
-        up_to = (horizon or self.validated())[CUSTOMERS.name]
-        newer = self.usable_rows(CUSTOMERS, table.state().max_ingestion_id, up_to)
-        if newer is None:
-            return table.read()
-        return latest_per_key(table.read().unionByName(newer.drop("ingested_at")), CUSTOMERS.key)
+        if (up_to := table.state().max_ingestion_id) is None:
+            return None
+        entries = self.quarantine.entered_late(CUSTOMERS, table.notes().get("last_entry_id", 0), up_to)
+        if entries is None:
+            return None
+        entered = entries.selectExpr("ingestion_id AS bronze_ingestion_id")
+        withdrawn = table.read().join(entered, "bronze_ingestion_id", "left_semi").select(CUSTOMERS.key)
+        return None if withdrawn.isEmpty() else withdrawn
 
     def table(self, name: str) -> DataFrame:
         """Any table by name, such as ``bronze_orders``, ``silver_orders``, ``fct_orders`` or ``quarantine``."""
@@ -96,24 +123,17 @@ class Warehouse:
         }
         return readers.get(name, self.gold(name).read)()
 
-    def compact(self, beyond_markers: int = 50) -> None:
-        """Spare readers the many small markers and events of frequent runs."""
-        logs = (self.bronze(entity).table for entity in ENTITIES)
-        for table in (*logs, self.quarantine.table, self.test_results, self.check_results):
-            table.compact(beyond_markers)
-        self.ledger.compact()
-
-    def superseded_folders(self) -> list[str]:
+    def superseded_paths(self) -> list[str]:
         """What a retention job may delete. The library itself never deletes what an earlier run wrote."""
         streams = (f"streams/{name}" for name in (self.folder / "streams").names())
-        layers = ("bronze", "silver", "gold", "meta", "meta/checkpoints", "meta/run_ledger", *streams)
+        layers = ("bronze", "silver", "gold", "meta", "meta/checkpoints", "meta/run_ledger", "meta/signals", *streams)
         parents = [self.folder / layer for layer in layers]
         return [path for parent in parents for name in parent.names() for path in Table(parent / name).superseded()]
 
-    def publish(self, *names: str) -> None:
-        """Register tables, as they stand now, as temporary views for Spark SQL."""
+    def register(self, *names: str) -> None:
+        """Register tables, as they stand now, as this session's temporary views for Spark SQL."""
         for name in names:
             self.table(name).createOrReplaceTempView(name)
 
-    def _horizon(self, stage: str) -> Horizon:
-        return {entity.name: self.checkpoints.get(stage, entity.name).position or 0 for entity in ENTITIES}
+    def _signal(self, entity: Entity) -> Record:
+        return Record(self.folder / "meta" / "signals" / entity.name)

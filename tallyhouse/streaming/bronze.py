@@ -10,7 +10,7 @@ from tallyhouse.functions.times import now
 from tallyhouse.operators.validation import inspect, rejections
 from tallyhouse.scratch import stage
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.runner import start, stream_folder
+from tallyhouse.streaming.runner import Stream, start, stream_folder
 
 
 def start_landing(rows: DataFrame, warehouse: Warehouse, entity: Entity, every: str | None = None) -> StreamingQuery:
@@ -24,9 +24,7 @@ def start_landing(rows: DataFrame, warehouse: Warehouse, entity: Entity, every:
     return start(rows, stream_folder(warehouse, f"landing_{entity.name}"), land, every)
 
 
-def start_validation(
-    bronze: DataFrame, warehouse: Warehouse, entity: Entity, every: str | None = None
-) -> StreamingQuery:
+def start_validation(bronze: Stream, warehouse: Warehouse, entity: Entity, every: str | None = None) -> StreamingQuery:
     """Give every invalid bronze row a quarantine entry as it arrives, unless it has one."""
 
     def validate(batch: DataFrame, _batch_name: str) -> None:

@@ -6,7 +6,7 @@ are merged into tables, and the result is worked out again for just the ranges o
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from itertools import chain
 
 from pyspark.sql import DataFrame
@@ -15,20 +15,20 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.entities import ORDER_ITEMS, ORDERS, SHIPMENTS, Entity
 from tallyhouse.files import Location
 from tallyhouse.frames import named
+from tallyhouse.functions.ranges import id_range, in_ranges
 from tallyhouse.functions.sql import literal
-from tallyhouse.operators.extraction import Logs, stack_logs
 from tallyhouse.operators.fulfilment import order_tracking
 from tallyhouse.operators.sales import daily_revenue
-from tallyhouse.operators.silver import usable_rows
+from tallyhouse.operators.silver import WINS, usable_rows
 from tallyhouse.session import for_each
 from tallyhouse.sources.silver import SilverTable
-from tallyhouse.sources.tables import RangedTable, id_range, in_ranges
+from tallyhouse.sources.tables import RangedTable
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.runner import start, stream_folder
+from tallyhouse.streaming.runner import Stream, stack_streams, start, stream_folder
 
 
 def start_order_tracking(
-    orders: DataFrame, shipments: DataFrame, warehouse: Warehouse, every: str | None = None
+    orders: Stream, shipments: Stream, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``order_tracking``, each order's status and shipment progress, current from two bronze streams."""
     tracking = RangedTable(warehouse.gold("order_tracking").folder, "order_id")
@@ -41,7 +41,7 @@ def start_order_tracking(
 
 
 def start_daily_revenue(
-    orders: DataFrame, items: DataFrame, warehouse: Warehouse, every: str | None = None
+    orders: Stream, items: Stream, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``daily_revenue`` current from two bronze streams, taking back what is cancelled or revised later.
 
@@ -60,7 +60,7 @@ def start_daily_revenue(
 
 
 def _start_joined(
-    streams: Logs,
+    streams: Mapping[Entity, Stream],
     warehouse: Warehouse,
     folder: Location,
     update: Callable[[DataFrame, DataFrame, set[int]], None],
@@ -70,7 +70,7 @@ def _start_joined(
     tables = {entity: SilverTable(folder / entity.name, entity) for entity in streams}
     # A child that moves changes both the order that it joins and the one that it leaves.
     changed_ranges = {
-        column: f"collect_set(IF(outcome IN ('insert', 'update'), {id_range(column)}, NULL))"
+        column: f"collect_set(IF({WINS}, {id_range(column)}, NULL))"
         for column in ("order_id", "previous_order_id")
     }
 
@@ -95,4 +95,4 @@ def _start_joined(
         orders, children = tables.values()
         update(orders.read_ranges(ranges), children.read().where(in_ranges("order_id", ranges)), ranges)
 
-    return start(stack_logs(streams), folder, apply, every)
+    return start(stack_streams(streams), folder, apply, every)

@@ -1,41 +1,44 @@
-"""Feeding stored tables to a streaming job slice by slice, as when starting a stream from an archive."""
+"""Feeding stored tables to a streaming job slice by slice, as when starting a stream from an archive.
+
+The job is started anew for each slice, resumes from its checkpoint, and runs until it has caught up.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.entities import Entity
 from tallyhouse.files import Location
 from tallyhouse.frames import spread
 from tallyhouse.functions.sql import literal
-from tallyhouse.session import concurrently
-from tallyhouse.streaming.runner import read_stream
-
+from tallyhouse.sources.export import Export
+from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.streaming.runner import follow_log, read_stream
 
-def time_slices(rows: DataFrame, column: str, cuts: Sequence[datetime]) -> list[DataFrame]:
-    """Cut a table into consecutive spans of a timestamp that is never null. Each row is in exactly one."""
-    starts = ["true", *(f"{column} >= {literal(cut)}" for cut in sorted(cuts))]
-    ends = [*(f"{column} < {literal(cut)}" for cut in sorted(cuts)), "true"]
-    return [rows.where(f"{start} AND {end}") for start, end in zip(starts, ends)]
+StartJob = Callable[..., StreamingQuery]
 
 
-def replay(inbox: Location, start_job: Callable[..., StreamingQuery], *tables: Sequence[DataFrame]) -> None:
-    """Deliver the next slice of every table to a new ``inbox``, run the job until it has caught up, and repeat.
+def replay_logs(
+    export: Export, warehouse: Warehouse, entities: Sequence[Entity], cuts: Sequence[datetime], start_job: StartJob
+) -> None:
+    """Let the warehouse's logs grow by the export's landings before each cut, and then by the rest.
 
-    ``start_job`` gets one stream per table. It is started anew for each slice and resumes from its checkpoint.
+    ``start_job`` gets one followed log per entity. No row is copied, and a batch reads only its span of ids.
     """
-    spark = inbox.spark
-    folders = [inbox / f"table-{table_no}" for table_no in range(len(tables))]
-    for slice_no, slices in enumerate(zip(*tables, strict=True)):
-        deliveries = (partial(_deliver, rows, folder / f"slice-{slice_no}") for rows, folder in zip(slices, folders))
-        concurrently(spark, *deliveries)
-        streams = (read_stream(spark, folder.uri, rows.schema) for rows, folder in zip(slices, folders))
-        start_job(*streams).awaitTermination()
-
-
-def _deliver(rows: DataFrame, folder: Location) -> None:
-    spread(rows, rows.columns[0]).write.parquet(folder.uri)
+    for last_ids in export.last_ids_before(cuts, entities):
+        export.reveal(warehouse, last_ids)
+        start_job(*(follow_log(warehouse.bronze(entity)) for entity in entities)).awaitTermination()
+
+
+def replay_table(rows: DataFrame, column: str, cuts: Sequence[datetime], inbox: Location, start_job: StartJob) -> None:
+    """Write a table to a new ``inbox`` in one pass, cut by a timestamp, and stream the slices newest first."""
+    cuts_after = " + ".join(["0", *(f"IF({column} < {literal(cut)}, 1, 0)" for cut in cuts)])
+    sliced = spread(rows, rows.columns[0]).selectExpr("*", f"{cuts_after} AS slice")
+    sliced.write.partitionBy("slice").parquet(inbox.uri)
+    for last in range(len(cuts) + 1):
+        arrived = inbox / f"slice={{{','.join(map(str, range(last + 1)))}}}"
+        start_job(read_stream(inbox.spark, arrived.uri, rows.schema)).awaitTermination()

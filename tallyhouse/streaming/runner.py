@@ -7,28 +7,75 @@ merges idempotently or commits the batch's name together with its effect.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallyhouse.entities import Entity
 from tallyhouse.files import Location
-from tallyhouse.schemas import BRONZE
+from tallyhouse.frames import union_all
+from tallyhouse.functions.sql import literal
+from tallyhouse.operators.extraction import stack_logs
 from tallyhouse.scratch import scratch_scope
 from tallyhouse.session import configure
 from tallyhouse.sources.bronze import BronzeLog
 from tallyhouse.sources.warehouse import Warehouse
 
 
-def read_stream(spark: SparkSession, folder: str, schema: StructType, **options: str) -> DataFrame:
-    """The Parquet files that appear anywhere under a folder. The option ``maxBytesPerTrigger`` bounds a batch."""
-    return spark.readStream.schema(schema).options(recursiveFileLookup="true", **options).parquet(folder)
+@dataclass(frozen=True)
+class Feed:
+    """A stream of ``events``, and how a batch of them turns into the rows that a job is to see."""
 
+    events: DataFrame
+    rows_of: Callable[[DataFrame], DataFrame] = lambda batch: batch
 
-def follow_log(log: BronzeLog, **options: str) -> DataFrame:
-    """A bronze log as a stream. The only files that ever vanish from it are the empty ones of idle runs."""
-    return read_stream(log.folder.spark, log.folder.uri, BRONZE, ignoreMissingFiles="true", **options)
+
+Stream = DataFrame | Feed
+
+
+def read_stream(spark: SparkSession, folder: str, schema: StructType, bytes_per_batch: int = 64 << 30) -> DataFrame:
+    """The Parquet files that appear anywhere under a folder."""
+    options = {"recursiveFileLookup": "true", "maxBytesPerTrigger": bytes_per_batch}
+    return spark.readStream.schema(schema).options(**options).parquet(folder)
+
+
+def follow_log(log: BronzeLog, landings_per_batch: int = 1000) -> Feed:
+    """Exactly the committed rows of a bronze log, adopted ones included, as a stream of whole landings.
+
+    What Spark streams is the log's markers, each of which names a span of ids. So a landing that was cut off
+    before its marker is never seen, although its files are there.
+    """
+    reader = log.folder.spark.readStream.schema("notes STRUCT<after_id: BIGINT, last_id: BIGINT>")
+    markers = reader.option("maxFilesPerTrigger", landings_per_batch).json((log.table.markers / "[0-9]*.json").uri)
+
+    def rows_of(batch: DataFrame) -> DataFrame:
+        ends = {after_id: last_id for after_id, last_id in batch.collect() if after_id != last_id}
+        spans = [log.table.read([])]
+        for after_id in ends.keys() - set(ends.values()):
+            last_id = after_id
+            while last_id in ends:
+                last_id = ends[last_id]
+            spans.append(log.read(after_id, last_id))
+        return union_all(spans)
+
+    return Feed(markers.select("notes.*"), rows_of)
+
+
+def stack_streams(logs: Mapping[Entity, Stream]) -> Feed:
+    """Several bronze streams as one, whose rows are told apart by ``bronze_table``."""
+    feeds = {entity: _as_feed(stream) for entity, stream in logs.items()}
+
+    def rows_of(batch: DataFrame) -> DataFrame:
+        def own_events(entity: Entity) -> DataFrame:
+            return batch.where(f"_log = {literal(entity.name)}").select(*feeds[entity].events.columns)
+
+        return stack_logs({entity: feed.rows_of(own_events(entity)) for entity, feed in feeds.items()})
+
+    tagged = (feed.events.selectExpr("*", f"{literal(entity.name)} AS _log") for entity, feed in feeds.items())
+    return Feed(union_all(tagged, pad_with_nulls=True), rows_of)
 
 
 def stream_folder(warehouse: Warehouse, name: str) -> Location:
@@ -37,20 +84,24 @@ def stream_folder(warehouse: Warehouse, name: str) -> Location:
 
 
 def start(
-    stream: DataFrame, folder: Location, apply: Callable[[DataFrame, str], None], every: str | None
+    stream: Stream, folder: Location, apply: Callable[[DataFrame, str], None], every: str | None
 ) -> StreamingQuery:
     """Call ``apply(batch, batch_name)`` for each batch. A replayed batch has the same name, and no other has.
 
     With ``every``, such as ``"5 minutes"``, the query keeps running; without, it stops once it has caught up.
     """
-    checkpoint = folder / "checkpoint"
+    feed, checkpoint = _as_feed(stream), folder / "checkpoint"
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         configure(batch.sparkSession)
         query_id = (checkpoint / "metadata").read_json()["id"]
         with scratch_scope():
-            apply(batch, f"stream {query_id} batch {batch_id}")
+            apply(feed.rows_of(batch), f"stream {query_id} batch {batch_id}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint.uri)
+    writer = feed.events.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint.uri)
     return writer.trigger(**trigger).start()
+
+
+def _as_feed(stream: Stream) -> Feed:
+    return stream if isinstance(stream, Feed) else Feed(stream)

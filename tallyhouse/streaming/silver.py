@@ -10,11 +10,11 @@ from tallyhouse.operators.silver import valid_rows
 from tallyhouse.operators.validation import inspect
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.bronze import quarantine_invalid
-from tallyhouse.streaming.runner import start, stream_folder
+from tallyhouse.streaming.runner import Stream, start, stream_folder
 
 
 def start_latest_state(
-    bronze: DataFrame, warehouse: Warehouse, entity: Entity, every: str | None = None
+    bronze: Stream, warehouse: Warehouse, entity: Entity, every: str | None = None
 ) -> StreamingQuery:
     """Keep an entity's silver table current. A late row never replaces a newer version."""
 
@@ -24,7 +24,7 @@ def start_latest_state(
     return start(bronze, stream_folder(warehouse, f"latest_{entity.name}"), merge, every)
 
 
-def start_customer_history(bronze: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def start_customer_history(bronze: Stream, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the customer history current, with one snapshot per landing however the landings fall into batches."""
 
     def snapshot(batch: DataFrame, _batch_name: str) -> None:

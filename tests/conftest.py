@@ -11,13 +11,16 @@ from tallyhouse.operators import skew
 from tallyhouse.scratch import scratch_scope
 from tallyhouse.session import build_session
 from tallyhouse.sources.warehouse import Warehouse
-from tests.odd_export import write_empty_export, write_odd_export
+from tests.odd_export import write_export, write_odd_export
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -46,7 +49,7 @@ def odd_export(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture(scope="session")
 def empty_export(tmp_path_factory: pytest.TempPathFactory) -> str:
-    return write_empty_export(tmp_path_factory.mktemp("empty"))
+    return write_export(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.fixture

@@ -6,6 +6,7 @@ the stored tables have several ranges, and landing times do not always rise with
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
@@ -59,12 +60,13 @@ def write_odd_export(folder: Path, seed: int) -> str:
     return str(folder)
 
 
-def write_empty_export(folder: Path) -> str:
+def write_export(folder: Path, **tables: Iterable[Record]) -> str:
+    """An export with the given rows, by table name. Its other tables are empty."""
+    schemas = {"quarantine": QUARANTINE, "run_ledger": RUN_LEDGER}
     for entity in ENTITIES:
-        write_table(folder / f"bronze_{entity.name}.parquet", [], BRONZE)
-        write_table(folder / f"src_{entity.name}.parquet", [], entity.source_schema)
-    write_table(folder / "quarantine.parquet", [], QUARANTINE)
-    write_table(folder / "run_ledger.parquet", [], RUN_LEDGER)
+        schemas |= {f"bronze_{entity.name}": BRONZE, f"src_{entity.name}": entity.source_schema}
+    for name in {*schemas, *tables}:
+        write_table(folder / f"{name}.parquet", tables.get(name, []), schemas[name])
     return str(folder)
 
 

@@ -14,7 +14,7 @@ from tallyhouse.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SHIPME
 from tallyhouse.functions import payloads
 from tallyhouse.functions.kinds import BOOL, DATE, DATETIME, EMAIL, INT, MONEY, TEXT, one_of, text_matching
 from tallyhouse.functions.sql import literal
-from tallyhouse.operators.extraction import to_bronze
+from tallyhouse.operators.extraction import as_payloads, to_bronze
 from tallyhouse.operators.parsing import read_fields
 from tallyhouse.operators.validation import inspect, list_errors, one_row_per_error, validate
 from tests.support import bronze_of, day, frame, record, rows
@@ -31,6 +31,10 @@ CASES = {
         ('"007"', 7, None),
         ('"-0"', 0, None),
         ("9007199254740993.0", 9007199254740993, None),
+        ("9007199254740993e0", 9007199254740993, None),
+        ("92233720368547758070e-1", 2**63 - 1, None),
+        ("0.007E+3", 7, None),
+        *((text, 0, None) for text in ("-0", "-0.00", "0e999", "0e-999")),
         ("9223372036854775807", 2**63 - 1, None),
         ('"-9223372036854775808"', -(2**63), "greater_than_equal"),
         ("-1e0", -1, "greater_than_equal"),
@@ -38,7 +42,8 @@ CASES = {
         ("1e30", None, "int_parsing"),
         ("1e999", None, "int_parsing"),
         ("1.5", None, "int_from_float"),
-        ("15e-1", None, "int_from_float"),
+        *((text, None, "int_from_float") for text in ("15e-1", "1e-400", "-100e-3", "7." + "0" * 40 + "1")),
+        ("1" + "0" * 40, None, "int_parsing"),
         ("9007199254740993.5", None, "int_from_float"),
         *((text, None, "int_parsing") for text in ('"7.0"', '"+7"', '" 7"', '"7\\n"', '""', '"1e2"', '"\\u0667"')),
         *((text, None, "int_type") for text in ("true", "null", "[7]", '{"a": 1, "a": 2}')),
@@ -52,7 +57,10 @@ CASES = {
         ('"99999999.994"', Decimal("99999999.99"), None),
         ('"0.' + "4" * 60 + '"', Decimal("0.44"), None),
         ('"-0.00"', Decimal("0.00"), None),
+        ("1e-999999999", Decimal("0.00"), None),
+        ("1004999999999999999999e-21", Decimal("1.00"), None),
         ("-0.001", Decimal("0.00"), "greater_than_equal"),
+        ("-1e-400", Decimal("0.00"), "greater_than_equal"),
         ('"-1.005"', Decimal("-1.01"), "greater_than_equal"),
         ('"99999999.995"', None, "decimal_parsing"),
         ("-100000000", None, "decimal_parsing"),
@@ -89,7 +97,8 @@ CASES = {
         ('""', "", None),
         ('" 7\\t"', " 7\t", None),
         ('"null"', "null", None),
-        ("7", "7", "string_type"),
+        ('"a: 1.50, \\"b\\": 2e0"', 'a: 1.50, "b": 2e0', None),
+        *((text, text, "string_type") for text in ("7", "12345678.9", "1.50", "1E+3", "-0", '[1.50,"2.0",3]')),
         ("false", "false", "string_type"),
         ('{"b":[1],"a":2}', '{"b":[1],"a":2}', "string_type"),
         ("null", None, "string_type"),
@@ -133,6 +142,8 @@ def test_a_payload_must_be_exactly_one_json_object(spark):
     damaged = ["", "null", "7", '""', "[]", '[{"id": 1}]', '{"id": 1', '{"id": 1,}', "{'id': 1}", '{"id": NaN}']
     damaged += ['{"id": 1} x', '{"id": 1}}', '{"id": 1}]}', '{"id": 1},{"id": 2}', '{"id": 1},"a":2']
     damaged += ['{"id": 1, "a": "\t"}', '{"id": 1, "a": "\\x"}', '{"id": 01}']
+    damaged += ['{"id": 01.5}', '{"id": 1.}', '{"id": 1.5.2}', '{"id": 1e}', '{"id": 1, 2.5: 3}', "1.5"]
+    damaged += ['{"id": 1}],"x":[1', '{"id": 1}},"x":{"y":1', 'null},"held":{"x":{"id": 1}']
     bronze, fields = bronze_of(spark, *damaged), (Field("id", INT),)
     errors = rows(one_row_per_error(validate(bronze, Contract(fields))), "field", "error_type", "resource_pk")
     assert errors == [("", "model_type", None)] * len(damaged)
@@ -145,7 +156,8 @@ def test_only_the_last_top_level_key_of_that_exact_name_counts(spark):
 
 
 def test_a_rejection_names_the_id_as_it_was_written(spark):
-    ids = {text: text for text in ("50000866.0", "7.50", "1E3", "true")} | {'"a \\"1\\""': 'a "1"', "null": None}
+    ids = {text: text for text in ("50000866.0", "7.50", "1E3", "true", "[7]", '{"a":1}')}
+    ids |= {'"a \\"1\\""': 'a "1"', "null": None}
     bronze = bronze_of(spark, *(f'{{"in": {{"id": 9}}, "id": {text}}}' for text in ids), '{"in": {"id": 9}}')
     rejected = validate(bronze, ORDERS.contract)
     assert rows(rejected, "ingestion_id", "resource_pk") == list(enumerate([*ids.values(), None], 1))
@@ -228,7 +240,8 @@ def test_any_row_comes_back_from_its_payload_unchanged(spark, records):
     schema = "count BIGINT, amount DECIMAL(10, 2), flag BOOLEAN, born DATE, seen TIMESTAMP, note STRING"
     source = frame(spark, records, schema)
     fields = [field for field in CASES if field.name in source.columns]
-    assert rows(read_fields(to_bronze(source, 0, NOON, "seen"), fields), *source.columns) == rows(source)
+    bronze = to_bronze(as_payloads(source, "seen"), 0, NOON)
+    assert rows(read_fields(bronze, fields), *source.columns) == rows(source)
 
 
 @FEW_EXAMPLES

@@ -7,14 +7,25 @@ from inspect import getmembers, isfunction
 import pytest
 
 from tallyhouse.operators import point_in_time, skew
-from tallyhouse.queries import gold, health, ingestion, quality, quarantine, reports, silver, streams, validation
+from tallyhouse.queries import (
+    gold,
+    health,
+    ingestion,
+    operations,
+    quality,
+    quarantine,
+    reports,
+    silver,
+    streams,
+    validation,
+)
 from tallyhouse.queries.cross_checks import cross_check_names, cross_check_sql
 from tallyhouse.session import for_each
 from tests.support import assert_same_table, run_in_duckdb
 
 QUERIES = {
     name: function
-    for module in (ingestion, validation, quarantine, silver, gold, quality, health, reports, streams)
+    for module in (ingestion, validation, quarantine, silver, gold, quality, health, reports, streams, operations)
     for name, function in getmembers(module, isfunction)
     if function.__module__ == module.__name__ and name in cross_check_names()
 }
@@ -34,6 +45,8 @@ NOTABLE_WITHOUT_ROWS = [
     "dq_not_null",
     "global_checks_daily",
     "pending_orders",
+    "quarantine_release",
+    "ready_gate",
     "silver_full_refresh",
     "stream_daily_revenue",
     "transform_dimensions",

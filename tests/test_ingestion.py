@@ -24,7 +24,8 @@ from tallyhouse.schemas import CHECKPOINTS, INGESTION, VALIDATION
 from tallyhouse.sources.checkpoints import Checkpoints
 from tallyhouse.sources.ledger import Run
 from tallyhouse.sources.operational import ChangesUpTo
-from tests.support import Shop, Stop, day, frame, record, rows, run_in_duckdb, stop_at_call
+from tests.odd_export import write_export
+from tests.support import Shop, Stop, day, frame, landed, record, rows, run_in_duckdb, stop_at_call
 
 NOW = day(25)
 
@@ -53,7 +54,8 @@ def test_a_run_lands_only_what_is_strictly_above_the_watermark(warehouse, shop):
     assert outcomes == [(2, day(3)), (1, day(4)), (0, day(4))]
     assert landed_versions(warehouse) == [(1, day(2)), (2, day(3)), (1, day(4))]
     assert rows(warehouse.bronze(ORDERS).read(), "count(DISTINCT ingested_at)") == [(2,)]
-    assert len(warehouse.bronze(ORDERS).folder.names()) == 2
+    table = warehouse.bronze(ORDERS).table
+    assert len(set(table.folder.names()) - {table.markers.name}) == len(table.markers.names()) == 2
 
 
 def test_reading_above_an_id_opens_no_earlier_landing(warehouse, shop):
@@ -68,8 +70,7 @@ def test_reading_above_an_id_opens_no_earlier_landing(warehouse, shop):
         assert not earlier_files & set(log.read(first.last_id).inputFiles())
         assert log.read(second.last_id).count() == 0
         assert log.read(up_to=first.last_id).count() == 2
-        log.table.compact()
-
+    
 
 def test_the_watermark_can_follow_a_column_that_is_not_always_set(spark, warehouse):
     shop = Shop(spark).put(SHIPMENTS, record(SHIPMENTS, 1), record(SHIPMENTS, 2))
@@ -154,15 +155,15 @@ def test_each_stage_refuses_the_other_stages_kind_of_checkpoint(warehouse, shop)
 
 
 def test_a_source_is_ready_only_while_no_check_fires(warehouse, shop):
-    assert [ingest(warehouse, shop, ORDERS, NOW).ready for _ in range(4)] == [True, True, True, False]
-    released = warehouse.ready()
-    assert released == warehouse.landed()
+    assert [ingest(warehouse, shop, ORDERS, NOW).ready for _ in range(3)] == [True, True, True]
+    assert warehouse.ready() == {"orders": warehouse.landed()["orders"]}
+    assert (ingest(warehouse, shop, ORDERS, NOW).ready, warehouse.ready()) == (False, {})
 
     shop.put(ORDERS, record(ORDERS, 3, day(9), status="lost"))
     fired = ingest(warehouse, shop, ORDERS, NOW).checked.results.where("triggered")
     assert rows(fired, "name", "observed_value") == [("rejection_rate_percentage", 100)]
     assert rows(warehouse.quarantine.read(), "resource_pk", "status", "errors.type") == [("3", "open", ["enum"])]
-    assert warehouse.ready() == released != warehouse.validated()
+    assert warehouse.ready() == {}
 
 
 def test_validation_after_a_stop_adds_no_entry_twice(warehouse, shop):
@@ -234,14 +235,42 @@ def test_checkpoints_in_bulk_must_have_the_right_types(spark, warehouse):
 
 @pytest.mark.parametrize("entity", ENTITIES, ids=lambda entity: entity.name)
 def test_the_shops_changes_come_back_from_bronze_unchanged(spark, shop_export, entity):
-    landed = getattr(queries, f"ingest_{entity.name}")(spark, shop_export)
+    result = getattr(queries, f"ingest_{entity.name}")(spark, shop_export)
     columns = entity.source_schema.names
     expected = f"""
         SELECT {", ".join(columns)},
                id NOT IN (SELECT id FROM ({cross_check_sql("valid_source_rows")}) WHERE resource = '{entity.name}'),
                max(updated_at) OVER ()
         FROM src_{entity.name} WHERE updated_at > '2026-09-01 00:00:00+00'"""
-    assert rows(landed, *columns, "rejected", "watermark") == rows(run_in_duckdb(shop_export, expected))
+    assert rows(result, *columns, "rejected", "watermark") == rows(run_in_duckdb(shop_export, expected))
 
     [(earlier,)] = rows(run_in_duckdb(shop_export, f"SELECT max(ingestion_id) FROM bronze_{entity.name}"))
-    assert rows(landed, f"min(ingestion_id) > {earlier}", "count(DISTINCT ingestion_id) = count(*)") == [(True, True)]
+    assert rows(result, f"min(ingestion_id) > {earlier}", "count(DISTINCT ingestion_id) = count(*)") == [(True, True)]
+
+
+def test_a_repair_between_a_stop_and_its_retry_lands_nothing_twice(warehouse, shop):
+    ingest(warehouse, shop, ORDERS, NOW)
+    shop.put(ORDERS, record(ORDERS, 3, day(9)), record(ORDERS, 4, day(9), status="lost"), record(ORDERS, 5, day(1)))
+    with stop_at_call(Checkpoints, "set", 1):
+        land_changes(warehouse, shop, ORDERS, NOW)
+    assert rows(repair(warehouse, shop, ORDERS, NOW).where("repaired"), "entity_id") == [(5,)]
+
+    ingest(warehouse, shop, ORDERS, NOW)
+    assert rows(read_fields(warehouse.bronze(ORDERS).read(), ORDERS.fields), "id") == [(1,), (2,), (3,), (4,), (5,)]
+    assert rows(warehouse.quarantine.read(), "resource_pk") == [("4",)]
+
+
+def test_an_ingestion_run_also_validates_the_backlog(spark, warehouse, tmp_path):
+    backlog = landed(record(ORDERS, 1, status="lost"), record(ORDERS, 2), at=day(1, month=6))
+    export = write_export(tmp_path / "export", bronze_orders=backlog, src_orders=[record(ORDERS, 3, day(1, month=10))])
+    with patch("tallyhouse.queries.trial.empty_warehouse", return_value=warehouse):
+        assert rows(queries.ingest_orders(spark, export), "id", "rejected") == [(3, False)]
+    assert rows(warehouse.quarantine.read(), "resource_pk") == [("1",)]
+    assert rows(warehouse.ledger.read(), "sum(rows_inspected)") == [(3,)]
+
+
+def test_extraction_starts_from_the_watermark_that_the_export_states(spark, tmp_path):
+    export = write_export(tmp_path, src_shipments=[record(SHIPMENTS, n, delivered_at=day(n)) for n in (4, 5, 6)])
+    (tmp_path / "export.json").write_text('{"warehouse_time": "2026-01-05"}')
+    assert rows(queries.extract_incremental(spark, export), "id") == [(6,)]
+    assert queries.extract_incremental(spark, export, watermark=None).count() == 3

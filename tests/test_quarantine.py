@@ -48,7 +48,7 @@ def test_logs_that_are_validated_at_the_same_time_get_different_entry_ids(spark,
     before = rows(warehouse.quarantine.read())
     assert len({entry[0] for entry in before}) == len(before) == 30
 
-    warehouse.quarantine.table.compact()
+    assert resolve(warehouse) == 0
     assert rows(warehouse.quarantine.read()) == before
     assert rows(warehouse.quarantine.read_log(ORDERS, after=4), "ingestion_id") == [(5,), (6,)]
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import pytest
 
 from tallyhouse import cli
 from tallyhouse.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SHIPMENTS
 from tallyhouse.expectations import WAREHOUSE_TESTS
 from tallyhouse.operators.health import ChecksFired
+from tallyhouse.plans import monitoring
 from tallyhouse.plans.refresh import refresh
 from tallyhouse.plans.reporting import REPORTS
 from tallyhouse.plans.transform import ALL_TABLES
@@ -37,7 +40,7 @@ def contents(warehouse):
 def second_cycle(spark, tmp_path_factory):
     folder, shop = str(tmp_path_factory.mktemp("warehouse")), opening_day(spark)
     refresh(spark, shop, folder, day(3))
-    return refresh(spark, a_week_later(shop), folder, day(10))
+    return refresh(spark, a_week_later(shop), folder, day(10), test_everything=True)
 
 
 def test_a_cycle_carries_changes_to_the_reports(second_cycle):
@@ -69,7 +72,7 @@ def test_every_report_runs_on_a_warehouse(second_cycle, name):
 def test_no_table_needs_a_superseded_folder(second_cycle):
     warehouse = second_cycle.warehouse
     needed = [file for name in ALL_TABLES for file in warehouse.table(name).inputFiles()]
-    superseded = warehouse.superseded_folders()
+    superseded = warehouse.superseded_paths()
     assert any("/gold/fct_orders/" in folder for folder in superseded)
     assert not any(folder in file for folder in superseded for file in needed)
 
@@ -86,11 +89,25 @@ def test_stops_at_every_stage_and_an_idle_run_end_in_the_same_tables(spark, tmp_
     assert contents(warehouse) == contents(second_cycle.warehouse)
 
     built = warehouse.gold("fct_orders").version()
-    warehouse.compact(beyond_markers=1)
+    warehouse.ledger.compact(beyond_hours=-1)
     assert contents(refresh(spark, shop, folder, day(10)).warehouse) == contents(second_cycle.warehouse)
     assert warehouse.gold("fct_orders").version() == built
 
 
+def test_a_later_cycle_tests_gold_in_full_and_reads_no_earlier_landing(spark, warehouse):
+    shop = opening_day(spark)
+    refresh(spark, shop, warehouse.folder.uri, day(3))
+    earlier_landings = {file for log in warehouse.logs().values() for file in log.inputFiles()}
+    with patch.object(monitoring, "run_tests", wraps=monitoring.run_tests) as run_tests:
+        results = refresh(spark, a_week_later(shop), warehouse.folder.uri, day(10)).transformed.test_results
+
+    tables, tests = run_tests.call_args.args
+    assert not earlier_landings & {file for table in tables.values() for file in table.inputFiles()}
+    assert [tables[name].count() for name in ("bronze_orders", "silver_order_items", "fct_order_items")] == [2, 1, 2]
+    assert {test for test in WAREHOUSE_TESTS if test.table.startswith(("dim", "fct", "bronze"))} <= set(tests)
+    assert rows(results.where("failures > 0"), "column_name") == [("order_id",), ("order_sk",)]
+
+
 def test_a_fired_check_can_hold_back_the_transforms(spark, warehouse):
     with pytest.raises(ChecksFired, match="rejection_rate_percentage for orders"):
         refresh(spark, a_week_later(opening_day(spark)), warehouse.folder.uri, day(10), stop_on_alert=True)
@@ -109,11 +126,16 @@ def test_the_command_line_runs_the_jobs_and_exits_with_their_verdict(spark, odd_
     assert run("transform", "orders") == 0
     held_back = capsys.readouterr().out
     assert run("transform", "orders", "--ignore-checks") == 0
-    assert " 0 updated" in held_back.splitlines()[0]
-    assert " 0 updated" not in capsys.readouterr().out.splitlines()[0]
+    assert held_back == "orders: held until its sources are healthy\n"
+    assert " 0 inserted" not in capsys.readouterr().out.splitlines()[0]
+    assert [run("rebuild", "fct_orders", *flag) for flag in ([], ["--fail-on-tests"])] == [0, cli.TEST_FAILED]
+    assert run("rebuild", "dim_date", "--fail-on-tests") == 0
+    assert run("publish", "--silver-schema", "cli_silver", "--gold-schema", "cli_gold") == 0
+    assert spark.newSession().table("cli_gold.fct_orders").count() > 0
     assert run("check") == cli.CHECK_FIRED
     assert run("check", "--open-hours", "100000") == 0
     assert run("report", "pending_orders", "--output", str(tmp_path / "pending")) == 0
     assert spark.read.parquet(str(tmp_path / "pending")).first().order_count > 0
-    assert [run("catch-up", "products"), run("triage"), run("full-refresh"), run("compact")] == [0] * 4
+    assert [run("catch-up", "products"), run("triage"), run("release", "products")] == [0] * 3
+    assert [run("full-refresh"), run("compact")] == [0] * 2
     assert "/meta/quarantine/" in capsys.readouterr().out

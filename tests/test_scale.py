@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 
-from tallyhouse.entities import ENTITIES, ORDERS
+from tallyhouse.entities import CUSTOMERS, ENTITIES, ORDERS, SHIPMENTS
 from tallyhouse.frames import numbered
+from tallyhouse.functions.ranges import in_ranges
 from tallyhouse.operators import skew
+from tallyhouse.operators.fulfilment import order_status
+from tallyhouse.operators.quarantine import recheck_open_entries
 from tallyhouse.operators.validation import inspect
 from tallyhouse.queries import health, ingestion, quality, quarantine, reports, validation
 from tallyhouse.sources.export import Export
-from tests.support import final_plan, rows
+from tallyhouse.sources.tables import RangedTable
+from tests.support import day, entry, final_plan, quarantine_of, record, rows, silver_of
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -107,3 +112,68 @@ def test_no_task_scans_a_whole_hot_key(as_if_large, one_hot_key, monkeypatch):
     hot = rows(skew.scan_by_key(one_hot_key, ["key"], number).where("key = 0"), "id", "earlier", "task")
     assert [earlier for _, earlier, _ in hot] == [None, *range(1, 30_000)]
     assert max(Counter(task for _, _, task in hot).values()) < len(hot) / 4
+
+
+def test_a_hot_null_key_is_split_like_any_other(one_hot_key, monkeypatch):
+    def label(rows, scan):
+        return rows.selectExpr("key", f"{scan.splits_keys} AS is_split")
+
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 1000)
+    labelled = skew.scan_by_key(one_hot_key.selectExpr("nullif(key, 0) AS key"), ["key"], label)
+    assert rows(labelled.where("is_split"), "count(*)", "count(key)") == [(30_000, 0)]
+
+
+FAR_APART = (1, 2, 2**20, 2**20 + 1, 2**30)
+
+
+@pytest.mark.parametrize("name", ["silver_customers", "customers_snapshot"])
+def test_a_small_batch_shuffles_no_kept_row_and_rewrites_only_ranges_that_change(spark, warehouse, name):
+    table = warehouse.stored(name)
+
+    def offer(number, versions):
+        records = (record(CUSTOMERS, key, at) for key, at in versions.items())
+        batch = silver_of(spark, CUSTOMERS, *records, first_id=10 * number)
+        batch = batch.selectExpr("*", f"timestamp_seconds({number}) AS ingested_at")
+        return table.extend(batch) if name == "customers_snapshot" else table.merge(batch)
+
+    offer(1, dict.fromkeys(FAR_APART, day(5)))
+    before = table.ranges()
+    with patch.object(RangedTable, "placed", autospec=True, side_effect=RangedTable.placed) as placed:
+        with patch("tallyhouse.sources.silver.scratch_scope"):
+            offer(2, {1: day(6), 2**20: day(4), 2**30: day(6)})
+    assert [start for start, part in table.ranges().items() if before[start] == part] == [2**20]
+    kept_side = final_plan(RangedTable.placed(*placed.call_args.args)).partition("LeftAnti")
+    assert kept_side[0].splitlines()[-1].count("BroadcastHashJoin") == 1
+    assert "Exchange hash" not in kept_side[2] and kept_side[0].index("Union") < kept_side[0].index("Exchange hash")
+
+    written = table.folder.names()
+    offer(3, dict.fromkeys(FAR_APART, day(4)))
+    assert table.folder.names() == written
+
+
+def pushed_filters(frame):
+    return re.findall(r"PushedFilters: \[(.*?)\], ReadSchema", final_plan(frame))
+
+
+@pytest.mark.parametrize("ids", [{"order_ids": [2]}, {"customer_ids": [2]}, {"order_ids": [2], "customer_ids": [2]}])
+def test_a_lookup_gives_every_scan_its_ids(spark, warehouse, ids):
+    links = {ORDERS: "customer_id", SHIPMENTS: "order_id", CUSTOMERS: "id"}
+    for entity, link in links.items():
+        records = (record(entity, key) | {link: key} for key in FAR_APART)
+        warehouse.silver(entity).merge(silver_of(spark, entity, *records))
+    found = order_status(*(warehouse.silver(entity).read() for entity in links), **ids)
+    assert rows(found, "order_id", "shipment_id", "customer_id") == [(2, 2, 2)]
+    assert {bool(re.search(r"EqualTo\(\w+_id,2\)", filters)) for filters in pushed_filters(found)} == {True}
+
+
+def test_ranges_and_the_spans_of_open_entries_reach_the_scan(spark, odd_export):
+    bronze = Export(spark, odd_export).bronze(ORDERS)
+    [filters] = pushed_filters(bronze.where(in_ranges("ingestion_id", [0, 2**30])))
+    assert f"LessThanOrEqual(ingestion_id,{2**20 - 1})" in filters
+    assert f"GreaterThanOrEqual(ingestion_id,{2**30})" in filters
+
+    (_,), (second,), (third,), *_ = rows(bronze.where("ingestion_id > 0"), "ingestion_id")
+    entries = quarantine_of(spark, entry(1, ORDERS, second), entry(2, ORDERS, third))
+    filters = " ".join(pushed_filters(recheck_open_entries(entries, {ORDERS: bronze})))
+    assert f"GreaterThanOrEqual(ingestion_id,{second})" in filters
+    assert f"LessThanOrEqual(ingestion_id,{third})" in filters

@@ -8,7 +8,7 @@ from random import Random
 import pytest
 
 from tallyhouse.entities import CUSTOMERS, ORDERS, PRODUCTS, SHIPMENTS
-from tallyhouse.operators.silver import change_set, current_rows, merge
+from tallyhouse.operators.silver import best_offers, change_set, current_rows, judge_offers
 from tallyhouse.plans.rebuild import backfill_orders, full_refresh
 from tallyhouse.plans.transform import SILVER_TABLES, merge_new_rows, transform
 from tallyhouse.plans.validation import validate_new_rows
@@ -40,18 +40,23 @@ def test_the_current_row_is_the_newest_that_is_readable_and_not_quarantined(spar
     ]
 
 
-def test_a_merge_and_its_change_set_agree_on_what_wins(spark):
+def test_a_merge_and_its_change_set_agree_on_what_wins(spark, warehouse):
     stored = silver_of(spark, SHIPMENTS, *(record(SHIPMENTS, key, day(5), shipped_at=day(4)) for key in (1, 2, 3, 4)))
     news = [record(SHIPMENTS, key, at) for key, at in ((1, day(6)), (2, day(4)), (3, day(5)), (5, day(1)), (5, day(2)))]
 
-    merged = merge(stored, silver_of(spark, SHIPMENTS, *news, first_id=11), "shipment_id", watch=["shipped_at"])
-    assert rows(merged, "shipment_id", "outcome", "offered", "shipped_at", "previous_shipped_at") == [
-        (1, "update", 1, None, day(4)),
-        (2, "stale", 1, day(4), day(4)),
-        (3, "update", 1, None, day(4)),
-        (4, "kept", 0, day(4), day(4)),
-        (5, "insert", 2, None, None),
+    incoming = silver_of(spark, SHIPMENTS, *news, first_id=11)
+    judged = judge_offers(best_offers(incoming, "shipment_id"), stored, "shipment_id", watch=["shipped_at"])
+    assert rows(judged, "shipment_id", "outcome", "offered", "previous_shipped_at") == [
+        (1, "update", 1, day(4)),
+        (2, "stale", 1, day(4)),
+        (3, "update", 1, day(4)),
+        (5, "insert", 2, None),
     ]
+    table = warehouse.silver(SHIPMENTS)
+    table.merge(stored)
+    table.merge(incoming)
+    merged = rows(table.read(), "shipment_id", "shipped_at")
+    assert merged == [(1, None), (2, day(4)), (3, None), (4, day(4)), (5, None)]
     bronze = bronze_of(spark, *news, "{", news[0], first_id=11)
     changes = change_set(bronze, quarantine_of(spark, entry(1, SHIPMENTS, 17)), stored, SHIPMENTS)
     outcomes = [outcome for _, outcome in rows(changes, "bronze_ingestion_id", "outcome")]
@@ -130,3 +135,18 @@ def test_a_backfill_resumes_with_the_first_unfinished_quarter(warehouse):
     assert merge_new_rows(warehouse, ORDERS, up_to).inserted == 2
     with pytest.raises(ValueError):
         backfill_orders(warehouse, warehouse.landed())
+
+
+def test_a_customer_row_that_is_quarantined_after_its_merge_gives_way_to_the_older_one(warehouse):
+    land(warehouse, CUSTOMERS, record(CUSTOMERS, 1, day(2)), record(CUSTOMERS, 2))
+    bad = (record(CUSTOMERS, key, day(3), email="nobody") for key in (1, 3))
+    merge_new_rows(warehouse, CUSTOMERS, land(warehouse, CUSTOMERS, *bad))
+    assert warehouse.withdrawn_customers() is None
+
+    validate_new_rows(warehouse, CUSTOMERS, day(21))
+    assert rows(warehouse.table("silver_customers"), "customer_id", "updated_at") == [(1, day(2)), (2, day(1))]
+
+    merge_new_rows(warehouse, CUSTOMERS, land(warehouse, CUSTOMERS, record(CUSTOMERS, 4)))
+    stored = warehouse.silver(CUSTOMERS).read()
+    assert rows(stored, "customer_id", "updated_at") == [(1, day(2)), (2, day(1)), (4, day(1))]
+    assert warehouse.withdrawn_customers() is None

@@ -170,3 +170,35 @@ def test_following_a_log_survives_an_idle_run_that_discards_its_file(spark, ware
     idle_run.discard()
     start_latest_state(runner.follow_log(log), warehouse, ORDERS).awaitTermination()
     assert rows(warehouse.silver(ORDERS).read(), "order_id") == [(1,)]
+
+
+def followed(warehouse, entity, **options):
+    """The batches that a stream of the log delivers, from where it last stopped."""
+    batches, feed = [], runner.follow_log(warehouse.bronze(entity), **options)
+    folder = runner.stream_folder(warehouse, "probe")
+    runner.start(feed, folder, lambda batch, _: batches.append(rows(batch)), every=None).awaitTermination()
+    return batches
+
+
+def test_a_landing_that_stopped_before_its_marker_is_never_streamed(spark, warehouse):
+    log, shop = warehouse.bronze(ORDERS), Shop(spark).put(ORDERS, record(ORDERS, 1, status="lost"))
+    with stop_before_commit("bronze/orders"):
+        log.land(shop.changes(ORDERS), day(2))
+    assert followed(warehouse, ORDERS) == []
+
+    log.land(shop.put(ORDERS, record(ORDERS, 1)).changes(ORDERS), day(2))
+    assert followed(warehouse, ORDERS) == [rows(log.read())]
+    start_latest_state(runner.follow_log(log), warehouse, ORDERS).awaitTermination()
+    assert (rows(warehouse.silver(ORDERS).read(), "order_id"), rows(warehouse.quarantine.read())) == ([(1,)], [])
+
+
+def test_an_adopted_log_is_streamed_once_and_in_whole_landings(spark, warehouse, odd_export):
+    Export(spark, odd_export).hand_over(warehouse, [ORDERS])
+    log = warehouse.bronze(ORDERS)
+    adopted = rows(log.read())
+    for key in (1, 2, 3):
+        log.land(Shop(spark).put(ORDERS, record(ORDERS, key)).changes(ORDERS), day(2))
+    batches = followed(warehouse, ORDERS, landings_per_batch=2)
+    assert [len(batch) for batch in batches] == [len(adopted) + 1, 2]
+    assert [row for batch in batches for row in batch] == rows(log.read())
+    assert followed(warehouse, ORDERS) == []

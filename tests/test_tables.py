@@ -8,9 +8,10 @@ from types import SimpleNamespace
 import pytest
 
 from tallyhouse.files import Location
+from tallyhouse.functions.ranges import id_range, in_ranges, near_spans
 from tallyhouse.scratch import scratch_folder, scratch_scope, stage
 from tallyhouse.session import concurrently
-from tallyhouse.sources.tables import RangedTable, Table, WriteConflict, id_range, in_ranges
+from tallyhouse.sources.tables import RangedTable, Table
 from tests.support import Stop, frame, rows
 
 
@@ -61,32 +62,23 @@ def test_adopted_files_are_neither_changed_nor_offered_for_deletion(spark, folde
 
     table.replace(ids(spark, 3))
     assert sorted((tmp_path / "theirs").iterdir()) == before
-    assert [str(Path(path).parent) for path in table.superseded()] == [folder.uri] * 2
+    assert [str(Path(path).parent) for path in table.superseded()] == [folder.uri, *[table.markers.uri] * 2]
 
 
-def test_compaction_changes_neither_rows_nor_notes(spark, folder):
-    for value in (1, 2, 3):
-        Table(folder).append(ids(spark, value), cursor=value)
-        Table(folder).compact()
-    table = Table(folder)
-    assert [commit.notes["cursor"] for commit in table.commits()] == [3, 2, 1]
-    assert rows(table.read()) == [(1,), (2,), (3,)]
-    [earlier_summary] = table.superseded()
-    assert not list(Path(earlier_summary).glob("*.parquet"))
-
-
-def test_a_rewrite_keeps_finished_appends_and_fails_those_that_it_overtakes(spark, folder):
+def test_a_rewrite_replaces_only_what_it_read_however_appends_overlap_with_it(spark, folder):
     table = Table(folder)
     read = [table.append(ids(spark, 1))]
-    overtaken, rewrite, rival = (table.draft(ids(spark, value)) for value in (2, 10, 11))
-    table.append(ids(spark, 3))
-    table.commit_instead_of(read, rewrite)
-    with pytest.raises(WriteConflict):
-        table.commit(overtaken)
-    with pytest.raises(WriteConflict):
-        table.commit_instead_of(read, rival)
-    assert rows(Table(folder).read()) == [(3,), (10,)]
-    assert rewrite.folder.uri not in table.superseded()
+    begun_before, rewrite, begun_during = (table.draft(ids(spark, value)) for value in (2, 10, 3))
+    table.append(ids(spark, 4))
+    rewritten = table.commit(rewrite, replacing=read)
+    assert not {begun_before.folder.uri, begun_during.folder.uri, rewrite.folder.uri} & {*table.superseded()}
+    table.commit(begun_before)
+    table.commit(begun_during)
+    assert rows(Table(folder).read()) == [(2,), (3,), (4,), (10,)]
+
+    table.commit(table.draft(ids(spark, 100)), replacing=[rewritten])
+    assert rows(Table(folder).read()) == [(2,), (3,), (4,), (100,)]
+    assert {Path(path).stem for path in table.superseded()} == {read[0].name, rewritten.name}
 
 
 def test_ranges_are_contiguous_and_few(spark):
@@ -98,6 +90,16 @@ def test_ranges_are_contiguous_and_few(spark):
     assert len(set(starts)) <= 2500
     assert {start for key, start in placed if 0 <= key < 2**20} == {0}
     assert rows(ids(spark, -1, 5, 2**20, 2**21).where(in_ranges("id", {0, 2**21}))) == [(5,), (2**21,)]
+    chosen = set(sorted(set(starts))[::3])
+    inside = ids(spark, *(key for key, _ in placed)).where(in_ranges("id", chosen))
+    assert rows(inside) == [(key,) for key, start in placed if start in chosen]
+
+
+def test_spans_are_joined_where_they_touch_and_else_at_the_narrowest_gaps():
+    assert near_spans("id", [(8, 9), (1, 2), (3, 5)]) == "(id BETWEEN 1 AND 5 OR id BETWEEN 8 AND 9)"
+    assert near_spans("id", []) == "false"
+    many = near_spans("id", [(n * n, n * n) for n in range(200)])
+    assert many.count("BETWEEN") == 64 and many.startswith(f"(id BETWEEN 0 AND {136**2} OR")
 
 
 def test_a_ranged_write_leaves_the_other_ranges_files_alone(spark, folder):
@@ -105,16 +107,17 @@ def test_a_ranged_write_leaves_the_other_ranges_files_alone(spark, folder):
     table.replace(ids(spark, 1, 2**20, 2**30))
     before = table.ranges()
 
-    new, touched = table.touched_by(ids(spark, 2**20 + 1, 2**40))
-    table.commit_ranges(table.draft(table.read_ranges(touched).union(new)), touched)
-    assert touched == {2**20}
+    new = ids(spark, 2**20 + 1, 2**40)
+    [(touched,)] = rows(new, table.ranges_where())
+    table.replace_keys(new, new, touched)
+    assert sorted(touched) == [2**20, 2**40]
     assert rows(table.read()) == [(1,), (2**20,), (2**20 + 1,), (2**30,), (2**40,)]
     assert {start for start, part in table.ranges().items() if before.get(start) == part} == {0, 2**30}
-    assert table.superseded() == []
+    assert [Path(path).suffix for path in table.superseded()] == [".json"]
 
     table.replace(ids(spark))
     assert rows(table.read()) == []
-    assert len(table.superseded()) == 2
+    assert [Path(path).suffix for path in table.superseded()] == ["", "", ".json", ".json"]
 
 
 def test_scratch_folders_end_with_their_scope_in_any_thread(spark):
@@ -126,8 +129,9 @@ def test_scratch_folders_end_with_their_scope_in_any_thread(spark):
     assert not any(folder.exists() for folder in folders)
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
 
