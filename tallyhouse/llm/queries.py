@@ -93,10 +93,11 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return packing_layout(_documents(spark, data_dir), tokenizer_dir)
 
 
-def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """:func:`packed_pieces` for any documents. Only the checksums travel through the shuffle, not the ids."""
+def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = False) -> DataFrame:
+    """:func:`packed_pieces` for any documents. The ids themselves follow, and are shuffled, only ``with_ids``."""
     encoder = DocumentEncoder.from_file(vocabulary_file("word_bpe_49k.json", tokenizer_dir), end_id=0)
-    return packing.pack(packing.cut_pieces(documents, encoder).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    pieces = packing.cut_pieces(documents, encoder).withColumn("ids_crc32", F.crc32("ids"))
+    return packing.pack(pieces).selectExpr("* EXCEPT (ids)", "ids") if with_ids else packing.pack(pieces.drop("ids"))
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

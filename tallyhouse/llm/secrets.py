@@ -97,10 +97,13 @@ def find_secrets(documents: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) ->
     return texts(documents).select("doc_id", scan("text").alias("spans"))
 
 
-def redact_secrets(documents: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, marker: str = "[SECRET]") -> DataFrame:
+def redact_secrets(
+    documents: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, marker: str = "[SECRET]", length: str | None = None
+) -> DataFrame:
     """Replace each secret's value in ``text`` by a marker; values that overlap or touch share one.
 
-    Every row stays. Texts without secrets, null ones included, and all other columns are left as they are.
+    Every row stays. Texts without secrets, null ones included, and all other columns are left as they are, except
+    that a column named by ``length`` gets the new length of each text that changed.
     """
     scanner = Scanner(rules)
 
@@ -108,8 +111,9 @@ def redact_secrets(documents: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES,
         scanned = zip(batch, scanner.scan(batch), strict=True)
         return [_without_values(text.as_py(), spans, marker) if spans else None for text, spans in scanned]
 
-    redacted = batch_function(documents.sparkSession, redact, "string")
-    return documents.withColumn("text", F.coalesce(redacted(F.expr(WHOLE_TEXT)), "text"))
+    redacted = batch_function(documents.sparkSession, redact, "string")(F.expr(WHOLE_TEXT))
+    changes = {"text": redacted} | ({length: F.length(redacted)} if length in documents.columns else {})
+    return documents.withColumns({name: F.coalesce(value, name) for name, value in changes.items()})
 
 
 def _without_values(text: str, spans: list[Span], marker: str) -> str:

@@ -31,7 +31,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert [key for (key,) in rows(good, "doc_id")] == sorted([*range(43), 7])
     assert [key for (key,) in rows(distinct, "doc_id")] == list(range(42))
     final = [*clean, leaky.replace("correct-horse", "[SECRET]"), long]
-    assert rows(redacted, "doc_id", "text", "n_chars") == [(key, text, len(text)) for key, text in enumerate(final)]
+    assert rows(redacted, "doc_id", "text") == list(enumerate(final))
+    assert rows(redacted.where("n_chars IS NOT NULL"), "doc_id", "n_chars") == [(40, len(final[40]))]
     tokens = [len(brute_force.token_ids("word_bpe_49k.json", text, 0)) for text in final]
     assert rows(packed.groupBy("doc_id").sum("length")) == list(enumerate(tokens))
 
@@ -40,7 +41,10 @@ def test_no_documents_pass_through_every_stage(spark, tmp_path):
     assert list(map(rows, outputs_of(spark, frame(spark, [], DOCUMENTS), tmp_path))) == [[]] * 4
 
 
-def test_the_sample_keeps_most_documents_and_no_two_alike(spark):
-    kept = {key for (key,) in rows(corpus_pipeline.run(spark, SAMPLE), "doc_id")}
+def test_the_sample_keeps_most_documents_and_no_two_alike(spark, tmp_path):
+    corpus_pipeline.main([SAMPLE, str(tmp_path / "sequences")])
+    sequences = spark.read.parquet(str(tmp_path / "sequences"))
+    assert rows(sequences, "max(length)", "bool_and(octet_length(ids) = 4 * length)") == [(2048, True)]
+    kept = {key for (key,) in rows(sequences, "explode(pieces.doc_id)")}
     assert len(kept) > 0.7 * len(sample_texts())
     assert not brute_force.hamming_pairs({key: brute_force.fingerprint(sample_texts()[key]) for key in kept}, 3)
