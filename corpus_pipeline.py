@@ -6,13 +6,16 @@ return the columns of ``documents``. This module belongs to :mod:`tallyhouse.llm
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.frames import spread
-from tallyhouse.llm import quality, secrets, simhash
+from tallyhouse.llm import packing, quality, secrets, simhash
 from tallyhouse.llm.queries import packing_layout, read_table
-from tallyhouse.scratch import stage
+from tallyhouse.scratch import scratch_folder, scratch_scope
+from tallyhouse.session import build_session
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,12 +31,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with its secrets replaced by a marker and ``n_chars`` brought up to date."""
-    return secrets.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    return secrets.redact_secrets(docs, length="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of at most 2,048 tokens."""
-    return packing_layout(docs)
+    """Give every piece of every document, with its token ids, a place in a sequence of at most 2,048 tokens."""
+    return packing_layout(docs, with_ids=True)
 
 
 STAGES = [
@@ -45,8 +48,29 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result is written to the shared scratch folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir)).rows
+    """Apply the stages to ``documents``. Each one's result is written to the shared scratch folder and read again.
+
+    A result is removed once the next one is written, so the folder never holds more than two copies of the corpus.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), None
+    for name, apply in STAGES:
+        folder = scratch_folder(spark)
+        with scratch_scope():
+            apply(spark, docs, sf_dir).write.parquet((folder / name).uri)
+        if previous:
+            previous.remove()
+        docs, previous = spark.read.parquet((folder / name).uri), folder
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and write it as packed training sequences.")
+    parser.add_argument("corpus", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences, as Parquet")
+    args = parser.parse_args(argv)
+    with scratch_scope():
+        packing.assemble(run(build_session(), args.corpus)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
