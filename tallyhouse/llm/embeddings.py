@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache, partial, reduce
 from itertools import pairwise
 
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import named, numbered, union_all
+from tallyhouse.llm.cliques import Centres
 from tallyhouse.llm.components import LINKS, component_ids, contracted
 from tallyhouse.llm.runtime import batch_function, map_batches
 from tallyhouse.llm.tiles import deal_into_tiles, whole_tiles
@@ -31,6 +32,8 @@ from tallyhouse.scratch import Staged, stage
 
 _LAYOUTS_PER_SHUFFLE = 8
 _QUERIES_IN_MEMORY = 128
+_SAMPLE_ROWS = 2048
+_FEWEST_SAMPLED_MEMBERS = 8
 # Half a window, in standard deviations of the projected distance between two vectors at the threshold.
 _WINDOW = 1.5
 
@@ -91,7 +94,8 @@ def near_duplicate_vectors(
     Vectors that are null, empty or zero, or hold a null or a value that is not finite, link with nothing, and
     neither do vectors of different lengths. Equal vectors are searched once and counted as often as they occur,
     under repeated ids too. A null id is never the smallest, and is kept only if its group has no other. Further
-    columns are ignored. Counting the links among n distinct near copies takes n² steps, spread over tiles.
+    columns are ignored. A tight group of near copies that outgrows a cell and shows in a sample of 2,048 vectors
+    is counted as a clique (:mod:`~tallyhouse.llm.cliques`); any other is compared pair by pair, spread over tiles.
     """
     usable = "exists(embedding, x -> x != 0) AND forall(embedding, x -> abs(x) < double('inf'))"
     rows = embeddings.selectExpr(
@@ -102,10 +106,10 @@ def near_duplicate_vectors(
     copies = named(smallest_id="min(vec_id)", copies="count(*)", embedding="first(embedding)")
     distinct = stage(numbered(rows.where(usable).groupBy("digest").agg(*copies), "node"))
     plan = SearchPlan.calibrate(distinct.row_count, min_cosine, recall, projections, cell_rows, seed)
-    waves = [
-        stage(_search(distinct, plan, range(plan.layouts)[first : first + _LAYOUTS_PER_SHUFFLE], 2 * cell_rows))
-        for first in range(0, plan.layouts, _LAYOUTS_PER_SHUFFLE)
-    ]
+    distinct, waves = _with_cliques(distinct, min_cosine, cell_rows)
+    for first in range(0, plan.layouts, _LAYOUTS_PER_SHUFFLE):
+        layouts = range(plan.layouts)[first : first + _LAYOUTS_PER_SHUFFLE]
+        waves.append(stage(_search(distinct, plan, layouts, 2 * cell_rows)))
     found = Staged(union_all(wave.rows for wave in waves), sum(wave.row_count for wave in waves), {})
     degrees = found.rows.groupBy("node").agg(*named(neighbours="sum(neighbours)"))
     groups = component_ids(distinct.rows.drop("embedding"), found).join(degrees, "node", "left")
@@ -122,26 +126,51 @@ def near_duplicate_vectors(
     )
 
 
+def _with_cliques(distinct: Staged, min_cosine: float, cell_rows: int) -> tuple[Staged, list[Staged]]:
+    """The vectors with their ``clique``, and what :func:`_search` would have found within the cliques, if any."""
+    rows, count = distinct.rows, distinct.row_count
+    drawn = rows.where(f"pmod(xxhash64(digest), {count + 1}) < {_SAMPLE_ROWS}").orderBy("digest").limit(_SAMPLE_ROWS)
+    sample = drawn.toArrow()["embedding"].combine_chunks()
+    least_members = max(_FEWEST_SAMPLED_MEMBERS, cell_rows * len(sample) / max(count, 1))
+    centres = Centres.among([_units(vectors) for _, vectors in _by_length(sample)], min_cosine, least_members)
+    if not centres.vectors:
+        return replace(distinct, rows=rows.selectExpr("*", "-1 AS clique")), []
+
+    clique_of = batch_function(rows.sparkSession, partial(_cliques, centres), "int")
+    distinct = stage(rows.withColumn("clique", clique_of("embedding")))
+    members = distinct.rows.where("clique >= 0")
+    totals = members.groupBy("clique").agg(*named(parent="min(node)", total="sum(copies)"))
+    links = join_parent(members, totals, "clique", "inner").selectExpr("node", "parent", "total - copies AS neighbours")
+    return distinct, [stage(links)]
+
+
 def _search(distinct: Staged, plan: SearchPlan, layouts: range, slice_rows: int) -> DataFrame:
     """Links that span what some layouts find, and for each node, in a link to itself, its ``neighbours`` there."""
     cells = batch_function(distinct.rows.sparkSession, partial(_cells, plan, layouts), "array<long>")
     entries = (
-        distinct.rows.select("node", "copies", "embedding", F.posexplode(cells("embedding")).alias("number", "cell"))
+        distinct.rows.select("node", "copies", "clique", "embedding")
+        .select("*", F.posexplode(cells("embedding")).alias("number", "cell"))
         .select("*", *named(layout=f"number + {layouts.start}", bucket="xxhash64(number, cell, size(embedding))"))
         .drop("number", "cell")
     )
-    tiles = deal_into_tiles(entries, distinct.row_count * len(layouts), slice_rows)
+    tiles = deal_into_tiles(entries, distinct.row_count * len(layouts), slice_rows, "clique")
     return map_batches(tiles, partial(_search_tiles, plan), f"{LINKS}, neighbours long")
 
 
 def _cells(plan: SearchPlan, layouts: range, embeddings: pa.Array) -> list[np.ndarray]:
-    lengths = embeddings.value_lengths().to_numpy()
-    cells = np.empty((len(lengths), len(layouts)), np.int64)
-    for length in np.unique(lengths):
-        cells[lengths == length] = plan.cells(_matrix(embeddings.filter(lengths == length)))[:, layouts]
+    cells = np.empty((len(embeddings), len(layouts)), np.int64)
+    for chosen, vectors in _by_length(embeddings):
+        cells[chosen] = plan.cells(vectors)[:, layouts]
     return list(cells)
 
 
+def _cliques(centres: Centres, embeddings: pa.Array) -> np.ndarray:
+    cliques = np.empty(len(embeddings), np.int32)
+    for chosen, vectors in _by_length(embeddings):
+        cliques[chosen] = centres.cliques_of(_units(vectors))
+    return cliques
+
+
 def _search_tiles(plan: SearchPlan, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch, offsets in whole_tiles(batches):
         # Buckets are hashes, so a tile might hold cells of several layouts or lengths.
@@ -168,13 +197,13 @@ def _search_tile(plan: SearchPlan, tile: pa.RecordBatch) -> Iterator[tuple]:
 
 
 def _linked_pairs(plan: SearchPlan, tile: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The row numbers of a tile's links. A pair belongs to the first layout in which it shares a cell."""
+    """The row numbers of a tile's links outside cliques. A pair belongs to the first layout where it shares a cell."""
     vectors = _matrix(tile["embedding"])
     norms = np.linalg.norm(vectors, axis=1)
-    ranks, firsts, widths = _windows(plan.project(vectors / norms[:, None]), plan.half_window)
+    ranks, firsts, widths = _windows(plan.project(_units(vectors)), plan.half_window)
     earlier_cells = plan.cells(vectors).T[: tile["layout"][0].as_py()]
     slices, low, high = (tile[name].to_numpy() for name in ("slice", "low_slice", "high_slice"))
-    queries = int((slices == low).sum())
+    queries, cliques = int((slices == low).sum()), tile["clique"].to_numpy()
     for start in range(0, queries, _QUERIES_IN_MEMORY):
         end, others = min(start + _QUERIES_IN_MEMORY, queries), start if low[0] == high[0] else queries
         collisions = np.zeros((end - start, len(vectors) - others), np.min_scalar_type(plan.projections))
@@ -184,6 +213,7 @@ def _linked_pairs(plan: SearchPlan, tile: pa.RecordBatch) -> Iterator[tuple[np.n
         passed = np.triu(collisions >= plan.min_collisions, start - others + 1)
         rows, columns = np.flatnonzero(passed.any(axis=1)), np.flatnonzero(passed.any(axis=0))
         passed, left, right = passed[np.ix_(rows, columns)], start + rows, others + columns
+        passed &= (cliques[left, None] != cliques[right]) | (cliques[right] < 0)
         for cells in earlier_cells:
             passed &= cells[left, None] != cells[right]
         passed &= vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= plan.min_cosine
@@ -203,6 +233,17 @@ def _windows(projected: np.ndarray, half_window: float) -> np.ndarray:
     return windows
 
 
+def _by_length(embeddings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, which of the vectors have it, and their :func:`_matrix`."""
+    lengths = embeddings.value_lengths().to_numpy()
+    for length in np.unique(lengths):
+        yield lengths == length, _matrix(embeddings.filter(lengths == length))
+
+
+def _units(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def _matrix(embeddings: pa.Array) -> np.ndarray:
     """Vectors of one length as doubles, each scaled exactly, by a power of two, so that no square overflows."""
     vectors = embeddings.flatten().cast(pa.float64(), safe=False).to_numpy().reshape(len(embeddings), -1)

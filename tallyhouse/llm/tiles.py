@@ -18,22 +18,33 @@ from tallyhouse.llm.runtime import run_offsets, stage_narrow
 _TILE = ("bucket", "low_slice", "high_slice")
 
 
-def deal_into_tiles(rows: DataFrame, about_rows: int, slice_rows: int) -> DataFrame:
+def deal_into_tiles(rows: DataFrame, about_rows: int, slice_rows: int, clique: str = "-1") -> DataFrame:
     """Shuffle rows that have a ``bucket`` and a ``node`` into tiles, for :func:`whole_tiles` to read.
 
     The rows gain ``slice``, ``low_slice`` and ``high_slice``. Where the last two differ, only rows of different
-    slices are to be compared. A tile's rows are ordered by slice.
+    slices are to be compared. A tile's rows are ordered by slice. Rows for which the SQL ``clique`` gives the same
+    number, other than -1, need not meet: in a crowded bucket they get slices of their own, which never do.
     """
-    sizes = rows.groupBy("bucket").agg(*named(slices=f"CAST(ceil(count(*) / {slice_rows}) AS INT)"))
-    crowded = stage_narrow(sizes.where("slices > 1"), about_rows)
-    counted = rows.join(crowded.rows, "bucket", "left") if crowded.row_count else rows.selectExpr("*", "1 AS slices")
-    return (
-        counted.fillna({"slices": 1})
-        .select("*", *named(slice="pmod(hash(node), slices)", other="explode(sequence(0, slices - 1))"))
-        .select(*rows.columns, "slice", *named(low_slice="least(slice, other)", high_slice="greatest(slice, other)"))
-        .repartition(*_TILE)
-        .sortWithinPartitions(*_TILE, "slice")
+    slices = f"CAST(ceil(count / {slice_rows}) AS INT)"
+    layout = named(
+        _rows="sum(count) OVER (PARTITION BY bucket)",
+        _own=slices,
+        _first=f"CAST(sum({slices}) OVER (PARTITION BY bucket ORDER BY _clique) AS INT) - {slices}",
+        _all=f"CAST(sum({slices}) OVER (PARTITION BY bucket) AS INT)",
     )
+    sizes = rows.groupBy("bucket", *named(_clique=clique)).count().select("bucket", "_clique", *layout)
+    crowded = stage_narrow(sizes.where(f"_rows > {slice_rows}"), about_rows)
+    if crowded.row_count:
+        others = "filter(sequence(0, _all - 1), it -> _clique < 0 OR it < _first OR it >= _first + _own)"
+        keyed = rows.select("*", *named(_clique=clique))
+        sliced = keyed.join(crowded.rows, ["bucket", "_clique"], "left").select(
+            *rows.columns,
+            *named(slice="nvl(_first + pmod(hash(node), _own), 0)", other=f"explode(nvl({others}, array(0)))"),
+        )
+    else:
+        sliced = rows.selectExpr("*", "0 AS slice", "0 AS other")
+    tiled = sliced.select("*", *named(low_slice="least(slice, other)", high_slice="greatest(slice, other)"))
+    return tiled.drop("other").repartition(*_TILE).sortWithinPartitions(*_TILE, "slice")
 
 
 def whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
