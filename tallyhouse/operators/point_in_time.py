@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.frames import named
 from tallyhouse.functions.times import END_OF_TIME, to_micros
+from tallyhouse.operators.skew import Scan, scan_by_key
 from tallyhouse.scratch import stage
 
 FEW_VERSIONS = 32
@@ -35,28 +36,17 @@ def join_as_of(facts: DataFrame, versions: DataFrame, key: str, at: str) -> Data
         "unix_micros(valid_from) AS _from",
         f"coalesce(unix_micros(valid_to), {to_micros(END_OF_TIME)}) AS _to",
     ).where("_from < _to")
-    fitting = " ".join(f"WHEN _to - _from <= {1 << grid} THEN {grid}" for grid in _GRIDS)
-    spans = spans.selectExpr("*", f"CASE {fitting} ELSE {_ALL_TIME} END AS _fitting_grid")
 
-    # A fact within a history without gaps is sure to match in one grid, so its other probes can be dropped.
     # Staged, the busy keys have a known size: few are broadcast, and the facts are not shuffled to meet them.
-    busy = stage(
-        spans.groupBy(key)
-        .agg(
-            *named(
-                _versions="count(*)",
-                _first="min(_from)",
-                _last="max(_to)",
-                _length="sum(_to - _from)",
-                _grids="collect_set(_fitting_grid)",
-            )
-        )
-        .where(f"_versions > {FEW_VERSIONS} AND _length = _last - _first")
-    ).rows
+    busy = stage(_busy_keys(spans, key), with_gaps="count_if(_has_gaps)")
+    if busy.measured["with_gaps"]:
+        gaps = _gaps(spans.join(busy.rows.where("_has_gaps"), key, "left_semi"), key)
+        spans = spans.unionByName(gaps, allowMissingColumns=True)
+        busy = stage(_busy_keys(spans, key))
 
     cells = (
-        spans.join(busy, key, "left")
-        .selectExpr("*", f"IF(_grids IS NULL, {_ALL_TIME}, _fitting_grid) AS _grid")
+        spans.join(busy.rows, key, "left")
+        .selectExpr("*", f"IF(_grids IS NULL, {_ALL_TIME}, {_fitting_grid()}) AS _grid")
         .selectExpr(
             f"{key} AS _key",
             "_grid",
@@ -66,8 +56,9 @@ def join_as_of(facts: DataFrame, versions: DataFrame, key: str, at: str) -> Data
             "version",
         )
     )
+    # With its gaps filled, a history has a span for every fact within it, so the fact's other probes can be dropped.
     is_sure = f"coalesce(unix_micros({at}) >= _first AND unix_micros({at}) < _last, false)"
-    probes = facts.join(busy, key, "left").selectExpr(
+    probes = facts.join(busy.rows, key, "left").selectExpr(
         *facts.columns,
         f"unix_micros({at}) AS _at",
         f"{is_sure} AS _is_sure",
@@ -76,6 +67,31 @@ def join_as_of(facts: DataFrame, versions: DataFrame, key: str, at: str) -> Data
     same_cell = f"{key} = _key AND _probed_grid = _grid AND shiftright(_at, _probed_grid) = _cell"
     return (
         probes.join(cells, F.expr(f"{same_cell} AND _from <= _at AND _at < _to"), "left")
-        .where("version IS NOT NULL OR NOT _is_sure")
+        .where("_from IS NOT NULL OR NOT _is_sure")
         .selectExpr(*facts.columns, "version")
     )
+
+
+def _fitting_grid() -> str:
+    return f"CASE {' '.join(f'WHEN _to - _from <= {1 << grid} THEN {grid}' for grid in _GRIDS)} ELSE {_ALL_TIME} END"
+
+
+def _busy_keys(spans: DataFrame, key: str) -> DataFrame:
+    summary = named(
+        _versions="count(*)",
+        _first="min(_from)",
+        _last="max(_to)",
+        _has_gaps="sum(_to - _from) < max(_to) - min(_from)",
+        _grids=f"collect_set({_fitting_grid()})",
+    )
+    return spans.groupBy(key).agg(*summary).where(f"_versions > {FEW_VERSIONS}")
+
+
+def _gaps(spans: DataFrame, key: str) -> DataFrame:
+    """The times between a key's versions, as spans without a version."""
+
+    def find(rows: DataFrame, scan: Scan) -> DataFrame:
+        followers = scan.before(rows, ["_from"], _ended=("max", "_to")).where("_ended < _from")
+        return followers.selectExpr(key, "_ended AS _from", "_from AS _to")
+
+    return scan_by_key(spans.select(key, "_from", "_to"), [key], find)
