@@ -126,11 +126,11 @@ class Export:
         warehouse.tested.write(**warehouse.validated())
 
     def last_ids_before(self, cuts: Sequence[datetime], entities: Sequence[Entity]) -> list[dict[Entity, int]]:
-        """Each log's greatest id landed before each cut, and then its greatest of all. Logs with none are left out."""
+        """Each log's greatest id landed before each cut, if any, and then its greatest of all, or 0 if it is empty."""
         ids = [f"max(IF(ingested_at < {literal(cut)}, ingestion_id, NULL))" for cut in sorted(cuts)]
         per_log = stack_logs(self.logs(entities)).groupBy("bronze_table")
         found = dict(per_log.agg(*named(ids=f"array({', '.join([*ids, 'max(ingestion_id)'])})")).collect())
-        logs = {entity: found[entity.name] for entity in entities if entity.name in found}
+        logs = {entity: found.get(entity.name, [*[None] * len(cuts), 0]) for entity in entities}
         steps = range(len(cuts) + 1)
         return [{entity: last[step] for entity, last in logs.items() if last[step] is not None} for step in steps]
 

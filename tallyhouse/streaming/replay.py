@@ -39,6 +39,8 @@ def replay_table(rows: DataFrame, column: str, cuts: Sequence[datetime], inbox:
     cuts_after = " + ".join(["0", *(f"IF({column} < {literal(cut)}, 1, 0)" for cut in cuts)])
     sliced = spread(rows, rows.columns[0]).selectExpr("*", f"{cuts_after} AS slice")
     sliced.write.partitionBy("slice").parquet(inbox.uri)
+    # A job creates its tables with its first batch, so even an empty table must deliver a file.
+    rows.limit(0).write.mode("append").parquet((inbox / "slice=0").uri)
     for last in range(len(cuts) + 1):
         arrived = inbox / f"slice={{{','.join(map(str, range(last + 1)))}}}"
         start_job(read_stream(inbox.spark, arrived.uri, rows.schema)).awaitTermination()

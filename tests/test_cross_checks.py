@@ -49,6 +49,7 @@ NOTABLE_WITHOUT_ROWS = [
     "ready_gate",
     "silver_full_refresh",
     "stream_daily_revenue",
+    "stream_source_checks",
     "transform_dimensions",
     "validation_catch_up",
     "warehouse_refresh",
