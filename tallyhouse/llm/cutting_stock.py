@@ -26,7 +26,7 @@ Configuration = tuple[tuple[int, int], ...]
 _SOLVES = 3
 _PRICINGS = 12
 _STEPS_PER_PRICING = 25
-_FINAL_STEPS = 300
+_FINAL_WORK = 3_000_000
 _PRICE_STEP = 0.02
 _NEGLIGIBLE_SHARE = 1e-3
 _BINS_TO_REOPEN = (0, 8, 32, 128, 512)
@@ -62,7 +62,9 @@ def solve_relaxation(demand: np.ndarray) -> dict[Configuration, float]:
         entries = [(column, *item) for column, configuration in enumerate(uses) for item in configuration]
         columns, lengths, counts = np.array(entries).T.copy()
         amounts = np.array(list(uses.values()))
-        for _ in range(_FINAL_STEPS if temperature == temperatures[-1] else _STEPS_PER_PRICING):
+        # The last pricing is followed by many steps, and by more the cheaper they are.
+        final_steps = np.clip(_FINAL_WORK // len(entries), 300, 3000)
+        for _ in range(final_steps if temperature == temperatures[-1] else _STEPS_PER_PRICING):
             covered = np.bincount(lengths, amounts[columns] * counts, capacity + 1)
             shortage = np.clip(demand / np.maximum(covered, 1e-12), 0.5, 2)
             amounts *= np.bincount(columns, (prices * shortage)[lengths] * counts)
