@@ -1,3 +1,3 @@
 """An incremental analytics warehouse for an online shop, on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
