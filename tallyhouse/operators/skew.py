@@ -60,15 +60,17 @@ class Scan:
         if not self.splits_keys:
             return _running(rows, self.keys, order, aggregates)
 
-        block_key = [*self.keys, "_block"]
-        block_no = f"monotonically_increasing_id() DIV {HOT_KEY_ROWS} AS _block"
-        blocks = stage(rows.orderBy(*self.keys, *order).selectExpr("*", block_no)).rows
+        # As a struct, a key also joins where it is null.
+        block_key = ["_key", "_block"]
+        block_no = f"monotonically_increasing_id() DIV {HOT_KEY_ROWS}"
+        block = named(_key=f"struct({', '.join(self.keys)})", _block=block_no)
+        blocks = stage(rows.orderBy(*self.keys, *order).select("*", *block)).rows
         totals, earlier, combined = {}, {}, {}
         for name, (function, expression) in aggregates.items():
             totals[name] = f"{function}({expression})"
             earlier[f"_earlier_{name}"] = (function, name)
             combined[name] = _COMBINE[function].format(name, f"_earlier_{name}")
-        carried = _running(blocks.groupBy(*block_key).agg(*named(**totals)), self.keys, ["_block"], earlier)
+        carried = _running(blocks.groupBy(*block_key).agg(*named(**totals)), ["_key"], ["_block"], earlier)
         scanned = _running(blocks, block_key, order, aggregates).join(carried.drop(*totals), block_key)
         return scanned.select(*rows.columns, *named(**combined))
 

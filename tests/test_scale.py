@@ -115,12 +115,12 @@ def test_no_task_scans_a_whole_hot_key(as_if_large, one_hot_key, monkeypatch):
 
 
 def test_a_hot_null_key_is_split_like_any_other(one_hot_key, monkeypatch):
-    def label(rows, scan):
-        return rows.selectExpr("key", f"{scan.splits_keys} AS is_split")
+    def number(rows, scan):
+        return scan.before(rows, ["id"], earlier=("sum", "1")).selectExpr("*", f"{scan.splits_keys} AS is_split")
 
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 1000)
-    labelled = skew.scan_by_key(one_hot_key.selectExpr("nullif(key, 0) AS key"), ["key"], label)
-    assert rows(labelled.where("is_split"), "count(*)", "count(key)") == [(30_000, 0)]
+    split = skew.scan_by_key(one_hot_key.selectExpr("id", "nullif(key, 0) AS key"), ["key"], number).where("is_split")
+    assert rows(split, "key", "earlier") == [(None, earlier) for earlier in (None, *range(1, 30_000))]
 
 
 FAR_APART = (1, 2, 2**20, 2**20 + 1, 2**30)
