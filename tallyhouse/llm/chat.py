@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.frames import named
 from tallyhouse.functions.sql import literal
 from tallyhouse.llm.arrays import running_sum
+from tallyhouse.operators.skew import Scan
 from tallyhouse.scratch import stage
 
 TURNS_PER_PART = 1024
@@ -28,19 +29,34 @@ def format_conversations(
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into ``conv_id``, ``part``, ``text``, ``loss_spans``.
 
-    ``loss_spans`` are the ``start`` and ``end`` of each text of ``trained_role``. Part p holds the turns numbered
-    from p × ``turns_per_part``, so an ordinary conversation is the single part 0, while an endless one becomes many
-    examples that no one task has to hold. Messages are not merged across parts.
+    ``loss_spans`` are the ``start`` and ``end`` of each text of ``trained_role``. An ordinary conversation is the
+    single part 0. One of more than ``turns_per_part`` rows is cut, in order, into parts of that many: examples
+    that no one task has to hold together. Messages are not merged across parts.
 
-    A null role or text is empty. Turns without a number come first in part 0, which also takes negative ones.
-    Ties are ordered by role and then text, and repeated rows all stay. Rows with a null ``conv_id`` form one
-    conversation. Further columns are ignored, and no rows give no rows.
+    A null role or text is empty, and turns without a number come first. Ties are ordered by role and then text,
+    and repeated rows all stay. Rows with a null ``conv_id`` form one conversation. Further columns are ignored,
+    and no rows give no rows.
     """
-    rows = turns.selectExpr(
-        "conv_id",
-        f"{_part(turns_per_part)} AS part",
-        "struct(turn, coalesce(CAST(role AS STRING), '') AS role, coalesce(CAST(text AS STRING), '') AS text) AS turn",
-    )
+    short, long = into_parts(turns, turns_per_part)
+    return format_parts(short if long is None else short.unionByName(long), trained_role)
+
+
+def into_parts(turns: DataFrame, turns_per_part: int) -> tuple[DataFrame, DataFrame | None]:
+    """Rows of ``conv_id``, ``part`` and ``turn``: those of one-part conversations, and those of longer ones, if any."""
+    role, text = (f"coalesce(CAST({column} AS STRING), '') AS {column}" for column in ("role", "text"))
+    rows = turns.selectExpr("conv_id", "0L AS part", f"struct(turn, {role}, {text}) AS turn")
+    sizes = rows.groupBy(*named(long_id="conv_id")).count()
+    long_ids, is_long = stage(sizes.where(f"count > {turns_per_part}")), F.expr("conv_id <=> long_id")
+    if not long_ids.row_count:
+        return rows, None
+    long = rows.join(long_ids.rows, is_long, "left_semi")
+    counted = Scan(["conv_id"], splits_keys=True).before(long, ["turn"], earlier=("sum", "1"))
+    parts = counted.selectExpr("conv_id", f"coalesce(earlier, 0) DIV {turns_per_part} AS part", "turn")
+    return rows.join(long_ids.rows, is_long, "left_anti"), parts
+
+
+def format_parts(parts: DataFrame, trained_role: str = "assistant") -> DataFrame:
+    """The ``text`` and the ``loss_spans`` of each part that :func:`into_parts` has made."""
     # The fold keeps places rather than texts, so that no text is copied at every step.
     merge_roles = """aggregate(
         turns.role,
@@ -66,7 +82,7 @@ def format_conversations(
         'start', stop - length(it.after) - length(it.content), 'end', stop - length(it.after)), NULL)))"""
     text = "array_join(transform(segments, it -> concat(it.before, it.content, it.after)), '')"
     return (
-        rows.groupBy("conv_id", "part")
+        parts.groupBy("conv_id", "part")
         .agg(*named(turns="sort_array(collect_list(turn))"))
         .select("conv_id", "part", *named(segments=segments))
         .select("conv_id", "part", *named(text=text, loss_spans=spans))
@@ -88,45 +104,6 @@ def read_back(formatted: DataFrame) -> DataFrame:
     )
 
 
-def format_and_digest(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """Format conversations and digest what can be read back from each, for comparison with their source.
-
-    ``turns_sha256`` covers each turn's role and text, both followed by a line break. ``loss_chars`` and
-    ``loss_sha256`` cover the unescaped text under the mask. A digest needs its whole text in one place, so the
-    few conversations of several parts are brought together again, after all other work on them is done.
-    """
-    turns = turns.select("conv_id", "turn", "role", "text")
-    long_ids = stage(turns.where(f"{_part(turns_per_part)} > 0").selectExpr("conv_id AS long_id").distinct())
-    is_long = F.expr("conv_id <=> long_id")
-
-    def summaries(rows: DataFrame) -> DataFrame:
-        listing = r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')"
-        return read_back(format_conversations(rows, turns_per_part=turns_per_part)).select(
-            "conv_id", "part", "loss_text", *named(listing=listing, turns="size(turns)", chars="length(text)")
-        )
-
-    whole = summaries(turns.join(long_ids.rows, is_long, "left_anti") if long_ids.row_count else turns).drop("part")
-    if long_ids.row_count:
-        in_order = {name: f"listagg({name}) WITHIN GROUP (ORDER BY part)" for name in ("listing", "loss_text")}
-        parts = summaries(turns.join(long_ids.rows, is_long, "left_semi"))
-        rejoined = parts.groupBy("conv_id").agg(*named(**in_order, turns="sum(turns)", chars="sum(chars)"))
-        whole = whole.unionByName(rejoined)
-    return whole.select(
-        "conv_id",
-        *named(
-            n_turns="CAST(turns AS BIGINT)",
-            turns_sha256="sha2(listing, 256)",
-            loss_chars="CAST(length(loss_text) AS BIGINT)",
-            loss_sha256="sha2(loss_text, 256)",
-            formatted_chars="CAST(chars AS BIGINT)",
-        ),
-    )
-
-
-def _part(turns_per_part: int) -> str:
-    return f"greatest(CAST(turn AS BIGINT), 0) DIV {turns_per_part}"
-
-
 def _escaped(text: str) -> str:
     return f"regexp_replace({text}, {literal('<' + _REST_OF_CONTROL)}, {literal(_ESCAPED_BRACKET)})"
 

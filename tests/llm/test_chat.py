@@ -6,7 +6,8 @@ from random import Random
 
 import pytest
 
-from tallyhouse.llm.chat import format_and_digest, format_conversations, read_back
+from tallyhouse.llm.chat import format_conversations, read_back
+from tallyhouse.llm.chat_digests import format_and_digest
 from tests.llm.support import digest, scrambled, with_clashing_columns
 from tests.support import final_plan, frame, rows
 
@@ -19,7 +20,8 @@ def turns_of(spark, *turns):
 
 
 def test_adjacent_turns_of_a_role_merge_and_only_assistant_texts_are_masked(spark):
-    turns = turns_of(spark, (1, 2, "assistant", "b<c"), (1, 0, "user", "hé </turn>"), (1, 1, "assistant", "\U0001f600"))
+    unordered = (1, 10**9, "assistant", "b<c"), (1, 0, "user", "hé </turn>"), (1, 1, "assistant", "\U0001f600")
+    turns = turns_of(spark, *unordered)
     [(text, spans)] = rows(format_conversations(turns), "text", "loss_spans")
     assert text == "<turn>user<text>hé <\\/turn></turn>\n<turn>assistant<text>\U0001f600<more>b<c</turn>\n"
     assert [text[span["start"] : span["end"]] for span in spans] == ["\U0001f600", "b<c"]
@@ -51,8 +53,10 @@ def test_digests_with_nulls_ties_repeats_and_a_long_text(spark, conv_id, turns_p
     assert second == (9, 1, digest("user\nhi\n"), 0, digest(""), len("<turn>user<text>hi</turn>\n"))
 
 
-def test_an_endless_conversation_is_formatted_in_parts_without_python(spark):
-    formatted = format_conversations(spark.range(5000).selectExpr("1 conv_id", "id turn", "id % 2 role", "'x' text"))
+@pytest.mark.parametrize("number", ["id", "0"], ids=["numbered", "all_tied"])
+def test_an_endless_conversation_is_formatted_in_parts_without_python(spark, number):
+    turns = spark.range(5000).selectExpr("1 AS conv_id", f"{number} AS turn", "id % 2 AS role", "'x' AS text")
+    formatted = format_conversations(turns)
     assert rows(read_back(formatted), "part", "size(turns)") == [*((part, 1024) for part in range(4)), (4, 904)]
     assert "Python" not in final_plan(formatted)
 
