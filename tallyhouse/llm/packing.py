@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +19,15 @@ from pyspark.sql import functions as F
 from tallyhouse.frames import named
 from tallyhouse.functions.sql import quoted
 from tallyhouse.llm.cutting_stock import Configuration, plan_bins
-from tallyhouse.llm.runtime import map_batches, offsets_of, ranges, sliced, texts
+from tallyhouse.llm.runtime import map_batches, offsets_of, ranges, sliced, table_of, texts
 from tallyhouse.llm.tokenizing import DocumentEncoder
 from tallyhouse.scratch import stage
 
 SEQUENCE_LENGTH = 2048
 
+_PLACES = """place_length long, first_number long, end_number long, side_by_side long, first_sequence long,
+    first_offset long"""
+
 
 def cut_pieces(documents: DataFrame, encoder: DocumentEncoder, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame:
     """Encode documents and cut them into pieces of ``sequence_length`` ids, of which the last may be shorter.
@@ -52,7 +56,7 @@ def pack(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame
     histogram = dict(rows.groupBy("length").count().collect())
     plan = plan_bins({length: count for length, count in histogram.items() if length}, sequence_length)
     # The solver makes a fixed number of configurations per length, so the plan does not grow with the corpus.
-    places = F.broadcast(spark.createDataFrame(_places(plan)))
+    places = F.broadcast(table_of(spark, _places(plan), _PLACES))
     is_its_place = F.expr("length = place_length AND number >= first_number AND number < end_number")
     return (
         _numbered_by_length(rows, histogram)
@@ -98,8 +102,8 @@ def _cut(encoder: DocumentEncoder, sequence_length: int, batches: Iterator[pa.Re
 
 def _numbered_by_length(rows: DataFrame, histogram: dict[int, int]) -> DataFrame:
     """Number the n rows of each length from 0, in √n slices, so that no window holds much more than √n rows."""
-    slice_counts = _table(("length", "slices"), [(length, int(count**0.5)) for length, count in histogram.items()])
-    rows = rows.join(F.broadcast(rows.sparkSession.createDataFrame(slice_counts)), "length").withColumn(
+    roots = ((length, isqrt(count)) for length, count in histogram.items())
+    rows = rows.join(F.broadcast(table_of(rows.sparkSession, roots, "length long, slices long")), "length").withColumn(
         "slice", F.expr("pmod(xxhash64(given.doc_id, given.piece), slices)")
     )
     earlier = "sum(count) OVER (PARTITION BY length ORDER BY slice) - count AS earlier"
@@ -108,19 +112,13 @@ def _numbered_by_length(rows: DataFrame, histogram: dict[int, int]) -> DataFrame
     return rows.join(slices, ["length", "slice"]).select("given", "length", *named(number=number))
 
 
-def _places(plan: dict[Configuration, int]) -> pa.Table:
+def _places(plan: dict[Configuration, int]) -> Iterator[tuple[int, ...]]:
     """A row per configuration and length: which pieces of that length go there, and where the first one lies."""
-    rows, used, sequence = [], Counter(), 0
+    used, sequence = Counter(), 0
     for configuration, sequences in plan.items():
         offset = 0
         for length, count in configuration:
-            rows.append((length, used[length], used[length] + sequences * count, count, sequence, offset))
+            yield length, used[length], used[length] + sequences * count, count, sequence, offset
             used[length] += sequences * count
             offset += length * count
         sequence += sequences
-    columns = ("place_length", "first_number", "end_number", "side_by_side", "first_sequence", "first_offset")
-    return _table(columns, rows)
-
-
-def _table(names: tuple[str, ...], rows: list[tuple[int, ...]]) -> pa.Table:
-    return pa.table(list(np.array(rows, np.int64).reshape(-1, len(names)).T), names)

@@ -7,6 +7,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextvars import Context
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 import numpy as np
@@ -28,17 +29,19 @@ WHOLE_TEXT = "coalesce(make_valid_utf8(CAST(text AS STRING)), '')"
 
 _NARROW_ROWS_PER_TASK = 1_000_000
 _contexts_with_package: WeakSet[SparkContext] = WeakSet()
+_shipping = Lock()
 
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Configure a session for the operators and, once, send this package to its executors."""
     configure(spark).conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
-    if spark.sparkContext not in _contexts_with_package:
-        # Executors that join later fetch the archive too, so it is kept out of any enclosing scratch scope.
-        archive = Context().run(scratch_folder, spark) / "tallyhouse-code.zip"
-        archive.write_bytes(_zipped_package())
-        spark.sparkContext.addPyFile(archive.absolute_uri())
-        _contexts_with_package.add(spark.sparkContext)
+    with _shipping:
+        if spark.sparkContext not in _contexts_with_package:
+            # Executors that join later fetch the archive too, so it is kept out of any enclosing scratch scope.
+            archive = Context().run(scratch_folder, spark) / "tallyhouse-code.zip"
+            archive.write_bytes(_zipped_package())
+            spark.sparkContext.addPyFile(archive.absolute_uri())
+            _contexts_with_package.add(spark.sparkContext)
     return spark
 
 
@@ -74,6 +77,12 @@ def map_batches(
     return rows.mapInArrow(apply, spark_schema)
 
 
+def table_of(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """A plan or a list of files as a frame. It goes through Arrow, so reading it takes no Python worker."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    return spark.createDataFrame(pa.Table.from_struct_array(pa.array(list(rows), pa.struct(schema))))
+
+
 def stage_narrow(rows: DataFrame, about_rows: int, **measures: str) -> Staged:
     """Stage a table of ids in no more files than it needs; the session's partitions are sized for texts."""
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism, about_rows // _NARROW_ROWS_PER_TASK)

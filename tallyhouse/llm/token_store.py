@@ -22,6 +22,7 @@ from contextlib import ExitStack
 from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import pairwise
+from random import SystemRandom
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -35,14 +36,15 @@ from pyspark.sql import functions as F
 from tallyhouse.files import Location
 from tallyhouse.frames import named
 from tallyhouse.llm import perfect_hash
-from tallyhouse.llm.runtime import map_batches, offsets_of, ranges, run_offsets, sliced, texts, values_of
+from tallyhouse.llm.runtime import map_batches, offsets_of, ranges, run_offsets, sliced, table_of, texts
 from tallyhouse.llm.tokenizing import ID_TYPE, DocumentEncoder
 from tallyhouse.scratch import scratch_scope, stage
 
-RECORD = np.dtype([("fingerprint", "<i8"), ("shard", "<i4"), ("length", "<u4"), ("offset", "<i8")])
-"""Where a document lies. Lengths and offsets count ids."""
+RECORD = np.dtype([("fingerprint", "<i8"), ("shard", "<i8"), ("offset", "<i8"), ("length", "<u4"), ("start", "<i8")])
+"""Where a document lies: the number in its shard's name, and in ids its offset there, length and start in the store."""
 
 _MANIFEST = "manifest.json"
+_INDEX_FILES = "part long, file string, keys long"
 _FINGERPRINT_SEED = 42
 _IDS_PER_READ = 1 << 18
 
@@ -74,7 +76,7 @@ class TokenStore:
             (record,) = _read(file, RECORD, perfect_hash.slots_of(key, pilot, keys)[0], 1, _pilot_bytes(keys))
         if record["fingerprint"] != key[0]:
             return None
-        with _open(self.folder, self.shards[record["shard"]][0]) as file:
+        with _open(self.folder, _shard_name(record["shard"])) as file:
             return _read(file, np.dtype(self.id_type), record["offset"], record["length"])
 
     def fetch(self, keys: DataFrame) -> DataFrame:
@@ -84,41 +86,20 @@ class TokenStore:
         unsigned 32-bit integers). Only keys and places are shuffled, and neighbours in a shard share a read.
         """
         wanted = keys.selectExpr("CAST(doc_id AS BIGINT) AS doc_id").dropna().distinct()
-        by_part = _with_index_part(wanted, len(self.index)).repartition("part").sortWithinPartitions("part")
-        places = map_batches(by_part, self._locate, "doc_id long, shard int, offset long, length long")
+        files = [(part, name, count) for part, (name, count) in enumerate(self.index) if count]
+        index = table_of(keys.sparkSession, files, _INDEX_FILES)
+        by_part = _with_index_part(wanted, len(self.index)).join(index, "part")
+        places = map_batches(
+            by_part.repartition("part").sortWithinPartitions("part"),
+            partial(_locate, self.folder),
+            "doc_id long, shard long, offset long, length long, start long",
+        )
         block = F.expr(f"offset DIV {_IDS_PER_READ}")
-        by_block = places.repartition("shard", block).sortWithinPartitions("shard", "offset")
-        return map_batches(by_block, self._read_blocks, "doc_id long, start long, n_tokens long, ids binary")
-
-    def _locate(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        loaded = None
-        for batch in batches:
-            doc_ids, fingerprints, parts = (batch[name].to_numpy() for name in ("doc_id", "fingerprint", "part"))
-            for first, end in pairwise(run_offsets(parts)):
-                name, keys = self.index[parts[first]]
-                if not keys:
-                    continue
-                if name != loaded:
-                    with _open(self.folder, loaded := name) as file:
-                        pilots = _read(file, perfect_hash.PILOT_TYPE, 0, perfect_hash.bucket_count(keys))
-                        records = _read(file, RECORD, 0, keys, _pilot_bytes(keys))
-                sought = fingerprints[first:end]
-                met = records[perfect_hash.slots_of(sought, pilots[perfect_hash.buckets_of(sought, keys)], keys)]
-                stored = met["fingerprint"] == sought
-                yield doc_ids[first:end][stored], *(met[field][stored] for field in ("shard", "offset", "length"))
-
-    def _read_blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        shard_starts = offsets_of([size for _, size in self.shards])
-        for batch in batches:
-            doc_ids, shards, offsets, lengths = (column.to_numpy() for column in batch.columns)
-            for first, end in pairwise(run_offsets(shards, offsets // _IDS_PER_READ)):
-                shard, starts, sizes = shards[first], offsets[first:end], lengths[first:end]
-                with _open(self.folder, self.shards[shard][0]) as file:
-                    ids = _read(file, np.dtype(self.id_type), starts[0], starts[-1] + sizes[-1] - starts[0])
-                if len(ids) != sizes.sum():
-                    ids = ids[ranges(starts - starts[0], sizes)]
-                payloads = sliced(ids.astype(ID_TYPE), offsets_of(sizes))
-                yield doc_ids[first:end], shard_starts[shard] + starts, sizes, payloads
+        return map_batches(
+            places.repartition("shard", block).sortWithinPartitions("shard", "offset"),
+            partial(_read_blocks, self.folder, self.id_type),
+            "doc_id long, start long, n_tokens long, ids binary",
+        )
 
 
 def write_token_store(
@@ -143,17 +124,16 @@ def write_token_store(
     in_order = texts(documents).dropna().repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     write_shards = partial(_write_shards, encoder, folder, id_type, ids_per_shard)
     with scratch_scope():
-        places = stage(map_batches(in_order, write_shards, "doc_id long, file string, offset long, length long"))
-        sizes = places.rows.groupBy("file").agg(*named(first="min(doc_id)", ids="sum(length)")).collect()
-        shards = [(row.file, row.ids) for row in sorted(sizes, key=lambda row: row.first)]
-        shard_numbers = {name: number for number, (name, _) in enumerate(shards)}
+        places = stage(map_batches(in_order, write_shards, "doc_id long, shard long, offset long, length long"))
+        per_shard = places.rows.groupBy("shard").agg(*named(first="min(doc_id)", ids="sum(length)"))
+        sizes = sorted(per_shard.collect(), key=lambda row: row.first)
+        starts = zip((row.shard for row in sizes), offsets_of([row.ids for row in sizes]).tolist(), strict=False)
+        records = places.rows.join(table_of(spark, starts, "shard long, before long"), "shard")
         parts = max(spark.sparkContext.defaultParallelism, -(-places.row_count // keys_per_index_file))
-        written = (
-            _with_index_part(places.rows, parts)
-            .groupBy("part")
-            .applyInArrow(lambda part: _write_index(folder, shard_numbers, part), "part long, file string, keys long")
-        )
-        files = {row.part: (row.file, row["keys"]) for row in written.collect()}
+        by_part = _with_index_part(records.selectExpr("*", "before + offset AS start"), parts).groupBy("part")
+        written = by_part.applyInArrow(lambda part: _write_index(folder, part), _INDEX_FILES)
+        files = {part: (name, keys) for part, name, keys in written.collect()}
+    shards = [(_shard_name(row.shard), row.ids) for row in sizes]
     store = TokenStore(folder, id_type, shards, [files.get(part, (None, 0)) for part in range(parts)])
     (root / _MANIFEST).write_json({name: value for name, value in asdict(store).items() if name != "folder"})
     return store
@@ -176,21 +156,20 @@ def _write_shards(
                 continue
             if written >= ids_per_shard:
                 open_shard.close()
-                name, written = f"tokens-{batch['doc_id'][0]}-{uuid4().hex[:12]}.bin", 0
-                file = open_shard.enter_context(_create(folder, name))
+                shard, written = SystemRandom().getrandbits(63), 0
+                file = open_shard.enter_context(_create(folder, _shard_name(shard)))
             ids, offsets = encoder.encode(batch["text"])
             file.write(ids.astype(id_type))
-            yield batch["doc_id"], [name] * batch.num_rows, written + offsets[:-1], np.diff(offsets)
+            yield batch["doc_id"], np.full(batch.num_rows, shard), written + offsets[:-1], np.diff(offsets)
             written += len(ids)
 
 
-def _write_index(folder: str, shard_numbers: dict[str, int], places: pa.Table) -> pa.Table:
+def _write_index(folder: str, places: pa.Table) -> pa.Table:
     keys, part = places["fingerprint"].to_numpy(), places["part"][0].as_py()
     pilots = perfect_hash.find_pilots(keys)
     slots = perfect_hash.slots_of(keys, pilots[perfect_hash.buckets_of(keys, len(keys))], len(keys))
     records = np.empty(len(keys), RECORD)
-    records["shard"][slots] = [shard_numbers[name] for name in values_of(places["file"])]
-    for field in ("fingerprint", "length", "offset"):
+    for field in RECORD.names:
         records[field][slots] = places[field].to_numpy()
     name = f"index-{part}-{uuid4().hex[:12]}.mph"
     with _create(folder, name) as file:
@@ -198,6 +177,38 @@ def _write_index(folder: str, shard_numbers: dict[str, int], places: pa.Table) -
     return pa.table({"part": [part], "file": [name], "keys": [len(keys)]})
 
 
+def _locate(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    loaded = None
+    for batch in batches:
+        doc_ids, fingerprints, parts = (batch[name].to_numpy() for name in ("doc_id", "fingerprint", "part"))
+        for first, end in pairwise(run_offsets(parts)):
+            name, keys = batch["file"][first].as_py(), batch["keys"][first].as_py()
+            if name != loaded:
+                with _open(folder, loaded := name) as file:
+                    pilots = _read(file, perfect_hash.PILOT_TYPE, 0, perfect_hash.bucket_count(keys))
+                    records = _read(file, RECORD, 0, keys, _pilot_bytes(keys))
+            sought = fingerprints[first:end]
+            met = records[perfect_hash.slots_of(sought, pilots[perfect_hash.buckets_of(sought, keys)], keys)]
+            stored = met["fingerprint"] == sought
+            yield doc_ids[first:end][stored], *(met[field][stored] for field in RECORD.names[1:])
+
+
+def _read_blocks(folder: str, id_type: str, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        columns = np.stack([column.to_numpy() for column in batch.columns])
+        for first, end in pairwise(run_offsets(batch["shard"].to_numpy(), batch["offset"].to_numpy() // _IDS_PER_READ)):
+            doc_ids, shards, offsets, lengths, starts = columns[:, first:end]
+            with _open(folder, _shard_name(shards[0])) as file:
+                ids = _read(file, np.dtype(id_type), offsets[0], offsets[-1] + lengths[-1] - offsets[0])
+            if len(ids) != lengths.sum():
+                ids = ids[ranges(offsets - offsets[0], lengths)]
+            yield doc_ids, starts, lengths, sliced(ids.astype(ID_TYPE), offsets_of(lengths))
+
+
+def _shard_name(shard: int) -> str:
+    return f"tokens-{shard:016x}.bin"
+
+
 def _pilot_bytes(keys: int) -> int:
     return perfect_hash.bucket_count(keys) * perfect_hash.PILOT_TYPE.itemsize
 
