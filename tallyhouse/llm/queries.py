@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.frames import named, spread
+from tallyhouse.files import Location
+from tallyhouse.frames import literal_rows, named, spread
 from tallyhouse.functions.sql import is_in, literal
 from tallyhouse.llm import bpe, embeddings, licenses, packing, pii, quality, secrets, simhash
 from tallyhouse.llm.arrays import span_list
@@ -25,6 +26,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality labels; none if the corpus has no such table."""
+    if (Location(spark, data_dir) / "labels.parquet").exists():
+        return read_table(spark, data_dir, "labels")
+    return literal_rows(spark, [], "doc_id BIGINT, quality INT")
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many base spans of each kind it has, their digest, and all its spans of personal data."""
     return _span_report(pii.find_pii(_documents(spark, data_dir)), pii.BASE_KINDS)
@@ -50,7 +58,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its rule statistics, whether it is kept, and its anomaly score."""
-    assessed = quality.assess_quality(_documents(spark, data_dir), read_table(spark, data_dir, "labels"))
+    assessed = quality.assess_quality(_documents(spark, data_dir), read_labels(spark, data_dir))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return assessed.select("doc_id", *counts, "base_failed", "kept", "anomaly_score")
 

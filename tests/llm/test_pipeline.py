@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from random import Random
 
+import pytest
+
 import corpus_pipeline
 from tallyhouse.scratch import stage
 from tests.llm import brute_force
@@ -14,7 +16,6 @@ DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIG
 
 
 def outputs_of(spark, docs, folder):
-    frame(spark, [], "doc_id BIGINT, quality INT").write.parquet(str(folder / "labels.parquet"))
     return [docs := stage(apply(spark, docs, str(folder))).rows for _, apply in corpus_pipeline.STAGES]
 
 
@@ -37,6 +38,14 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert rows(packed.groupBy("doc_id").sum("length")) == list(enumerate(tokens))
 
 
+@pytest.mark.parametrize(("number", "kept"), list(enumerate([3, 2, 5, 5])))
+def test_each_stage_alone_takes_nulls_and_repeated_rows(spark, tmp_path, number, kept):
+    text = prose(Random(17), 50)
+    records = [{"doc_id": key, "text": own} for key, own in [(1, text), (1, text), (None, text), (2, None), (3, "")]]
+    _, apply = corpus_pipeline.STAGES[number]
+    assert len(rows(apply(spark, with_clashing_columns(frame(spark, records, DOCUMENTS)), str(tmp_path)))) == kept
+
+
 def test_no_documents_pass_through_every_stage(spark, tmp_path):
     assert list(map(rows, outputs_of(spark, frame(spark, [], DOCUMENTS), tmp_path))) == [[]] * 4
 
