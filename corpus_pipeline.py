@@ -2,6 +2,9 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. All but the last
 return the columns of ``documents``. This module belongs to :mod:`tallyhouse.llm`.
+
+In every stage a null text counts as an empty one, texts are taken whole, and no rows give no rows. Further columns,
+whatever their names, and nulls in them pass unchanged through all stages but the last, which ignores them.
 """
 
 from __future__ import annotations
@@ -13,29 +16,41 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.frames import spread
 from tallyhouse.llm import packing, quality, secrets, simhash
-from tallyhouse.llm.queries import packing_layout, read_table
+from tallyhouse.llm.queries import packing_layout, read_labels, read_table
 from tallyhouse.scratch import scratch_folder, scratch_scope
 from tallyhouse.session import build_session
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass the base rules and are no anomaly, by a threshold calibrated on ``labels``."""
+    """Keep the documents that pass the base rules and are no anomaly, by a threshold calibrated on ``labels``.
+
+    Empty texts go. Repeated rows and rows without an id are judged like any other.
+    """
     docs = spread(docs, "doc_id")
-    return quality.keep_good(docs, quality.fit(quality.rule_statistics(docs), read_table(spark, sf_dir, "labels")))
+    return quality.keep_good(docs, quality.fit(quality.rule_statistics(docs), read_labels(spark, sf_dir)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group whose fingerprints lie within three bits of another."""
+    """Keep the document with the smallest id of each group whose fingerprints lie within three bits of another.
+
+    Empty texts form one group. Of repeated rows one stays, and a row without an id only if its group has no other.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its secrets replaced by a marker and ``n_chars`` brought up to date."""
+    """Keep every document, with its secrets replaced by a marker and ``n_chars`` brought up to date.
+
+    Rows without secrets, null texts and repeated rows among them, stay exactly as they are.
+    """
     return secrets.redact_secrets(docs, length="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document, with its token ids, a place in a sequence of at most 2,048 tokens."""
+    """Give every piece of every document, with its token ids, a place in a sequence of at most 2,048 tokens.
+
+    An empty text is one piece, the end id. Repeated rows and rows without an id each get places of their own.
+    """
     return packing_layout(docs, with_ids=True)
 
 
