@@ -8,16 +8,16 @@ from __future__ import annotations
 
 import string
 from collections import Counter
+from collections.abc import Mapping
 from dataclasses import dataclass
 from operator import eq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import named
-from tallyhouse.functions.sql import quoted
 from tallyhouse.llm.isolation_forest import IsolationForest
 from tallyhouse.llm.runtime import WHOLE_TEXT, batch_function, texts, values_of
 from tallyhouse.operators.skew import join_parent
@@ -36,21 +36,6 @@ COUNTS = (
     "n_digits",
     "n_punctuation",
 )
-BASE_RULES_FAIL = "n_words < 20 OR 100 * n_repeat_words > 30 * n_words"
-
-# What the forest sees: shares between 0 and 1, none of which grows with a text's length.
-SHARES = (
-    "word_chars / (word_chars + 10 * n_words + 1)",
-    "n_symbols / greatest(word_chars, 1)",
-    "least(n_symbols / greatest(n_words, 1), 1)",
-    "n_punctuation / greatest(word_chars, 1)",
-    "n_capitals / greatest(word_chars, 1)",
-    "n_digits / greatest(word_chars, 1)",
-    "n_letterless_words / greatest(n_words, 1)",
-    "n_dup_line_words / greatest(n_words, 1)",
-    "n_repeat_words / greatest(n_words, 1)",
-    "n_stuttered_words / greatest(n_words, 1)",
-)
 
 UNCALIBRATED_THRESHOLD = 0.6
 _SCORE_BINS = 1000
@@ -59,6 +44,9 @@ _REPEAT_WINDOW = 8
 _SYMBOLS = b"#*$%&|<>"
 _CAPITALS, _DIGITS, _PUNCTUATION = string.ascii_uppercase.encode(), string.digits.encode(), string.punctuation.encode()
 
+Counts = Mapping[str, np.ndarray]
+"""Each of the :data:`COUNTS` for a batch of documents."""
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -67,6 +55,12 @@ class QualityModel:
     forest: IsolationForest | None
     threshold: float = UNCALIBRATED_THRESHOLD
 
+    def verdicts(self, counts: Counts) -> pa.StructArray:
+        failed = _fails_base_rules(counts)
+        scores = self.forest.scores(_shares(counts)) if self.forest else np.full(len(failed), 0.5)
+        columns = {"base_failed": failed, "anomaly_score": scores, "kept": ~failed & (scores < self.threshold)}
+        return pa.record_batch(columns).to_struct_array()
+
 
 def assess_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Fit a model and apply it, reading the texts once. See :func:`rule_statistics`, :func:`fit` and :func:`judge`."""
@@ -76,9 +70,12 @@ def assess_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 def keep_good(documents: DataFrame, model: QualityModel) -> DataFrame:
     """The rows that the model keeps, with all their columns, whatever those are called. Nothing is shuffled."""
-    given = F.struct(*map(quoted, documents.columns)).alias("given")
-    counted = documents.select(given, _counts(documents.sparkSession, F.expr(WHOLE_TEXT))).select("given", "counts.*")
-    return judge(counted, model).where("kept").select("given.*")
+
+    def keeps(contents: pa.Array) -> pa.Array:
+        return model.verdicts(_by_name(_count_batch(contents))).field("kept")
+
+    # Counting and judging are one function, since each further one in a task takes a Python worker of its own.
+    return documents.where(batch_function(documents.sparkSession, keeps, "boolean")(F.expr(WHOLE_TEXT)))
 
 
 def rule_statistics(documents: DataFrame) -> DataFrame:
@@ -89,8 +86,9 @@ def rule_statistics(documents: DataFrame) -> DataFrame:
     one before. Capitals, digits and punctuation are those of ASCII. Repeated rows and null ids are counted like
     any other, and further columns are ignored.
     """
-    rows = texts(documents)
-    return rows.select("doc_id", _counts(rows.sparkSession, rows.text)).select("doc_id", "counts.*")
+    counts = batch_function(documents.sparkSession, _count_batch, ", ".join(f"{name} long" for name in COUNTS))
+    # Spark would count again for a filter on the result, but does not push one through a generator.
+    return texts(documents).select("doc_id", F.inline(F.array(counts("text"))))
 
 
 def fit(
@@ -104,7 +102,7 @@ def fit(
     with fewer than 16 documents there, not at all. The threshold makes the fewest mistakes, a lost good document
     weighing as much as ``cost_of_losing_good`` kept bad ones.
     """
-    eligible = statistics.where(f"NOT ({BASE_RULES_FAIL})").select("doc_id", *COUNTS)
+    eligible = statistics.where(~_fails_base_rules(statistics)).select("doc_id", *COUNTS)
     verdicts = labels.dropna(subset="quality").groupBy("doc_id").agg(*named(good="min(CAST(quality AS INT)) > 0"))
     with scratch_scope():
         labelled = stage(join_parent(eligible, verdicts, "doc_id", "inner"), good="count_if(good)")
@@ -126,25 +124,36 @@ def fit(
 
 def judge(statistics: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``base_failed`` (under 20 words, or over 30% of them repeated), ``anomaly_score`` and ``kept``."""
-
-    def score(shares: pa.Array) -> np.ndarray:
-        return model.forest.scores(shares.flatten().to_numpy().reshape(-1, len(SHARES)))
-
-    scores = batch_function(statistics.sparkSession, score, "double")(_shares()) if model.forest else F.lit(0.5)
-    scored = statistics.withColumns({"base_failed": F.expr(BASE_RULES_FAIL), "anomaly_score": scores})
-    return scored.withColumn("kept", ~scored.base_failed & (scored.anomaly_score < model.threshold))
-
-
-def _shares() -> Column:
-    return F.array(*map(F.expr, SHARES))
+    returns = "base_failed boolean, anomaly_score double, kept boolean"
+    decide = batch_function(statistics.sparkSession, lambda counts: model.verdicts(_by_name(counts)), returns)
+    verdict = decide(F.struct(*COUNTS))
+    return statistics.withColumns({name: verdict[name] for name in ("base_failed", "anomaly_score", "kept")})
+
+
+def _fails_base_rules(counts: Counts | DataFrame) -> np.ndarray | Column:
+    return (counts["n_words"] < 20) | (100 * counts["n_repeat_words"] > 30 * counts["n_words"])
+
+
+def _shares(counts: Counts) -> np.ndarray:
+    """What the forest sees: shares between 0 and 1, none of which grows with a text's length."""
+    words, characters = np.maximum(counts["n_words"], 1), np.maximum(counts["word_chars"], 1)
+    of_characters = ("n_symbols", "n_punctuation", "n_capitals", "n_digits")
+    of_words = ("n_symbols", "n_letterless_words", "n_dup_line_words", "n_repeat_words", "n_stuttered_words")
+    return np.column_stack(
+        [
+            characters / (characters + 10 * words),
+            *(counts[name] / characters for name in of_characters),
+            *(np.minimum(counts[name] / words, 1) for name in of_words),
+        ]
+    )
 
 
 def _sample(examples: DataFrame, count: int, sample_rows: int, seed: int) -> np.ndarray:
     """The shares of the examples with the lowest lots. Tasks send on only those that stand a chance."""
     lot = F.pmod(F.xxhash64("doc_id", *COUNTS, F.lit(seed)), F.lit(count))
-    lots = examples.select(lot.alias("lot"), _shares().alias("shares"))
-    drawn = lots.where(F.col("lot") < 2 * sample_rows).orderBy("lot", "shares").limit(sample_rows)
-    return np.array([row.shares for row in drawn.collect()])
+    lots = examples.select(lot.alias("lot"), F.struct(*COUNTS).alias("counts"))
+    drawn = lots.where(F.col("lot") < 2 * sample_rows).orderBy("lot", "counts").limit(sample_rows)
+    return _shares(_by_name(drawn.toArrow()["counts"].combine_chunks()))
 
 
 def _most_usual(points: np.ndarray, seed: int) -> np.ndarray:
@@ -162,12 +171,13 @@ def _cheapest_threshold(bad: np.ndarray, good: np.ndarray) -> float:
     return float(np.clip(UNCALIBRATED_THRESHOLD, cheapest[0], cheapest[-1]))
 
 
-def _counts(spark: SparkSession, text: Column) -> Column:
-    def count(contents: pa.Array) -> list[tuple[int, ...]]:
-        return list(map(_count, values_of(contents)))
+def _by_name(counts: pa.StructArray) -> Counts:
+    return {name: counts.field(name).to_numpy() for name in COUNTS}
+
 
-    counts = batch_function(spark, count, ", ".join(f"{name} long" for name in COUNTS))
-    return counts(text.cast("binary")).alias("counts")
+def _count_batch(contents: pa.Array) -> pa.StructArray:
+    counts = np.array(list(map(_count, values_of(contents.cast(pa.large_binary())))), np.int64)
+    return pa.StructArray.from_arrays(list(counts.reshape(-1, len(COUNTS)).T), COUNTS)
 
 
 def _count(text: bytes) -> tuple[int, ...]:
