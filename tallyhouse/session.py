@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Of a key that a payload repeats, the last counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # A task that copies kept rows of a few id ranges need not sort them by range first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Hot join keys are split at run time, even where that costs the next step a shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
