@@ -130,10 +130,5 @@ class Warehouse:
         parents = [self.folder / layer for layer in layers]
         return [path for parent in parents for name in parent.names() for path in Table(parent / name).superseded()]
 
-    def register(self, *names: str) -> None:
-        """Register tables, as they stand now, as this session's temporary views for Spark SQL."""
-        for name in names:
-            self.table(name).createOrReplaceTempView(name)
-
     def _signal(self, entity: Entity) -> Record:
         return Record(self.folder / "meta" / "signals" / entity.name)
