@@ -11,7 +11,6 @@ from base64 import b64decode
 from bisect import bisect_right
 from dataclasses import dataclass
 from functools import lru_cache, partial
-from heapq import heapify, heappop, heappush
 from itertools import accumulate, chain
 from pathlib import Path
 
@@ -22,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import named
+from tallyhouse.llm.rank_merges import RankMerger
 from tallyhouse.llm.runtime import batch_function, offsets_of, raw_bytes, sliced, texts, values_of
 from tallyhouse.llm.tokenizing import PieceCache
 
@@ -90,27 +90,6 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return encoded.withColumn("decoded", decoded("ids"))
 
 
-def merge_by_rank(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Encode one pre-token: join the neighbours whose union has the lowest rank, leftmost first, while any has one."""
-    rank_of, size = ranks.get, len(piece)
-    if (rank := rank_of(piece)) is not None:
-        return [rank]
-    # The token that starts at byte i ends at ends[i], which is 0 once it is swallowed. starts is the reverse.
-    ends, starts = list(range(1, size + 2)), list(range(-1, size))
-    heap = [(rank, i, i + 1, i + 2) for i in range(size - 1) if (rank := rank_of(piece[i : i + 2])) is not None]
-    heapify(heap)
-    while heap:
-        _, start, middle, end = heappop(heap)
-        if ends[start] != middle or ends[middle] != end:
-            continue
-        ends[start], ends[middle], starts[end] = end, 0, start
-        if start and (rank := rank_of(piece[starts[start] : end])) is not None:
-            heappush(heap, (rank, starts[start], start, end))
-        if end < size and (rank := rank_of(piece[start : ends[end]])) is not None:
-            heappush(heap, (rank, start, end, ends[end]))
-    return [ranks[piece[start:end]] for start, end in enumerate(ends[:size]) if end]
-
-
 def _chunks(rows: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
     """The chunks of each distinct row, dealt over the cluster. Each runs ``overlap`` characters into the next."""
     chunks = f"""transform(cores, (core, i) -> named_struct(
@@ -193,5 +172,4 @@ def _tokens(vocabulary: Vocabulary) -> pa.Array:
 
 @lru_cache(maxsize=1)
 def _cache(vocabulary: Vocabulary) -> PieceCache:
-    ranks = _ranks(vocabulary)
-    return PieceCache(lambda pieces: (merge_by_rank(piece.encode(), ranks) for piece in pieces))
+    return PieceCache(RankMerger(_ranks(vocabulary)).encode)
