@@ -10,6 +10,7 @@ import string
 from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import islice
 from operator import eq
 
 import numpy as np
@@ -205,9 +206,15 @@ def _count(text: bytes) -> tuple[int, ...]:
 
 
 def _repeated_words(words: list[bytes]) -> int:
-    windows = list(zip(*(words[shift:] for shift in range(_REPEAT_WINDOW)), strict=False))
-    if len(set(windows)) == len(windows):
+    """Only windows whose hashes repeat are kept and compared, so a long text costs a few bytes more per word."""
+    windows = zip(*(islice(words, shift, None) for shift in range(_REPEAT_WINDOW)), strict=False)
+    hashes = np.fromiter(map(hash, windows), np.int64)
+    ordered = np.sort(hashes)
+    if not len(repeats := ordered[1:][ordered[1:] == ordered[:-1]]):
         return 0
-    times = Counter(windows)
-    starts = [start for start, window in enumerate(windows) if times[window] > 1]
-    return _REPEAT_WINDOW + int(np.minimum(np.diff(starts), _REPEAT_WINDOW).sum())
+    first_starts, is_start = {}, np.zeros(len(hashes), bool)
+    for start in np.flatnonzero(np.isin(hashes, repeats)).tolist():
+        if (first := first_starts.setdefault(b" ".join(words[start : start + _REPEAT_WINDOW]), start)) != start:
+            is_start[first] = is_start[start] = True
+    steps = np.diff(np.flatnonzero(is_start), append=len(words))
+    return int(np.minimum(steps, _REPEAT_WINDOW).sum())
