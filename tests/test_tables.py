@@ -136,6 +136,17 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_local_mode_without_a_shared_folder_makes_one_of_its_own(spark, tmp_path, monkeypatch):
+    chosen = []
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    monkeypatch.setattr(spark.conf, "get", lambda *_: None)
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", chosen.append)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: next(iter(chosen), None))
+    folders = [scratch_folder(spark) for _ in range(2)]
+    [root] = tmp_path.iterdir()
+    assert sorted(path.name for path in root.iterdir()) == sorted(folder.name for folder in folders)
+
+
 def test_a_failing_task_does_not_cut_the_others_short(spark):
     done = []
 
