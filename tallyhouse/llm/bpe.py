@@ -21,13 +21,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import named
+from tallyhouse.llm.pre_tokens import SPLIT_PATTERN, pre_tokens
 from tallyhouse.llm.rank_merges import RankMerger
 from tallyhouse.llm.runtime import batch_function, offsets_of, raw_bytes, sliced, texts, values_of
 from tallyhouse.llm.tokenizing import PieceCache
 
-# The pre-tokens of byte-level vocabularies: contractions, letters, numbers, other signs, white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 _LOOKAHEAD = 4
 
 
@@ -128,9 +126,9 @@ def _seams(chunks: DataFrame, vocabulary: Vocabulary, chunk_chars: int, overlap:
 
 def _boundaries(pattern: str, chunk_chars: int, overlap: int, chunks: pa.Array, reach_end: pa.Array) -> list[tuple]:
     """Each chunk's boundaries in its two overlaps, counted from their starts. Those near a cut end are not trusted."""
-    found = []
+    compiled, found = regex.compile(pattern), []
     for text, reaches_end in zip(values_of(chunks), reach_end.to_pylist(), strict=True):
-        places = offsets_of(list(map(len, regex.findall(pattern, text))))
+        places = offsets_of(list(map(len, pre_tokens(compiled, text))))
         places = places if reaches_end else places[places <= len(text) - _LOOKAHEAD]
         found.append((places[places <= overlap].tolist(), (places[places >= chunk_chars] - chunk_chars).tolist()))
     return found
@@ -138,10 +136,9 @@ def _boundaries(pattern: str, chunk_chars: int, overlap: int, chunks: pa.Array,
 
 def _encode_stretches(vocabulary: Vocabulary, chunks: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
     """The ids of the pre-tokens between two boundaries of each chunk, which are found with the rest of it in view."""
-    find = regex.compile(vocabulary.pattern).findall
-    pieces = []
+    compiled, pieces = regex.compile(vocabulary.pattern), []
     for text, start, stop in zip(values_of(chunks), starts.to_pylist(), stops.to_pylist(), strict=True):
-        found = find(text, start, concurrent=False)
+        found = pre_tokens(compiled, text, start)
         if stop < len(text):
             del found[bisect_right(list(accumulate(map(len, found))), stop - start) :]
         pieces.append(found)

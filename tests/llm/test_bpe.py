@@ -54,6 +54,16 @@ def test_very_long_texts_under_repeated_and_null_ids(spark, vocabulary):
     assert rows(bpe.encode(documents(spark, []), vocabulary)) == []
 
 
+def test_every_code_point_is_classed_as_the_library_classes_it(spark, vocabulary):
+    # A sign takes the apostrophe after it into its own pre-token, and a letter or number leaves it to the "s".
+    characters = [chr(code) for code in range(0x110000) if not 0xD800 <= code <= 0xDFFF]
+    texts = ["'s".join(characters[start : start + 30_000]) for start in range(0, len(characters), 30_000)]
+    ids_digest = "sha2(array_join(CAST(ids AS ARRAY<STRING>), ' '), 256)"
+    encoded = rows(bpe.encode(documents(spark, texts), vocabulary), "doc_id", ids_digest)
+    expected = [digest(" ".join(map(str, ranked_encoding().encode_ordinary(text)))) for text in texts]
+    assert encoded == list(enumerate(expected))
+
+
 def test_a_second_vocabulary(spark):
     name, texts = "byte_bpe_multi_50k.tiktoken", [text or "" for text in AWKWARD_TEXTS]
     encoded = bpe.encode(documents(spark, texts), bpe.Vocabulary.from_file(vocabulary_file(name)))
