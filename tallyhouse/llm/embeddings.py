@@ -5,7 +5,7 @@ the second lies within a window centred on the first. Pairs with enough collisio
 and "enough" is calibrated so that a pair right at the threshold passes with the recall asked for.
 
 Any window holds a fixed share of all vectors, so counting over whole projections would take quadratic time. The
-counting is therefore done within cells: vectors that fall on the same sides of zero in a few further projections.
+counting is therefore done within cells: vectors that reach furthest along the same one of some further directions.
 Cells get finer as the table grows, and there are as many independent layouts of cells as the recall needs.
 """
 
@@ -15,7 +15,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import lru_cache, partial, reduce
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,8 @@ from tallyhouse.scratch import Staged, stage
 
 _LAYOUTS_PER_SHUFFLE = 8
 _QUERIES_IN_MEMORY = 128
+_BITS_PER_CHOICE = 8
+_CALIBRATION_PAIRS = 1 << 16
 _SAMPLE_ROWS = 2048
 _FEWEST_SAMPLED_MEMBERS = 8
 # Half a window, in standard deviations of the projected distance between two vectors at the threshold.
@@ -44,7 +46,8 @@ class SearchPlan:
     projections: int
     half_window: float
     min_collisions: int
-    cell_bits: int
+    choices: tuple[int, ...]
+    """A cell is named by a few choices, each of a side of one among so many directions."""
     layouts: int
     seed: int
 
@@ -52,29 +55,35 @@ class SearchPlan:
     def calibrate(
         cls, vectors: int, min_cosine: float, recall: float, projections: int, cell_rows: int, seed: int = 0
     ) -> SearchPlan:
-        """Allow the cells and the count half of the misses each, for a pair at exactly ``min_cosine``."""
+        """Allow the count at most half of the misses of a pair at exactly ``min_cosine``, and the cells the rest."""
         if not (0 < min_cosine < 1 and 0 < recall < 1):
             raise ValueError("the cosine and the recall must lie between 0 and 1")
-        misses, collides = (1 - recall) / 2, math.erf(_WINDOW / math.sqrt(2))
+        collides = math.erf(_WINDOW / math.sqrt(2))
         chances = reduce(np.convolve, [[1 - collides, collides]] * projections)
-        min_collisions = int(np.searchsorted(np.cumsum(chances), misses))
-        cell_bits = math.ceil(math.log2(max(vectors / cell_rows, 1)))
-        shares_cell = (1 - math.acos(min_cosine) / math.pi) ** cell_bits
-        layouts = math.ceil(math.log(misses) / math.log1p(-shares_cell)) if cell_bits else 1
+        min_collisions = int(np.searchsorted(np.cumsum(chances), (1 - recall) / 2))
+        bits = math.ceil(math.log2(max(vectors / cell_rows, 1)))
+        choices = tuple(1 << min(left, _BITS_PER_CHOICE) - 1 for left in range(bits, 0, -_BITS_PER_CHOICE))
+        shares_cell = math.prod(_chance_of_same_choice(directions, min_cosine) for directions in choices)
+        cell_misses = 1 - recall - chances[:min_collisions].sum()
+        layouts = math.ceil(math.log(cell_misses) / math.log1p(-shares_cell)) if choices else 1
         half_window = _WINDOW * math.sqrt(2 - 2 * min_cosine)
-        return cls(min_cosine, projections, half_window, min_collisions, cell_bits, layouts, seed)
+        return cls(min_cosine, projections, half_window, min_collisions, choices, layouts, seed)
 
     def project(self, units: np.ndarray) -> np.ndarray:
         """``[projection, vector]``"""
         return self._directions(units.shape[1])[: self.projections] @ units.T
 
-    def cells(self, vectors: np.ndarray) -> np.ndarray:
-        """``[vector, layout]``"""
-        sides = vectors @ self._directions(vectors.shape[1])[self.projections :].T > 0
-        return sides.reshape(len(vectors), self.layouts, self.cell_bits) @ (1 << np.arange(self.cell_bits))
+    def cells(self, vectors: np.ndarray, layouts: range) -> np.ndarray:
+        """``[layout, vector]``"""
+        by_layout = np.split(self._directions(vectors.shape[1])[self.projections :], self.layouts)
+        cells = np.zeros((len(layouts), len(vectors)), np.int64)
+        for cell, layout in zip(cells, layouts, strict=True):
+            for first, end in pairwise(accumulate(self.choices, initial=0)):
+                cell[:] = cell << _BITS_PER_CHOICE | _furthest(vectors @ by_layout[layout][first:end].T)
+        return cells
 
     def _directions(self, dimensions: int) -> np.ndarray:
-        return _gaussians(self.seed, self.projections + self.layouts * self.cell_bits, dimensions)
+        return _gaussians(self.seed, self.projections + self.layouts * sum(self.choices), dimensions)
 
 
 def near_duplicate_vectors(
@@ -160,7 +169,7 @@ def _search(distinct: Staged, plan: SearchPlan, layouts: range, slice_rows: int)
 def _cells(plan: SearchPlan, layouts: range, embeddings: pa.Array) -> list[np.ndarray]:
     cells = np.empty((len(embeddings), len(layouts)), np.int64)
     for chosen, vectors in _by_length(embeddings):
-        cells[chosen] = plan.cells(vectors)[:, layouts]
+        cells[chosen] = plan.cells(vectors, layouts).T
     return list(cells)
 
 
@@ -201,7 +210,8 @@ def _linked_pairs(plan: SearchPlan, tile: pa.RecordBatch) -> Iterator[tuple[np.n
     vectors = _matrix(tile["embedding"])
     norms = np.linalg.norm(vectors, axis=1)
     ranks, firsts, widths = _windows(plan.project(_units(vectors)), plan.half_window)
-    earlier_cells = plan.cells(vectors).T[: tile["layout"][0].as_py()]
+    earlier = range(tile["layout"][0].as_py())
+    earlier_cells, is_placed = np.zeros((len(earlier), len(vectors)), np.int64), np.zeros(len(vectors), bool)
     slices, low, high = (tile[name].to_numpy() for name in ("slice", "low_slice", "high_slice"))
     queries, cliques = int((slices == low).sum()), tile["clique"].to_numpy()
     for start in range(0, queries, _QUERIES_IN_MEMORY):
@@ -214,9 +224,13 @@ def _linked_pairs(plan: SearchPlan, tile: pa.RecordBatch) -> Iterator[tuple[np.n
         rows, columns = np.flatnonzero(passed.any(axis=1)), np.flatnonzero(passed.any(axis=0))
         passed, left, right = passed[np.ix_(rows, columns)], start + rows, others + columns
         passed &= (cliques[left, None] != cliques[right]) | (cliques[right] < 0)
+        passed &= vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= plan.min_cosine
+        # Most vectors have no link, and their earlier cells are never worked out.
+        linked = np.union1d(left[passed.any(axis=1)], right[passed.any(axis=0)])
+        if len(unplaced := linked[~is_placed[linked]]):
+            earlier_cells[:, unplaced], is_placed[unplaced] = plan.cells(vectors[unplaced], earlier), True
         for cells in earlier_cells:
             passed &= cells[left, None] != cells[right]
-        passed &= vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= plan.min_cosine
         rows, columns = np.nonzero(passed)
         yield left[rows], right[columns]
 
@@ -233,6 +247,23 @@ def _windows(projected: np.ndarray, half_window: float) -> np.ndarray:
     return windows
 
 
+def _furthest(projected: np.ndarray) -> np.ndarray:
+    """For each row, the place and the sign of its value of greatest size, as one number."""
+    places = np.abs(projected).argmax(axis=1)
+    return 2 * places + (projected[np.arange(len(places)), places] > 0)
+
+
+@lru_cache(maxsize=16)
+def _chance_of_same_choice(directions: int, cosine: float) -> float:
+    """How often two vectors at a cosine agree in :func:`_furthest`, by simulation, less three standard errors.
+
+    Their projections on a Gaussian direction are normal with that correlation, whatever the vectors are.
+    """
+    first, noise = np.random.default_rng(0).standard_normal((2, _CALIBRATION_PAIRS, directions), np.float32)
+    agree = _furthest(first) == _furthest(cosine * first + math.sqrt(1 - cosine**2) * noise)
+    return max(agree.mean() - 1.5 / math.sqrt(_CALIBRATION_PAIRS), 0.5 / directions)
+
+
 def _by_length(embeddings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length, which of the vectors have it, and their :func:`_matrix`."""
     lengths = embeddings.value_lengths().to_numpy()
