@@ -17,7 +17,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.frames import named
@@ -57,10 +57,6 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 65_5
     rows = texts(documents)
     fits = F.length("text") <= chunk_chars
     encoded = batch_function(rows.sparkSession, partial(_encode_stretches, vocabulary), "array<int>")
-
-    def whole(text: str) -> Column:
-        return encoded(text, F.lit(0), F.length(text))
-
     chunks = _chunks(rows.where(~fits), chunk_chars, overlap)
     stretches = chunks.join(_seams(chunks, vocabulary, chunk_chars, overlap), ["text_key", "chunk"]).withColumns(
         {
@@ -68,14 +64,17 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 65_5
             "text": F.expr(f"IF(stitched, '', left(text, {chunk_chars}))"),
         }
     )
+    stitched_ids = "IF(stitched, flatten(parts.ids), NULL)"
     long_texts = (
         stretches.groupBy("text_key", "doc_id", "copies")
-        .agg(*named(parts="sort_array(collect_list(struct(chunk, ids, text)))"))
-        .select("doc_id", "copies", *named(ids="flatten(parts.ids)", unstitched="array_join(parts.text, '')"))
-        .select("doc_id", "copies", F.concat("ids", whole("unstitched")).alias("ids"))
-        .selectExpr("doc_id", "ids", "explode(sequence(1, copies))")
+        .agg(*named(stitched="bool_and(stitched)", parts="sort_array(collect_list(struct(chunk, ids, text)))"))
+        .select("doc_id", "copies", *named(text="array_join(parts.text, '')", ids=stitched_ids))
+        .selectExpr("doc_id", "text", "ids", "explode(sequence(1, copies))")
     )
-    return rows.where(fits).select("doc_id", whole("text").alias("ids")).union(long_texts.select("doc_id", "ids"))
+    # One function ends both paths, since each further one in a task takes a Python worker of its own.
+    completed = batch_function(rows.sparkSession, partial(_encode_remaining, vocabulary), "array<int>")
+    every_text = rows.where(fits).unionByName(long_texts.select("doc_id", "text", "ids"), allowMissingColumns=True)
+    return every_text.select("doc_id", completed("text", "ids").alias("ids"))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -84,8 +83,10 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     They are bytes because a slice of ids may end inside a character. Null lists and null ids add nothing, and an
     id that the vocabulary lacks becomes U+FFFD.
     """
-    decoded = batch_function(encoded.sparkSession, partial(_decode, vocabulary), "binary")
-    return encoded.withColumn("decoded", decoded("ids"))
+    # The ids are passed through. Were they also read beside this function, Spark would encode every text twice.
+    returns = f"ids {encoded.select('ids').dtypes[0][1]}, decoded binary"
+    both = batch_function(encoded.sparkSession, partial(_decode, vocabulary), returns)("ids")
+    return encoded.withColumns({"ids": both["ids"], "decoded": both["decoded"]})
 
 
 def _chunks(rows: DataFrame, chunk_chars: int, overlap: int) -> DataFrame:
@@ -146,12 +147,19 @@ def _encode_stretches(vocabulary: Vocabulary, chunks: pa.Array, starts: pa.Array
     return pa.LargeListArray.from_arrays(offsets[offsets_of(list(map(len, pieces)))], ids.view("int32"))
 
 
-def _decode(vocabulary: Vocabulary, lists: pa.Array) -> pa.Array:
+def _encode_remaining(vocabulary: Vocabulary, contents: pa.Array, stitched_ids: pa.Array) -> pa.Array:
+    """The ids that were stitched together, and where there are none, those of the text in one piece."""
+    whole = _encode_stretches(vocabulary, contents, pa.repeat(0, len(contents)), pc.utf8_length(contents))
+    return pc.coalesce(stitched_ids.cast(whole.type), whole)
+
+
+def _decode(vocabulary: Vocabulary, lists: pa.Array) -> pa.StructArray:
     tokens = _tokens(vocabulary)
     ids, unknown = lists.flatten(), len(tokens) - 1
     is_unknown = pc.or_(pc.less(ids, 0), pc.greater(ids, unknown))
     data, offsets = raw_bytes(tokens.take(pc.if_else(is_unknown, unknown, ids)))
-    return sliced(data, offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())])
+    decoded = sliced(data, offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())])
+    return pa.StructArray.from_arrays([lists, decoded], ["ids", "decoded"])
 
 
 @lru_cache(maxsize=1)

@@ -20,7 +20,7 @@ from tests.llm.support import (
     scrambled,
     with_clashing_columns,
 )
-from tests.support import frame, rows
+from tests.support import final_plan, frame, rows
 
 PIECES = [*" \n\t'stlré1.!", "  ", "'ll", "'re", "the", "東京", "\U0001f600", " ", "123"]
 
@@ -64,6 +64,12 @@ def test_every_code_point_is_classed_as_the_library_classes_it(spark, vocabulary
     assert encoded == list(enumerate(expected))
 
 
+def test_a_round_trip_encodes_and_decodes_once_in_one_python_step(spark, vocabulary):
+    encoded = bpe.encode(queries.read_table(spark, SAMPLE, "documents"), vocabulary, chunk_chars=4096)
+    steps = [line for line in final_plan(bpe.decode(encoded, vocabulary)).splitlines() if "apply(apply(" in line]
+    assert {step.count("apply(") for step in steps} == {2}
+
+
 def test_a_second_vocabulary(spark):
     name, texts = "byte_bpe_multi_50k.tiktoken", [text or "" for text in AWKWARD_TEXTS]
     encoded = bpe.encode(documents(spark, texts), bpe.Vocabulary.from_file(vocabulary_file(name)))
