@@ -6,7 +6,8 @@ and "enough" is calibrated so that a pair right at the threshold passes with the
 
 Any window holds a fixed share of all vectors, so counting over whole projections would take quadratic time. The
 counting is therefore done within cells: vectors that reach furthest along the same one of some further directions.
-Cells get finer as the table grows, and there are as many independent layouts of cells as the recall needs.
+Cells get finer as the table grows, and there are as many independent layouts of cells as the recall needs. They
+are searched in waves, each of which frees its shuffle before the next, so disk use does not grow with their number.
 """
 
 from __future__ import annotations
@@ -25,12 +26,12 @@ from pyspark.sql import functions as F
 from tallyhouse.frames import named, numbered, union_all
 from tallyhouse.llm.cliques import Centres
 from tallyhouse.llm.components import LINKS, component_ids, contracted
-from tallyhouse.llm.runtime import batch_function, map_batches
+from tallyhouse.llm.runtime import batch_function, map_batches, stage_and_release
 from tallyhouse.llm.tiles import deal_into_tiles, whole_tiles
 from tallyhouse.operators.skew import join_parent
 from tallyhouse.scratch import Staged, stage
 
-_LAYOUTS_PER_SHUFFLE = 8
+_LAYOUTS_PER_SHUFFLE = 4
 _QUERIES_IN_MEMORY = 128
 _BITS_PER_CHOICE = 8
 _CALIBRATION_PAIRS = 1 << 16
@@ -113,12 +114,12 @@ def near_duplicate_vectors(
         f"IF({usable}, unhex(sha2(CAST(embedding AS STRING), 256)), X'') AS digest",
     )
     copies = named(smallest_id="min(vec_id)", copies="count(*)", embedding="first(embedding)")
-    distinct = stage(numbered(rows.where(usable).groupBy("digest").agg(*copies), "node"))
+    distinct = stage_and_release(numbered(rows.where(usable).groupBy("digest").agg(*copies), "node"))
     plan = SearchPlan.calibrate(distinct.row_count, min_cosine, recall, projections, cell_rows, seed)
     distinct, waves = _with_cliques(distinct, min_cosine, cell_rows)
     for first in range(0, plan.layouts, _LAYOUTS_PER_SHUFFLE):
         layouts = range(plan.layouts)[first : first + _LAYOUTS_PER_SHUFFLE]
-        waves.append(stage(_search(distinct, plan, layouts, 2 * cell_rows)))
+        waves.append(stage_and_release(_search(distinct, plan, layouts, 2 * cell_rows)))
     found = Staged(union_all(wave.rows for wave in waves), sum(wave.row_count for wave in waves), {})
     degrees = found.rows.groupBy("node").agg(*named(neighbours="sum(neighbours)"))
     groups = component_ids(distinct.rows.drop("embedding"), found).join(degrees, "node", "left")

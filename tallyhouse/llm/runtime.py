@@ -28,6 +28,7 @@ WHOLE_TEXT = "coalesce(make_valid_utf8(CAST(text AS STRING)), '')"
 """SQL for a document's text. Null reads as empty, and bytes that are not UTF-8 as U+FFFD."""
 
 _NARROW_ROWS_PER_TASK = 1_000_000
+_RELEASES_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _contexts_with_package: WeakSet[SparkContext] = WeakSet()
 _shipping = Lock()
 
@@ -89,6 +90,17 @@ def stage_narrow(rows: DataFrame, about_rows: int, **measures: str) -> Staged:
     return stage(rows.coalesce(tasks), **measures)
 
 
+def stage_and_release(rows: DataFrame) -> Staged:
+    """Stage rows, and have Spark free their shuffles then and not at some later garbage collection."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_RELEASES_SHUFFLES)
+    settings.set(_RELEASES_SHUFFLES, "true")
+    try:
+        return stage(rows)
+    finally:
+        settings.set(_RELEASES_SHUFFLES, before)
+
+
 def values_of(array: pa.Array) -> list:
     """Strings or bytes as a Python list, several times faster than ``to_pylist``."""
     return array.to_numpy(zero_copy_only=False).tolist()
