@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import string
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from itertools import islice
 from operator import eq
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.frames import named
 from tallyhouse.llm.isolation_forest import IsolationForest
-from tallyhouse.llm.runtime import WHOLE_TEXT, batch_function, texts, values_of
+from tallyhouse.llm.runtime import batch_function, map_batches, texts, values_of, with_text_result
 from tallyhouse.operators.skew import join_parent
 from tallyhouse.scratch import scratch_scope, stage
 
@@ -76,7 +76,8 @@ def keep_good(documents: DataFrame, model: QualityModel) -> DataFrame:
         return model.verdicts(_by_name(_count_batch(contents))).field("kept")
 
     # Counting and judging are one function, since each further one in a task takes a Python worker of its own.
-    return documents.where(batch_function(documents.sparkSession, keeps, "boolean")(F.expr(WHOLE_TEXT)))
+    judged, kept = with_text_result(documents, keeps, "boolean")
+    return judged.where(kept).drop(kept)
 
 
 def rule_statistics(documents: DataFrame) -> DataFrame:
@@ -87,9 +88,11 @@ def rule_statistics(documents: DataFrame) -> DataFrame:
     one before. Capitals, digits and punctuation are those of ASCII. Repeated rows and null ids are counted like
     any other, and further columns are ignored.
     """
-    counts = batch_function(documents.sparkSession, _count_batch, ", ".join(f"{name} long" for name in COUNTS))
-    # Spark would count again for a filter on the result, but does not push one through a generator.
-    return texts(documents).select("doc_id", F.inline(F.array(counts("text"))))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        return ((batch["doc_id"], *_count_batch(batch["text"]).flatten()) for batch in batches)
+
+    return map_batches(texts(documents), count, ", ".join(f"{name} long" for name in ("doc_id", *COUNTS)))
 
 
 def fit(

@@ -12,6 +12,7 @@ from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,18 @@ BATCH_BYTES = 2 << 20
 WHOLE_TEXT = "coalesce(make_valid_utf8(CAST(text AS STRING)), '')"
 """SQL for a document's text. Null reads as empty, and bytes that are not UTF-8 as U+FFFD."""
 
+TEXT_SETTINGS = {
+    # A scan holds this many texts in one array. At the default of 4,096, long ones would take gigabytes.
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
+    # Nearly all bytes lie in one column, which a vectored read would fetch into one buffer as large as the row group.
+    "parquet.hadoop.vectored.io.enabled": "false",
+    # Buffers and pages of this size are ordinary garbage to the JVM, which grows its heap to place larger ones.
+    "parquet.read.allocation.size": str(256 << 10),
+    "parquet.page.size": str(256 << 10),
+    "parquet.page.size.row.check.min": "8",
+}
+"""How Parquet is read and written for rows as wide as documents, unless the session says otherwise."""
+
 _NARROW_ROWS_PER_TASK = 1_000_000
 _RELEASES_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _contexts_with_package: WeakSet[SparkContext] = WeakSet()
@@ -36,6 +49,9 @@ _shipping = Lock()
 def prepare(spark: SparkSession) -> SparkSession:
     """Configure a session for the operators and, once, send this package to its executors."""
     configure(spark).conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    for name, value in TEXT_SETTINGS.items():
+        if all(spark.conf.get(key, None) is None for key in (name, f"spark.hadoop.{name}")):
+            spark.conf.set(name, value)
     with _shipping:
         if spark.sparkContext not in _contexts_with_package:
             # Executors that join later fetch the archive too, so it is kept out of any enclosing scratch scope.
@@ -78,6 +94,29 @@ def map_batches(
     return rows.mapInArrow(apply, spark_schema)
 
 
+def with_text_result(
+    documents: DataFrame, compute: Callable[[pa.Array], pa.Array | list], returns: str
+) -> tuple[DataFrame, str]:
+    """Add what ``compute`` makes of each :data:`WHOLE_TEXT`, and give the new column's name, which no other has.
+
+    Whole rows stream through Python. Beside a column function they would wait in the JVM, in a queue of large pages.
+    """
+    prepare(documents.sparkSession)
+    names, spark_type = documents.columns, DataType.fromDDL(returns)
+    text_at, arrow_type = [name.lower() for name in names].index("text"), to_arrow_type(spark_type)
+    # Only a text that reads differently from how it is stored is sent a second time.
+    mended = F.expr(f"IF(typeof(text) = 'string' AND is_valid_utf8(CAST(text AS STRING)), NULL, {WHOLE_TEXT})")
+    rows = documents.select("*", mended).toDF(*(f"given_{place}" for place in range(len(names))), "mended")
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            whole = pc.coalesce(batch["mended"], batch[text_at]) if batch["mended"].null_count else batch["mended"]
+            yield batch.drop_columns("mended").append_column("result", _as_array(compute(whole), arrow_type))
+
+    result = "_" * (1 + max(map(len, names)))
+    return rows.mapInArrow(apply, rows.schema[:-1].add("result", spark_type)).toDF(*names, result), result
+
+
 def table_of(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
     """A plan or a list of files as a frame. It goes through Arrow, so reading it takes no Python worker."""
     schema = to_arrow_schema(StructType.fromDDL(columns))

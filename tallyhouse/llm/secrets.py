@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.runtime import WHOLE_TEXT, batch_function, texts, values_of
+from tallyhouse.llm.runtime import batch_function, texts, values_of, with_text_result
 from tallyhouse.llm.trigrams import TrigramIndex, query_for
 
 _SPANS = "array<struct<kind: string, start: int, end: int, value_start: int, value_end: int>>"
@@ -108,12 +108,12 @@ def redact_secrets(
     scanner = Scanner(rules)
 
     def redact(batch: pa.Array) -> list[str | None]:
-        scanned = zip(batch, scanner.scan(batch), strict=True)
-        return [_without_values(text.as_py(), spans, marker) if spans else None for text, spans in scanned]
+        found = zip(batch, scanner.scan(batch), strict=True)
+        return [_without_values(text.as_py(), spans, marker) if spans else None for text, spans in found]
 
-    redacted = batch_function(documents.sparkSession, redact, "string")(F.expr(WHOLE_TEXT))
+    scanned, redacted = with_text_result(documents, redact, "string")
     changes = {"text": redacted} | ({length: F.length(redacted)} if length in documents.columns else {})
-    return documents.withColumns({name: F.coalesce(value, name) for name, value in changes.items()})
+    return scanned.withColumns({name: F.coalesce(value, name) for name, value in changes.items()}).drop(redacted)
 
 
 def _without_values(text: str, spans: list[Span], marker: str) -> str:

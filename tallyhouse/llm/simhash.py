@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import islice, repeat
 
@@ -15,7 +16,7 @@ from tallyhouse.frames import named
 from tallyhouse.functions.sql import quoted
 from tallyhouse.llm.components import component_ids
 from tallyhouse.llm.pigeonhole import BITS, hamming_links
-from tallyhouse.llm.runtime import WHOLE_TEXT, batch_function, stage_narrow, values_of
+from tallyhouse.llm.runtime import WHOLE_TEXT, batch_function, map_batches, stage_narrow, texts, values_of
 from tallyhouse.operators.skew import join_parent
 from tallyhouse.scratch import stage
 
@@ -33,7 +34,12 @@ def near_duplicate_groups(
     ones included, have the fingerprint 0 and link like any other. Repeated rows each get their result. A null id
     is never the smallest; a group that has no other has a null ``component_id``. Further columns are ignored.
     """
-    prints = stage(documents.select(_doc_id(), fingerprint(documents, shingle_words).alias("node")))
+    compute = _fingerprinter(shingle_words)
+
+    def with_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        return ((batch["doc_id"], compute(batch["text"])) for batch in batches)
+
+    prints = stage(map_batches(texts(documents), with_ids, "doc_id long, node long"))
     distinct = stage_narrow(prints.rows.groupBy("node").agg(*named(smallest_id="min(doc_id)")), prints.row_count)
     links = stage_narrow(hamming_links(distinct, max_distance, slice_rows), distinct.row_count * (max_distance + 1))
     groups = join_parent(prints.rows, component_ids(distinct.rows, links), "node", "inner")
@@ -73,10 +79,13 @@ def fingerprint(documents: DataFrame, shingle_words: int = 3) -> Column:
     or the whole of a shorter text, is joined by spaces and hashed by XXH64 with seed 42. A bit is set if it is set
     in more than half of the hashes, repeats included.
     """
+    return batch_function(documents.sparkSession, _fingerprinter(shingle_words), "long")(F.expr(WHOLE_TEXT))
+
+
+def _fingerprinter(shingle_words: int) -> Callable[[pa.Array], np.ndarray]:
     if shingle_words < 1:
         raise ValueError("a shingle has at least one word")
-    compute = batch_function(documents.sparkSession, partial(_fingerprints, shingle_words), "long")
-    return compute(F.expr(WHOLE_TEXT).cast("binary"))
+    return partial(_fingerprints, shingle_words)
 
 
 def _doc_id() -> Column:
@@ -85,7 +94,7 @@ def _doc_id() -> Column:
 
 def _fingerprints(shingle_words: int, contents: pa.Array) -> np.ndarray:
     ones, totals = np.zeros((len(contents), BITS), np.int64), np.zeros((len(contents), 1), np.int64)
-    for row, content in enumerate(values_of(contents)):
+    for row, content in enumerate(values_of(contents.cast(pa.large_binary()))):
         words = content.lower().split()
         shingles = zip(*(words[shift:] for shift in range(min(shingle_words, len(words)))), strict=False)
         hashes = map(xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED))
