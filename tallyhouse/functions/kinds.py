@@ -82,7 +82,7 @@ class Kind:
     json_types: tuple[str, ...] = ("string",)
     well_formed: Callable[[Slot], str] = lambda slot: f"{slot.value} IS NOT NULL"
     text_decides: bool = False
-    """Whether only a string can have a well-formed text, so that ``well_formed`` does without the variant."""
+    """Whether the text alone settles the value and its form, so that neither needs the variant."""
 
     @property
     def is_text(self) -> bool:
@@ -92,7 +92,7 @@ class Kind:
     @property
     def read_from_text(self) -> bool:
         """Whether ``read`` does without the variant."""
-        return self.json_types == ("string",)
+        return self.text_decides or self.json_types == ("string",)
 
 
 def _is_whole(number: str) -> str:
@@ -162,6 +162,7 @@ INT = Kind(
     "int_type",
     _int_error,
     json_types=("string", "number"),
+    text_decides=True,
 )
 MONEY = Kind(
     T.DecimalType(10, 2),
@@ -170,6 +171,7 @@ MONEY = Kind(
     "decimal_type",
     _always("decimal_parsing"),
     json_types=("string", "number"),
+    text_decides=True,
 )
 BOOL = Kind(
     T.BooleanType(),
@@ -178,6 +180,7 @@ BOOL = Kind(
     "bool_type",
     _always("bool_parsing"),
     json_types=("string", "number", "boolean"),
+    text_decides=True,
 )
 DATE = Kind(
     T.DateType(),

@@ -16,6 +16,7 @@ from tallyhouse.frames import named
 from tallyhouse.functions.sql import literal
 from tallyhouse.operators.parsing import read_fields
 from tallyhouse.operators.skew import join_parent
+from tallyhouse.schemas import BRONZE
 from tallyhouse.scratch import stage
 
 VERSION_RANK = "struct(updated_at, bronze_ingestion_id)"
@@ -25,11 +26,16 @@ WINS = "outcome IN ('insert', 'update')"
 def typed_rows(bronze: DataFrame, entity: Entity, columns: Collection[str] | None = None) -> DataFrame:
     """Every bronze row under its silver column names, with ``ingested_at``.
 
-    ``columns`` limits the parsing to those, the key and ``updated_at``.
+    ``columns`` limits the parsing to those, the key and ``updated_at``. Of rows that have been through
+    :func:`~tallyhouse.operators.validation.inspect`, only the invalid ones are parsed again.
     """
     wanted = None if columns is None else {*columns, entity.key, "updated_at"}
     fields = [field for field in entity.fields if wanted is None or field.column in wanted]
-    return _with_silver_names(read_fields(bronze, fields), fields)
+    if not {"is_valid", *(field.name for field in fields)} <= set(bronze.columns):
+        return _with_silver_names(read_fields(bronze, fields), fields)
+    # Inspection respells an object that stands in the place of a text.
+    invalid = read_fields(bronze.where("NOT is_valid").select(*BRONZE.names), fields)
+    return _with_silver_names(bronze.where("is_valid"), fields).unionByName(_with_silver_names(invalid, fields))
 
 
 def valid_rows(inspected: DataFrame, entity: Entity) -> DataFrame:

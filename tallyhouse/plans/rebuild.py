@@ -133,7 +133,7 @@ def backfill_orders(warehouse: Warehouse, horizon: Horizon | None = None) -> lis
 
 def _rebuild(warehouse: Warehouse, entity: Entity, up_to: int) -> Rebuilt:
     bronze, entries = warehouse.bronze(entity).read(up_to=up_to), warehouse.quarantine.read_log(entity)
-    table, usable = warehouse.silver(entity), usable_rows(bronze, entries, entity)
+    table, usable = warehouse.silver(entity), usable_rows(warehouse.rows_to_type(entity, up_to=up_to), entries, entity)
     newest = "unix_micros(max(updated_at))"
 
     def count_log() -> tuple:

@@ -66,7 +66,7 @@ def catch_up(warehouse: Warehouse, entity: Entity, as_of: datetime) -> list[Catc
 
 def validate_from_start(warehouse: Warehouse, entity: Entity, as_of: datetime) -> Added:
     """Inspect a whole log again, as after tightening its contract. Existing entries and the cursor stay."""
-    return warehouse.quarantine.add(validate(warehouse.bronze(entity).read(), entity.contract), entity, as_of)
+    return warehouse.quarantine.add(validate(warehouse.rows_to_validate(entity), entity.contract), entity, as_of)
 
 
 def _cursor(warehouse: Warehouse, entity: Entity) -> int:

@@ -100,6 +100,7 @@ def warehouse_rebuild_selected(
     refuse_unknown(tables)
     export = Export(spark, data_dir)
     warehouse, as_of = continued_warehouse(export), export.times.warehouse_time
+    for_each(spark, ENTITIES, warehouse.parse_once)
     transform(warehouse, as_of, horizon=warehouse.landed(), tested=())
     before = {name: warehouse.table(name) for name in ALL_TABLES if name not in _UNCOMPARED}
     for_each(spark, ENTITIES, lambda entity: validate_from_start(warehouse, entity, as_of))

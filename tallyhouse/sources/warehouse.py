@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.entities import CUSTOMERS, ENTITIES, SOURCE_SYSTEM, Entity
 from tallyhouse.files import Location
 from tallyhouse.frames import union_all
-from tallyhouse.operators.extraction import Logs
+from tallyhouse.operators.extraction import Logs, between_ids
 from tallyhouse.operators.silver import latest_per_key, usable_rows
-from tallyhouse.schemas import CHECK_RESULTS, TEST_RESULTS, VALIDATION
+from tallyhouse.operators.validation import inspect
+from tallyhouse.schemas import BRONZE, CHECK_RESULTS, TEST_RESULTS, VALIDATION
+from tallyhouse.scratch import stage
 from tallyhouse.session import configure
 from tallyhouse.sources.bronze import BronzeLog
 from tallyhouse.sources.checkpoints import Checkpoints
@@ -39,6 +41,7 @@ class Warehouse:
         self.tested = Record(meta / "tested")
         self.check_results = Table(meta / "check_results", CHECK_RESULTS)
         self.history = HistoryTable(self.folder / "silver" / "customers_snapshot", CUSTOMERS)
+        self._parsed: dict[tuple[Entity, str | None], DataFrame] = {}
 
     def bronze(self, entity: Entity) -> BronzeLog:
         return BronzeLog(self.folder / "bronze" / entity.name)
@@ -46,6 +49,27 @@ class Warehouse:
     def logs(self) -> Logs:
         return {entity: self.bronze(entity).read() for entity in ENTITIES}
 
+    def parse_once(self, entity: Entity) -> None:
+        """Parse a log into a scratch table, ahead of several steps that would each parse all of it.
+
+        This object reads that table until the log grows, so it must not outlive the enclosing scratch scope. The
+        table says nothing about the quarantine, and serves only this entity's contract.
+        """
+        log = self.bronze(entity)
+        version, inspected = log.table.version(), inspect(log.read(), entity.contract)
+        narrow = inspected.selectExpr("* EXCEPT (payload)", "IF(is_valid, NULL, payload) AS payload")
+        self._parsed[entity, version] = stage(narrow).rows
+
+    def rows_to_type(self, entity: Entity, after: int | None = None, up_to: int | None = None) -> DataFrame:
+        """A span of a log for :func:`~tallyhouse.operators.silver.typed_rows`, parsed already where it has been."""
+        parsed = self._parsed_log(entity)
+        return self.bronze(entity).read(after, up_to) if parsed is None else between_ids(parsed, after, up_to)
+
+    def rows_to_validate(self, entity: Entity) -> DataFrame:
+        """A whole log, but for the rows that :meth:`parse_once` has found valid."""
+        parsed = self._parsed_log(entity)
+        return self.bronze(entity).read() if parsed is None else parsed.where("NOT is_valid").select(*BRONZE.names)
+
     def silver(self, entity: Entity) -> SilverTable:
         return SilverTable(self.folder / "silver" / entity.name, entity)
 
@@ -79,7 +103,7 @@ class Warehouse:
         log = self.bronze(entity)
         if after is not None and after >= min(up_to, log.last_landing().last_id):
             return None
-        return usable_rows(log.read(after, up_to), self.quarantine.read_log(entity, after), entity)
+        return usable_rows(self.rows_to_type(entity, after, up_to), self.quarantine.read_log(entity, after), entity)
 
     def customers_view(self, horizon: Horizon | None = None) -> DataFrame:
         """The current customers under today's quarantine, worked out when they are read.
@@ -130,5 +154,8 @@ class Warehouse:
         parents = [self.folder / layer for layer in layers]
         return [path for parent in parents for name in parent.names() for path in Table(parent / name).superseded()]
 
+    def _parsed_log(self, entity: Entity) -> DataFrame | None:
+        return self._parsed.get((entity, self.bronze(entity).table.version())) if self._parsed else None
+
     def _signal(self, entity: Entity) -> Record:
         return Record(self.folder / "meta" / "signals" / entity.name)
