@@ -67,6 +67,7 @@ def write_parquet(
     keep: str = "true",
     columns: Sequence[str] = ("*",),
     partition_by: Sequence[str] = (),
+    options: Mapping[str, str] | None = None,
 ) -> dict[str, Any]:
     """Aggregate ``measures`` over all rows and, in the same pass, write those to ``keep`` to a new folder.
 
@@ -75,7 +76,8 @@ def write_parquet(
     observation = Observation()
     if measures:
         rows = rows.observe(observation, *named(**measures))
-    rows.where(keep).selectExpr(*columns, *partition_by).write.partitionBy(*partition_by).parquet(folder.uri)
+    kept = rows.where(keep).selectExpr(*columns, *partition_by)
+    kept.write.options(**(options or {})).partitionBy(*partition_by).parquet(folder.uri)
     return observation.get if measures else {}
 
 

@@ -70,10 +70,13 @@ def tables_of(tests: Iterable[DataTest]) -> list[str]:
     return sorted({name for pair in pairs for name in pair})
 
 
-def run_tests(tables: Tables, tests: Sequence[DataTest]) -> DataFrame:
+def run_tests(tables: Tables, tests: Sequence[DataTest], screen: bool = False) -> DataFrame:
     """``(table_name, column_name, rule, failures)`` for every test, passes included.
 
     The tests of one sort share a scan of each table and all their shuffles, however many there are.
+
+    ``screen`` gives the same counts, and suits tables that are cheap to read again: a light pass, run at once, proves
+    most columns unique, and only the values of the others are shuffled to count their repeats.
     """
     spark = tables[tests[0].table].sparkSession
     counts = [literal_rows(spark, [(number, 0) for number in range(len(tests))], "test INT, failures BIGINT")]
@@ -82,6 +85,8 @@ def run_tests(tables: Tables, tests: Sequence[DataTest]) -> DataFrame:
         for number, test in enumerate(tests):
             if isinstance(test, sort):
                 by_table[test.table][number] = test
+        if by_table and screen and sort is Unique:
+            by_table = _not_proven_unique(tables, by_table)
         if by_table:
             counts.append(count_failures(tables, by_table))
 
@@ -148,15 +153,32 @@ def _failing_rows(tables: Tables, by_table: Mapping[str, Mapping[int, RowTest]])
 
 
 def _repeated_values(tables: Tables, by_table: Mapping[str, Mapping[int, Unique]]) -> DataFrame:
+    values = _tested_values(tables, by_table)
+    return values.groupBy("tag", *_VALUE).count().where("count > 1").selectExpr("tag AS test", "1L AS failures")
+
+
+def _not_proven_unique(tables: Tables, by_table: Mapping[str, Mapping[int, Unique]]) -> dict[str, dict]:
+    """The tests that may have failures.
+
+    Each value sets a bit in a word: 64 neighbouring integers share a word, and a text has that of its hash. Equal
+    values set the same bit, so none is repeated if every word has as many bits as values.
+    """
+    words = _tested_values(tables, by_table).groupBy("tag", *named(word="xxhash64(shiftright(number, 6), text)"))
+    counted = words.agg(*named(surplus="count(*) - bit_count(bit_or(shiftleft(1L, CAST(number & 63 AS INT))))"))
+    (suspects,) = counted.where("surplus > 0").selectExpr("collect_set(tag)").collect()[0]
+    left = {name: {n: test for n, test in tests.items() if n in suspects} for name, tests in by_table.items()}
+    return {name: tests for name, tests in left.items() if tests}
+
+
+def _tested_values(tables: Tables, by_table: Mapping[str, Mapping[int, Unique]]) -> DataFrame:
     def value(test: Unique) -> tuple[str, bool]:
         key = f"to_json(struct({test.column}))" if "," in test.column else test.column
         return f"IF({test.where}, {key}, NULL)", _is_integer(tables[test.table], test.column)
 
-    values = union_all(
+    return union_all(
         _tagged_values(tables[name], {number: value(test) for number, test in tests.items()})
         for name, tests in by_table.items()
     )
-    return values.groupBy("tag", *_VALUE).count().where("count > 1").selectExpr("tag AS test", "1L AS failures")
 
 
 def _orphans(tables: Tables, by_table: Mapping[str, Mapping[int, Relationship]]) -> DataFrame:

@@ -90,7 +90,7 @@ def _test(warehouse: Warehouse, tests: Sequence[DataTest], as_of: datetime, view
     if not tests:
         return stored.read([])
     frames = {name: views[name] if name in views else warehouse.table(name) for name in tables_of(tests)}
-    results = run_tests(frames, tests).selectExpr("*", f"{literal(as_of)} AS tested_at")
+    results = run_tests(frames, tests, screen=True).selectExpr("*", f"{literal(as_of)} AS tested_at")
     return stored.read([stored.append(results)])
 
 

@@ -22,6 +22,8 @@ from tallyhouse.frames import read_parquet, write_parquet
 from tallyhouse.functions.ranges import id_range
 
 _WRITE_NAME = re.compile(r"\d{10}-[0-9a-f]+")
+# Only one task can read a row group, and at Parquet's default of 128 MB that is usually a whole file.
+_WRITE_OPTIONS = {"parquet.block.size": str(8 << 20)}
 
 
 @dataclass(frozen=True)
@@ -152,7 +154,8 @@ class Table(StoredTable):
         """Take SQL aggregates of all rows and write those to ``keep``. The caller then commits or discards."""
         folder = self._new_folder()
         schema = self.schema or rows.schema
-        return Draft(folder, schema, write_parquet(rows, folder, measures, keep=keep, columns=schema.names))
+        measured = write_parquet(rows, folder, measures, keep=keep, columns=schema.names, options=_WRITE_OPTIONS)
+        return Draft(folder, schema, measured)
 
     def commit(self, draft: Draft, replacing: Sequence[Commit] = (), **notes: Any) -> Commit:
         """Append a draft, in the place of just the commits that it was made from, if any."""
@@ -207,7 +210,9 @@ class RangedTable(StoredTable):
         folder = self._new_folder()
         schema = self.schema or rows.schema
         placed, measures = self.placed(rows, kept), {**measures, "ranges": "collect_set(id_range)"}
-        measured = write_parquet(placed, folder, measures, columns=schema.names, partition_by=["id_range"])
+        measured = write_parquet(
+            placed, folder, measures, columns=schema.names, partition_by=["id_range"], options=_WRITE_OPTIONS
+        )
         return Draft(folder, schema, measured)
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections import Counter
+from unittest.mock import patch
 
 from tallyhouse.entities import ORDERS
 from tallyhouse.expectations import META_TESTS, WAREHOUSE_TESTS
-from tallyhouse.operators.quality import Relationship, Unique, accepted_values, grain, not_null, run_tests
-from tests.support import attempt, day, entry, ledger_of, quarantine_of, rows
+from tallyhouse.operators import quality
+from tallyhouse.operators.quality import Relationship, Unique, accepted_values, grain, not_null, run_tests, unique
+from tallyhouse.plans.monitoring import run_declared_tests
+from tests.support import attempt, day, entry, ledger_of, quarantine_of, record, rows, silver_of
 
 
 def test_each_sort_of_test_counts_its_own_failures(spark):
@@ -52,3 +55,31 @@ def test_the_meta_tests_find_repeated_keys_and_contradictory_statuses(spark):
 def test_every_layer_has_its_tests_once():
     assert len(set(WAREHOUSE_TESTS)) == len(WAREHOUSE_TESTS)
     assert Counter(test.rule for test in WAREHOUSE_TESTS) == {"not_null": 83, "unique": 27, "relationships": 11}
+
+
+def test_screening_misses_no_repeated_value(spark):
+    columns = {
+        "signed": "id",
+        "extreme": f"IF(id < 0, {-(2**63)} - id, {2**63 - 1} - id)",
+        "one_repeat": "IF(id = 99, -1, id)",
+        "thrice": "pmod(id, 100)",
+        "constant": "63",
+        "unset": "CAST(NULL AS BIGINT)",
+        "label": "string(id)",
+        "blank_twice": "IF(id IN (0, 70), '', string(id))",
+    }
+    table = spark.range(-150, 150, numPartitions=3).selectExpr(*(f"{sql} AS {name}" for name, sql in columns.items()))
+    tests = [*unique("t", [*columns, "thrice, label"]), Unique("t", "constant", where="signed = 1")]
+    screened = rows(run_tests({"t": table}, tests, screen=True), "column_name", "failures")
+    assert screened == rows(run_tests({"t": table}, tests), "column_name", "failures")
+    failed = {name: failures for name, failures in screened if failures}
+    assert failed == {"blank_twice": 1, "constant": 1, "one_repeat": 1, "thrice": 100}
+
+
+def test_declared_tests_count_repeats_only_in_columns_that_may_have_some(spark, warehouse):
+    orders = silver_of(spark, ORDERS, *(record(ORDERS, key) for key in range(70)))
+    warehouse.silver(ORDERS).merge(orders.replace(2, 1, "bronze_ingestion_id"))
+    with patch.object(quality, "_repeated_values", side_effect=quality._repeated_values) as counting:
+        results = run_declared_tests(warehouse, ["silver_orders"], day(9)).where("rule = 'unique'")
+    assert rows(results, "column_name", "failures") == [("bronze_ingestion_id", 1), ("order_id", 0)]
+    assert [test.column for test in counting.call_args.args[1]["silver_orders"].values()] == ["bronze_ingestion_id"]

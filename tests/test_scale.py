@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.entities import CUSTOMERS, ENTITIES, ORDERS, SHIPMENTS
@@ -177,3 +178,9 @@ def test_ranges_and_the_spans_of_open_entries_reach_the_scan(spark, odd_export):
     filters = " ".join(pushed_filters(recheck_open_entries(entries, {ORDERS: bronze})))
     assert f"GreaterThanOrEqual(ingestion_id,{second})" in filters
     assert f"LessThanOrEqual(ingestion_id,{third})" in filters
+
+
+def test_a_large_stored_file_can_be_shared_by_several_tasks(spark, warehouse, tmp_path):
+    warehouse.gold("wide").replace(spark.range(200_000, numPartitions=1).selectExpr("sha2(string(id), 512) AS load"))
+    [file] = tmp_path.rglob("*.parquet")
+    assert pq.read_metadata(file).num_row_groups > 1
