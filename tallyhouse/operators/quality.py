@@ -129,6 +129,8 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """One row: ``rows_before``, ``rows_after``, and ``rows_dropped``, the earlier rows that no later row equals."""
+    if after is before:
+        return before.selectExpr("count(*) AS rows_before", "count(*) AS rows_after", "0L AS rows_dropped")
     both = before.selectExpr("*", "true AS _is_earlier").unionByName(after.selectExpr("*", "false AS _is_earlier"))
     copies = named(_earlier="count_if(_is_earlier)", _later="count_if(NOT _is_earlier)")
     return (

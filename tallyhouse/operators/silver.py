@@ -27,13 +27,15 @@ def typed_rows(bronze: DataFrame, entity: Entity, columns: Collection[str] | Non
     """Every bronze row under its silver column names, with ``ingested_at``.
 
     ``columns`` limits the parsing to those, the key and ``updated_at``. Of rows that have been through
-    :func:`~tallyhouse.operators.validation.inspect`, only the invalid ones are parsed again.
+    :func:`~tallyhouse.operators.validation.inspect`, at most the invalid ones are parsed again.
     """
     wanted = None if columns is None else {*columns, entity.key, "updated_at"}
     fields = [field for field in entity.fields if wanted is None or field.column in wanted]
     if not {"is_valid", *(field.name for field in fields)} <= set(bronze.columns):
         return _with_silver_names(read_fields(bronze, fields), fields)
-    # Inspection respells an object that stands in the place of a text.
+    if all(field.kind.text_decides and not field.nullable for field in entity.fields):
+        return _with_silver_names(bronze, fields)
+    # Other fields are inspected as variants, which respell an object that stands in the place of a text.
     invalid = read_fields(bronze.where("NOT is_valid").select(*BRONZE.names), fields)
     return _with_silver_names(bronze.where("is_valid"), fields).unionByName(_with_silver_names(invalid, fields))
 

@@ -31,12 +31,12 @@ from tallyhouse.sources.warehouse import Horizon, Warehouse
 
 @dataclass(frozen=True)
 class Rebuilt:
-    """Where the rows of a log went. The four counts after ``bronze_rows`` add up to it."""
+    """Where the rows of a log went. If it was counted, the four counts after ``bronze_rows`` add up to that."""
 
     resource: str
-    bronze_rows: int
-    quarantined: int
-    unreadable: int
+    bronze_rows: int | None
+    quarantined: int | None
+    unreadable: int | None
     outdated: int
     silver_rows: int
     max_ingestion_id: int | None
@@ -55,14 +55,17 @@ class BackfillStep:
 
 
 def full_refresh(
-    warehouse: Warehouse, horizon: Horizon | None = None, entities: Sequence[Entity] = ENTITIES
+    warehouse: Warehouse, horizon: Horizon | None = None, entities: Sequence[Entity] = ENTITIES, count_logs: bool = True
 ) -> list[Rebuilt]:
     """Replace the entities' silver tables by what bronze and today's quarantine give. The customer history is kept.
 
-    This is how a row that was quarantined after it had been merged leaves silver.
+    This is how a row that was quarantined after it had been merged leaves silver. Telling ``bronze_rows``,
+    ``quarantined`` and ``unreadable`` takes another pass over each log; without ``count_logs`` they are None.
     """
     horizon = horizon or warehouse.validated()
-    rebuilt = for_each(warehouse.spark, entities, lambda entity: _rebuild(warehouse, entity, horizon[entity.name]))
+    rebuilt = for_each(
+        warehouse.spark, entities, lambda entity: _rebuild(warehouse, entity, horizon[entity.name], count_logs)
+    )
     if CUSTOMERS in entities:
         register_customers(warehouse, horizon)
     republish(warehouse, [f"silver_{entity.name}" for entity in entities])
@@ -79,7 +82,8 @@ def rebuild_tables(
     """
     refuse_unknown(tables)
     horizon = horizon or warehouse.validated()
-    full_refresh(warehouse, horizon, [entity for entity in ENTITIES if f"silver_{entity.name}" in tables])
+    entities = [entity for entity in ENTITIES if f"silver_{entity.name}" in tables]
+    full_refresh(warehouse, horizon, entities, count_logs=False)
     if "customers_snapshot" in tables:
         snapshot_customers(warehouse, horizon[CUSTOMERS.name], from_scratch=True)
     gold = [name for name in (*DIMENSIONS, *FACTS) if name in tables]
@@ -131,12 +135,14 @@ def backfill_orders(warehouse: Warehouse, horizon: Horizon | None = None) -> lis
     return steps()
 
 
-def _rebuild(warehouse: Warehouse, entity: Entity, up_to: int) -> Rebuilt:
+def _rebuild(warehouse: Warehouse, entity: Entity, up_to: int, counted: bool) -> Rebuilt:
     bronze, entries = warehouse.bronze(entity).read(up_to=up_to), warehouse.quarantine.read_log(entity)
     table, usable = warehouse.silver(entity), usable_rows(warehouse.rows_to_type(entity, up_to=up_to), entries, entity)
     newest = "unix_micros(max(updated_at))"
 
     def count_log() -> tuple:
+        if not counted:
+            return None, None
         flags = entries.selectExpr("ingestion_id", "true AS has_entry").distinct()
         return bronze.join(flags, "ingestion_id", "left").selectExpr("count(*)", "count(has_entry)").collect()[0]
 
@@ -154,7 +160,8 @@ def _rebuild(warehouse: Warehouse, entity: Entity, up_to: int) -> Rebuilt:
     (bronze_rows, quarantined), (usable_count, silver_rows, max_id, max_micros) = concurrently(
         warehouse.spark, count_log, reset_view if is_view else write_table
     )
-    unreadable, outdated = bronze_rows - quarantined - usable_count, usable_count - silver_rows
+    unreadable = bronze_rows - quarantined - usable_count if counted else None
+    outdated = usable_count - silver_rows
     return Rebuilt(
         entity.name, bronze_rows, quarantined, unreadable, outdated, silver_rows, max_id, from_micros(max_micros)
     )

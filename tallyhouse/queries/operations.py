@@ -103,11 +103,14 @@ def warehouse_rebuild_selected(
     for_each(spark, ENTITIES, warehouse.parse_once)
     transform(warehouse, as_of, horizon=warehouse.landed(), tested=())
     before = {name: warehouse.table(name) for name in ALL_TABLES if name not in _UNCOMPARED}
+    parts = {name: warehouse.stored(name).parts() for name in before}
     for_each(spark, ENTITIES, lambda entity: validate_from_start(warehouse, entity, as_of))
     failed = failed_tests(rebuild_tables(warehouse, tables, as_of, warehouse.landed()))
 
+    # Stored files never change, so a table that still has the same parts has the same rows.
+    after = before | {name: warehouse.table(name) for name in before if warehouse.stored(name).parts() != parts[name]}
     changes = union_all(
-        row_changes(rows, warehouse.table(name)).selectExpr(f"{literal(name)} AS table_name", "*")
+        row_changes(rows, after[name]).selectExpr(f"{literal(name)} AS table_name", "*")
         for name, rows in before.items()
     )
     is_rebuilt = is_in("table_name", tables)

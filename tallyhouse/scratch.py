@@ -61,6 +61,14 @@ def stage(rows: DataFrame, **measures: str) -> Staged:
     return Staged(read_parquet(spark, [folder.uri], rows.schema), measured.pop("row_count"), measured)
 
 
+def stage_partitioned(rows: DataFrame, column: str) -> DataFrame:
+    """Compute rows once, into a folder per value of a column that has few. A filter on it opens no other folder."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark) / "rows"
+    write_parquet(rows, folder, {}, columns=[f"* EXCEPT ({column})"], partition_by=[column])
+    return read_parquet(spark, [folder.uri], rows.schema)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

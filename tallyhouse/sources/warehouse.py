@@ -13,7 +13,7 @@ from tallyhouse.operators.extraction import Logs, between_ids
 from tallyhouse.operators.silver import latest_per_key, usable_rows
 from tallyhouse.operators.validation import inspect
 from tallyhouse.schemas import BRONZE, CHECK_RESULTS, TEST_RESULTS, VALIDATION
-from tallyhouse.scratch import stage
+from tallyhouse.scratch import stage_partitioned
 from tallyhouse.session import configure
 from tallyhouse.sources.bronze import BronzeLog
 from tallyhouse.sources.checkpoints import Checkpoints
@@ -53,12 +53,13 @@ class Warehouse:
         """Parse a log into a scratch table, ahead of several steps that would each parse all of it.
 
         This object reads that table until the log grows, so it must not outlive the enclosing scratch scope. The
-        table says nothing about the quarantine, and serves only this entity's contract.
+        table says nothing about the quarantine, and serves only this entity's contract. Invalid rows lie apart, so
+        the steps that look at them again do not scan the valid ones.
         """
         log = self.bronze(entity)
         version, inspected = log.table.version(), inspect(log.read(), entity.contract)
         narrow = inspected.selectExpr("* EXCEPT (payload)", "IF(is_valid, NULL, payload) AS payload")
-        self._parsed[entity, version] = stage(narrow).rows
+        self._parsed[entity, version] = stage_partitioned(narrow, "is_valid")
 
     def rows_to_type(self, entity: Entity, after: int | None = None, up_to: int | None = None) -> DataFrame:
         """A span of a log for :func:`~tallyhouse.operators.silver.typed_rows`, parsed already where it has been."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import pytest
 
 from tallyhouse.entities import CUSTOMERS, ENTITIES, ORDER_ITEMS, ORDERS, PRODUCTS
@@ -17,7 +19,7 @@ from tallyhouse.sources.catalog import PUBLISHED, Schemas, publish_to
 from tallyhouse.sources.export import Export
 from tallyhouse.sources.warehouse import Warehouse
 from tests.odd_export import write_export
-from tests.support import Shop, day, entry, landed, record, rows, run_in_duckdb, stop_before_commit
+from tests.support import Shop, day, entry, final_plan, landed, record, rows, run_in_duckdb, stop_before_commit
 
 NOW = day(25)
 
@@ -119,6 +121,24 @@ def test_a_rebuild_reports_dropped_rows_and_failed_tests(spark, tmp_path, year,
     ]
 
 
+def test_rebuilding_a_silver_table_takes_no_pass_to_count_its_log(spark, warehouse, tmp_path):
+    log = landed(*(record(ORDERS, key) for key in (1, 1, 2, None)))
+    Export(spark, write_export(tmp_path / "export", bronze_orders=log)).hand_over(warehouse)
+    with patch("tallyhouse.plans.rebuild.run_declared_tests"):
+        with patch.object(type(spark.range(0)), "collect", side_effect=AssertionError("a pass besides the write")):
+            rebuild_tables(warehouse, ["silver_orders"], NOW)
+    assert rows(warehouse.table("silver_orders"), "order_id", "bronze_ingestion_id") == [(1, 2), (2, 3)]
+
+
+def test_a_table_that_a_rebuild_leaves_alone_is_only_counted(spark, tmp_path):
+    export = write_export(tmp_path, bronze_products=landed(record(PRODUCTS, 1), record(PRODUCTS, 2, sku=None)))
+    report = operations.warehouse_rebuild_selected(spark, export, ["silver_products"])
+    [scan] = [line for line in final_plan(report).splitlines() if "/gold/dim_product/" in line]
+    assert "ReadSchema: struct<>" in scan
+    counts = rows(report.where("table_name LIKE '%product%'"), "rebuilt", "rows_before", "rows_after", "rows_dropped")
+    assert counts == [(False, 3, 3, 0), (True, 2, 1, 1)]
+
+
 def test_a_release_lands_each_winner_once_also_after_a_stop(spark, warehouse, tmp_path):
     log = landed(
         record(ORDERS, 1, day(2)),

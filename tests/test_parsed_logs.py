@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from unittest.mock import patch
 
 import pytest
@@ -29,6 +30,25 @@ def test_a_parsed_log_gives_the_same_typed_rows_and_rejections(spark, odd_export
         assert rows(warehouse.rows_to_type(entity, *span), "ingestion_id") == rows(log.read(*span), "ingestion_id")
 
 
+def scanned_verdicts(frame):
+    filters = re.findall(r"PartitionFilters: \[(.*?)\]", final_plan(frame))
+    return sorted("invalid" if "NOT is_valid" in text else "valid" if text else "all" for text in filters)
+
+
+@pytest.mark.parametrize(("entity", "scans"), [(CUSTOMERS, ["invalid", "valid"]), (ORDERS, ["all"])])
+def test_typing_reads_a_parsed_row_once_and_validating_only_the_invalid_ones(spark, tmp_path, entity, scans):
+    # The damaged payloads are made up for the test.
+    log = landed(*(record(entity, key) for key in (1, 1, 2, 3, None)), "", '{"id": 4')
+    export = Export(spark, write_export(tmp_path, **{f"bronze_{entity.name}": log}))
+    warehouse = continued_warehouse(export, [entity], quarantine=False)
+    warehouse.parse_once(entity)
+    typed = typed_rows(warehouse.rows_to_type(entity), entity)
+    rejected = validate(warehouse.rows_to_validate(entity), entity.contract)
+    assert (scanned_verdicts(typed), scanned_verdicts(rejected)) == (scans, ["invalid"])
+    assert rows(typed) == rows(typed_rows(export.bronze(entity), entity))
+    assert rows(rejected, "ingestion_id") == [(5,), (6,), (7,)]
+
+
 def test_rows_that_land_after_the_parsing_are_not_missed(spark, warehouse):
     warehouse.bronze(ORDERS).land(frame(spark, [record(ORDERS, 1)], ORDERS.source_schema), day(2))
     warehouse.parse_once(ORDERS)
