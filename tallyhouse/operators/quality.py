@@ -50,6 +50,8 @@ DataTest = RowTest | Unique | Relationship
 Tables = Mapping[str, DataFrame]
 
 _VALUE = ("number", "text")
+# The tag of a value that lists the numbers of failed row tests.
+_ROW_TESTS = -1
 
 
 def not_null(table: str, columns: Iterable[str]) -> list[RowTest]:
@@ -73,17 +75,19 @@ def tables_of(tests: Iterable[DataTest]) -> list[str]:
 def run_tests(tables: Tables, tests: Sequence[DataTest], screen: bool = False) -> DataFrame:
     """``(table_name, column_name, rule, failures)`` for every test, passes included.
 
-    The tests of one sort share a scan of each table and all their shuffles, however many there are.
+    The tests of one sort share a scan of each table and all their shuffles, however many there are. A table that is
+    scanned for its relationships has most of its row tests counted on the way.
 
     ``screen`` gives the same counts, and suits tables that are cheap to read again: a light pass, run at once, proves
     most columns unique, and only the values of the others are shuffled to count their repeats.
     """
     spark = tables[tests[0].table].sparkSession
     counts = [literal_rows(spark, [(number, 0) for number in range(len(tests))], "test INT, failures BIGINT")]
+    carried = _carried_row_tests(tables, tests)
     for sort, count_failures in ((RowTest, _failing_rows), (Unique, _repeated_values), (Relationship, _orphans)):
         by_table: dict[str, dict] = defaultdict(dict)
         for number, test in enumerate(tests):
-            if isinstance(test, sort):
+            if (sort is Relationship) if test in carried else isinstance(test, sort):
                 by_table[test.table][number] = test
         if by_table and screen and sort is Unique:
             by_table = _not_proven_unique(tables, by_table)
@@ -144,6 +148,17 @@ def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def _carried_row_tests(tables: Tables, tests: Sequence[DataTest]) -> set[RowTest]:
+    """The row tests that add little to the scan for their table's relationships.
+
+    That leaves out further texts. They are costly to read, and a scan of their own can often skip them.
+    """
+    linked = {(test.table, test.column) for test in tests if isinstance(test, Relationship)}
+    scanned = {name for name, _ in linked}
+    cheap = linked | {(name, column) for name in scanned for column, kind in tables[name].dtypes if kind != "string"}
+    return {test for test in tests if isinstance(test, RowTest) and (test.table, test.column) in cheap}
+
+
 def _failing_rows(tables: Tables, by_table: Mapping[str, Mapping[int, RowTest]]) -> DataFrame:
     def of(table: DataFrame, tests: Mapping[int, RowTest]) -> DataFrame:
         # The filter reaches the scan, where Parquet statistics rule out most files without reading them.
@@ -183,22 +198,30 @@ def _tested_values(tables: Tables, by_table: Mapping[str, Mapping[int, Unique]])
     )
 
 
-def _orphans(tables: Tables, by_table: Mapping[str, Mapping[int, Relationship]]) -> DataFrame:
+def _orphans(tables: Tables, by_table: Mapping[str, Mapping[int, Relationship | RowTest]]) -> DataFrame:
+    """Count the values that their parents lack. The row tests that a row fails make one value, which has no parent."""
+
     def parent(test: Relationship) -> tuple[str, str, bool]:
         sides = (test.table, test.column), (test.parent, test.parent_column)
         return test.parent, test.parent_column, all(_is_integer(tables[name], column) for name, column in sides)
 
-    parent_of = {number: parent(test) for tests in by_table.values() for number, test in tests.items()}
+    def values_of(tests: Mapping[int, Relationship | RowTest]) -> dict[int, tuple[str, bool]]:
+        links = {number: (test.column, parent_of[number][2]) for number, test in tests.items() if number in parent_of}
+        failed = [f"IF({test.fails}, '{number}', NULL)" for number, test in tests.items() if number not in links]
+        return links | ({_ROW_TESTS: (f"nullif(concat_ws(',', {', '.join(failed)}), '')", False)} if failed else {})
+
+    numbered = (pair for tests in by_table.values() for pair in tests.items())
+    parent_of = {number: parent(test) for number, test in numbered if isinstance(test, Relationship)}
     parents = sorted(set(parent_of.values()))
     known = union_all(_tagged_values(tables[name], {n: tuple(key)}) for n, (name, *key) in enumerate(parents))
-    values = union_all(
-        _tagged_values(tables[name], {number: (test.column, parent_of[number][2]) for number, test in tests.items()})
-        for name, tests in by_table.items()
-    )
+    values = union_all(_tagged_values(tables[name], values_of(tests)) for name, tests in by_table.items())
     parent_tag = looked_up("tag", {number: parents.index(parent) for number, parent in parent_of.items()})
     # Counting each value first leaves one row of a hot key for the join.
     used = values.groupBy("tag", *_VALUE).count().selectExpr("tag AS test", f"{parent_tag} AS tag", *_VALUE, "count")
-    return used.join(known, ["tag", *_VALUE], "left_anti").selectExpr("test", "count AS failures")
+    numbers = f"IF(test = {_ROW_TESTS}, CAST(split(text, ',') AS ARRAY<INT>), array(test))"
+    return used.join(known, ["tag", *_VALUE], "left_anti").selectExpr(
+        f"explode_outer({numbers}) AS test", "count AS failures"
+    )
 
 
 def _is_integer(table: DataFrame, column: str) -> bool:

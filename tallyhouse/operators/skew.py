@@ -32,14 +32,19 @@ def join_parent(children: DataFrame, parents: DataFrame, on: str | Sequence[str]
     return children.join(parents.withColumn(keys[0], F.expr(f"explode(array({keys[0]}))")), keys, how)
 
 
-def join_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
+def join_children(parents: DataFrame, children: DataFrame, key: str, stored: bool = False) -> DataFrame:
     """Left join parents, whose key is unique and never null, to any number of children.
 
     Of a column that both have, the parent's is kept. Spark cannot split a hot key on the right side of a left
-    join, but it can on either side of an inner join, so the childless parents are found apart.
+    join, but it can on either side of an inner join, so the childless parents are found apart. Of ``stored``
+    parents, the keys can be read on their own for that, which leaves a single join of whole rows.
     """
     parents = parents.where(f"{key} IS NOT NULL")
     children = children.drop(*set(parents.columns) - {key})
+    if stored:
+        keys = parents.selectExpr(key, "true AS _is_parent").union(children.selectExpr(key, "false"))
+        alone = keys.groupBy(key).agg(*named(_is_alone="bool_and(_is_parent)")).where("_is_alone").select(key)
+        return join_parent(children.unionByName(alone, allowMissingColumns=True), parents, key, "inner")
     childless = parents.join(children.selectExpr(key).distinct(), key, "left_anti")
     return join_parent(children, parents, key, "inner").unionByName(childless, allowMissingColumns=True)
 

@@ -23,6 +23,7 @@ from tallyhouse.functions.sql import literal
 from tallyhouse.functions.times import BEGINNING_OF_TIME, END_OF_TIME
 from tallyhouse.operators.point_in_time import join_as_of
 from tallyhouse.operators.skew import join_children, join_parent
+from tallyhouse.scratch import stage
 
 # The key of the customer version that starts at valid_from, or of the unknown member where there is none.
 _VERSION_KEY = surrogate_key("customer_id", instant_text("valid_from"))
@@ -98,7 +99,7 @@ def orders_with_shipments(orders: DataFrame, shipments: DataFrame) -> DataFrame:
 
     Several shipments give several rows on purpose; the uniqueness tests report such orders.
     """
-    return join_children(orders, shipments, "order_id")
+    return join_children(orders, shipments, "order_id", stored=_are_placed(orders))
 
 
 def items_with_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
@@ -106,6 +107,15 @@ def items_with_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
     return join_parent(items, orders, "order_id", "inner")
 
 
+def placed_orders(orders: DataFrame, history: DataFrame) -> DataFrame:
+    """A scratch table of what the facts need of each order, with the ``valid_from`` of its customer's version.
+
+    Both facts take these rows in the place of the orders, and then do not look the versions up again.
+    """
+    needed = orders.select("order_id", "customer_id", "status", "payment_method", "order_date", "updated_at")
+    return stage(_with_version_start(needed, history).drop("version")).rows
+
+
 def fct_orders(orders: DataFrame, shipments: DataFrame, history: DataFrame) -> DataFrame:
     """:func:`orders_with_shipments`, keyed to the customer version at order time and to three dates."""
     return _with_version_start(orders_with_shipments(orders, shipments), history).selectExpr(
@@ -185,7 +195,13 @@ def order_totals(order_facts: DataFrame, item_facts: DataFrame) -> DataFrame:
     )
 
 
+def _are_placed(orders: DataFrame) -> bool:
+    return "valid_from" in orders.columns
+
+
 def _with_version_start(orders: DataFrame, history: DataFrame) -> DataFrame:
+    if _are_placed(orders):
+        return orders
     versions = history.selectExpr("customer_id", "valid_from", "valid_to")
     return join_as_of(orders, versions, "customer_id", "order_date").selectExpr("*", "version.valid_from")
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from dataclasses import astuple, dataclass
 from datetime import date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -87,7 +86,7 @@ def rebuild_tables(
     if "customers_snapshot" in tables:
         snapshot_customers(warehouse, horizon[CUSTOMERS.name], from_scratch=True)
     gold = [name for name in (*DIMENSIONS, *FACTS) if name in tables]
-    for_each(warehouse.spark, gold, partial(build_gold, warehouse, force=True))
+    build_gold(warehouse, *gold, force=True)
     republish(warehouse, tables)
     views = {"silver_customers": warehouse.customers_view(horizon)}
     return run_declared_tests(warehouse, tables, as_of, views)

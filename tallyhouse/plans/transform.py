@@ -68,7 +68,7 @@ def transform(
     views = {"silver_customers": register_customers(warehouse, horizon)} if "silver_customers" in tables else {}
     has_facts = any(name in tables for name in FACTS)
     gold = [name for name in (*DIMENSIONS, *FACTS) if name in tables or (has_facts and name in DIMENSIONS)]
-    for_each(warehouse.spark, gold, partial(build_gold, warehouse))
+    build_gold(warehouse, *gold)
     republish(warehouse, {*tables, *gold})
     return Transformed(merges, run_declared_tests(warehouse, tables if tested is None else tested, as_of, views))
 
@@ -115,15 +115,35 @@ def register_customers(warehouse: Warehouse, horizon: Horizon) -> DataFrame:
     return customers
 
 
-def build_gold(warehouse: Warehouse, name: str, force: bool = False) -> None:
-    """Rebuild a dimension or fact in full, if any of its silver tables has changed since it was built."""
-    table = warehouse.gold(name)
+def build_gold(warehouse: Warehouse, *names: str, force: bool = False) -> None:
+    """Rebuild dimensions and facts in full, each if any of its silver tables has changed since it was built.
+
+    When both facts are due, the customer version of each order is looked up once for the two.
+    """
+    versions = {name: _input_versions(warehouse, name) for name in names}
+    due = [name for name in names if force or warehouse.gold(name).notes().get("built_from") != versions[name]]
+    shared = {}
+
+    def silver(name: str) -> DataFrame:
+        return shared[name] if name in shared else warehouse.table(name)
+
+    def build(name: str) -> None:
+        warehouse.gold(name).replace(star.build(warehouse.spark, name, silver), built_from=versions[name])
+
+    def build_facts() -> None:
+        facts = [name for name in due if name in FACTS]
+        if len(facts) > 1:
+            shared["silver_orders"] = star.placed_orders(silver("silver_orders"), silver("customers_snapshot"))
+        for_each(warehouse.spark, facts, build)
+
+    with scratch_scope():
+        concurrently(warehouse.spark, *(partial(build, name) for name in due if name not in FACTS), build_facts)
+
+
+def _input_versions(warehouse: Warehouse, name: str) -> list[str | None]:
     _, inputs = star.MODELS[name]
     # Parts are named after their writes, so the greatest tells when a table's rows last changed.
-    versions = [max(warehouse.stored(source).parts(), default=None) for source in inputs]
-    if force or table.notes().get("built_from") != versions:
-        with scratch_scope():
-            table.replace(star.build(warehouse.spark, name, warehouse.table), built_from=versions)
+    return [max(warehouse.stored(source).parts(), default=None) for source in inputs]
 
 
 def _entries_seen(last_entry_id: int, _merged: Merged) -> dict[str, int]:

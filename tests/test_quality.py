@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from unittest.mock import patch
 
+import pytest
+
 from tallyhouse.entities import ORDERS
 from tallyhouse.expectations import META_TESTS, WAREHOUSE_TESTS
 from tallyhouse.operators import quality
 from tallyhouse.operators.quality import Relationship, Unique, accepted_values, grain, not_null, run_tests, unique
 from tallyhouse.plans.monitoring import run_declared_tests
-from tests.support import attempt, day, entry, ledger_of, quarantine_of, record, rows, silver_of
+from tests.support import attempt, day, entry, final_plan, ledger_of, quarantine_of, record, rows, silver_of
 
 
 def test_each_sort_of_test_counts_its_own_failures(spark):
@@ -39,6 +42,23 @@ def test_each_sort_of_test_counts_its_own_failures(spark):
     assert rows(grain("pets", pets.where("owner > 0"), "owner")) == [("pets", 4, 2, 2, False)]
 
 
+@pytest.mark.parametrize(
+    ("kept", "owners", "failures"), [("true", 8, [1, 2, 2, 3]), ("true", 0, [1, 2, 4, 3]), ("false", 8, [0] * 4)]
+)
+def test_row_tests_share_the_scan_for_relationships_unless_they_need_a_text(spark, warehouse, kept, owners, failures):
+    pets = spark.sql(
+        """SELECT * FROM VALUES (1, 'cat', 0), (1, 'cat', 8), (NULL, '', 8), (NULL, NULL, NULL), (NULL, 'dog', NULL),
+           (2, 'dog', 7) AS pets(tag, kind, owner)"""
+    )
+    warehouse.gold("pets").replace(pets.where(kept))
+    tests = [*not_null("pets", pets.columns), Relationship("pets", "owner", "owners", "id")]
+    results = run_tests({"pets": warehouse.table("pets"), "owners": spark.range(owners)}, tests)
+    assert [count for *_, count in rows(results)] == failures
+    if kept == "true":
+        scans = re.findall(r"ReadSchema: struct<(.*)>", final_plan(results))
+        assert sorted(scans) == ["kind:string", "tag:int,owner:int"]
+
+
 def test_the_meta_tests_find_repeated_keys_and_contradictory_statuses(spark):
     quarantine = quarantine_of(
         spark, entry(1, ORDERS, 1), entry(1, ORDERS, 2, resolved_at=day(2)), entry(2, ORDERS, 2, status="OPEN")

@@ -105,6 +105,13 @@ def test_a_hot_key_is_split_in_joins_to_an_aggregate(as_if_large, one_hot_key):
     assert "skew=true" in final_plan(skew.join_children(parents, one_hot_key, "key"))
 
 
+def test_stored_parents_meet_their_children_in_one_join_that_splits_a_hot_key(spark, as_if_large, one_hot_key):
+    parents = spark.range(100_000, numPartitions=8).selectExpr("id AS key", "-id AS label")
+    joined = skew.join_children(parents, one_hot_key, "key", stored=True)
+    assert re.findall(r"\w+Join\S*", final_plan(joined)) == ["SortMergeJoin(skew=true)"]
+    assert rows(joined, "key", "label", "id") == rows(parents.join(one_hot_key, "key", "left"), "key", "label", "id")
+
+
 def test_no_task_scans_a_whole_hot_key(as_if_large, one_hot_key, monkeypatch):
     def number(rows, scan):
         return scan.before(rows, ["id"], earlier=("sum", "1")).selectExpr("*", "spark_partition_id() AS task")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import UTC, date, datetime
 from hashlib import md5
+from unittest.mock import patch
 
 import pytest
 
@@ -12,7 +13,9 @@ from tallyhouse.functions.keys import surrogate_key
 from tallyhouse.functions.times import END_OF_TIME
 from tallyhouse.operators import star
 from tallyhouse.operators.history import snapshot_history
+from tallyhouse.plans.transform import FACTS, transform
 from tallyhouse.queries.cross_checks import cross_check_sql
+from tallyhouse.sources.export import Export
 from tests.support import assert_same_table, day, record, rows, run_in_duckdb, silver_of
 
 MOVED = day(10, 9).replace(microsecond=250_000)
@@ -80,3 +83,27 @@ def test_an_item_needs_its_order_but_not_its_product(spark, orders, history):
         (2, SECOND_VERSION, "-1"),
         (3, "-1", "-1"),
     ]
+
+
+def test_placed_orders_give_the_same_facts_also_with_null_and_repeated_keys(spark, orders, history):
+    odd = [record(ORDERS, 2, customer_id=None), record(ORDERS, None, customer_id=7), record(ORDERS, 6, status=None)]
+    orders = orders.union(silver_of(spark, ORDERS, *odd))
+    links = list(enumerate([2, 2, 3, 99, None]))
+    shipments = silver_of(spark, SHIPMENTS, *(record(SHIPMENTS, n, day(3), order_id=o) for n, o in links))
+    items = silver_of(spark, ORDER_ITEMS, *(record(ORDER_ITEMS, n, order_id=o) for n, o in links))
+
+    def facts(orders):
+        item_facts = star.fct_order_items(items, orders, silver_of(spark, PRODUCTS), history)
+        return rows(star.fct_orders(orders, shipments, history)), rows(item_facts)
+
+    assert facts(star.placed_orders(orders, history)) == facts(orders)
+
+
+def test_a_run_looks_up_customer_versions_once_for_both_facts(spark, warehouse, odd_export):
+    Export(spark, odd_export).hand_over(warehouse)
+    with patch.object(star, "join_as_of", side_effect=star.join_as_of) as looked_up:
+        for _ in range(2):
+            transform(warehouse, day(25), horizon=warehouse.landed(), tested=())
+    assert looked_up.call_count == 1
+    for name in FACTS:
+        assert_same_table(warehouse.table(name), run_in_duckdb(odd_export, cross_check_sql(name)))
