Parse each log once in warehouse_initial_load

Symptom: warehouse_initial_load read every freshly landed log three times on the way to silver, and the customers four times.
Evidence: Validation scanned each log to count it and again to parse it; the merge, and the customer snapshot, then shuffled and parsed the same JSON once more.
Fix: Reuse what the earlier step found. On a first load, validation keeps the parsed log in a scratch table until the cycle ends, and whole landings are counted from their markers.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1750 -> 1229 s, shuffle 3.14 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 3.74 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 587 -> 587 MB; at 6 GB of input CPU 6563 -> 4444 s, shuffle 24.55 -> 23.56 GB, spill 0.00 -> 0.00 GB, read 26.16 -> 22.74 GB, longest task 49 -> 36 s, peak JVM execution memory of a task 806 -> 806 MB; with hot keys, at 1 GB of input CPU 1462 -> 1204 s, shuffle 3.05 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 3.67 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 755 -> 755 MB.

@@ -13,6 +13,7 @@ from tallyhouse.plans.ingestion import land_changes
 from tallyhouse.plans.monitoring import Checked, run_cycle_tests, run_source_checks
 from tallyhouse.plans.transform import Transformed, transform
 from tallyhouse.plans.validation import Validated, validate_new_rows
+from tallyhouse.scratch import scratch_scope
 from tallyhouse.session import concurrently, for_each
 from tallyhouse.sources.ledger import Outcome, Run
 from tallyhouse.sources.operational import ParquetSource, Source
@@ -50,7 +51,10 @@ def refresh(
     run = run or Run()
 
     def ingest(entity: Entity) -> tuple[Outcome, Validated]:
-        return land_changes(warehouse, tables, entity, as_of, run), validate_new_rows(warehouse, entity, as_of, run)
+        landed = land_changes(warehouse, tables, entity, as_of, run)
+        # An empty silver table is about to need the whole log too.
+        is_first_load = not warehouse.silver(entity).state().total_rows
+        return landed, validate_new_rows(warehouse, entity, as_of, run, keep_parsed=is_first_load)
 
     def check() -> Checked:
         return run_source_checks(warehouse, as_of)
@@ -60,11 +64,12 @@ def refresh(
         merges = transform(warehouse, as_of, horizon=horizon, tested=(), store_customers=True).merges
         return Transformed(merges, run_cycle_tests(warehouse, horizon, as_of, test_everything))
 
-    ingested = dict(zip((entity.name for entity in ENTITIES), for_each(spark, ENTITIES, ingest)))
-    if stop_on_alert:
-        checked = check()
-        checked.raise_if_fired()
-        transformed = update()
-    else:
-        checked, transformed = concurrently(spark, check, update)
-    return Cycle(warehouse, ingested, checked, transformed)
+    with scratch_scope():
+        ingested = dict(zip((entity.name for entity in ENTITIES), for_each(spark, ENTITIES, ingest)))
+        if stop_on_alert:
+            checked = check()
+            checked.raise_if_fired()
+            transformed = update()
+        else:
+            checked, transformed = concurrently(spark, check, update)
+    return Cycle(warehouse.reopened(), ingested, checked, transformed)

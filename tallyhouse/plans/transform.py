@@ -110,7 +110,7 @@ def snapshot_customers(
 
 
 def register_customers(warehouse: Warehouse, horizon: Horizon) -> DataFrame:
-    customers = warehouse.customers_view(horizon)
+    customers = warehouse.reopened().customers_view(horizon)
     customers.createOrReplaceTempView("silver_customers")
     return customers
 

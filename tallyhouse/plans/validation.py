@@ -31,18 +31,27 @@ class CatchUpStep:
 
 
 def validate_new_rows(
-    warehouse: Warehouse, entity: Entity, as_of: datetime, run: Run | None = None, up_to: int | None = None
+    warehouse: Warehouse,
+    entity: Entity,
+    as_of: datetime,
+    run: Run | None = None,
+    up_to: int | None = None,
+    keep_parsed: bool = False,
 ) -> Validated:
     """Quarantine the invalid rows above the log's cursor, and only then advance the cursor.
 
-    Bad rows never fail the job. After a stop the rows are inspected again, and no entry is added twice.
+    Bad rows never fail the job. After a stop the rows are inspected again, and no entry is added twice. With
+    ``keep_parsed``, a log that is validated from its start stays parsed for the next steps; see
+    :meth:`~tallyhouse.sources.warehouse.Warehouse.parse_once`.
     """
     with warehouse.ledger.attempt(run or Run(), VALIDATION, entity.name) as outcome:
         cursor = _cursor(warehouse, entity)
-        rows = warehouse.bronze(entity).read(cursor, up_to)
-        outcome.rows_inspected, last_id = rows.selectExpr("count(*)", "max(ingestion_id)").collect()[0]
+        outcome.rows_inspected, last_id = warehouse.bronze(entity).extent(cursor, up_to)
         if not outcome.rows_inspected:
             return Validated(cursor, cursor)
+        if keep_parsed and not cursor:
+            warehouse.parse_once(entity)
+        rows = warehouse.rows_to_validate(entity, cursor, up_to)
         added = warehouse.quarantine.add(validate(rows, entity.contract), entity, as_of, after=cursor)
         outcome.rows_rejected = added.rows_rejected
         warehouse.checkpoints.set(VALIDATION, entity.name, last_id)

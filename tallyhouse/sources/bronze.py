@@ -45,6 +45,15 @@ class BronzeLog:
         committed = between_ids(self.table.read(newer), up_to=newer[0].notes["last_id"] if newer else None)
         return between_ids(committed, after, up_to)
 
+    def extent(self, after: int, up_to: int | None = None) -> tuple[int, int | None]:
+        """How many rows :meth:`read` gives, and their greatest id. Whole landings were counted as they were written."""
+        newest_first = (commit.notes for commit in self.table.commits())
+        landings = list(takewhile(lambda notes: notes["last_id"] > after, newest_first))
+        are_whole = all("row_count" in notes and (notes.get("after_id") or 0) >= after for notes in landings)
+        if landings and are_whole and (up_to is None or up_to >= landings[0]["last_id"]):
+            return sum(notes["row_count"] for notes in landings), landings[0]["last_id"]
+        return tuple(self.read(after, up_to).selectExpr("count(*)", "max(ingestion_id)").collect()[0])
+
     def land(
         self, rows: DataFrame, clock: datetime, origin: str | None = None, watermark_column: str = "updated_at"
     ) -> Landing | None:

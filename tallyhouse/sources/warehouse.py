@@ -43,6 +43,10 @@ class Warehouse:
         self.history = HistoryTable(self.folder / "silver" / "customers_snapshot", CUSTOMERS)
         self._parsed: dict[tuple[Entity, str | None], DataFrame] = {}
 
+    def reopened(self) -> Warehouse:
+        """The same tables without what :meth:`parse_once` has kept, for frames that outlive a scratch scope."""
+        return Warehouse(self.spark, self.folder.uri, self.source_system)
+
     def bronze(self, entity: Entity) -> BronzeLog:
         return BronzeLog(self.folder / "bronze" / entity.name)
 
@@ -66,10 +70,11 @@ class Warehouse:
         parsed = self._parsed_log(entity)
         return self.bronze(entity).read(after, up_to) if parsed is None else between_ids(parsed, after, up_to)
 
-    def rows_to_validate(self, entity: Entity) -> DataFrame:
-        """A whole log, but for the rows that :meth:`parse_once` has found valid."""
-        parsed = self._parsed_log(entity)
-        return self.bronze(entity).read() if parsed is None else parsed.where("NOT is_valid").select(*BRONZE.names)
+    def rows_to_validate(self, entity: Entity, after: int | None = None, up_to: int | None = None) -> DataFrame:
+        """A span of a log, but for the rows that :meth:`parse_once` has found valid."""
+        if (parsed := self._parsed_log(entity)) is None:
+            return self.bronze(entity).read(after, up_to)
+        return between_ids(parsed, after, up_to).where("NOT is_valid").select(*BRONZE.names)
 
     def silver(self, entity: Entity) -> SilverTable:
         return SilverTable(self.folder / "silver" / entity.name, entity)

@@ -177,6 +177,15 @@ def test_validation_after_a_stop_adds_no_entry_twice(warehouse, shop):
     assert warehouse.quarantine.read().count() == 1
 
 
+def test_whole_landings_are_counted_without_reading_them(warehouse, shop):
+    log = warehouse.bronze(ORDERS)
+    assert log.extent(0) == (0, None)
+    first, last = (log.land(shop.changes(ORDERS), NOW).last_id for _ in range(2))
+    with patch.object(type(log), "read", side_effect=Stop):
+        assert [log.extent(0), log.extent(first, last)] == [(4, last), (2, last)]
+    assert [log.extent(first - 1), log.extent(0, first), log.extent(last)] == [(3, last), (2, first), (0, None)]
+
+
 def test_catching_up_resumes_with_the_first_unfinished_month(warehouse, shop):
     shop.put(ORDERS, record(ORDERS, 3, status="lost"))
     for month in (1, 2, 4):

@@ -9,6 +9,7 @@ import pytest
 from tallyhouse import cli
 from tallyhouse.entities import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SHIPMENTS
 from tallyhouse.expectations import WAREHOUSE_TESTS
+from tallyhouse.operators import parsing
 from tallyhouse.operators.health import ChecksFired
 from tallyhouse.plans import monitoring
 from tallyhouse.plans.refresh import refresh
@@ -94,6 +95,22 @@ def test_stops_at_every_stage_and_an_idle_run_end_in_the_same_tables(spark, tmp_
     assert warehouse.gold("fct_orders").version() == built
 
 
+def test_the_initial_load_parses_each_log_once_and_needs_no_scratch_table_afterwards(spark, warehouse):
+    shop = opening_day(spark).put(CUSTOMERS, record(CUSTOMERS, 2, email=None)).put(ORDERS, record(ORDERS, None))
+    shop.tables[ORDER_ITEMS][2] = record(ORDER_ITEMS, 1, day(2), quantity=5)
+    with patch.object(parsing, "with_body", side_effect=parsing.with_body) as parsed:
+        cycle = refresh(spark, shop, warehouse.folder.uri, day(3))
+    inputs = [" ".join(call.args[0].inputFiles()) for call in parsed.call_args_list]
+    logs = ("products", "orders", "order_items")
+    assert [sum(f"/bronze/{name}/" in files for files in inputs) for name in logs] == [1, 1, 1]
+
+    counts = [(found.rows_inspected, found.rows_rejected) for _, found in cycle.ingested.values()]
+    assert counts == [(2, 1), (1, 0), (2, 1), (2, 0), (0, 0)]
+    assert rows(cycle.warehouse.table("fct_order_items"), "order_item_id", "quantity") == [(1, 5)]
+    for customers in (spark.table("silver_customers"), cycle.warehouse.table("silver_customers")):
+        assert rows(customers, "customer_id") == [(1,)]
+
+
 def test_a_later_cycle_tests_gold_in_full_and_reads_no_earlier_landing(spark, warehouse):
     shop = opening_day(spark)
     refresh(spark, shop, warehouse.folder.uri, day(3))
